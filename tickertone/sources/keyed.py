@@ -1,0 +1,77 @@
+"""Tables with one current row per key, updated without rewriting the untouched rows."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tickertone.operators.keys import latest
+from tickertone.runtime import checkpoint_observed
+from tickertone.sources.table import Table, days_of
+
+
+class KeyedTable:
+    """An upsert appends the new state of its keys; a read takes each key's latest state.
+
+    ``keys`` must include ``time_column``. Where ``precedence`` names columns, the row that is
+    greatest in them wins whenever it arrived. After ``compact_after`` upserts the outdated rows
+    are folded away.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        time_column: str,
+        precedence: Sequence[str] = (),
+        compact_after: int | None = 64,
+    ):
+        self.history = Table(spark, path, time_column=time_column)
+        self.history.create(schema)
+        self._schema = schema
+        self._keys = list(keys)
+        self._precedence = precedence
+        self._compact_after = compact_after
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The current row of every key, optionally only for some days."""
+        states = self.history.read(days, with_write=True)
+        current = latest(states, self._keys, [*self._precedence, "write"])
+        return current.selectExpr(*[name for name in states.columns if name != "write"])
+
+    def upsert(self, rows: DataFrame, load: str | None = None) -> int:
+        """Insert or replace ``rows``, which hold each key at most once, and return how many."""
+        n_rows = self.history.append(rows, load)
+        if self._compact_after and len(self.history.version().writes) > self._compact_after:
+            self.compact()
+        return n_rows
+
+    def accumulate(self, amounts: DataFrame, load: str) -> None:
+        """Add ``amounts``, one row per key, to the stored totals. Each ``load`` counts once.
+
+        A total that ``amounts`` lacks stays as it is. Only the days that the load touches are read,
+        and only its keys are written.
+        """
+        if self.history.has_load(load):
+            return
+        amounts, seen = checkpoint_observed(
+            amounts.to(StructType.fromDDL(self._schema)), days=days_of(self.history.time_column)
+        )
+        stored = self.read(seen["days"])
+        columns = [
+            name
+            if name in self._keys
+            else f"CAST(coalesce(old.{name}, 0) + coalesce(new.{name}, 0) AS {kind}) AS {name}"
+            for name, kind in stored.dtypes
+        ]
+        both = amounts.alias("new").join(stored.alias("old"), self._keys, "left")
+        self.upsert(both.selectExpr(*columns), load)
+
+    def compact(self) -> None:
+        """Keep only the current row of every key."""
+        self.history.replace(self.read())

@@ -1,0 +1,37 @@
+"""Quote pages saved as one HTML file each.
+
+A page's details are in its file name, ``<page id>_<fetch time>_<URL-encoded ticker>.html``, such
+as ``17_20240405T080142_ABC.B.html``; the time may carry a fraction. Subfolders are free.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+
+_FILE_NAME = r"r'/(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)_([^/]*)\.html\z'"
+
+
+def page_file_name(page_id: int, ticker: str, fetched_at: datetime) -> str:
+    """The name under which a fetcher saves a page."""
+    stamp = fetched_at.isoformat().replace("-", "").replace(":", "")
+    return f"{page_id}_{stamp}_{quote(ticker, safe='')}.html"
+
+
+def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages below ``folder`` as a ``news_pages`` table, each file's text exactly as saved."""
+    files = spark.read.load(
+        str(folder), "binaryFile", recursiveFileLookup="true", pathGlobFilter="*.html"
+    )
+    page_id, *calendar, seconds, ticker = (
+        f"regexp_extract(path, {_FILE_NAME}, {group})" for group in range(1, 9)
+    )
+    time_parts = [*(f"int({part})" for part in calendar), f"CAST({seconds} AS DECIMAL(8, 6))"]
+    return files.where(f"path RLIKE {_FILE_NAME}").selectExpr(
+        f"bigint({page_id}) AS page_id",
+        f"url_decode({ticker}) AS ticker",
+        f"make_timestamp_ntz({', '.join(time_parts)}) AS fetched_at",
+        "make_valid_utf8(string(content)) AS html",
+    )
