@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.plans.sql import expand
+from tickertone.runtime import session_builder
 from tickertone.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -27,6 +30,45 @@ _ARROW_TYPES = {
 }
 
 
+def start_session() -> SparkSession:
+    """A session that retries a failed task once, in a zone with daylight saving.
+
+    The other settings only shorten the many tiny jobs of the tests.
+    """
+    settings = {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "FATAL",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=384m -XX:+UseParallelGC"
+        ),
+    }
+    return session_builder("tests").master("local[4,2]").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; the final one if the DataFrame has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def sample_tables(scale: str) -> str:
     """The folder of the generated tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"], scale))

@@ -8,6 +8,7 @@ from tickertone.functions import first_reason
 from tickertone.operators.keys import latest, with_new_ids
 from tickertone.runtime import checkpoint_observed, side_by_side
 from tickertone.schemas import MAX_NAME_LENGTH, MAX_SECTOR_LENGTH, MAX_TICKER_LENGTH
+from tickertone.sources.inputs import Source, read_tables
 from tickertone.sources.warehouse import Warehouse
 
 # A profile is read as the only element of an array, so that text after it counts as invalid.
@@ -69,8 +70,9 @@ def add_companies(warehouse: Warehouse, watchlist: DataFrame, profiles: DataFram
     return seen["n_accepted"]
 
 
-def follow(warehouse: Warehouse, watchlist: DataFrame, profiles: DataFrame) -> DataFrame:
+def follow_watchlist(warehouse: Warehouse, source: Source) -> DataFrame:
     """Add unseen companies, then give ``ticker`` and ``company_id`` of all followed ones."""
+    watchlist, profiles = read_tables(warehouse.spark, source, "watchlist", "company_profiles")
     with warehouse.company_lock:
         add_companies(warehouse, watchlist, profiles)
     companies = warehouse.company.read().selectExpr("ticker_symbol AS ticker", "company_id")

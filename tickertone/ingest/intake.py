@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.operators.keys import lookup
 from tickertone.runtime import checkpoint_observed, side_by_side
 from tickertone.sources.table import days_of
 from tickertone.sources.warehouse import Warehouse
@@ -41,7 +42,7 @@ def take_in(
     """
     reason = F.expr("coalesce(reason, CASE WHEN company_id IS NULL THEN 'unknown_ticker' END)")
     resolved, seen = checkpoint_observed(
-        delivery.rows.join(followed, "ticker", "left").withColumn("reason", reason),
+        lookup(delivery.rows, followed, ["ticker"]).withColumn("reason", reason),
         days=days_of(f"CASE WHEN reason IS NULL THEN {delivery.time_column} END"),
         reject_days=days_of("CASE WHEN reason IS NOT NULL THEN fetched_at END"),
     )

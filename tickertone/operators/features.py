@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tickertone.functions import first_reason, named
 from tickertone.functions.numbers import scale
 from tickertone.operators import series
-from tickertone.operators.totals import AVERAGE_PRICE, SENTIMENT_VALUE, with_company
+from tickertone.operators.totals import AVERAGE_PRICE, SENTIMENT_VALUE, trading_totals, with_company
 
 PRICE = "average_stock_price"
 MEASURES = ("sentiment_value", "moving_average", PRICE)
@@ -57,6 +57,17 @@ def features_from_totals(
     return series.fill_forward(smoothed, keys, MEASURES)
 
 
+def feature_table(
+    company: DataFrame,
+    price: DataFrame,
+    posts: DataFrame,
+    analysis: DataFrame,
+    window: int = MOVING_AVERAGE_ROWS,
+) -> DataFrame:
+    """``features_from_totals`` straight from the four stored tables."""
+    return features_from_totals(trading_totals(price, posts, analysis), company, window)
+
+
 def plain_samples(features: DataFrame, design: Design) -> DataFrame:
     """Samples and forecast rows per ``stock``, in the measures' own units."""
     return series.samples(features, STOCK, design.features, PRICE, design.steps)

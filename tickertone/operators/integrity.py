@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from tickertone.functions import named
 from tickertone.functions.numbers import is_known_label
-from tickertone.operators.keys import orphans, repeats
-from tickertone.schemas import PRIMARY_KEYS
+from tickertone.operators.keys import dangling, orphans, repeats, sharing
+from tickertone.schemas import MAX_NAME_LENGTH, MAX_SECTOR_LENGTH, MAX_TICKER_LENGTH, PRIMARY_KEYS
 
 # The failing rows of every check, by table and check name.
 Checks = Mapping[str, Mapping[str, DataFrame]]
@@ -47,6 +47,43 @@ def integrity_checks(
     }
 
 
+def constraint_checks(
+    company: DataFrame, price: DataFrame, posts: DataFrame, analysis: DataFrame
+) -> Checks:
+    """The not-null, unique, length and foreign-key rules, which files cannot enforce themselves."""
+    too_long = (
+        f"length(ticker_symbol) > {MAX_TICKER_LENGTH} OR length(company_name) > {MAX_NAME_LENGTH} "
+        f"OR length(sector) > {MAX_SECTOR_LENGTH}"
+    )
+
+    def lacking(rows: DataFrame, *required: str) -> DataFrame:
+        return rows.where(" OR ".join(f"{name} IS NULL" for name in required))
+
+    return {
+        "company": {
+            "company_incomplete": lacking(company, "company_id", "company_name", "ticker_symbol"),
+            "company_id_not_unique": sharing(company, "company_id"),
+            "ticker_not_unique": sharing(company, "ticker_symbol"),
+            "company_text_too_long": company.where(too_long),
+        },
+        "price": {
+            "bar_incomplete": lacking(price, "price_id", "bar_time"),
+            "bar_id_not_unique": sharing(price, "price_id"),
+            "bar_unknown_company": dangling(price, company, "company_id"),
+        },
+        "tweet_headline": {
+            "post_incomplete": lacking(posts, "tweet_id", "post_time"),
+            "post_id_not_unique": sharing(posts, "tweet_id"),
+            "post_unknown_company": dangling(posts, company, "company_id"),
+        },
+        "analysis": {
+            "analysis_incomplete": lacking(analysis, "analysis_id"),
+            "analysis_id_not_unique": sharing(analysis, "analysis_id"),
+            "analysis_unknown_post": dangling(analysis, posts, "tweet_id"),
+        },
+    }
+
+
 def failing_rows(checks: Checks) -> DataFrame:
     """``check_name`` and ``row_id`` of every failure."""
     return stack(

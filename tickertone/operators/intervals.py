@@ -1,0 +1,39 @@
+"""Summing timed amounts over the period that follows each row's start."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tickertone.functions import named
+from tickertone.functions.times import floor_time
+from tickertone.operators.keys import lookup
+
+
+def with_period_totals(
+    rows: DataFrame,
+    amounts: DataFrame,
+    key: str,
+    time: str,
+    totals: Sequence[str],
+    minutes: int = 60,
+) -> DataFrame:
+    """Each row with the sums of its key's ``totals`` timed in the ``minutes`` from its own time.
+
+    A period includes its start and excludes its end; rows whose period is empty drop out. A period
+    touches at most two slots of its own length, which makes the range condition an equi-join. Rows
+    that share a start share one period, so their number never multiplies the amounts.
+    """
+    length = f"INTERVAL {minutes:d} MINUTES"
+    slot = floor_time(time, minutes)
+    starts = rows.select(key, time).distinct()
+    periods = starts.selectExpr("*", f"explode(array({slot}, {slot} + {length})) AS slot")
+    slotted = amounts.selectExpr(key, f"{slot} AS slot", f"{time} AS moment", *totals)
+    sums = (
+        periods.join(slotted, [key, "slot"])
+        .where(f"moment >= {time} AND moment < {time} + {length}")
+        .groupBy(key, time)
+        .agg(*named(**{name: f"sum({name})" for name in totals}))
+    )
+    return lookup(rows, sums, [key, time], "inner")

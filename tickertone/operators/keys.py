@@ -29,6 +29,17 @@ def top(rows: DataFrame, keys: Sequence[str], order: str, n: int, rank: str = "r
     return rows.selectExpr("*", f"{place} AS {rank}").where(f"{rank} <= {n:d}")
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which one key may be very common, to a computed table with unique keys.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a
+    table that is already grouped by ``keys`` would not. Joining on their hash as well ensures it.
+    """
+    hashed = f"xxhash64({', '.join(keys)}) AS key_hash"
+    many, one = rows.selectExpr("*", hashed), table.selectExpr("*", hashed)
+    return many.join(one, [*keys, "key_hash"], how).drop("key_hash")
+
+
 def repeats(rows: DataFrame, keys: Sequence[str], id_column: str, keep: str = "min") -> DataFrame:
     """All rows but the one with the ``min`` or ``max`` id among those with equal ``keys``.
 
@@ -38,10 +49,20 @@ def repeats(rows: DataFrame, keys: Sequence[str], id_column: str, keep: str = "m
     return rows.join(kept.select(id_column), id_column, "left_anti")
 
 
+def sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null ``key`` also occurs in another row."""
+    shared = rows.groupBy(key).count().where("count > 1")
+    return lookup(rows, shared, [key], "left_semi")
+
+
+def dangling(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is set but absent from ``parents``."""
+    return rows.where(f"{key} IS NOT NULL").join(parents.select(key), key, "left_anti")
+
+
 def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is null or absent from ``parents``. Null keys skip the shuffle."""
-    dangling = rows.where(f"{key} IS NOT NULL").join(parents.select(key), key, "left_anti")
-    return rows.where(f"{key} IS NULL").unionByName(dangling)
+    return rows.where(f"{key} IS NULL").unionByName(dangling(rows, parents, key))
 
 
 def with_new_ids(rows: DataFrame, id_column: str, above: int, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from tickertone.operators.totals import (
     with_company,
 )
 from tickertone.plans import defaults
+from tickertone.plans.common import recent_mentions
 from tickertone.schemas import STORED
 from tickertone.sources.inputs import Source, read_table, read_tables
 
@@ -114,15 +115,6 @@ def top_active_days_per_stock(
     )
 
 
-def recent_mentions(spark: SparkSession, source: Source, today: date, days: int) -> DataFrame:
-    """Companies with their ``count_of_mentions`` since midnight ``days`` days ago, most first."""
-    posts = read_table(spark, source, "tweet_headline", since=today - timedelta(days=days))
-    counts = posts.groupBy("company_id").agg(*named(count_of_mentions="count(*)"))
-    return with_company(counts, read_table(spark, source, "company")).orderBy(
-        F.desc("count_of_mentions"), "stock_symbol"
-    )
-
-
 def top_mentioned_stocks(
     spark: SparkSession,
     source: Source,

@@ -15,14 +15,14 @@ from tickertone.operators.features import (
     STOCK,
     TRAIN_SHARE,
     Design,
-    features_from_totals,
+    feature_table,
     plain_samples,
     readiness,
     with_training_period,
 )
-from tickertone.operators.totals import trading_totals
+from tickertone.plans.common import all_stocks, stock_series
 from tickertone.schemas import STORED
-from tickertone.sources.inputs import Source, read_table, read_tables
+from tickertone.sources.inputs import Source, read_tables
 from tickertone.sources.table import Outputs
 
 _SCALED = (
@@ -32,13 +32,6 @@ _SCALED = (
 )
 
 
-def _features(
-    spark: SparkSession, source: Source, ticker: str | None, window: int = MOVING_AVERAGE_ROWS
-) -> DataFrame:
-    company, price, posts, analysis = read_tables(spark, source, *STORED, ticker=ticker)
-    return features_from_totals(trading_totals(price, posts, analysis), company, window)
-
-
 def daily_features(
     spark: SparkSession,
     source: Source,
@@ -49,26 +42,20 @@ def daily_features(
 
     The average spans ``window`` such days. Gaps are filled forward; leading ones stay null.
     """
-    return _features(spark, source, ticker, window).selectExpr("date", "stock_symbol", *MEASURES)
+    tables = read_tables(spark, source, *STORED, ticker=ticker)
+    return feature_table(*tables, window).selectExpr("date", "stock_symbol", *MEASURES)
 
 
-def sentiment_features(spark: SparkSession, source: Source, ticker: str | None = None) -> DataFrame:
+def sentiment_features(
+    spark: SparkSession, source: Source, ticker: str | None = None, company_name: str | None = None
+) -> DataFrame:
     """``daily_features`` with the company's name and without the moving average."""
-    return _features(spark, source, ticker).selectExpr(
+    tables = read_tables(spark, source, *STORED, ticker=ticker, company_name=company_name)
+    return feature_table(*tables).selectExpr(
         "date", "stock_symbol", "company_name", "sentiment_value", PRICE
     )
 
 
-def stock_series(spark: SparkSession, source: Source) -> DataFrame:
-    """``daily_features`` keyed by ``stock``, as the models take it."""
-    return _features(spark, source, None).selectExpr("stock_symbol AS stock", "date", *MEASURES)
-
-
-def all_stocks(spark: SparkSession, source: Source) -> DataFrame:
-    """The ticker of every company, as ``stock``."""
-    return read_table(spark, source, "company").selectExpr("ticker_symbol AS stock")
-
-
 def scaled_features(spark: SparkSession, source: Source) -> DataFrame:
     """Each ticker's features scaled to 0..1, with the bounds that map a price back."""
     return series.with_bounds(stock_series(spark, source), STOCK, MEASURES).selectExpr(

@@ -13,8 +13,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.ingest import RUN_HOURS, audit, companies
+from tickertone.ingest import RUN_HOURS, audit
 from tickertone.ingest.bars import FIVE_MINUTE, HOURLY, BarRequest, describe_bars, load_bars
+from tickertone.ingest.companies import add_companies, follow_watchlist
 from tickertone.ingest.intake import Delivery
 from tickertone.ingest.news import news_delivery
 from tickertone.ingest.posts import describe_posts, load_posts
@@ -23,41 +24,17 @@ from tickertone.models import Scorer, per_ticker
 from tickertone.models.lstm import Lstm
 from tickertone.models.per_ticker import Regressor
 from tickertone.operators.features import MOVING_AVERAGE, skipped_tickers
-from tickertone.plans.features import stock_series
-from tickertone.plans.scoring import lexicon_scorer
+from tickertone.plans.common import POST_TABLES, lexicon_scorer, open_warehouse, stock_series
 from tickertone.runtime import checkpoint, side_by_side
-from tickertone.schemas import STORED
 from tickertone.sources.exports import publish
-from tickertone.sources.inputs import Source, has_table, read_table, read_tables
-from tickertone.sources.warehouse import Warehouse
-
-POST_TABLES = ("company", "tweet_headline", "analysis")
-
-
-def open_warehouse(
-    spark: SparkSession, source: Source, folder: str | None, *needed: str
-) -> Warehouse:
-    """The warehouse in ``folder``, its absent tables copied from the source.
-
-    A warehouse made for a single job, without a folder, only gets the ``needed`` tables.
-    """
-    names = needed if needed and folder is None else STORED
-    offered = [name for name in names if has_table(spark, source, name)]
-    history = dict(zip(offered, read_tables(spark, source, *offered)))
-    return Warehouse(spark, folder).create(history)
-
-
-def follow_watchlist(store: Warehouse, source: Source) -> DataFrame:
-    """Add the watchlist's unseen companies, and give the tickers and ids of the followed ones."""
-    watchlist, profiles = read_tables(store.spark, source, "watchlist", "company_profiles")
-    return companies.follow(store, watchlist, profiles)
+from tickertone.sources.inputs import Source, read_table, read_tables
 
 
 def company_upsert(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Add unseen watchlist tickers with their profile's name and sector; give all companies."""
     store = open_warehouse(spark, source, warehouse, "company")
     last_id = store.last_id("company_id")
-    companies.add_companies(store, *read_tables(spark, source, "watchlist", "company_profiles"))
+    add_companies(store, *read_tables(spark, source, "watchlist", "company_profiles"))
     return store.company.read().selectExpr("*", f"company_id > {last_id}L AS is_new")
 
 

@@ -42,9 +42,17 @@ def avg_stock_price_by_time(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def price_history(spark: SparkSession, source: Source, ticker: str = defaults.TICKER) -> DataFrame:
-    """Every stored bar of one ticker, newest first."""
-    (price,) = read_tables(spark, source, "price", ticker=ticker)
+def price_history(
+    spark: SparkSession,
+    source: Source,
+    ticker: str = defaults.TICKER,
+    company_id: int | None = None,
+) -> DataFrame:
+    """Every stored bar of one company, named by its ticker or else its id, newest first."""
+    if company_id is None:
+        (price,) = read_tables(spark, source, "price", ticker=ticker)
+    else:
+        price = read_table(spark, source, "price").where(F.col("company_id") == company_id)
     return price.orderBy(F.desc("bar_time"), "price_id")
 
 

@@ -23,8 +23,9 @@ from tickertone.operators.totals import (
     with_company,
 )
 from tickertone.plans import defaults
+from tickertone.plans.common import POST_TABLES
 from tickertone.schemas import STORED
-from tickertone.sources.inputs import Source, read_tables
+from tickertone.sources.inputs import Source, belongs_to, read_tables
 
 # Means over all pairs of a bar and a verdict of one company and date, without forming the pairs.
 _PAIRED_SCORE = mean("sum(n_bars * score_total)", "sum(double(n_bars) * n_scores)")
@@ -73,9 +74,7 @@ def avg_daily_sentiment(
     spark: SparkSession, source: Source, ticker: str | None = None
 ) -> DataFrame:
     """Mean signed sentiment per company and day with a post; null if none has a known label."""
-    company, posts, analysis = read_tables(
-        spark, source, "company", "tweet_headline", "analysis", ticker=ticker
-    )
+    company, posts, analysis = read_tables(spark, source, *POST_TABLES, ticker=ticker)
     return with_company(post_totals(posts, analysis), company).selectExpr(
         "date", "company_id", "company_name", f"{SENTIMENT_VALUE} AS sentiment_value"
     )
@@ -151,10 +150,11 @@ def sentiment_calendar(
     spark: SparkSession,
     source: Source,
     ticker: str | None = None,
+    company_name: str | None = None,
     days: int = defaults.CALENDAR_DAYS,
 ) -> DataFrame:
     """The cells of the heat map: daily signed sentiment over each company's own last ``days``."""
-    tables = read_tables(spark, source, "company", "tweet_headline", "analysis", ticker=ticker)
+    tables = read_tables(spark, source, *POST_TABLES, ticker=ticker, company_name=company_name)
     return _calendar(*tables, days)
 
 
@@ -165,13 +165,11 @@ def sentiment_calendar_wide(
     days: int = defaults.CALENDAR_DAYS,
 ) -> DataFrame:
     """The heat map as a grid: a row per date, oldest first, and a lower-case column per ticker."""
-    company, posts, analysis = read_tables(spark, source, "company", "tweet_headline", "analysis")
+    company, posts, analysis = read_tables(spark, source, *POST_TABLES)
     tickers = list(dict.fromkeys(tickers))
     chosen = company.where(F.col("ticker_symbol").isin(tickers))
-    chosen_ids = chosen.agg(F.collect_list("company_id")).scalar()
-    their_posts = posts.where(F.array_contains(chosen_ids, F.col("company_id")))
     return (
-        _calendar(chosen, their_posts, analysis, days)
+        _calendar(chosen, posts.where(belongs_to(chosen)), analysis, days)
         .groupBy("date")
         .pivot("stock_symbol", tickers)
         .agg(F.first("sentiment_value"))
@@ -186,7 +184,7 @@ def approx_score_quantiles(spark: SparkSession, source: Source, accuracy: int =
     They come from mergeable summaries, off by at most ``1 / accuracy`` in rank, so the few large
     groups are never sorted.
     """
-    company, posts, analysis = read_tables(spark, source, "company", "tweet_headline", "analysis")
+    company, posts, analysis = read_tables(spark, source, *POST_TABLES)
     scored = analysis.where(
         f"{is_known_label('sentiment_label')} "
         "AND sentiment_score IS NOT NULL AND NOT isnan(sentiment_score)"

@@ -52,6 +52,27 @@ PRIMARY_KEYS = {
 TIME_COLUMNS = {"price": "bar_time", "tweet_headline": "post_time"}
 PRICE_COLUMNS = ("open_price", "close_price", "high_price", "low_price")
 
+# The name and the column headers of the tweet spreadsheets.
+TWEET_SHEET = "stock_tweets"
+TWEET_HEADERS = {
+    "date_text": "Date",
+    "mock_date_text": "Mock_Date",
+    "tweet": "Tweet",
+    "stock_name": "Stock Name",
+    "company_name": "Company Name",
+}
+
+# The column headers of the quote provider's bar files.
+BAR_HEADERS = {
+    "datetime_text": "Datetime",
+    "open_price": "Open",
+    "high_price": "High",
+    "low_price": "Low",
+    "close_price": "Close",
+    "adj_close": "Adj Close",
+    "volume": "Volume",
+}
+
 # The longest texts, in characters, that the company table accepts.
 MAX_TICKER_LENGTH = 10
 MAX_NAME_LENGTH = 255

@@ -1,4 +1,11 @@
-"""Finding a job's input tables by name."""
+"""Finding a job's input tables by name.
+
+A ``source`` is usually a folder. In it, the table ``name`` is the first of these that exists:
+
+    name.parquet    a Parquet file or folder
+    name/           a table of a warehouse, or the loose files of a feed
+    name.csv        a CSV file with a header, handy for the watchlist and the word lists
+"""
 
 from __future__ import annotations
 
@@ -6,11 +13,13 @@ import os
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.schemas import SCHEMAS, STORED, TIME_COLUMNS, columns
+from tickertone.sources.fetched_files import read_bar_folder, read_page_folder, read_profile_folder
 from tickertone.sources.folder import Folder
+from tickertone.sources.sheet_files import read_sheet_folder
 from tickertone.sources.table import VERSIONS
 from tickertone.sources.warehouse import stored_table
 
@@ -23,46 +32,80 @@ class TablesByName(Protocol):
     def __contains__(self, name: str, /) -> bool: ...
 
 
-# A folder holding ``<table>.parquet`` files or folders, a warehouse folder, or tables by name.
-Source = str | os.PathLike | TablesByName
+Place = str | os.PathLike | TablesByName
+# Of a list of places, the first that has a table provides it.
+Source = Place | list[Place]
+
+_FEED_READERS = {
+    "raw_bars": read_bar_folder,
+    "news_pages": read_page_folder,
+    "tweet_sheets": read_sheet_folder,
+    "company_profiles": read_profile_folder,
+}
 
 
-def has_table(spark: SparkSession, source: Source, name: str) -> bool:
-    """Whether the source offers a table of this name."""
+def find_table(
+    spark: SparkSession, source: Source, name: str, since: date | None = None
+) -> DataFrame | None:
+    """A table in its stated schema, or None. A warehouse skips the days before ``since``."""
+    if isinstance(source, list):
+        found = (find_table(spark, place, name, since) for place in source)
+        return next((rows for rows in found if rows is not None), None)
     if not isinstance(source, (str, os.PathLike)):
-        return name in source
+        return source[name].selectExpr(*columns(name)) if name in source else None
+
     folder = Folder(spark, source)
-    return folder.has(f"{name}.parquet") or folder.has(f"{name}/{VERSIONS}")
+    path = f"{folder.path}/{name}"
+    if folder.has(f"{name}.parquet"):
+        return spark.read.load(f"{path}.parquet", "parquet", SCHEMAS[name])
+    if folder.has(f"{name}/{VERSIONS}"):
+        return stored_table(spark, folder.path, name).read(since=since).selectExpr(*columns(name))
+    if name in _FEED_READERS and folder.has(name):
+        return _FEED_READERS[name](spark, path)
+    if folder.has(f"{name}.csv"):
+        strictly = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+        return spark.read.load(f"{path}.csv", "csv", SCHEMAS[name], escape='"', **strictly)
+    return None
 
 
 def read_table(
     spark: SparkSession, source: Source, name: str, since: date | None = None
 ) -> DataFrame:
-    """One input table in its stated schema; bars and posts optionally only ``since`` a day."""
-    if not isinstance(source, (str, os.PathLike)):
-        rows = source[name].selectExpr(*columns(name))
-    elif Folder(spark, source).has(f"{name}/{VERSIONS}"):
-        rows = stored_table(spark, source, name).read(since=since).selectExpr(*columns(name))
-    else:
-        rows = spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+    """A table that must exist; bars and posts optionally only from midnight of ``since`` on."""
+    rows = find_table(spark, source, name, since)
+    if rows is None:
+        raise FileNotFoundError(f"There is no table {name} in {source}.")
     if since:
-        return rows.where(f"{TIME_COLUMNS[name]} >= TIMESTAMP_NTZ'{since} 00:00:00'")
+        return rows.where(f"{TIME_COLUMNS[name]} >= TIMESTAMP_NTZ'{since:%Y-%m-%d} 00:00:00'")
     return rows
 
 
 def read_tables(
-    spark: SparkSession, source: Source, *names: str, ticker: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *names: str,
+    ticker: str | None = None,
+    company_name: str | None = None,
 ) -> list[DataFrame]:
-    """Several input tables. With a ``ticker``, companies, bars and posts are only that one's.
-
-    The ticker is resolved in a scalar subquery, so its id is pushed down into the scans.
-    """
+    """Several tables, with companies, bars and posts optionally those of one ticker or name."""
     tables = [read_table(spark, source, name) for name in names]
-    if ticker is None:
-        return tables
-    company = read_table(spark, source, "company").where(F.col("ticker_symbol") == ticker)
-    is_its = F.col("company_id") == company.select("company_id").scalar()
-    return [rows.where(is_its) if "company_id" in rows.columns else rows for rows in tables]
+    for column, wanted in {"ticker_symbol": ticker, "company_name": company_name}.items():
+        if wanted is not None:
+            chosen = read_table(spark, source, "company").where(F.col(column) == wanted)
+            theirs = belongs_to_one(chosen) if column == "ticker_symbol" else belongs_to(chosen)
+            tables = [t.where(theirs) if "company_id" in t.columns else t for t in tables]
+    return tables
+
+
+def belongs_to_one(company: DataFrame) -> Column:
+    """A filter on the id of at most one company, which Spark pushes down into the scan."""
+    return F.col("company_id") == company.select("company_id").scalar()
+
+
+def belongs_to(companies: DataFrame) -> Column:
+    """A filter on the ids of a few companies picked by hand, applied in the scan's own stage."""
+    ids = companies.selectExpr("collect_list(company_id)").scalar()
+    return F.array_contains(ids, F.col("company_id"))
 
 
 def register_views(spark: SparkSession, source: Source, *names: str) -> None:

@@ -1,33 +1,18 @@
-"""Spreadsheets saved as CSV files, laid out as ``<folder>/<URL-encoded sheet name>/<any>.csv``.
-
-Spark's CSV reader applies one header to all files and assigns cells by position, which silently
-mixes up sheets whose columns differ. So each file is split into its own grid of cells, and the
-columns are then matched by name, in one scan however many different headers there are.
-"""
+"""Spreadsheets saved as CSV files, laid out as ``<folder>/<URL-encoded sheet name>/<any>.csv``."""
 
 from __future__ import annotations
 
-import csv
-import io
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.ingest.sheets import TWEET_HEADERS, TWEET_SHEET, cells_by_header
-from tickertone.schemas import SCHEMAS
+from tickertone.operators.grids import cells_by_header, csv_grid
+from tickertone.schemas import SCHEMAS, TWEET_HEADERS, TWEET_SHEET
 from tickertone.sources.folder import Folder
 from tickertone.sources.table import no_rows
 
 
-def _split_cells(files: pa.Array) -> pa.Array:
-    csv.field_size_limit(2**31 - 1)
-    texts = (file.as_py().decode("utf-8-sig", "replace") for file in files)
-    grids = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
-    return pa.array(grids, pa.list_(pa.list_(pa.string())))
-
-
 def sheet_folder_name(sheet_name: str) -> str:
     """The subfolder that holds the files of the sheets with this name."""
     return quote(sheet_name, safe="").replace(".", "%2E")
@@ -48,7 +33,7 @@ def read_sheet_folder(spark: SparkSession, folder: str, sheet_name: str = TWEET_
         F.expr("xxhash64(path, modificationTime) AS sheet_id"),
         F.lit(sheet_name).alias("sheet_name"),
         F.expr("CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at"),
-        F.arrow_udf(_split_cells, "array<array<string>>")("content").alias("grid"),
+        csv_grid("content"),
     )
 
 

@@ -86,7 +86,7 @@ class Table:
         return self.version().highest.get(id_column, 0)
 
     def has_load(self, load: str) -> bool:
-        """Whether an append under this name has completed."""
+        """Whether a write under this name has completed."""
         return self._versions.last_name(f"[0-9]*{_suffix(load)}") is not None
 
     def create(self, schema: str) -> None:
@@ -128,13 +128,11 @@ class Table:
 
     def append(self, rows: DataFrame, load: str | None = None) -> int:
         """Add rows and return how many. A named ``load`` is added once, however often it comes."""
-        if load is not None and self.has_load(load):
-            return 0
         return self._write(rows, keep_earlier=True, load=load)
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, load: str | None = None) -> int:
         """Make ``rows`` the whole content, which may be computed from the present one."""
-        return self._write(rows, keep_earlier=False)
+        return self._write(rows, keep_earlier=False, load=load)
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as few large ones."""
@@ -142,13 +140,15 @@ class Table:
             self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
-        """Subfolders of replaced or failed writes, for the storage's retention rule to remove."""
+        """Subfolders of replaced, empty or failed writes, which can be removed."""
         version = self.version()
         in_use, under_way = set(version.writes), f"write={version.number + 1:010d}"
         found = Folder(self.spark, self.path).names("write=*")
         return [f"{self.path}/{name}" for name in found if name not in in_use and name < under_way]
 
-    def _write(self, rows: DataFrame, keep_earlier: bool, load: str | None = None) -> int:
+    def _write(self, rows: DataFrame, keep_earlier: bool, load: str | None) -> int:
+        if load is not None and self.has_load(load):
+            return 0
         before = self.version()
         schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
         if keep_earlier and before.number and _plain(schema) != _plain(before.schema):

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickertone.operators.keys import lookup
 from tickertone.runtime import new_folder, side_by_side
 from tickertone.schemas import SCHEMAS, STORED, TIME_COLUMNS
 from tickertone.sources.table import Table
@@ -59,7 +60,7 @@ class Warehouse:
         """Any table in the warehouse's folder, such as the published ``predictions``."""
         return stored_table(self.spark, self.folder, name)
 
-    def create(self, history: Mapping[str, DataFrame] | None = None) -> Warehouse:
+    def create(self, history: Mapping[str, DataFrame | None] | None = None) -> Warehouse:
         """Create the tables that are absent, each filled with its ``history`` if one is given.
 
         Existing tables are left alone, so this is safe to repeat and finishes a broken-off set-up.
@@ -67,11 +68,11 @@ class Warehouse:
         imports = []
         for name, table in self.tables.items():
             schema = SCHEMAS[name] + _EXTRA_COLUMNS.get(name, "")
-            if name not in (history or {}):
+            rows = (history or {}).get(name)
+            if rows is None:
                 table.create(schema)
             elif not table.exists():
-                rows = history[name].to(StructType.fromDDL(schema))
-                imports.append(partial(table.replace, rows))
+                imports.append(partial(table.replace, rows.to(StructType.fromDDL(schema))))
         side_by_side(self.spark, *imports)
         return self
 
@@ -99,5 +100,5 @@ class Warehouse:
         table = self.rejects(feed)
         if table.exists():
             known = table.read(fetch_days).select(*keys).distinct()
-            rejected = rejected.join(known, list(keys), "left_anti").selectExpr(*rejected.columns)
+            rejected = lookup(rejected, known, keys, "left_anti").selectExpr(*rejected.columns)
         return table.append(rejected)

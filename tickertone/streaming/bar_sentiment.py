@@ -1,115 +1,117 @@
-"""Live price beside live sentiment: each bar with the posts of the hour from its start."""
+"""Live price beside live sentiment: each bar with the posts of the hour from its start.
+
+Spark's stream-stream join would hold every single post in its state store and emit every pair of a
+bar and a post, with all copies of a post in one task. Here posts are summed per company and instant
+first, and what may still match waits in a table between batches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.functions.times import as_instant
-from tickertone.ingest.bars import BAR_KEY
+from tickertone.functions.times import hours_before
+from tickertone.ingest import RUN_HOURS
+from tickertone.operators.intervals import with_period_totals
 from tickertone.operators.totals import (
     SENTIMENT_VALUE,
     analyses_near,
     sentiment_totals,
     with_company,
 )
-from tickertone.runtime import checkpoint, side_by_side
+from tickertone.runtime import checkpoint_observed
 from tickertone.sources.inputs import Source, read_table
 from tickertone.sources.keyed import KeyedTable
 from tickertone.sources.table import Table
-from tickertone.streaming.distinct import first_copies
 from tickertone.streaming.files import for_each_batch
 
-_BARS = "price_id bigint, company_id bigint, bar_time timestamp_ntz, close_price decimal(12,2)"
-_HOURS = (
-    "company_id bigint, bar_time timestamp_ntz, "
+_KEY = ("company_id", "event_time")
+_BAR_FIELDS = ("price_id", "close_price")
+_POST_TOTALS = ("n_posts", "polarity_total", "n_labels")
+_IS_BAR = "price_id IS NOT NULL"
+
+_WAITING = (
+    "company_id bigint, event_time timestamp_ntz, price_id bigint, close_price decimal(12,2), "
     "n_posts bigint, polarity_total bigint, n_labels bigint"
 )
-_SLOT_SECONDS = 4 * 3600
-
-
-def _slot(instant: str) -> str:
-    return f"floor(unix_seconds({instant}) / {_SLOT_SECONDS})"
-
-
-def posts_by_bar_start(bars: DataFrame, posts: DataFrame, delay: str, lanes: int) -> DataFrame:
-    """``company_id``, ``bar_time`` and ``tweet_id`` for each post and bar start up to an hour old.
-
-    It is a watermarked interval join, which forgets rows once they can no longer match. Repeated
-    bars enter it as one start, so its output grows with the posts alone. The join key includes a
-    time slot and one of ``lanes`` salts, which spreads a busy company's state over many tasks.
-    """
-    hour_end = "starts_at + INTERVAL 1 HOUR"
-    starts = (
-        first_copies(bars.selectExpr(*BAR_KEY), "bar_time", delay, "starts_at")
-        .selectExpr("*", f"explode(sequence({_slot('starts_at')}, {_slot(hour_end)})) AS slot")
-        .selectExpr("*", f"explode(sequence(0, {lanes - 1:d})) AS lane")
-    )
-    timed = posts.selectExpr(
-        "tweet_id", "company_id AS post_company", f"{as_instant('post_time')} AS posted_at"
-    ).withWatermark("posted_at", delay)
-    keyed = timed.selectExpr(
-        "*", f"{_slot('posted_at')} AS post_slot", f"pmod(hash(tweet_id), {lanes:d}) AS post_lane"
-    )
-    matches = F.expr(
-        "company_id = post_company AND slot = post_slot AND lane = post_lane "
-        f"AND posted_at >= starts_at AND posted_at < {hour_end}"
-    )
-    return starts.join(keyed, matches).selectExpr(*BAR_KEY, "tweet_id")
+_MATCHED = (
+    "price_id bigint, company_id bigint, bar_time timestamp_ntz, close_price decimal(12,2), "
+    "n_posts bigint, sentiment_value double"
+)
 
 
 class LiveBarSentiment:
     """Every bar that has posts in its hour, with their number and their signed sentiment.
 
-    Each stream must arrive in time order, give or take ``delay``; either may be any distance ahead
-    of the other. ``source`` provides the stored tables ``company`` and ``analysis``.
+    Each stream must arrive in time order, give or take ``delay_hours``; either may be any distance
+    ahead of the other. ``source`` provides the stored tables ``company`` and ``analysis``.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        source: Source,
-        folder: str,
-        delay: str = "8 hours",
-        lanes: int = 2,
+        self, spark: SparkSession, source: Source, folder: str, delay_hours: int = RUN_HOURS
     ):
         self._spark = spark
         self._source = source
-        self._delay = delay
-        self._lanes = lanes
+        self._delay_hours = delay_hours
         self._progress = f"{folder}/_progress"
-        self._bars = Table(spark, f"{folder}/bars", time_column="bar_time")
-        self._bars.create(_BARS)
-        self._hours = KeyedTable(spark, f"{folder}/hours", _HOURS, BAR_KEY, "bar_time")
+        keys = ["price_id", "bar_time"]
+        self._matched = KeyedTable(spark, f"{folder}/matched", _MATCHED, keys, "bar_time")
+        self.waiting = Table(spark, f"{folder}/waiting")
+        self.waiting.create(_WAITING)
 
     def start(self, bars: DataFrame, posts: DataFrame, every: str | None = None) -> StreamingQuery:
-        bars = bars.where("company_id IS NOT NULL").selectExpr("price_id", *BAR_KEY, "close_price")
-        matches = posts_by_bar_start(bars, posts, self._delay, self._lanes)
-        both = bars.unionByName(matches, allowMissingColumns=True)
-        return for_each_batch(both, self._store, self._progress, every)
+        both = bars.selectExpr("company_id", "bar_time AS event_time", *_BAR_FIELDS).unionByName(
+            posts.selectExpr("company_id", "post_time AS event_time", "tweet_id"),
+            allowMissingColumns=True,
+        )
+        assigned = both.where("company_id IS NOT NULL")
+        return for_each_batch(assigned, self._advance, self._progress, every)
 
     def read(self) -> DataFrame:
-        hours = with_company(self._hours.read(), read_table(self._spark, self._source, "company"))
-        matched = self._bars.read().join(hours, BAR_KEY)
-        return matched.selectExpr(
+        company = read_table(self._spark, self._source, "company")
+        return with_company(self._matched.read(), company).selectExpr(
+            "price_id", "stock_symbol", "bar_time", "close_price", "n_posts", "sentiment_value"
+        )
+
+    def _advance(self, batch: DataFrame, load: str) -> None:
+        """Match all open rows, and only then move on to those that remain open."""
+        if self.waiting.has_load(load):
+            return
+        rows, reached = checkpoint_observed(
+            self._arrivals(batch).unionByName(self.waiting.read()),
+            bars=f"string(max(CASE WHEN {_IS_BAR} THEN event_time END))",
+            posts=f"string(max(CASE WHEN NOT {_IS_BAR} THEN event_time END))",
+        )
+        bars = rows.where(_IS_BAR).selectExpr(*_KEY, *_BAR_FIELDS)
+        matched = with_period_totals(bars, rows.where(f"NOT {_IS_BAR}"), *_KEY, _POST_TOTALS)
+        results = matched.selectExpr(
             "price_id",
-            "stock_symbol",
-            "bar_time",
+            "company_id",
+            "event_time AS bar_time",
             "close_price",
             "n_posts",
             f"{SENTIMENT_VALUE} AS sentiment_value",
         )
+        self._matched.upsert(results, load)
+        self.waiting.replace(rows.where(self._is_open(reached["bars"], reached["posts"])), load)
+
+    def _arrivals(self, batch: DataFrame) -> DataFrame:
+        posts = batch.where(f"NOT {_IS_BAR}")
+        analysis = analyses_near(posts, read_table(self._spark, self._source, "analysis"))
+        moods = sentiment_totals(posts, analysis, _KEY).selectExpr(*_KEY, *_POST_TOTALS)
+        bars = batch.where(_IS_BAR).selectExpr(*_KEY, *_BAR_FIELDS)
+        return bars.unionByName(moods, allowMissingColumns=True)
 
-    def _store(self, batch: DataFrame, load: str) -> None:
-        batch = checkpoint(batch)
+    def _is_open(self, last_bar: str | None, last_post: str | None) -> str:
+        """Whether a row is still needed, given how far each stream has come.
 
-        def store_bars() -> None:
-            self._bars.append(batch.where("tweet_id IS NULL").drop("tweet_id"), load)
+        A bar is open until the posts have passed its hour. Posts are needed by the open bars, whose
+        totals are taken anew in each batch, and by the bars yet to come.
+        """
 
-        def count_posts() -> None:
-            matches = batch.where("tweet_id IS NOT NULL")
-            analysis = analyses_near(matches, read_table(self._spark, self._source, "analysis"))
-            self._hours.accumulate(sentiment_totals(matches, analysis, BAR_KEY), load)
+        def within(last: str | None, hours: int) -> str:
+            start = hours_before(f"TIMESTAMP_NTZ'{last}'", hours)
+            return f"event_time >= {start}" if last else "true"
 
-        side_by_side(self._spark, store_bars, count_posts)
+        in_open_hour = within(last_post, self._delay_hours + 1)
+        return f"{in_open_hour} OR (NOT {_IS_BAR} AND {within(last_bar, self._delay_hours)})"

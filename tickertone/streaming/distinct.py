@@ -1,4 +1,4 @@
-"""Passing each row of a stream on once."""
+"""Passing each live tweet on once."""
 
 from __future__ import annotations
 
@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.functions.times import as_instant
 from tickertone.ingest import RUN_HOURS
 from tickertone.ingest.sheets import is_on_time, tweet_rows
-from tickertone.sources.table import Table
-from tickertone.streaming.files import for_each_batch
+from tickertone.streaming import files
 
 _TWEETS = "stock_name string, mock_time timestamp_ntz, tweet string"
 
@@ -23,15 +22,15 @@ def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from groups.aggregate([]).to_batches()
 
 
-def first_copies(stream: DataFrame, time: str, delay: str, instant: str) -> DataFrame:
-    """Each different row once, remembered until ``time`` has moved on by more than ``delay``.
+def first_copies(stream: DataFrame, time: str, delay: str) -> DataFrame:
+    """Each different row once, remembered until ``time`` has moved on by ``delay``.
 
-    The watermark is on the added column ``instant``. Stateful de-duplication sends all copies of a
-    row to one task, so they are first collapsed where they are read.
+    Stateful de-duplication sends all copies of a row to one task and has no partial step of its
+    own, so copies are first collapsed where they are read.
     """
     thinned = stream.mapInArrow(_collapse_copies, stream.schema)
-    timed = thinned.selectExpr("*", f"{as_instant(time)} AS {instant}")
-    return timed.withWatermark(instant, delay).dropDuplicates()
+    timed = thinned.selectExpr("*", f"{as_instant(time)} AS event_time")
+    return timed.withWatermark("event_time", delay).dropDuplicates().drop("event_time")
 
 
 class LiveDistinctTweets:
@@ -42,9 +41,9 @@ class LiveDistinctTweets:
     """
 
     def __init__(self, spark: SparkSession, folder: str, lookback_hours: int = RUN_HOURS):
+        self._spark = spark
+        self._folder = folder
         self._lookback_hours = lookback_hours
-        self._table = Table(spark, folder, time_column="mock_time")
-        self._table.create(_TWEETS)
 
     def start(self, sheets: DataFrame, every: str | None = None) -> StreamingQuery:
         on_time = is_on_time("mock_time", self._lookback_hours)
@@ -54,9 +53,9 @@ class LiveDistinctTweets:
             .selectExpr("stock_name", "mock_time", "tweet")
         )
         # A row exactly at the watermark counts as late, while the lookback includes its start.
-        delay = f"{self._lookback_hours} hours 1 second"
-        distinct = first_copies(tweets, "mock_time", delay, "posted_at").drop("posted_at")
-        return for_each_batch(distinct, self._table.append, f"{self._table.path}/_progress", every)
+        distinct = first_copies(tweets, "mock_time", f"{self._lookback_hours} hours 1 second")
+        writer = distinct.writeStream.format("parquet").option("path", f"{self._folder}/tweets")
+        return files.start(writer, f"{self._folder}/_progress", every)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._spark.read.load(f"{self._folder}/tweets", "parquet", _TWEETS)

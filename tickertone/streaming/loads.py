@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.ingest import bars
-from tickertone.ingest.companies import follow
+from tickertone.ingest.companies import follow_watchlist
 from tickertone.ingest.intake import Delivery, take_in
 from tickertone.ingest.news import news_delivery
 from tickertone.ingest.posts import describe_posts, load_posts
 from tickertone.ingest.sheets import tweet_delivery
 from tickertone.models import Scorer
-from tickertone.sources.inputs import Source, read_tables
+from tickertone.sources.inputs import Source
 from tickertone.sources.keyed import KeyedTable
 from tickertone.sources.warehouse import Warehouse
 from tickertone.streaming.files import for_each_batch
@@ -31,10 +31,6 @@ _LIVE_BARS = (
 )
 
 
-def _followed(warehouse: Warehouse, source: Source) -> DataFrame:
-    return follow(warehouse, *read_tables(warehouse.spark, source, "watchlist", "company_profiles"))
-
-
 class LiveBars:
     """The table ``live_bars``: the last fetched version of each bar, whenever it arrived."""
 
@@ -60,7 +56,7 @@ class LiveBars:
             return self._table.upsert(bars.last_revisions(accepted), load)
 
         delivery = bars.bar_delivery(batch, self._request)
-        take_in(self._warehouse, delivery, _followed(self._warehouse, self._source), store)
+        take_in(self._warehouse, delivery, follow_watchlist(self._warehouse, self._source), store)
 
 
 class _LivePosts:
@@ -84,7 +80,7 @@ class _LivePosts:
         return describe_posts(self._warehouse, posts)
 
     def _load(self, batch: DataFrame, load: str) -> None:
-        followed = _followed(self._warehouse, self._source)
+        followed = follow_watchlist(self._warehouse, self._source)
         load_posts(self._warehouse, self._deliver(batch), followed, self._scorer)
 
 
