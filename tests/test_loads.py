@@ -10,11 +10,14 @@ from tests.odd_tables import LEXICON, SHEET_HEADER, page, profile, story
 from tests.support import assert_matches_sql, assert_rows, at, rows_of, run_sql, write_tables
 from tickertone.ingest.audit import LoadFailed, require_ready, run_loads
 from tickertone.ingest.posts import load_status
+from tickertone.ingest.summary import refresh_totals
 from tickertone.models.lstm import Lstm
+from tickertone.operators.features import by_stock, features_from_totals
 from tickertone.plans import feeds, loads, upkeep
+from tickertone.plans.common import open_warehouse, stock_series
 from tickertone.plans.sql import statement
 from tickertone.schemas import STORED
-from tickertone.sources.inputs import read_table
+from tickertone.sources.inputs import read_table, read_tables
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
 
@@ -99,6 +102,7 @@ def test_the_scheduled_run_recovers_and_stores_nothing_twice(spark, odd_source,
         options["regressor"] = Lstm(epochs=2)
         return rows_of(loads.scheduled_run(spark, odd_source, store.folder, **options))
 
+    refresh_totals(open_warehouse(spark, odd_source, store.folder))
     with pytest.raises(LoadFailed, match="news, tweets"):
         run(scorer=broken_scorer)
     assert not store.table("predictions").exists()
@@ -169,14 +173,36 @@ def test_a_repair_that_stops_midway_loses_no_bar(spark, odd_source, tmp_path, mo
 
 def test_a_backfill_gives_new_ids_and_happens_once(spark, odd_source, tmp_path):
     added = rows_of(upkeep.backfill_missing_analyses(spark, odd_source, tmp_path))
-    unused = rows_of(upkeep.compact_warehouse(spark, tmp_path))
-    assert [name for name, _ in unused] == ["analysis"] * 2
     assert not rows_of(upkeep.backfill_missing_analyses(spark, odd_source, tmp_path))
     stored = rows_of(read_table(spark, tmp_path, "analysis"))
     assert_rows(stored, rows_of(read_table(spark, odd_source, "analysis")) + added)
     assert len({row[0] for row in stored}) == len(stored)
 
 
+def test_running_totals_follow_appends_backfills_and_rewrites(spark, odd_source, tmp_path):
+    company, price, posts, analysis = read_tables(spark, odd_source, *STORED)
+    store = Warehouse(spark, tmp_path).create({"company": company, "tweet_headline": posts})
+    totals = store.table("daily_totals")
+
+    def assert_current():
+        running = by_stock(features_from_totals(refresh_totals(store), company))
+        assert_rows(running, stock_series(spark, tmp_path))
+
+    for half in (0, 1):
+        store.price.append(price.where(f"pmod(price_id, 2) = {half}"))
+        store.analysis.append(analysis.where(f"sign(analysis_id % 3) = {half}"))
+        assert_current()
+    assert len(totals.version().writes) == 2
+    settled = totals.version()
+    refresh_totals(store)
+    assert totals.version() == settled
+
+    upkeep.remove_repeated_bars(spark, odd_source, tmp_path)
+    unused = rows_of(upkeep.compact_warehouse(spark, tmp_path))
+    assert [name for name, _ in unused] == ["price"] * 2 + ["analysis"] * 2
+    assert_current()
+
+
 def test_every_constraint_is_noticed_when_broken(spark, tmp_path):
     source = write_tables(
         tmp_path,

@@ -49,6 +49,31 @@ def test_a_named_load_counts_once_even_after_compaction(spark, tmp_path):
     assert len(table.version().writes) == 1
 
 
+def test_compaction_leaves_a_large_old_write_alone(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for first, end in [(0, 10), (10, 12), (12, 13), (13, 15)]:
+        table.append(spark.range(first, end))
+    large = table.folders()[0]
+    table.compact()
+    assert table.folders()[0] == large
+    assert list(table.version().writes.values()) == [10, 5]
+    assert_rows(table.read(), spark.range(15))
+
+
+def test_a_write_that_another_overtook_is_refused(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for _ in range(2):
+        table.append(spark.range(1))
+
+    def overtaken(rows):
+        Table(spark, tmp_path).append(spark.range(7, 8))
+        return rows.drop("write")
+
+    with pytest.raises(FileExistsError):
+        table.compact(fold=overtaken)
+    assert_rows(table.read(), [(0,), (0,), (7,)])
+
+
 def test_other_columns_and_missing_tables_are_refused(spark, tmp_path):
     table = Table(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -70,7 +95,8 @@ def test_reading_some_days_prunes_folders_and_row_groups(spark, tmp_path):
 
 
 def test_totals_accumulate_and_only_touched_keys_are_written(spark, tmp_path):
-    totals = KeyedTable(spark, tmp_path, "date date, n bigint", ["date"], "date", compact_after=2)
+    schema = "date date, n bigint"
+    totals = KeyedTable(spark, tmp_path, schema, ["date"], "date", tolerated_writes=2)
     totals.accumulate(daily(spark, ("01-01", 1), ("02-01", 2)), "first")
     for _ in range(2):
         totals.accumulate(daily(spark, ("01-01", 10)), "late")
@@ -100,7 +126,7 @@ def test_predictions_are_replaced_whole_and_stored_newest_first(spark, tmp_path)
     with pytest.raises(PySparkException):
         publish(predictions(9, "1D / (id - 5)"), target)
 
-    files = sorted((tmp_path / "new/target" / target.version().writes[0]).glob("*.parquet"))
+    files = sorted(Path(*target.folders()).glob("*.parquet"))
     dates = [day for file in files for day in pq.ParquetFile(file).read()["date"].to_pylist()]
     assert len(files) > 1 and len(dates) == 50
     assert dates == sorted(dates, reverse=True)

@@ -73,6 +73,8 @@ def floor_time(time: str, minutes: int, offset_minutes: int = 0) -> str:
     """The start of the slot holding ``time``; slots begin ``offset_minutes`` after midnight."""
     if minutes <= 0 or 24 * 60 % minutes:
         raise ValueError(f"Slots of {minutes} minutes do not divide a day.")
+    if (minutes, offset_minutes) == (24 * 60, 0):
+        return f"CAST(date({time}) AS TIMESTAMP_NTZ)"
     excess = f"pmod(hour({time}) * 60 + minute({time}) - {offset_minutes:d}, {minutes:d})"
     return f"({time} - make_dt_interval(0, 0, {excess}, extract(SECOND FROM {time})))"
 

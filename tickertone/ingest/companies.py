@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickertone.functions import first_reason
-from tickertone.operators.keys import latest, with_new_ids
+from tickertone.functions import first_reason, named
+from tickertone.operators.keys import with_new_ids
 from tickertone.runtime import checkpoint_observed, side_by_side
 from tickertone.schemas import MAX_NAME_LENGTH, MAX_SECTOR_LENGTH, MAX_TICKER_LENGTH
 from tickertone.sources.inputs import Source, read_tables
@@ -23,9 +23,20 @@ def screen_candidates(company: DataFrame, watchlist: DataFrame, profiles: DataFr
 
     ``reason`` says why it cannot become a company. An older profile is no fallback.
     """
-    known = company.selectExpr("ticker_symbol AS ticker")
-    unseen = watchlist.join(known, "ticker", "left_anti").distinct()
-    described = unseen.join(latest(profiles, ["ticker"], ["fetched_at"]), "ticker", "left")
+    watched = watchlist.selectExpr("ticker", "true AS is_unseen")
+    known = company.selectExpr("ticker_symbol", "false")
+    per_ticker = named(
+        is_unseen="every(is_unseen)",
+        fetched_at="max(fetched_at)",
+        info_json="max_by(info_json, fetched_at)",
+    )
+    described = (
+        watched.union(known)
+        .unionByName(profiles, allowMissingColumns=True)
+        .groupBy("ticker")
+        .agg(*per_ticker)
+        .where("is_unseen")
+    )
     name, sector = "get(parsed, 0).longName", "get(parsed, 0).sector"
     reason = first_reason(
         ticker_too_long=f"length(ticker) > {MAX_TICKER_LENGTH}",

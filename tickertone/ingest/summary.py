@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.operators.keys import near
 from tickertone.operators.totals import (
     AVERAGE_PRICE,
     COMPANY_DATE,
     SENTIMENT_VALUE,
-    analyses_near,
     bar_totals,
+    post_counts,
     post_totals,
     with_company,
 )
 from tickertone.sources.keyed import KeyedTable
+from tickertone.sources.warehouse import Warehouse
 
 _TOTALS = (
     "company_id bigint, date date, n_bars bigint, close_total decimal(32,2), n_closes bigint, "
@@ -22,7 +24,7 @@ _TOTALS = (
 
 
 def _post_amounts(posts: DataFrame, analysis: DataFrame) -> DataFrame:
-    return post_totals(posts, analyses_near(posts, analysis))
+    return post_totals(posts, near(analysis, posts, "tweet_id"))
 
 
 class DailySummary:
@@ -61,3 +63,29 @@ class DailySummary:
 
     def _add(self, load: str, amounts: DataFrame) -> None:
         self.totals.accumulate(amounts.where("company_id IS NOT NULL"), load)
+
+
+def refresh_totals(warehouse: Warehouse) -> DataFrame:
+    """The totals of a whole warehouse, brought up to date from its new writes alone.
+
+    An analysis may belong to an old post, so it is joined to all posts in its id range. If rows
+    that the totals reflect have been rewritten, as by a repair, they are taken again in full.
+    """
+    summary = DailySummary(warehouse.spark, f"{warehouse.folder}/daily_totals").totals
+    tables = (warehouse.price, warehouse.posts, warehouse.analysis)
+    writes = [write for table in tables for write in table.version().writes]
+    covered = set(summary.history.version().covers)
+    if not covered.issubset(writes):
+        summary.clear()
+        covered = set()
+    if covered != set(writes):
+        bars, posts, analysis = (table.read(skipping=covered) for table in tables)
+        if covered:
+            judged = near(warehouse.posts.read(), analysis, "tweet_id")
+            moods = post_totals(judged, analysis).where("n_labels > 0").drop("n_posts")
+            talk = post_counts(posts).join(moods, list(COMPANY_DATE), "full")
+        else:
+            talk = post_totals(posts, analysis)
+        amounts = bar_totals(bars).join(talk, list(COMPANY_DATE), "full")
+        summary.accumulate(amounts.where("company_id IS NOT NULL"), None, covers=writes)
+    return summary.read()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import zlib
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions import named
-from tickertone.functions.text import is_among, words
+from tickertone.functions.text import words
 from tickertone.operators.words import INLINE_WORDS, join_by_text, short_list
 
 # Of labels with equal totals, the earlier one wins.
@@ -20,19 +22,28 @@ class LexiconScorer:
 
     It needs no model files and knows no negation, so it will not agree with a language model on
     every text. A text without a listed word is neutral at 1/3; a null text gets two nulls.
+    Weights are whole multiples of ``unit``, and each label's total starts at its ``baseline``.
     """
 
-    def __init__(self, lexicon: DataFrame, inline_limit: int = INLINE_WORDS):
+    def __init__(
+        self,
+        lexicon: DataFrame,
+        baseline: Mapping[str, int] | None = None,
+        unit: float = 1.0,
+        inline_limit: int = INLINE_WORDS,
+    ):
         self._lexicon = lexicon
+        self._baseline = [baseline[label] if baseline else 0 for label in _LABELS]
+        self._unit = unit
         self._entries = short_list(lexicon, inline_limit)
 
     def __call__(self, rows: DataFrame, text: str) -> DataFrame:
         weigh = self._weigh_by_join if self._entries is None else self._weigh_in_place
-        totals = [f"coalesce(evidence[{i}], 0)" for i in range(len(_LABELS))]
+        totals = [f"(coalesce(evidence[{i}], 0) + {n:d})" for i, n in enumerate(self._baseline)]
         best = f"greatest({', '.join(totals)})"
         label = " ".join(f"WHEN {total} THEN '{name}'" for total, name in zip(totals, _LABELS))
         # Subtracting the greatest total keeps the exponentials finite for any length of text.
-        score = " + ".join(f"exp({total} - {best})" for total in totals)
+        score = " + ".join(f"exp(({total} - {best}) * {self._unit!r}D)" for total in totals)
         return (
             weigh(rows, text)
             .selectExpr(
@@ -44,14 +55,18 @@ class LexiconScorer:
         )
 
     def _weigh_in_place(self, rows: DataFrame, text: str) -> DataFrame:
-        """Total the weights within each row, with the lexicon as a constant: no shuffle."""
-        weights = {
-            entry.word: [entry[f"{label}_weight"] for label in _LABELS] for entry in self._entries
-        }
-        lookup = F.from_json(F.lit(json.dumps(weights)), "map<string, array<bigint>>")
-        listed = f"filter({words(text)}, word -> {is_among('word', weights)})"
+        """Total the weights within each row, with the lexicon as a constant: no shuffle.
+
+        Spark searches a map entry by entry, so the words are hashed into many tiny maps.
+        """
+        buckets = [{} for _ in range(len(self._entries) // 2 + 1)]
+        for entry in self._entries:
+            bucket = buckets[zlib.crc32(entry.word.encode()) % len(buckets)]
+            bucket[entry.word] = [entry[f"{label}_weight"] for label in _LABELS]
+        lookup = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, array<bigint>>>")
+        weights = f"word_weights[int(crc32(binary(word)) % {len(buckets)})][word]"
         evidence = f"""aggregate(
-            transform({listed}, word -> word_weights[word]),
+            array_compact(transform({words(text)}, word -> {weights})),
             array(0L, 0L, 0L),
             (total, w) -> array(total[0] + w[0], total[1] + w[1], total[2] + w[2]))"""
         weighed = rows.withColumn("word_weights", lookup).selectExpr("*", f"{evidence} AS evidence")

@@ -32,8 +32,8 @@ def join_latest(
         f"{quote_time} AS valid_from",
         f"struct({fields}) AS quote",
     )
-    event_slot = floor_time(event_time, slot_minutes)
-    asked = events.selectExpr(f"{key} AS span_key", f"{event_slot} AS slot").distinct()
+    slotted = events.selectExpr("*", f"{floor_time(event_time, slot_minutes)} AS event_slot")
+    asked = slotted.selectExpr(f"{key} AS span_key", "event_slot AS slot").distinct()
 
     earlier = "PARTITION BY span_key ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (
@@ -54,7 +54,7 @@ def join_latest(
     )
 
     during = F.expr(
-        f"{key} = span_key AND {event_slot} = slot AND {event_time} >= valid_from "
+        f"{key} = span_key AND event_slot = slot AND {event_time} >= valid_from "
         f"AND (valid_until IS NULL OR {event_time} < valid_until)"
     )
-    return events.join(spans, during, "left").selectExpr(*events.columns, "quote.*")
+    return slotted.join(spans, during, "left").selectExpr(*events.columns, "quote.*")

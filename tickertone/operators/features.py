@@ -68,6 +68,11 @@ def feature_table(
     return features_from_totals(trading_totals(price, posts, analysis), company, window)
 
 
+def by_stock(features: DataFrame) -> DataFrame:
+    """A feature table as the models take it: ``stock``, ``date`` and the measures."""
+    return features.selectExpr("stock_symbol AS stock", "date", *MEASURES)
+
+
 def plain_samples(features: DataFrame, design: Design) -> DataFrame:
     """Samples and forecast rows per ``stock``, in the measures' own units."""
     return series.samples(features, STOCK, design.features, PRICE, design.steps)

@@ -40,6 +40,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return many.join(one, [*keys, "key_hash"], how).drop("key_hash")
 
 
+def near(rows: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
+    """The rows within the id range of ``batch``, which is looked up at once.
+
+    Ids follow load order, so for a recent batch this skips nearly all row groups of a table.
+    """
+    first, last = batch.selectExpr(f"min({id_column})", f"max({id_column})").first()
+    return rows.where("false" if first is None else f"{id_column} BETWEEN {first}L AND {last}L")
+
+
 def repeats(rows: DataFrame, keys: Sequence[str], id_column: str, keep: str = "min") -> DataFrame:
     """All rows but the one with the ``min`` or ``max`` id among those with equal ``keys``.
 

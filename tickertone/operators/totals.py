@@ -64,15 +64,6 @@ def post_counts(
     return dated.groupBy(*keys).agg(*named(n_posts="count(*)"))
 
 
-def analyses_near(posts: DataFrame, analysis: DataFrame) -> DataFrame:
-    """The analyses within the id range of a batch of posts, which is looked up at once.
-
-    Ids follow load order, so for recent posts this skips nearly all files of the table.
-    """
-    first, last = posts.selectExpr("min(tweet_id)", "max(tweet_id)").first()
-    return analysis.where("false" if first is None else f"tweet_id BETWEEN {first}L AND {last}L")
-
-
 def sentiment_totals(posts: DataFrame, analysis: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals over the posts of each key and over all their analyses.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.functions import named
 from tickertone.models import Scorer
 from tickertone.models.lexicon import LexiconScorer
-from tickertone.operators.features import MEASURES, feature_table
+from tickertone.operators.features import by_stock, feature_table
 from tickertone.operators.totals import with_company
 from tickertone.schemas import STORED
 from tickertone.sources.inputs import Source, find_table, read_table, read_tables
@@ -39,8 +39,7 @@ def lexicon_scorer(spark: SparkSession, source: Source) -> Scorer:
 
 def stock_series(spark: SparkSession, source: Source) -> DataFrame:
     """The daily features keyed by ``stock``, as the models take them."""
-    features = feature_table(*read_tables(spark, source, *STORED))
-    return features.selectExpr("stock_symbol AS stock", "date", *MEASURES)
+    return by_stock(feature_table(*read_tables(spark, source, *STORED)))
 
 
 def all_stocks(spark: SparkSession, source: Source) -> DataFrame:

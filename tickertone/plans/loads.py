@@ -20,11 +20,17 @@ from tickertone.ingest.intake import Delivery
 from tickertone.ingest.news import news_delivery
 from tickertone.ingest.posts import describe_posts, load_posts
 from tickertone.ingest.sheets import tweet_delivery
+from tickertone.ingest.summary import refresh_totals
 from tickertone.models import Scorer, per_ticker
 from tickertone.models.lstm import Lstm
 from tickertone.models.per_ticker import Regressor
-from tickertone.operators.features import MOVING_AVERAGE, skipped_tickers
-from tickertone.plans.common import POST_TABLES, lexicon_scorer, open_warehouse, stock_series
+from tickertone.operators.features import (
+    MOVING_AVERAGE,
+    by_stock,
+    features_from_totals,
+    skipped_tickers,
+)
+from tickertone.plans.common import POST_TABLES, lexicon_scorer, open_warehouse
 from tickertone.runtime import checkpoint, side_by_side
 from tickertone.sources.exports import publish
 from tickertone.sources.inputs import Source, read_table, read_tables
@@ -122,7 +128,8 @@ def scheduled_run(
 
     The three feeds load side by side and are logged in ``load_audit``. If one fails, ``LoadFailed``
     is raised and the table ``predictions`` keeps its content. After a stop at any point, the same
-    call finishes the work. Returns the published rows.
+    call finishes the work. Features come from running daily totals, so only the first run reads
+    the whole history. Returns the published rows.
     """
     store = open_warehouse(spark, source, warehouse)
     scorer = scorer or lexicon_scorer(spark, source)
@@ -136,7 +143,8 @@ def scheduled_run(
     audit.require_ready(store, audit.run_loads(store, loads, run_at))
 
     stocks = followed.selectExpr("ticker AS stock")
-    features = checkpoint(stock_series(spark, store.folder).join(stocks, "stock", "left_semi"))
+    company = store.company.read().join(followed, "company_id", "left_semi")
+    features = checkpoint(by_stock(features_from_totals(refresh_totals(store), company)))
     predictions = per_ticker.forecast(features, MOVING_AVERAGE, regressor)
     published, _ = side_by_side(
         spark,

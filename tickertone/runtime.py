@@ -30,6 +30,11 @@ def session_builder(app_name: str = "tickertone") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -39,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tickertone-")
     if not in_use:
@@ -74,7 +79,7 @@ def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def spread(scan: DataFrame, id_column: str) -> DataFrame:
+def spread(scan: DataFrame, *id_columns: str) -> DataFrame:
     """Give every core a share of a small scan ahead of costly per-row work.
 
     Text compresses so well that minutes of parsing can fit in one file split. A scan that
@@ -83,7 +88,7 @@ def spread(scan: DataFrame, id_column: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.repartition(cores, id_column)
+    return scan.repartition(cores, *id_columns)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

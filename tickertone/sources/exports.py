@@ -40,5 +40,6 @@ def publish(predictions: DataFrame, target: Table) -> DataFrame:
     """
     # A sort reads its input twice, once to choose its ranges; the models should train only once.
     settled = checkpoint(predictions.select(*PREDICTION_COLUMNS))
-    target.replace(settled.orderBy(F.desc("date"), "stock"))
-    return target.read()
+    newest_first = [F.desc("date"), "stock"]
+    target.replace(settled.orderBy(*newest_first))
+    return target.read().orderBy(*newest_first)

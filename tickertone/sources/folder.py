@@ -50,5 +50,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else.")
+        if not self._files.rename(draft, target):
+            raise OSError(f"Could not create {self.path}/{name}.")

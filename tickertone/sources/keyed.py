@@ -12,13 +12,15 @@ from tickertone.operators.keys import latest
 from tickertone.runtime import checkpoint_observed
 from tickertone.sources.table import Table, days_of
 
+# How many writes may pile up in a table that a stream feeds before the small ones are merged.
+TOLERATED_WRITES = 64
+
 
 class KeyedTable:
     """An upsert appends the new state of its keys; a read takes each key's latest state.
 
     ``keys`` must include ``time_column``. Where ``precedence`` names columns, the row that is
-    greatest in them wins whenever it arrived. After ``compact_after`` upserts the outdated rows
-    are folded away.
+    greatest in them wins whenever it arrived. Outdated rows are folded away from time to time.
     """
 
     def __init__(
@@ -29,29 +31,30 @@ class KeyedTable:
         keys: Sequence[str],
         time_column: str,
         precedence: Sequence[str] = (),
-        compact_after: int | None = 64,
+        tolerated_writes: int = TOLERATED_WRITES,
     ):
         self.history = Table(spark, path, time_column=time_column)
         self.history.create(schema)
         self._schema = schema
         self._keys = list(keys)
         self._precedence = precedence
-        self._compact_after = compact_after
+        self._tolerated_writes = tolerated_writes
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current row of every key, optionally only for some days."""
-        states = self.history.read(days, with_write=True)
-        current = latest(states, self._keys, [*self._precedence, "write"])
-        return current.selectExpr(*[name for name in states.columns if name != "write"])
+        return self._current(self.history.read(days, with_write=True))
 
-    def upsert(self, rows: DataFrame, load: str | None = None) -> int:
+    def upsert(
+        self, rows: DataFrame, load: str | None = None, covers: list[str] | None = None
+    ) -> int:
         """Insert or replace ``rows``, which hold each key at most once, and return how many."""
-        n_rows = self.history.append(rows, load)
-        if self._compact_after and len(self.history.version().writes) > self._compact_after:
-            self.compact()
+        n_rows = self.history.append(rows, load, covers)
+        self.history.compact(self._tolerated_writes, self._current)
         return n_rows
 
-    def accumulate(self, amounts: DataFrame, load: str) -> None:
+    def accumulate(
+        self, amounts: DataFrame, load: str | None, covers: list[str] | None = None
+    ) -> None:
         """Add ``amounts``, one row per key, to the stored totals. Each ``load`` counts once.
 
         A total that ``amounts`` lacks stays as it is. Only the days that the load touches are read,
@@ -59,19 +62,23 @@ class KeyedTable:
         """
         if self.history.has_load(load):
             return
-        amounts, seen = checkpoint_observed(
-            amounts.to(StructType.fromDDL(self._schema)), days=days_of(self.history.time_column)
-        )
-        stored = self.read(seen["days"])
+        amounts, days = amounts.to(StructType.fromDDL(self._schema)), []
+        if self.history.version().writes:
+            amounts, seen = checkpoint_observed(amounts, days=days_of(self.history.time_column))
+            days = seen["days"]
         columns = [
             name
             if name in self._keys
             else f"CAST(coalesce(old.{name}, 0) + coalesce(new.{name}, 0) AS {kind}) AS {name}"
-            for name, kind in stored.dtypes
+            for name, kind in amounts.dtypes
         ]
-        both = amounts.alias("new").join(stored.alias("old"), self._keys, "left")
-        self.upsert(both.selectExpr(*columns), load)
+        both = amounts.alias("new").join(self.read(days).alias("old"), self._keys, "left")
+        self.upsert(both.selectExpr(*columns), load, covers)
 
-    def compact(self) -> None:
-        """Keep only the current row of every key."""
-        self.history.replace(self.read())
+    def clear(self) -> None:
+        """Start again from no rows."""
+        self.history.replace(self.history.read(days=[]))
+
+    def _current(self, states: DataFrame) -> DataFrame:
+        current = latest(states, self._keys, [*self._precedence, "write"])
+        return current.selectExpr(*[name for name in states.columns if name != "write"])

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tickertone.functions import named
 from tickertone.runtime import new_folder, side_by_side
@@ -28,12 +27,17 @@ VERSIONS = "_versions"
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds: its subfolders, oldest first, and its highest ids so far."""
+    """The state of a table.
+
+    ``writes`` are its subfolders with their row counts, oldest first. ``highest`` are its greatest
+    ids so far. A table derived from others lists in ``covers`` the writes of theirs it reflects.
+    """
 
     number: int = 0
     schema: str = ""
-    writes: list[str] = field(default_factory=list)
+    writes: dict[str, int] = field(default_factory=dict)
     highest: dict[str, int] = field(default_factory=dict)
+    covers: list[str] = field(default_factory=list)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -52,6 +56,7 @@ class Table:
     With a ``time_column``, files are partitioned by month and ordered by day, so a read for some
     days skips the other folders and row groups while a write needs no shuffle. The greatest value
     of each of ``id_columns`` is noted during every write, so numbering new rows needs no scan.
+    A write that is given the name of a ``load`` happens once, however often it is repeated.
     """
 
     def __init__(
@@ -75,6 +80,7 @@ class Table:
         self._versions = Folder(spark, f"{self.path}/{VERSIONS}")
 
     def version(self) -> Version:
+        """The present state; its number is 0 if there is no table yet."""
         name = self._versions.last_name("[0-9]*.json")
         return Version(**json.loads(self._versions.read_text(name))) if name else Version()
 
@@ -85,9 +91,20 @@ class Table:
         """The greatest value ever written to an id column, and at least 0."""
         return self.version().highest.get(id_column, 0)
 
-    def has_load(self, load: str) -> bool:
+    def has_load(self, load: str | None) -> bool:
         """Whether a write under this name has completed."""
-        return self._versions.last_name(f"[0-9]*{_suffix(load)}") is not None
+        return load is not None and bool(self._versions.last_name(f"[0-9]*{_suffix(load)}"))
+
+    def folders(self) -> list[str]:
+        """The subfolders that make up the table now, for readers other than this library."""
+        return [f"{self.path}/{write}" for write in self.version().writes]
+
+    def unused_folders(self) -> list[str]:
+        """Subfolders of replaced, empty or failed writes, which can be removed."""
+        version = self.version()
+        under_way = f"write={version.number + 1:010d}"
+        found = Folder(self.spark, self.path).names("write=*")
+        return [f"{self.path}/{n}" for n in found if n not in version.writes and n < under_way]
 
     def create(self, schema: str) -> None:
         """Start an empty table, unless there is one."""
@@ -99,9 +116,10 @@ class Table:
         days: Collection[date] | None = None,
         *,
         since: date | None = None,
+        skipping: Collection[str] = (),
         with_write: bool = False,
     ) -> DataFrame:
-        """The rows as of now, optionally only those of some ``days`` or ``since`` a day.
+        """The rows as of now: optionally of some ``days``, ``since`` a day, or ``skipping`` writes.
 
         ``with_write`` adds the column ``write``, which is greater for rows written later.
         """
@@ -113,9 +131,9 @@ class Table:
         if self.time_column:
             schema += ", day date, month date"
             hidden += ["day", "month"]
-        if not version.writes or (days is not None and not days):
+        folders = [f"{self.path}/{write}" for write in version.writes if write not in skipping]
+        if not folders or (days is not None and not days):
             return no_rows(self.spark, schema).drop(*hidden)
-        folders = [f"{self.path}/{write}" for write in version.writes]
         rows = self.spark.read.load(
             folders, self._format, schema, basePath=self.path, **self._read_options
         )
@@ -126,60 +144,73 @@ class Table:
             rows = rows.where(f"month >= DATE'{since.replace(day=1)}' AND day >= DATE'{since}'")
         return rows.drop(*hidden)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> int:
-        """Add rows and return how many. A named ``load`` is added once, however often it comes."""
-        return self._write(rows, keep_earlier=True, load=load)
-
-    def replace(self, rows: DataFrame, load: str | None = None) -> int:
-        """Make ``rows`` the whole content, which may be computed from the present one."""
-        return self._write(rows, keep_earlier=False, load=load)
-
-    def compact(self) -> None:
-        """Rewrite the small files of many appends as few large ones."""
-        if len(self.version().writes) > 1:
-            self.replace(self.read())
-
-    def unused_folders(self) -> list[str]:
-        """Subfolders of replaced, empty or failed writes, which can be removed."""
-        version = self.version()
-        in_use, under_way = set(version.writes), f"write={version.number + 1:010d}"
-        found = Folder(self.spark, self.path).names("write=*")
-        return [f"{self.path}/{name}" for name in found if name not in in_use and name < under_way]
-
-    def _write(self, rows: DataFrame, keep_earlier: bool, load: str | None) -> int:
-        if load is not None and self.has_load(load):
+    def append(
+        self, rows: DataFrame, load: str | None = None, covers: list[str] | None = None
+    ) -> int:
+        """Add rows and return how many."""
+        if self.has_load(load):
             return 0
-        before = self.version()
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        if keep_earlier and before.number and _plain(schema) != _plain(before.schema):
+        before, schema = self.version(), _schema_of(rows)
+        if before.number and schema.replace("`", "") != before.schema.replace("`", ""):
             raise ValueError(f"{self.path} holds ({before.schema}), not ({schema}).")
+        written, highest = self._write(rows, before)
+        if written or load is not None or covers or not before.number:
+            writes, covers = before.writes | written, covers or before.covers
+            self._commit(Version(before.number + 1, schema, writes, highest, covers), load)
+        return sum(written.values())
 
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        """Make ``rows`` the whole content, which may be computed from the present one."""
+        if not self.has_load(load):
+            before = self.version()
+            written, highest = self._write(rows, before)
+            self._commit(Version(before.number + 1, _schema_of(rows), written, highest), load)
+
+    def compact(
+        self, tolerated: int = 1, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Merge the recent small writes into one, if there are more writes than ``tolerated``.
+
+        A write larger than all later ones together is left alone, so a row is rewritten only a
+        logarithmic number of times. ``fold`` may reduce the rows, and sees their ``write``.
+        """
+        before = self.version()
+        settled, later = {}, sum(before.writes.values())
+        for write, n_rows in before.writes.items():
+            later -= n_rows
+            if n_rows <= later:
+                break
+            settled[write] = n_rows
+        if len(before.writes) > max(tolerated, len(settled)):
+            rows = self.read(skipping=settled, with_write=fold is not None)
+            written, highest = self._write(fold(rows) if fold else rows, before)
+            writes = settled | written
+            self._commit(Version(before.number + 1, before.schema, writes, highest, before.covers))
+
+    def _write(self, rows: DataFrame, before: Version) -> tuple[dict[str, int], dict[str, int]]:
+        """Write a new subfolder. Gives it with its row count unless empty, and the highest ids."""
         write = f"write={before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         if self.time_column:
             day = f"date({self.time_column})"
             rows = rows.selectExpr("*", f"{day} AS day", f"trunc({day}, 'month') AS month")
             rows = rows.sortWithinPartitions("month", "day")
         observation = Observation()
-        maxima = named(**{name: f"max({name})" for name in self._id_columns})
-        rows.observe(observation, F.expr("count(*) AS n_rows"), *maxima).write.save(
+        maxima = {name: f"max({name})" for name in self._id_columns}
+        rows.observe(observation, *named(n_rows="count(*)", **maxima)).write.save(
             f"{self.path}/{write}",
             self._format,
             partitionBy="month" if self.time_column else None,
             **self._write_options,
         )
-
         seen = observation.get
-        writes = (before.writes if keep_earlier else []) + ([write] if seen["n_rows"] else [])
-        highest = {
-            name: max(seen[name] or 0, before.highest.get(name, 0)) for name in self._id_columns
-        }
-        if writes != before.writes or load is not None or not (keep_earlier and before.number):
-            self._commit(Version(before.number + 1, schema, writes, before.highest | highest), load)
-        return seen["n_rows"]
+        highest = {name: max(seen[name] or 0, before.highest.get(name, 0)) for name in maxima}
+        return {write: seen["n_rows"]} if seen["n_rows"] else {}, before.highest | highest
 
     def _commit(self, version: Version, load: str | None = None) -> None:
-        name = f"{version.number:010d}{_suffix(load)}"
-        self._versions.create_text(name, json.dumps(asdict(version)))
+        number = f"{version.number:010d}"
+        if self._versions.last_name(f"{number}*.json"):
+            raise FileExistsError(f"{self.path} was changed by another writer in the meantime.")
+        self._versions.create_text(f"{number}{_suffix(load)}", json.dumps(asdict(version)))
 
 
 class Outputs:
@@ -205,13 +236,13 @@ class Outputs:
         return self.table(next(iter(tables))).read()
 
 
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
 def _suffix(load: str | None) -> str:
     return ".json" if load is None else f"@{quote(load, safe='')}.json"
 
 
 def _dates(days: Collection[date]) -> str:
     return ", ".join(f"DATE'{day}'" for day in sorted(days))
-
-
-def _plain(schema: str) -> str:
-    return schema.replace("`", "")

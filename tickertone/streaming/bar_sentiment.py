@@ -13,12 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.functions.times import hours_before
 from tickertone.ingest import RUN_HOURS
 from tickertone.operators.intervals import with_period_totals
-from tickertone.operators.totals import (
-    SENTIMENT_VALUE,
-    analyses_near,
-    sentiment_totals,
-    with_company,
-)
+from tickertone.operators.keys import near
+from tickertone.operators.totals import SENTIMENT_VALUE, sentiment_totals, with_company
 from tickertone.runtime import checkpoint_observed
 from tickertone.sources.inputs import Source, read_table
 from tickertone.sources.keyed import KeyedTable
@@ -97,7 +93,7 @@ class LiveBarSentiment:
 
     def _arrivals(self, batch: DataFrame) -> DataFrame:
         posts = batch.where(f"NOT {_IS_BAR}")
-        analysis = analyses_near(posts, read_table(self._spark, self._source, "analysis"))
+        analysis = near(read_table(self._spark, self._source, "analysis"), posts, "tweet_id")
         moods = sentiment_totals(posts, analysis, _KEY).selectExpr(*_KEY, *_POST_TOTALS)
         bars = batch.where(_IS_BAR).selectExpr(*_KEY, *_BAR_FIELDS)
         return bars.unionByName(moods, allowMissingColumns=True)

@@ -20,7 +20,7 @@ from tickertone.ingest.posts import describe_posts, load_posts
 from tickertone.ingest.sheets import tweet_delivery
 from tickertone.models import Scorer
 from tickertone.sources.inputs import Source
-from tickertone.sources.keyed import KeyedTable
+from tickertone.sources.keyed import TOLERATED_WRITES, KeyedTable
 from tickertone.sources.warehouse import Warehouse
 from tickertone.streaming.files import for_each_batch
 
@@ -82,6 +82,9 @@ class _LivePosts:
     def _load(self, batch: DataFrame, load: str) -> None:
         followed = follow_watchlist(self._warehouse, self._source)
         load_posts(self._warehouse, self._deliver(batch), followed, self._scorer)
+        with self._warehouse.post_lock:
+            self._warehouse.posts.compact(TOLERATED_WRITES)
+            self._warehouse.analysis.compact(TOLERATED_WRITES)
 
 
 class LiveNews(_LivePosts):
