@@ -96,6 +96,11 @@ def test_retried_tasks_store_the_same_rows_and_ids(spark, tmp_path):
     assert len(ids) == 50_000 and min(ids) > 2**62 and max(ids) == table.highest("new_id")
 
 
+def test_a_tally_that_is_never_reported_is_taken_from_the_rows(spark):
+    tally = runtime.Tally(spark.range(5), n_rows="count(*)")
+    assert tally.result(lambda: spark.range(5), patience=0.1) == {"n_rows": 5}
+
+
 def test_only_small_scans_are_spread(spark):
     assert "Exchange" in plan_of(runtime.spread(spark.range(0, 99, 1, 1), "id"))
     assert "Exchange" not in plan_of(runtime.spread(spark.range(0, 99, 1, 64), "id"))

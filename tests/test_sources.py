@@ -2,13 +2,14 @@
 
 import csv
 import math
-from datetime import datetime
+import os
+from zoneinfo import ZoneInfo
 
 import pytest
 
-from tests.odd_tables import page, profile, story
+from tests.odd_tables import SHEET_HEADER, page, profile, story
 from tests.support import assert_matches_sql, assert_rows, at, rows_of
-from tickertone.plans import loads, prices
+from tickertone.plans import features, loads, prices
 from tickertone.plans.sql import statement
 from tickertone.sources import fetched_files, sheet_files
 from tickertone.sources.database import embedded_database
@@ -80,21 +81,29 @@ def test_an_empty_folder_gives_no_rows(spark, tmp_path, read):
     assert not rows_of(read(spark, tmp_path))
 
 
-def test_a_first_load_needs_nothing_but_loose_files(spark, tmp_path):
+def test_loose_files_are_loaded_as_they_land_and_only_once(spark, tmp_path):
+    def load():
+        outcomes = rows_of(loads.load_new_files(spark, tmp_path, tmp_path / "store"))
+        return {feed: n_rows for feed, n_rows, _ in outcomes}
+
     fetched = at("04-05 16:00")
     save(tmp_path / "news_pages", 1, "A", fetched, "html", page(story("9:30AM", "A gain")))
+    save(tmp_path / "raw_bars", "1h", "A", fetched, "csv", "Datetime,Close\nApr-05-24 09:30,2.5")
     save(tmp_path / "company_profiles", "profile", "A", fetched, "json", profile("Alpha"))
-    sheet = [["Tweet", "Stock Name", "Mock_Date"], ["no words", "A", "2024-04-05 09:00:00"]]
-    save_sheet(tmp_path / "tweet_sheets/stock_tweets/a.csv", sheet)
+    (tmp_path / "tweet_sheets").mkdir()
     save_sheet(tmp_path / "watchlist.csv", [["ticker"], ["A"]])
     weights = ["positive_weight", "neutral_weight", "negative_weight"]
-    save_sheet(tmp_path / "sentiment_lexicon.csv", [["word", *weights], ["gain", 900, 0, 0]])
-
-    news = loads.news_ingest(spark, tmp_path, tmp_path / "store")
-    assert rows_of(news) == [("A", at("04-05 09:30"), "A gain", "positive", 1.0)]
-    hours = 24 * ((datetime.now() - fetched).days + 2)
-    tweets = loads.tweet_ingest(spark, tmp_path, tmp_path / "store", lookback_hours=hours)
-    assert rows_of(tweets) == [("A", at("04-05 09:00"), "no words", "neutral", 1 / 3)]
+    save_sheet(tmp_path / "sentiment_lexicon.csv", [["word", *weights], ["gain", 9, 0, 0]])
+    assert load() == {"prices": 1, "news": 1, "tweets": 0}
+
+    save(tmp_path / "news_pages", 1, "A", fetched, "html", page(story("9:45AM", "Not read")))
+    sheet = tmp_path / "tweet_sheets/stock_tweets/a.csv"
+    save_sheet(sheet, [SHEET_HEADER, ["2024-04-05 09:00:00", "A", "no listed words"]])
+    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
+    os.utime(sheet, (0, fetched.replace(tzinfo=zone).timestamp()))
+    assert load() == {"prices": 0, "news": 0, "tweets": 1}
+    stored = features.daily_features(spark, tmp_path / "store")
+    assert rows_of(stored) == [(fetched.date(), "A", 0.5, 2.5, 2.5)]
 
 
 def test_a_database_takes_each_row_once_and_serves_reports(spark, odd_source):

@@ -64,6 +64,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _option(hint: Any) -> dict[str, Any] | None:
     """How to read a parameter of this type; None if only Python code can pass one."""
+    if hint is bool:
+        return {"action": "store_true"}
     if get_origin(hint) is Literal:
         return {"choices": get_args(hint)}
     if get_origin(hint) is Sequence:

@@ -8,6 +8,7 @@ stores nothing twice, and rows that cannot be loaded are kept under ``rejects``
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -33,7 +34,9 @@ from tickertone.operators.features import (
 from tickertone.plans.common import POST_TABLES, lexicon_scorer, open_warehouse
 from tickertone.runtime import checkpoint, side_by_side
 from tickertone.sources.exports import publish
-from tickertone.sources.inputs import Source, read_table, read_tables
+from tickertone.sources.inputs import Source, read_stream, read_table, read_tables
+from tickertone.sources.warehouse import Warehouse
+from tickertone.streaming.files import catch_up
 
 
 def company_upsert(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -116,31 +119,77 @@ def load_gate(spark: SparkSession, source: Source) -> DataFrame:
     return audit.gate(read_table(spark, source, "load_audit"))
 
 
+def _load_feeds(
+    store: Warehouse,
+    source: Source,
+    followed: DataFrame,
+    scorer: Scorer | None,
+    only_new_files: bool,
+    run_at: datetime | None,
+) -> int:
+    """Load the three feeds side by side, and return the id of their batch in ``load_audit``."""
+    spark = store.spark
+    scorer = scorer or lexicon_scorer(spark, source)
+
+    def prices(bars: DataFrame) -> int:
+        return load_bars(store, bars, followed)
+
+    def news(pages: DataFrame) -> int:
+        return load_posts(store, news_delivery(pages), followed, scorer)
+
+    def tweets(sheets: DataFrame) -> int:
+        return load_posts(store, tweet_delivery(sheets), followed, scorer)
+
+    def run(load: Callable[[DataFrame], int], table: str) -> int:
+        if only_new_files:
+            progress = f"{store.folder}/_progress/{table}"
+            return catch_up(read_stream(spark, source, table), load, progress)
+        return load(read_table(spark, source, table))
+
+    loads = {
+        "prices": partial(run, prices, "raw_bars"),
+        "news": partial(run, news, "news_pages"),
+        "tweets": partial(run, tweets, "tweet_sheets"),
+    }
+    return audit.run_loads(store, loads, run_at)
+
+
+def load_new_files(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    run_at: datetime | None = None,
+    scorer: Scorer | None = None,
+) -> DataFrame:
+    """Load the files of all three feeds that no earlier call has read; give each feed's outcome.
+
+    The landing folders can thus keep growing without making the loads slower.
+    """
+    store = open_warehouse(spark, source, warehouse)
+    followed = follow_watchlist(store, source)
+    batch_id = _load_feeds(store, source, followed, scorer, only_new_files=True, run_at=run_at)
+    return store.load_audit.read().where(f"batch_id = {batch_id}").select("feed", "n_rows", "ok")
+
+
 def scheduled_run(
     spark: SparkSession,
     source: Source,
     warehouse: str | None = None,
+    only_new_files: bool = False,
     run_at: datetime | None = None,
     scorer: Scorer | None = None,
     regressor: Regressor = Lstm(),
 ) -> DataFrame:
     """The whole eight-hourly job: load all feeds, train per followed ticker, and publish.
 
-    The three feeds load side by side and are logged in ``load_audit``. If one fails, ``LoadFailed``
-    is raised and the table ``predictions`` keeps its content. After a stop at any point, the same
-    call finishes the work. Features come from running daily totals, so only the first run reads
-    the whole history. Returns the published rows.
+    The three feeds load side by side and are logged in ``load_audit``; with ``only_new_files``, as
+    in ``load_new_files``. If one fails, ``LoadFailed`` is raised and the table ``predictions``
+    keeps its content. After a stop at any point, the same call finishes the work. Features come
+    from running daily totals, so only the first run reads the whole history.
     """
     store = open_warehouse(spark, source, warehouse)
-    scorer = scorer or lexicon_scorer(spark, source)
     followed = follow_watchlist(store, source)
-    bars, pages, sheets = read_tables(spark, source, "raw_bars", "news_pages", "tweet_sheets")
-    loads = {
-        "prices": lambda: load_bars(store, bars, followed),
-        "news": lambda: load_posts(store, news_delivery(pages), followed, scorer),
-        "tweets": lambda: load_posts(store, tweet_delivery(sheets), followed, scorer),
-    }
-    audit.require_ready(store, audit.run_loads(store, loads, run_at))
+    audit.require_ready(store, _load_feeds(store, source, followed, scorer, only_new_files, run_at))
 
     stocks = followed.selectExpr("ticker AS stock")
     company = store.company.read().join(followed, "company_id", "left_semi")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import queue
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -63,10 +65,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Tally:
+    """Aggregates of rows, taken while they are written at no extra cost."""
+
+    def __init__(self, rows: DataFrame, **metrics: str):
+        self._metrics = named(**metrics)
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, *self._metrics)
+
+    def result(self, written: Callable[[], DataFrame], patience: float = 60) -> dict[str, Any]:
+        """The aggregates, once ``rows`` have been written.
+
+        Spark reports them in an event that a busy application may drop. Rather than wait for ever,
+        they are then taken from the ``written`` rows.
+        """
+        reported = queue.SimpleQueue()
+        threading.Thread(target=lambda: reported.put(self._observation.get), daemon=True).start()
+        try:
+            return reported.get(timeout=patience)
+        except queue.Empty:
+            return written().agg(*self._metrics).first().asDict()
+
+
 def checkpoint_observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and take the aggregates ``metrics`` of them in the same pass."""
-    observation = Observation()
-    return checkpoint(rows.observe(observation, *named(**metrics))), observation.get
+    tally = Tally(rows, **metrics)
+    settled = checkpoint(tally.rows)
+    return settled, tally.result(lambda: settled)
 
 
 def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:

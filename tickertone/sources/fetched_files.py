@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators.grids import cells_by_header, csv_grid
 from tickertone.schemas import BAR_HEADERS, PRICE_COLUMNS
+from tickertone.sources.folder import whole_files
 
 _STAMP = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)"
 _TEXT = "make_valid_utf8(string(content))"
@@ -29,12 +30,9 @@ def file_name(tag: int | str, ticker: str, fetched_at: datetime, extension: str)
     return f"{tag}_{stamp}_{quote(ticker, safe='')}.{extension}"
 
 
-def _responses(spark: SparkSession, folder: str, tag_pattern: str, extension: str) -> DataFrame:
+def _responses(files: DataFrame, tag_pattern: str) -> DataFrame:
     """``tag``, ``ticker``, ``fetched_at`` and the whole ``content`` of every matching file."""
-    name = rf"r'/({tag_pattern})_{_STAMP}_([^/]*)\.{extension}\z'"
-    files = spark.read.load(
-        str(folder), "binaryFile", recursiveFileLookup="true", pathGlobFilter=f"*.{extension}"
-    )
+    name = rf"r'/({tag_pattern})_{_STAMP}_([^/]*)\.\w+\z'"
     tag, *calendar, seconds, ticker = (f"regexp_extract(path, {name}, {i})" for i in range(1, 9))
     time_parts = [*(f"int({part})" for part in calendar), f"CAST({seconds} AS DECIMAL(8, 6))"]
     return files.where(f"path RLIKE {name}").selectExpr(
@@ -45,21 +43,21 @@ def _responses(spark: SparkSession, folder: str, tag_pattern: str, extension: st
     )
 
 
-def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_page_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     """Saved pages as a ``news_pages`` table, each file's text exactly as it is."""
-    pages = _responses(spark, folder, r"-?\d+", "html")
+    pages = _responses(whole_files(spark, folder, "html", stream), r"-?\d+")
     return pages.selectExpr("bigint(tag) AS page_id", "ticker", "fetched_at", f"{_TEXT} AS html")
 
 
-def read_profile_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_profile_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     """Saved profiles as a ``company_profiles`` table; the load rejects the broken ones."""
-    profiles = _responses(spark, folder, "profile", "json")
+    profiles = _responses(whole_files(spark, folder, "json", stream), "profile")
     return profiles.selectExpr("ticker", "fetched_at", f"{_TEXT} AS info_json")
 
 
-def read_bar_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_bar_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     """Saved bars as a ``raw_bars`` table, each file by its own header; a bad number is null."""
-    files = _responses(spark, folder, r"[^/_]+", "csv")
+    files = _responses(whole_files(spark, folder, "csv", stream), r"[^/_]+")
     grids = files.select("ticker", "fetched_at", "tag", csv_grid("content"))
     return cells_by_header(grids, BAR_HEADERS).selectExpr(
         "ticker",

@@ -1,14 +1,30 @@
-"""Small bookkeeping files on whatever file system Spark is set up for."""
+"""Folders on whatever file system Spark is set up for."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A file stream would otherwise pass over files written more than a week before they landed.
+_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """The rows of the Parquet files arriving anywhere below ``path``."""
+    return spark.readStream.load(str(path), "parquet", schema, **_ALL_FILES | options)
+
+
+def whole_files(spark: SparkSession, folder: str, extension: str, stream: bool) -> DataFrame:
+    """``path``, ``modificationTime`` and ``content`` of the files anywhere below ``folder``."""
+    reader = spark.readStream if stream else spark.read
+    pattern = f"*.{extension}"
+    return reader.load(str(folder), "binaryFile", _WHOLE_FILE, pathGlobFilter=pattern, **_ALL_FILES)
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store. Names are relative to it."""
+    """Listing a folder and keeping small files in it. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")

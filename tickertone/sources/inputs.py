@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickertone.schemas import SCHEMAS, STORED, TIME_COLUMNS, columns
 from tickertone.sources.fetched_files import read_bar_folder, read_page_folder, read_profile_folder
-from tickertone.sources.folder import Folder
+from tickertone.sources.folder import Folder, parquet_stream
 from tickertone.sources.sheet_files import read_sheet_folder
 from tickertone.sources.table import VERSIONS
 from tickertone.sources.warehouse import stored_table
@@ -80,6 +80,19 @@ def read_table(
     return rows
 
 
+def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table's Parquet or loose files as a stream, in which every file arrives once."""
+    for place in source if isinstance(source, list) else [source]:
+        if isinstance(place, (str, os.PathLike)):
+            folder = Folder(spark, place)
+            if folder.has(f"{name}.parquet"):
+                # Only as a pattern may the path be a single file as well as a folder.
+                return parquet_stream(spark, f"{folder.path}/{{{name}.parquet}}", SCHEMAS[name])
+            if name in _FEED_READERS and folder.has(name):
+                return _FEED_READERS[name](spark, f"{folder.path}/{name}", stream=True)
+    raise FileNotFoundError(f"There are no files of {name} in {source}.")
+
+
 def read_tables(
     spark: SparkSession,
     source: Source,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.grids import cells_by_header, csv_grid
 from tickertone.schemas import SCHEMAS, TWEET_HEADERS, TWEET_SHEET
-from tickertone.sources.folder import Folder
+from tickertone.sources.folder import Folder, whole_files
 from tickertone.sources.table import no_rows
 
 
@@ -18,18 +18,20 @@ def sheet_folder_name(sheet_name: str) -> str:
     return quote(sheet_name, safe="").replace(".", "%2E")
 
 
-def read_sheet_folder(spark: SparkSession, folder: str, sheet_name: str = TWEET_SHEET) -> DataFrame:
+def read_sheet_folder(
+    spark: SparkSession, folder: str, stream: bool = False, sheet_name: str = TWEET_SHEET
+) -> DataFrame:
     """The files of one sheet name as a ``tweet_sheets`` table, ready for the tweet load.
 
     A file counts as fetched when it was last changed. Other sheets' files are not even listed.
     """
     subfolder = sheet_folder_name(sheet_name)
-    if not Folder(spark, folder).has(subfolder):
+    if stream:
+        # As a pattern, the subfolder may also appear after the stream has started.
+        subfolder = f"{{{subfolder}}}"
+    elif not Folder(spark, folder).has(subfolder):
         return no_rows(spark, SCHEMAS["tweet_sheets"])
-    files = spark.read.load(
-        f"{folder}/{subfolder}", "binaryFile", recursiveFileLookup="true", pathGlobFilter="*.csv"
-    )
-    return files.select(
+    return whole_files(spark, f"{folder}/{subfolder}", "csv", stream).select(
         F.expr("xxhash64(path, modificationTime) AS sheet_id"),
         F.lit(sheet_name).alias("sheet_name"),
         F.expr("CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at"),
@@ -44,7 +46,8 @@ def read_tweet_files(spark: SparkSession, folder: str, sheet_name: str = TWEET_S
     Without these, a file is one sheet.
     """
     headers = {"own_sheet_id": "sheet_id", "own_row_no": "row_no", **TWEET_HEADERS}
-    return cells_by_header(read_sheet_folder(spark, folder, sheet_name), headers).selectExpr(
+    sheets = read_sheet_folder(spark, folder, sheet_name=sheet_name)
+    return cells_by_header(sheets, headers).selectExpr(
         "coalesce(try_cast(own_sheet_id AS BIGINT), sheet_id) AS sheet_id",
         "coalesce(try_cast(own_row_no AS INT), row_no) AS row_no",
         *(f"nullif({name}, '') AS {name}" for name in TWEET_HEADERS),

@@ -16,10 +16,9 @@ from datetime import date
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.functions import named
-from tickertone.runtime import new_folder, side_by_side
+from tickertone.runtime import Tally, new_folder, side_by_side
 from tickertone.sources.folder import Folder
 
 VERSIONS = "_versions"
@@ -131,12 +130,10 @@ class Table:
         if self.time_column:
             schema += ", day date, month date"
             hidden += ["day", "month"]
-        folders = [f"{self.path}/{write}" for write in version.writes if write not in skipping]
-        if not folders or (days is not None and not days):
+        writes = [write for write in version.writes if write not in skipping]
+        if not writes or (days is not None and not days):
             return no_rows(self.spark, schema).drop(*hidden)
-        rows = self.spark.read.load(
-            folders, self._format, schema, basePath=self.path, **self._read_options
-        )
+        rows = self._scan(writes, schema)
         if days:
             months = {day.replace(day=1) for day in days}
             rows = rows.where(f"month IN ({_dates(months)}) AND day IN ({_dates(days)})")
@@ -187,6 +184,12 @@ class Table:
             writes = settled | written
             self._commit(Version(before.number + 1, before.schema, writes, highest, before.covers))
 
+    def _scan(self, writes: list[str], schema: str) -> DataFrame:
+        folders = [f"{self.path}/{write}" for write in writes]
+        return self.spark.read.load(
+            folders, self._format, schema, basePath=self.path, **self._read_options
+        )
+
     def _write(self, rows: DataFrame, before: Version) -> tuple[dict[str, int], dict[str, int]]:
         """Write a new subfolder. Gives it with its row count unless empty, and the highest ids."""
         write = f"write={before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
@@ -194,15 +197,15 @@ class Table:
             day = f"date({self.time_column})"
             rows = rows.selectExpr("*", f"{day} AS day", f"trunc({day}, 'month') AS month")
             rows = rows.sortWithinPartitions("month", "day")
-        observation = Observation()
         maxima = {name: f"max({name})" for name in self._id_columns}
-        rows.observe(observation, *named(n_rows="count(*)", **maxima)).write.save(
+        tally = Tally(rows, n_rows="count(*)", **maxima)
+        tally.rows.write.save(
             f"{self.path}/{write}",
             self._format,
             partitionBy="month" if self.time_column else None,
             **self._write_options,
         )
-        seen = observation.get
+        seen = tally.result(lambda: self._scan([write], _schema_of(rows)))
         highest = {name: max(seen[name] or 0, before.highest.get(name, 0)) for name in maxima}
         return {write: seen["n_rows"]} if seen["n_rows"] else {}, before.highest | highest
 
