@@ -129,6 +129,19 @@ def test_the_scheduled_run_recovers_and_stores_nothing_twice(spark, odd_source,
     assert_rows([(*row[:2], row[3]) for row in published], run_sql(enlarged, due))
 
 
+def test_any_later_load_completes_one_that_stopped(spark, odd_source, empty_source, tmp_path):
+    with pytest.raises(OSError):
+        loads.tweet_ingest(spark, odd_source, tmp_path, scorer=broken_scorer)
+    store = Warehouse(spark, tmp_path)
+    store.posts.replace(store.posts.read())
+    loads.news_ingest(spark, empty_source, tmp_path)
+
+    counts = rows_of(load_status(store).select("n_posts", "n_analyses"))
+    assert counts and all(n_posts == n_analyses for n_posts, n_analyses in counts)
+    imported = read_table(spark, odd_source, "analysis").count()
+    assert store.analysis.read().count() == imported + sum(n_posts for n_posts, _ in counts)
+
+
 def test_a_failed_load_leaves_the_published_predictions(spark, tmp_path):
     source = write_tables(tmp_path, **FOLLOWED)
     (tmp_path / "raw_bars.parquet").write_bytes(b"deliberately not Parquet")

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_rows, at, on, rows_of, run_sql, sample_tables, write_tables
 from tickertone.plans import activity, features, prices, sentiment, words
-from tickertone.sources.inputs import read_table, register_views
+from tickertone.sources.inputs import only_of, read_table, read_tables, register_views
 
 
 def bar(price_id, company_id, time, close, volume):
@@ -77,6 +77,12 @@ def test_a_company_can_be_picked_by_name_or_id(spark, small):
     assert [row[0] for row in rows_of(history)] == [5, 4, 2, 1]
 
 
+def test_many_chosen_companies_are_joined_with_the_same_result(spark, small):
+    company, price = read_tables(spark, small, "company", "price")
+    chosen = company.where("sector = 'Tech'")
+    assert_rows(*only_of(chosen, [price], listed_limit=1), *only_of(chosen, [price]))
+
+
 def test_the_wide_calendar_takes_dotted_and_unknown_tickers(spark, small):
     grid = sentiment.sentiment_calendar_wide(spark, small, tickers=["B.B", "NOPE"])
     assert grid.columns == ["date", "b.b", "nope"]

@@ -42,6 +42,7 @@ def test_reports_stay_in_the_jvm_and_force_no_broadcast(spark, source, report):
 
 def test_scans_read_only_what_a_report_needs(spark, source):
     assert "content" not in plan_of(features.daily_features(spark, source))
+    assert "EqualTo(company_id," in plan_of(prices.price_history(spark, source))
     assert "GreaterThanOrEqual(post_time" in plan_of(activity.top_mentioned_stocks(spark, source))
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.keys import lookup
 from tickertone.runtime import checkpoint_observed, side_by_side
-from tickertone.sources.table import days_of
+from tickertone.sources.table import Days, days_of
 from tickertone.sources.warehouse import Warehouse
 
 
@@ -33,7 +33,7 @@ def take_in(
     warehouse: Warehouse,
     delivery: Delivery,
     followed: DataFrame,
-    store: Callable[[DataFrame, list[date]], int],
+    store: Callable[[DataFrame, Days], int],
 ) -> int:
     """Resolve companies, quarantine what cannot be loaded, and ``store`` the rest.
 
@@ -52,8 +52,6 @@ def take_in(
             rejected = resolved.where("reason IS NOT NULL").drop("company_id")
             warehouse.quarantine(delivery.feed, rejected, delivery.row_keys, seen["reject_days"])
 
-    def store_accepted() -> int:
-        return store(resolved.where("reason IS NULL"), seen["days"]) if seen["days"] else 0
-
+    store_accepted = partial(store, resolved.where("reason IS NULL"), seen["days"])
     n_stored, _ = side_by_side(warehouse.spark, store_accepted, quarantine)
     return n_stored

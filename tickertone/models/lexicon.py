@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tickertone.functions import named
 from tickertone.functions.text import words
-from tickertone.operators.words import INLINE_WORDS, join_by_text, short_list
+from tickertone.operators.words import INLINE_WORDS, join_by_text
+from tickertone.runtime import short_list
 
 # Of labels with equal totals, the earlier one wins.
 _LABELS = ("neutral", "positive", "negative")

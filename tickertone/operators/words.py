@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions import named
 from tickertone.functions.text import is_among, letter_tokens, words
 from tickertone.operators.keys import top
+from tickertone.runtime import short_list
 
 # A word list up to this size becomes part of the plan; a longer one is joined.
 INLINE_WORDS = 2000
@@ -17,12 +18,6 @@ INLINE_WORDS = 2000
 _COPY_GROUPS = 256
 
 
-def short_list(word_list: DataFrame, limit: int) -> list[Row] | None:
-    """The rows of a word list, or None if there are more than ``limit``."""
-    rows = word_list.take(limit + 1)
-    return rows if len(rows) <= limit else None
-
-
 def join_by_text(
     rows: DataFrame, text: str, summarise: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

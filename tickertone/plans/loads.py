@@ -163,7 +163,7 @@ def load_new_files(
 ) -> DataFrame:
     """Load the files of all three feeds that no earlier call has read; give each feed's outcome.
 
-    The landing folders can thus keep growing without making the loads slower.
+    Files that were loaded before are only listed, never opened again.
     """
     store = open_warehouse(spark, source, warehouse)
     followed = follow_watchlist(store, source)

@@ -25,7 +25,7 @@ from tickertone.operators.totals import (
 from tickertone.plans import defaults
 from tickertone.plans.common import POST_TABLES
 from tickertone.schemas import STORED
-from tickertone.sources.inputs import Source, belongs_to, read_tables
+from tickertone.sources.inputs import Source, only_of, read_tables
 
 # Means over all pairs of a bar and a verdict of one company and date, without forming the pairs.
 _PAIRED_SCORE = mean("sum(n_bars * score_total)", "sum(double(n_bars) * n_scores)")
@@ -169,7 +169,7 @@ def sentiment_calendar_wide(
     tickers = list(dict.fromkeys(tickers))
     chosen = company.where(F.col("ticker_symbol").isin(tickers))
     return (
-        _calendar(chosen, posts.where(belongs_to(chosen)), analysis, days)
+        _calendar(chosen, *only_of(chosen, [posts]), analysis, days)
         .groupBy("date")
         .pivot("stock_symbol", tickers)
         .agg(F.first("sentiment_value"))

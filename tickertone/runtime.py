@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from tickertone.functions import named
 
@@ -94,6 +94,12 @@ def checkpoint_observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dic
     return settled, tally.result(lambda: settled)
 
 
+def short_list(rows: DataFrame, limit: int) -> list[Row] | None:
+    """All rows if there are at most ``limit``; otherwise None, and the caller takes another way."""
+    fetched = rows.take(limit + 1)
+    return fetched if len(fetched) <= limit else None
+
+
 def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

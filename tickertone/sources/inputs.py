@@ -13,9 +13,10 @@ import os
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.runtime import short_list
 from tickertone.schemas import SCHEMAS, STORED, TIME_COLUMNS, columns
 from tickertone.sources.fetched_files import read_bar_folder, read_page_folder, read_profile_folder
 from tickertone.sources.folder import Folder, parquet_stream
@@ -105,20 +106,26 @@ def read_tables(
     for column, wanted in {"ticker_symbol": ticker, "company_name": company_name}.items():
         if wanted is not None:
             chosen = read_table(spark, source, "company").where(F.col(column) == wanted)
-            theirs = belongs_to_one(chosen) if column == "ticker_symbol" else belongs_to(chosen)
-            tables = [t.where(theirs) if "company_id" in t.columns else t for t in tables]
+            tables = only_of(chosen, tables)
     return tables
 
 
-def belongs_to_one(company: DataFrame) -> Column:
-    """A filter on the id of at most one company, which Spark pushes down into the scan."""
-    return F.col("company_id") == company.select("company_id").scalar()
+def only_of(
+    companies: DataFrame, tables: list[DataFrame], listed_limit: int = 100
+) -> list[DataFrame]:
+    """The tables, with those that have a ``company_id`` cut down to some companies.
+
+    A few ids are looked up first, so that they reach the scans as a filter; more are joined.
+    """
+    chosen = companies.select("company_id")
+    few = short_list(chosen, listed_limit)
 
+    def theirs(rows: DataFrame) -> DataFrame:
+        if few is None:
+            return rows.join(chosen, "company_id", "left_semi").select(rows.columns)
+        return rows.where(F.col("company_id").isin([row.company_id for row in few]))
 
-def belongs_to(companies: DataFrame) -> Column:
-    """A filter on the ids of a few companies picked by hand, applied in the scan's own stage."""
-    ids = companies.selectExpr("collect_list(company_id)").scalar()
-    return F.array_contains(ids, F.col("company_id"))
+    return [theirs(rows) if "company_id" in rows.columns else rows for rows in tables]
 
 
 def register_views(spark: SparkSession, source: Source, *names: str) -> None:

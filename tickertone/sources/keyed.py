@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickertone.operators.keys import latest
 from tickertone.runtime import checkpoint_observed
-from tickertone.sources.table import Table, days_of
+from tickertone.sources.table import Days, Table, days_of
 
 # How many writes may pile up in a table that a stream feeds before the small ones are merged.
 TOLERATED_WRITES = 64
@@ -40,7 +39,7 @@ class KeyedTable:
         self._precedence = precedence
         self._tolerated_writes = tolerated_writes
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """The current row of every key, optionally only for some days."""
         return self._current(self.history.read(days, with_write=True))
 

@@ -23,6 +23,9 @@ from tickertone.sources.folder import Folder
 
 VERSIONS = "_versions"
 
+# Dates, or their ISO texts. Texts reach Python from Spark without passing through a calendar.
+Days = Collection[date | str]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -45,8 +48,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def days_of(time: str) -> str:
-    """An aggregate listing the dates of a time column, to be given to ``Table.read``."""
-    return f"collect_set(date({time}))"
+    """An aggregate listing the ``Days`` of a time column."""
+    return f"collect_set(string(date({time})))"
 
 
 class Table:
@@ -112,7 +115,7 @@ class Table:
 
     def read(
         self,
-        days: Collection[date] | None = None,
+        days: Days | None = None,
         *,
         since: date | None = None,
         skipping: Collection[str] = (),
@@ -135,7 +138,7 @@ class Table:
             return no_rows(self.spark, schema).drop(*hidden)
         rows = self._scan(writes, schema)
         if days:
-            months = {day.replace(day=1) for day in days}
+            months = {f"{str(day)[:-2]}01" for day in days}
             rows = rows.where(f"month IN ({_dates(months)}) AND day IN ({_dates(days)})")
         if since:
             rows = rows.where(f"month >= DATE'{since.replace(day=1)}' AND day >= DATE'{since}'")
@@ -247,5 +250,5 @@ def _suffix(load: str | None) -> str:
     return ".json" if load is None else f"@{quote(load, safe='')}.json"
 
 
-def _dates(days: Collection[date]) -> str:
+def _dates(days: Days) -> str:
     return ", ".join(f"DATE'{day}'" for day in sorted(days))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Collection, Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 from tickertone.operators.keys import lookup
 from tickertone.runtime import new_folder, side_by_side
 from tickertone.schemas import SCHEMAS, STORED, TIME_COLUMNS
-from tickertone.sources.table import Table
+from tickertone.sources.table import Days, Table
 
 # Posts also record their feed ('news' or 'tweet') and their publisher; imported ones have neither.
 _EXTRA_COLUMNS = {"tweet_headline": ", origin string, source string"}
@@ -90,11 +89,7 @@ class Warehouse:
         return Table(self.spark, f"{self.folder}/rejects/{feed}", time_column="fetched_at")
 
     def quarantine(
-        self,
-        feed: str,
-        rejected: DataFrame,
-        keys: Sequence[str],
-        fetch_days: Collection[date] | None = None,
+        self, feed: str, rejected: DataFrame, keys: Sequence[str], fetch_days: Days | None = None
     ) -> int:
         """Keep the rejected rows, identified by ``keys``, that no earlier load has kept."""
         table = self.rejects(feed)

@@ -7,7 +7,6 @@ as they appear. What is already stored decides what is new; no state is held in
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +20,7 @@ from tickertone.ingest.sheets import tweet_delivery
 from tickertone.models import Scorer
 from tickertone.sources.inputs import Source
 from tickertone.sources.keyed import TOLERATED_WRITES, KeyedTable
+from tickertone.sources.table import Days
 from tickertone.sources.warehouse import Warehouse
 from tickertone.streaming.files import for_each_batch
 
@@ -52,7 +52,7 @@ class LiveBars:
         return bars.describe_bars(self._table.read(), self._warehouse.company.read())
 
     def _load(self, batch: DataFrame, load: str) -> None:
-        def store(accepted: DataFrame, days: list[date]) -> int:
+        def store(accepted: DataFrame, days: Days) -> int:
             return self._table.upsert(bars.last_revisions(accepted), load)
 
         delivery = bars.bar_delivery(batch, self._request)
