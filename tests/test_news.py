@@ -1,9 +1,13 @@
 """Reading stories from quote pages. The pages, broken ones included, are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tests.full_parse import parsed_story_rows
 from tests.odd_tables import page, story
-from tests.support import assert_rows, at, write_tables
+from tests.support import assert_rows, at, sample_tables, write_tables
 from tickertone.ingest.news_table import story_rows
 from tickertone.plans.feeds import news_headline_rows
 from tickertone.sources.table import Table
@@ -55,6 +59,29 @@ def test_entities_are_decoded_once():
     assert headline == "1 < 2 &amp; <b>é</b>"
 
 
+PIECES = """<table>|</table>|<tr>|<TR class="a">|</tr>|<td align=right>|<td ALIGN = 'right' >|<td>|
+|</td>|<th>|<a class="x tab-link-news">|<a title="a>b" class=tab-link-news href=/y/>|</a>|<div>|
+|<a class="tab-link-news"/>|<div class="news-link-right">|</div>|<span>|</span >|<span/>|<br>|<br/>|
+|<b>|</b>|<!-- <tr> -->|<script>a<tr></script>|<p title="<tr>">|x|(y)|&amp;|&nbsp;|&#x27;|1 < 2"""
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.sampled_from(["table", "div"]), st.lists(st.sampled_from(PIECES.split("|")), min_size=15))
+def test_any_jumble_of_tags_is_read_as_a_full_parse_reads_it(root, pieces):
+    html = f"<{root} id=news-table><tr>{''.join(pieces)}"
+    assert story_rows(html) == parsed_story_rows(html)
+
+
+def test_sample_pages_are_read_as_a_full_parse_reads_them():
+    for html in pq.read_table(f"{sample_tables('sf0.01')}/news_pages.parquet")["html"].to_pylist():
+        assert story_rows(html) == parsed_story_rows(html)
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", '<a x="', "<script>", "<"])
+def test_endless_unfinished_markup_is_read_in_one_pass(unfinished):
+    assert story_rows(page(ROW) + unfinished * 200_000) == [READ]
+
+
 def test_dates_carry_down_a_page_but_not_to_the_next(spark, tmp_path):
     first = page(
         story("7:00AM", "before any date"),

@@ -31,7 +31,7 @@ def to_cents(price: str) -> str:
 
 def overflows_cents(price: str) -> str:
     """Whether a price is infinite or too large to store. Null and NaN merely mean missing."""
-    return f"({price} IS NOT NULL AND NOT isnan({price}) AND {to_cents(price)} IS NULL)"
+    return f"({price} IS NOT NULL AND NOT isnan({price}) AND abs({price}) >= 9999999999.995D)"
 
 
 def plausible_price(price: str) -> str:

@@ -14,7 +14,8 @@ _MONTH_FIRST_TIME = r"r'^(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?):(\d\d):([0-5]\d
 
 
 def _number(text: str) -> str:
-    return f"try_cast({text} AS INT)"
+    """Digits as a number. Empty text is common, and a failing cast costs an exception each time."""
+    return f"try_cast(nullif({text}, '') AS INT)"
 
 
 def _on_short_date(date_text: str, hour: str, minute: str) -> str:

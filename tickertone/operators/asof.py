@@ -26,20 +26,31 @@ def join_latest(
     that hold at most a few hundred quotes of one key.
     """
     fields = ", ".join(name for name in quotes.columns if name != key)
-    quoted = quotes.selectExpr(
-        f"{key} AS span_key",
-        f"{floor_time(quote_time, slot_minutes)} AS slot",
-        f"{quote_time} AS valid_from",
-        f"struct({fields}) AS quote",
+    in_slot = "OVER (PARTITION BY span_key, slot ORDER BY valid_from)"
+    quoted = (
+        quotes.selectExpr(
+            f"{key} AS span_key",
+            f"{floor_time(quote_time, slot_minutes)} AS slot",
+            f"{quote_time} AS valid_from",
+            f"struct({fields}) AS quote",
+        )
+        # Stated once for both uses below, so that they share their scan and their shuffle.
+        .where("span_key IS NOT NULL AND slot IS NOT NULL AND valid_from IS NOT NULL")
+        .selectExpr("*", f"lead(valid_from) {in_slot} AS valid_until")
+    )
+    closings = (
+        quoted.selectExpr("*", f"first(valid_from) {in_slot} AS opens_at")
+        .where("valid_until IS NULL")
+        .selectExpr("span_key", "slot", "opens_at", "quote")
     )
     slotted = events.selectExpr("*", f"{floor_time(event_time, slot_minutes)} AS event_slot")
     asked = slotted.selectExpr(f"{key} AS span_key", "event_slot AS slot").distinct()
 
     earlier = "PARTITION BY span_key ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (
-        quoted.unionByName(asked, allowMissingColumns=True)
+        closings.unionByName(asked, allowMissingColumns=True)
         .groupBy("span_key", "slot")
-        .agg(*named(valid_until="min(valid_from)", closing="max_by(quote, valid_from)"))
+        .agg(*named(valid_until="min(opens_at)", closing="max_by(quote, opens_at)"))
         .selectExpr(
             "span_key",
             "slot",
@@ -48,10 +59,7 @@ def join_latest(
             "valid_until",
         )
     )
-    in_slot = "PARTITION BY span_key, slot ORDER BY valid_from"
-    spans = carried.union(
-        quoted.selectExpr("*", f"lead(valid_from) OVER ({in_slot}) AS valid_until")
-    )
+    spans = carried.unionByName(quoted)
 
     during = F.expr(
         f"{key} = span_key AND event_slot = slot AND {event_time} >= valid_from "

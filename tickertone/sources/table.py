@@ -147,15 +147,15 @@ class Table:
     def append(
         self, rows: DataFrame, load: str | None = None, covers: list[str] | None = None
     ) -> int:
-        """Add rows and return how many."""
+        """Add rows and return how many. An append that changes nothing leaves no version."""
         if self.has_load(load):
             return 0
         before, schema = self.version(), _schema_of(rows)
         if before.number and schema.replace("`", "") != before.schema.replace("`", ""):
             raise ValueError(f"{self.path} holds ({before.schema}), not ({schema}).")
         written, highest = self._write(rows, before)
-        if written or load is not None or covers or not before.number:
-            writes, covers = before.writes | written, covers or before.covers
+        writes, covers = before.writes | written, before.covers if covers is None else covers
+        if written or load is not None or covers != before.covers or not before.number:
             self._commit(Version(before.number + 1, schema, writes, highest, covers), load)
         return sum(written.values())
 
