@@ -12,7 +12,6 @@ from tickertone.ingest.audit import LoadFailed, require_ready, run_loads
 from tickertone.ingest.posts import load_status
 from tickertone.ingest.summary import refresh_totals
 from tickertone.models.lstm import Lstm
-from tickertone.operators.features import by_stock, features_from_totals
 from tickertone.plans import feeds, loads, upkeep
 from tickertone.plans.common import open_warehouse, stock_series
 from tickertone.plans.sql import statement
@@ -198,8 +197,12 @@ def test_running_totals_follow_appends_backfills_and_rewrites(spark, odd_source,
     totals = store.table("daily_totals")
 
     def assert_current():
-        running = by_stock(features_from_totals(refresh_totals(store), company))
-        assert_rows(running, stock_series(spark, tmp_path))
+        from_facts = stock_series(spark, tmp_path)
+        refresh_totals(store)
+        from_totals = stock_series(spark, tmp_path)
+        assert any("/price/" in file for file in from_facts.inputFiles())
+        assert not any("/price/" in file for file in from_totals.inputFiles())
+        assert_rows(from_totals, from_facts)
 
     for half in (0, 1):
         store.price.append(price.where(f"pmod(price_id, 2) = {half}"))

@@ -112,6 +112,8 @@ def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     with configured(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         session.conf.set("spark.checkpoint.dir", str(tmp_path))
     assert runtime.new_folder(session, "job").startswith(f"{tmp_path}/")
+    runtime.checkpoint(session.range(1))
+    assert list(tmp_path.glob("*/rdd-*"))
 
 
 def test_a_cluster_never_gets_a_machine_local_folder():

@@ -17,6 +17,8 @@ from tickertone.operators.totals import (
 from tickertone.sources.keyed import KeyedTable
 from tickertone.sources.warehouse import Warehouse
 
+DAILY_TOTALS = "daily_totals"
+
 _TOTALS = (
     "company_id bigint, date date, n_bars bigint, close_total decimal(32,2), n_closes bigint, "
     "n_posts bigint, polarity_total bigint, n_labels bigint"
@@ -65,20 +67,32 @@ class DailySummary:
         self.totals.accumulate(amounts.where("company_id IS NOT NULL"), load)
 
 
+def _fact_writes(warehouse: Warehouse) -> list[str]:
+    tables = (warehouse.price, warehouse.posts, warehouse.analysis)
+    return [write for table in tables for write in table.version().writes]
+
+
+def current_totals(warehouse: Warehouse) -> DataFrame | None:
+    """The totals that ``refresh_totals`` left, or None if any fact has been written since."""
+    stored = warehouse.table(DAILY_TOTALS)
+    if stored.exists() and stored.version().covers == _fact_writes(warehouse):
+        return DailySummary(warehouse.spark, stored.path).totals.read()
+    return None
+
+
 def refresh_totals(warehouse: Warehouse) -> DataFrame:
     """The totals of a whole warehouse, brought up to date from its new writes alone.
 
     An analysis may belong to an old post, so it is joined to all posts in its id range. If rows
     that the totals reflect have been rewritten, as by a repair, they are taken again in full.
     """
-    summary = DailySummary(warehouse.spark, f"{warehouse.folder}/daily_totals").totals
-    tables = (warehouse.price, warehouse.posts, warehouse.analysis)
-    writes = [write for table in tables for write in table.version().writes]
-    covered = set(summary.history.version().covers)
+    summary = DailySummary(warehouse.spark, warehouse.table(DAILY_TOTALS).path).totals
+    writes, covered = _fact_writes(warehouse), set(summary.history.version().covers)
     if not covered.issubset(writes):
         summary.clear()
         covered = set()
     if covered != set(writes):
+        tables = (warehouse.price, warehouse.posts, warehouse.analysis)
         bars, posts, analysis = (table.read(skipping=covered) for table in tables)
         if covered:
             judged = near(warehouse.posts.read(), analysis, "tweet_id")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions import named
+from tickertone.ingest.summary import DAILY_TOTALS, current_totals
 from tickertone.models import Scorer
 from tickertone.models.lexicon import LexiconScorer
-from tickertone.operators.features import by_stock, feature_table
-from tickertone.operators.totals import with_company
+from tickertone.operators.features import MOVING_AVERAGE_ROWS, by_stock, features_from_totals
+from tickertone.operators.totals import trading_totals, with_company
 from tickertone.schemas import STORED
-from tickertone.sources.inputs import Source, find_table, read_table, read_tables
+from tickertone.sources.folder import Folder
+from tickertone.sources.inputs import Source, find_table, is_folder, read_table, read_tables
 from tickertone.sources.warehouse import Warehouse
 
 POST_TABLES = ("company", "tweet_headline", "analysis")
@@ -37,9 +39,32 @@ def lexicon_scorer(spark: SparkSession, source: Source) -> Scorer:
     return LexiconScorer(read_table(spark, source, "sentiment_lexicon"))
 
 
+def _stored_totals(spark: SparkSession, source: Source) -> DataFrame | None:
+    first = source[0] if isinstance(source, list) else source
+    if is_folder(first) and Folder(spark, first).has(DAILY_TOTALS):
+        return current_totals(Warehouse(spark, first))
+    return None
+
+
+def feature_table(
+    spark: SparkSession, source: Source, window: int = MOVING_AVERAGE_ROWS, **selection: str | None
+) -> DataFrame:
+    """The daily features, of all companies or of the ``selection`` that ``read_tables`` takes.
+
+    A warehouse whose running totals are up to date answers from those, without reading any fact.
+    """
+    totals = _stored_totals(spark, source)
+    if totals is None:
+        company, *facts = read_tables(spark, source, *STORED, **selection)
+        totals = trading_totals(*facts)
+    else:
+        (company,) = read_tables(spark, source, "company", **selection)
+    return features_from_totals(totals, company, window)
+
+
 def stock_series(spark: SparkSession, source: Source) -> DataFrame:
     """The daily features keyed by ``stock``, as the models take them."""
-    return by_stock(feature_table(*read_tables(spark, source, *STORED)))
+    return by_stock(feature_table(spark, source))
 
 
 def all_stocks(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,14 +15,12 @@ from tickertone.operators.features import (
     STOCK,
     TRAIN_SHARE,
     Design,
-    feature_table,
     plain_samples,
     readiness,
     with_training_period,
 )
-from tickertone.plans.common import all_stocks, stock_series
-from tickertone.schemas import STORED
-from tickertone.sources.inputs import Source, read_tables
+from tickertone.plans.common import all_stocks, feature_table, stock_series
+from tickertone.sources.inputs import Source
 from tickertone.sources.table import Outputs
 
 _SCALED = (
@@ -42,16 +40,15 @@ def daily_features(
 
     The average spans ``window`` such days. Gaps are filled forward; leading ones stay null.
     """
-    tables = read_tables(spark, source, *STORED, ticker=ticker)
-    return feature_table(*tables, window).selectExpr("date", "stock_symbol", *MEASURES)
+    features = feature_table(spark, source, window, ticker=ticker)
+    return features.selectExpr("date", "stock_symbol", *MEASURES)
 
 
 def sentiment_features(
     spark: SparkSession, source: Source, ticker: str | None = None, company_name: str | None = None
 ) -> DataFrame:
     """``daily_features`` with the company's name and without the moving average."""
-    tables = read_tables(spark, source, *STORED, ticker=ticker, company_name=company_name)
-    return feature_table(*tables).selectExpr(
+    return feature_table(spark, source, ticker=ticker, company_name=company_name).selectExpr(
         "date", "stock_symbol", "company_name", "sentiment_value", PRICE
     )
 

@@ -2,8 +2,9 @@
 
 A ``source`` is usually a folder. In it, the table ``name`` is the first of these that exists:
 
+    name/           a table of a warehouse
     name.parquet    a Parquet file or folder
-    name/           a table of a warehouse, or the loose files of a feed
+    name/           the loose files of a feed
     name.csv        a CSV file with a header, handy for the watchlist and the word lists
 """
 
@@ -45,6 +46,10 @@ _FEED_READERS = {
 }
 
 
+def is_folder(place: Place) -> bool:
+    return isinstance(place, (str, os.PathLike))
+
+
 def find_table(
     spark: SparkSession, source: Source, name: str, since: date | None = None
 ) -> DataFrame | None:
@@ -52,15 +57,15 @@ def find_table(
     if isinstance(source, list):
         found = (find_table(spark, place, name, since) for place in source)
         return next((rows for rows in found if rows is not None), None)
-    if not isinstance(source, (str, os.PathLike)):
+    if not is_folder(source):
         return source[name].selectExpr(*columns(name)) if name in source else None
 
     folder = Folder(spark, source)
     path = f"{folder.path}/{name}"
-    if folder.has(f"{name}.parquet"):
-        return spark.read.load(f"{path}.parquet", "parquet", SCHEMAS[name])
     if folder.has(f"{name}/{VERSIONS}"):
         return stored_table(spark, folder.path, name).read(since=since).selectExpr(*columns(name))
+    if folder.has(f"{name}.parquet"):
+        return spark.read.load(f"{path}.parquet", "parquet", SCHEMAS[name])
     if name in _FEED_READERS and folder.has(name):
         return _FEED_READERS[name](spark, path)
     if folder.has(f"{name}.csv"):
@@ -84,7 +89,7 @@ def read_table(
 def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table's Parquet or loose files as a stream, in which every file arrives once."""
     for place in source if isinstance(source, list) else [source]:
-        if isinstance(place, (str, os.PathLike)):
+        if is_folder(place):
             folder = Folder(spark, place)
             if folder.has(f"{name}.parquet"):
                 # Only as a pattern may the path be a single file as well as a folder.
