@@ -26,3 +26,9 @@ def test_only_the_first_rows_are_shown(spark, odd_source, capsys):
     main(["sentiment_calendar_wide", odd_source, "--tickers", "A.B", "QXLM", "--show", "5"], spark)
     printed = capsys.readouterr().out
     assert "a.b" in printed and printed.count("|2024-") == 5
+
+
+def test_a_missing_table_is_named(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["avg_stock_price", str(tmp_path)], spark)
+    assert "no table company" in capsys.readouterr().err

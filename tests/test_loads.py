@@ -1,6 +1,7 @@
 """Loads can be repeated and restarted. The feeds are made up for the tests."""
 
 import shutil
+from collections import Counter
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from tests.odd_tables import LEXICON, SHEET_HEADER, page, profile, story
 from tests.support import assert_matches_sql, assert_rows, at, rows_of, run_sql, write_tables
 from tickertone.ingest.audit import LoadFailed, require_ready, run_loads
 from tickertone.ingest.posts import load_status
-from tickertone.ingest.summary import refresh_totals
+from tickertone.ingest.summary import current_totals, refresh_totals
 from tickertone.models.lstm import Lstm
 from tickertone.plans import feeds, loads, upkeep
 from tickertone.plans.common import open_warehouse, stock_series
@@ -214,9 +215,12 @@ def test_running_totals_follow_appends_backfills_and_rewrites(spark, odd_source,
     assert totals.version() == settled
 
     upkeep.remove_repeated_bars(spark, odd_source, tmp_path)
-    unused = rows_of(upkeep.compact_warehouse(spark, tmp_path))
-    assert [name for name, _ in unused] == ["price"] * 2 + ["analysis"] * 2
     assert_current()
+    before = rows_of(current_totals(store))
+    unused = rows_of(upkeep.compact_warehouse(spark, tmp_path))
+    # Each table had two writes replaced; the totals also made two empty ones.
+    assert Counter(name for name, _ in unused) == {"price": 2, "analysis": 2, "daily_totals": 4}
+    assert_rows(current_totals(store), before)
 
 
 def test_every_constraint_is_noticed_when_broken(spark, tmp_path):

@@ -48,6 +48,10 @@ _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
 }
+_PLACES = {
+    "warehouse": "the warehouse to change; default: a trial copy under spark.checkpoint.dir",
+    "output": "folder for the job's tables; default: a new one under spark.checkpoint.dir",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -89,8 +93,8 @@ def _add_job(commands: Any, name: str, job: Callable[..., DataFrame]) -> None:
         elif parameter.default is parameter.empty:
             command.add_argument(flag, required=True, **_option(hints[parameter.name]))
         elif option := _option(hints[parameter.name]):
-            default = parameter.default
-            command.add_argument(flag, default=default, help=f"default: {default}", **option)
+            about = _PLACES.get(parameter.name, f"default: {parameter.default}")
+            command.add_argument(flag, default=parameter.default, help=about, **option)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -102,7 +106,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     name, source, show, save, as_csv = map(given.pop, ("job", "source", "show", "save", "csv"))
 
     spark = spark or session_builder(f"tickertone {name}").getOrCreate()
-    result = jobs()[name](spark, source if len(source) > 1 else source[0], **given)
+    try:
+        result = jobs()[name](spark, source if len(source) > 1 else source[0], **given)
+    except FileNotFoundError as error:
+        parser.exit(2, f"tickertone {name}: {error}\n")
     if save:
         target = csv_table(spark, save) if as_csv else Table(spark, save)
         target.replace(result)

@@ -14,6 +14,7 @@ from tickertone.operators.totals import (
     post_totals,
     with_company,
 )
+from tickertone.runtime import side_by_side
 from tickertone.sources.keyed import KeyedTable
 from tickertone.sources.warehouse import Warehouse
 
@@ -67,6 +68,10 @@ class DailySummary:
         self.totals.accumulate(amounts.where("company_id IS NOT NULL"), load)
 
 
+def _totals_of(warehouse: Warehouse) -> KeyedTable:
+    return DailySummary(warehouse.spark, f"{warehouse.folder}/{DAILY_TOTALS}").totals
+
+
 def _fact_writes(warehouse: Warehouse) -> list[str]:
     tables = (warehouse.price, warehouse.posts, warehouse.analysis)
     return [write for table in tables for write in table.version().writes]
@@ -76,7 +81,7 @@ def current_totals(warehouse: Warehouse) -> DataFrame | None:
     """The totals that ``refresh_totals`` left, or None if any fact has been written since."""
     stored = warehouse.table(DAILY_TOTALS)
     if stored.exists() and stored.version().covers == _fact_writes(warehouse):
-        return DailySummary(warehouse.spark, stored.path).totals.read()
+        return _totals_of(warehouse).read()
     return None
 
 
@@ -86,7 +91,7 @@ def refresh_totals(warehouse: Warehouse) -> DataFrame:
     An analysis may belong to an old post, so it is joined to all posts in its id range. If rows
     that the totals reflect have been rewritten, as by a repair, they are taken again in full.
     """
-    summary = DailySummary(warehouse.spark, warehouse.table(DAILY_TOTALS).path).totals
+    summary = _totals_of(warehouse)
     writes, covered = _fact_writes(warehouse), set(summary.history.version().covers)
     if not covered.issubset(writes):
         summary.clear()
@@ -103,3 +108,12 @@ def refresh_totals(warehouse: Warehouse) -> DataFrame:
         amounts = bar_totals(bars).join(talk, list(COMPANY_DATE), "full")
         summary.accumulate(amounts.where("company_id IS NOT NULL"), None, covers=writes)
     return summary.read()
+
+
+def compact_keeping_totals(warehouse: Warehouse) -> None:
+    """Compact the four tables. No row changes, so totals that were current stay current."""
+    were_current = current_totals(warehouse) is not None
+    side_by_side(warehouse.spark, *(table.compact for table in warehouse.tables.values()))
+    if were_current:
+        totals = _totals_of(warehouse)
+        totals.upsert(totals.read(days=[]), covers=_fact_writes(warehouse))
