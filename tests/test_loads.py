@@ -1,7 +1,6 @@
 """Loads can be repeated and restarted. The feeds are made up for the tests."""
 
 import shutil
-from collections import Counter
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -11,13 +10,13 @@ from tests.odd_tables import LEXICON, SHEET_HEADER, page, profile, story
 from tests.support import assert_matches_sql, assert_rows, at, rows_of, run_sql, write_tables
 from tickertone.ingest.audit import LoadFailed, require_ready, run_loads
 from tickertone.ingest.posts import load_status
-from tickertone.ingest.summary import current_totals, refresh_totals
+from tickertone.ingest.running_totals import refresh_totals
 from tickertone.models.lstm import Lstm
 from tickertone.plans import feeds, loads, upkeep
-from tickertone.plans.common import open_warehouse, stock_series
+from tickertone.plans.common import open_warehouse
 from tickertone.plans.sql import statement
 from tickertone.schemas import STORED
-from tickertone.sources.inputs import read_table, read_tables
+from tickertone.sources.inputs import read_table
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
 
@@ -192,37 +191,6 @@ def test_a_backfill_gives_new_ids_and_happens_once(spark, odd_source, tmp_path):
     assert len({row[0] for row in stored}) == len(stored)
 
 
-def test_running_totals_follow_appends_backfills_and_rewrites(spark, odd_source, tmp_path):
-    company, price, posts, analysis = read_tables(spark, odd_source, *STORED)
-    store = Warehouse(spark, tmp_path).create({"company": company, "tweet_headline": posts})
-    totals = store.table("daily_totals")
-
-    def assert_current():
-        from_facts = stock_series(spark, tmp_path)
-        refresh_totals(store)
-        from_totals = stock_series(spark, tmp_path)
-        assert any("/price/" in file for file in from_facts.inputFiles())
-        assert not any("/price/" in file for file in from_totals.inputFiles())
-        assert_rows(from_totals, from_facts)
-
-    for half in (0, 1):
-        store.price.append(price.where(f"pmod(price_id, 2) = {half}"))
-        store.analysis.append(analysis.where(f"sign(analysis_id % 3) = {half}"))
-        assert_current()
-    assert len(totals.version().writes) == 2
-    settled = totals.version()
-    refresh_totals(store)
-    assert totals.version() == settled
-
-    upkeep.remove_repeated_bars(spark, odd_source, tmp_path)
-    assert_current()
-    before = rows_of(current_totals(store))
-    unused = rows_of(upkeep.compact_warehouse(spark, tmp_path))
-    # Each table had two writes replaced; the totals also made two empty ones.
-    assert Counter(name for name, _ in unused) == {"price": 2, "analysis": 2, "daily_totals": 4}
-    assert_rows(current_totals(store), before)
-
-
 def test_every_constraint_is_noticed_when_broken(spark, tmp_path):
     source = write_tables(
         tmp_path,

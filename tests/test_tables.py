@@ -97,11 +97,11 @@ def test_reading_some_days_prunes_folders_and_row_groups(spark, tmp_path):
 def test_totals_accumulate_and_only_touched_keys_are_written(spark, tmp_path):
     schema = "date date, n bigint"
     totals = KeyedTable(spark, tmp_path, schema, ["date"], "date", tolerated_writes=2)
-    totals.accumulate(daily(spark, ("01-01", 1), ("02-01", 2)), "first")
+    totals.accumulate([daily(spark, ("01-01", 1), ("02-01", 2))], "first")
     for _ in range(2):
-        totals.accumulate(daily(spark, ("01-01", 10)), "late")
+        totals.accumulate([daily(spark, ("01-01", 10))], "late")
     assert totals.history.read().count() == 3
-    totals.accumulate(daily(spark, ("01-01", 100), ("03-01", 3)), "third")
+    totals.accumulate([daily(spark, ("01-01", 100), ("03-01", 3))], "third")
     assert totals.history.read().count() == 3
     assert_rows(totals.read(), [(on("01-01"), 111), (on("02-01"), 2), (on("03-01"), 3)])
 

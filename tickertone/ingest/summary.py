@@ -10,28 +10,21 @@ from tickertone.operators.totals import (
     COMPANY_DATE,
     SENTIMENT_VALUE,
     bar_totals,
-    post_counts,
     post_totals,
     with_company,
 )
-from tickertone.runtime import side_by_side
 from tickertone.sources.keyed import KeyedTable
-from tickertone.sources.warehouse import Warehouse
-
-DAILY_TOTALS = "daily_totals"
 
 _TOTALS = (
-    "company_id bigint, date date, n_bars bigint, close_total decimal(32,2), n_closes bigint, "
-    "n_posts bigint, polarity_total bigint, n_labels bigint"
+    "company_id bigint, date date, "
+    "n_bars bigint, volume_total bigint, close_total decimal(22,2), n_closes bigint, "
+    "n_posts bigint, n_analyses bigint, n_verdicts bigint, "
+    "score_total double, n_scores bigint, polarity_total bigint, n_labels bigint"
 )
 
 
-def _post_amounts(posts: DataFrame, analysis: DataFrame) -> DataFrame:
-    return post_totals(posts, near(analysis, posts, "tweet_id"))
-
-
 class DailySummary:
-    """Exact sums and counts per company and day.
+    """The ``bar_totals`` and ``post_totals`` of each company and day.
 
     Sums are stored rather than means, so the result does not depend on how the loads were cut or
     ordered, and a row may arrive any time late. A ``load`` delivered again counts once. Posts count
@@ -41,16 +34,20 @@ class DailySummary:
     def __init__(self, spark: SparkSession, path: str):
         self.totals = KeyedTable(spark, path, _TOTALS, COMPANY_DATE, "date")
 
-    def merge(self, load: str, bars: DataFrame, posts: DataFrame, analysis: DataFrame) -> None:
-        """Add a load of both bars and posts."""
-        mood = _post_amounts(posts, analysis)
-        self._add(load, bar_totals(bars).join(mood, list(COMPANY_DATE), "full"))
-
-    def merge_bars(self, load: str, bars: DataFrame) -> None:
-        self._add(load, bar_totals(bars))
-
-    def merge_posts(self, load: str, posts: DataFrame, analysis: DataFrame) -> None:
-        self._add(load, _post_amounts(posts, analysis))
+    def merge(
+        self,
+        load: str,
+        bars: DataFrame | None = None,
+        posts: DataFrame | None = None,
+        analysis: DataFrame | None = None,
+    ) -> None:
+        """Add a load of bars, of posts with the table of their analyses, or of both."""
+        if self.totals.history.has_load(load):
+            return
+        parts = [] if bars is None else [bar_totals(bars)]
+        if posts is not None:
+            parts.append(post_totals(posts, near(analysis, posts, "tweet_id")))
+        self.totals.accumulate(parts, load)
 
     def read(self, company: DataFrame) -> DataFrame:
         """Bar and post counts, mean price and signed sentiment per ticker and day."""
@@ -58,62 +55,8 @@ class DailySummary:
             "stock_symbol",
             "company_name",
             "date",
-            "n_bars",
-            "n_posts",
+            "coalesce(n_bars, 0) AS n_bars",
+            "coalesce(n_posts, 0) AS n_posts",
             f"{AVERAGE_PRICE} AS average_stock_price",
             f"{SENTIMENT_VALUE} AS sentiment_value",
         )
-
-    def _add(self, load: str, amounts: DataFrame) -> None:
-        self.totals.accumulate(amounts.where("company_id IS NOT NULL"), load)
-
-
-def _totals_of(warehouse: Warehouse) -> KeyedTable:
-    return DailySummary(warehouse.spark, f"{warehouse.folder}/{DAILY_TOTALS}").totals
-
-
-def _fact_writes(warehouse: Warehouse) -> list[str]:
-    tables = (warehouse.price, warehouse.posts, warehouse.analysis)
-    return [write for table in tables for write in table.version().writes]
-
-
-def current_totals(warehouse: Warehouse) -> DataFrame | None:
-    """The totals that ``refresh_totals`` left, or None if any fact has been written since."""
-    stored = warehouse.table(DAILY_TOTALS)
-    if stored.exists() and stored.version().covers == _fact_writes(warehouse):
-        return _totals_of(warehouse).read()
-    return None
-
-
-def refresh_totals(warehouse: Warehouse) -> DataFrame:
-    """The totals of a whole warehouse, brought up to date from its new writes alone.
-
-    An analysis may belong to an old post, so it is joined to all posts in its id range. If rows
-    that the totals reflect have been rewritten, as by a repair, they are taken again in full.
-    """
-    summary = _totals_of(warehouse)
-    writes, covered = _fact_writes(warehouse), set(summary.history.version().covers)
-    if not covered.issubset(writes):
-        summary.clear()
-        covered = set()
-    if covered != set(writes):
-        tables = (warehouse.price, warehouse.posts, warehouse.analysis)
-        bars, posts, analysis = (table.read(skipping=covered) for table in tables)
-        if covered:
-            judged = near(warehouse.posts.read(), analysis, "tweet_id")
-            moods = post_totals(judged, analysis).where("n_labels > 0").drop("n_posts")
-            talk = post_counts(posts).join(moods, list(COMPANY_DATE), "full")
-        else:
-            talk = post_totals(posts, analysis)
-        amounts = bar_totals(bars).join(talk, list(COMPANY_DATE), "full")
-        summary.accumulate(amounts.where("company_id IS NOT NULL"), None, covers=writes)
-    return summary.read()
-
-
-def compact_keeping_totals(warehouse: Warehouse) -> None:
-    """Compact the four tables. No row changes, so totals that were current stay current."""
-    were_current = current_totals(warehouse) is not None
-    side_by_side(warehouse.spark, *(table.compact for table in warehouse.tables.values()))
-    if were_current:
-        totals = _totals_of(warehouse)
-        totals.upsert(totals.read(days=[]), covers=_fact_writes(warehouse))

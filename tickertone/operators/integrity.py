@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from tickertone.functions import named
 from tickertone.functions.numbers import is_known_label
-from tickertone.operators.keys import dangling, orphans, repeats, sharing
+from tickertone.operators.keys import dangling, orphans, repeats, sharing, stack
 from tickertone.schemas import MAX_NAME_LENGTH, MAX_SECTOR_LENGTH, MAX_TICKER_LENGTH, PRIMARY_KEYS
 
 # The failing rows of every check, by table and check name.
 Checks = Mapping[str, Mapping[str, DataFrame]]
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), parts)
-
-
 def integrity_checks(
     company: DataFrame, price: DataFrame, posts: DataFrame, analysis: DataFrame
 ) -> Checks:

@@ -1,8 +1,9 @@
-"""Choosing and numbering rows by key, in ways that one very common key cannot slow down."""
+"""Combining, choosing and numbering rows, in ways that one very common key cannot slow down."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 ID_LANES = 16384
 
 
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name."""
+    return reduce(lambda upper, lower: upper.unionByName(lower), parts)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the ``order`` columns.
 

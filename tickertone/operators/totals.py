@@ -87,6 +87,13 @@ def post_totals(posts: DataFrame, analysis: DataFrame, grain: Grain = Grain.DAY)
     return sentiment_totals(dated, analysis, COMPANY_DATE)
 
 
+def activity_totals(
+    price: DataFrame, posts: DataFrame, grain: Grain = Grain.DAY, keys: Sequence[str] = COMPANY_DATE
+) -> DataFrame:
+    """Bar totals per key, beside its ``n_posts``, which is null without posts."""
+    return bar_totals(price, grain, keys).join(post_counts(posts, grain, keys), list(keys), "left")
+
+
 def trading_totals(
     price: DataFrame, posts: DataFrame, analysis: DataFrame, grain: Grain = Grain.DAY
 ) -> DataFrame:

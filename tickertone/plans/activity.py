@@ -11,20 +11,16 @@ from pyspark.sql import functions as F
 from tickertone.functions import named
 from tickertone.operators.keys import top
 from tickertone.operators.totals import (
-    COMPANY_DATE,
     MENTION_DAYS,
     SENTIMENT_VALUE,
     Grain,
-    bar_totals,
-    post_counts,
-    post_totals,
+    activity_totals,
     rolling_mentions,
     with_company,
 )
 from tickertone.plans import defaults
-from tickertone.plans.common import recent_mentions
-from tickertone.schemas import STORED
-from tickertone.sources.inputs import Source, read_table, read_tables
+from tickertone.plans.common import Totals, recent_mentions
+from tickertone.sources.inputs import Source, read_tables
 
 # Figures as if every bar were paired with every post, and the same with each row counted once.
 _PAIRED = (
@@ -38,23 +34,19 @@ _PLAIN = (
 )
 
 
-def _activity(spark: SparkSession, source: Source, grain: Grain, keys: Sequence[str]) -> DataFrame:
-    price, posts = read_tables(spark, source, "price", "tweet_headline")
-    return bar_totals(price, grain, keys).join(post_counts(posts, grain, keys), list(keys), "left")
-
-
 def _of_market(
     spark: SparkSession, source: Source, grain: Grain, figures: Sequence[str]
 ) -> DataFrame:
-    totals = _activity(spark, source, grain, ["date"]).selectExpr("date", *figures)
+    price, posts = read_tables(spark, source, "price", "tweet_headline")
+    totals = activity_totals(price, posts, grain, ["date"]).selectExpr("date", *figures)
     return totals.orderBy(F.desc_nulls_first("trading_volume"), "date")
 
 
 def _of_stocks(
     spark: SparkSession, source: Source, grain: Grain, figures: Sequence[str]
 ) -> DataFrame:
-    totals = _activity(spark, source, grain, COMPANY_DATE)
-    return with_company(totals, read_table(spark, source, "company")).selectExpr(
+    totals = Totals(spark, source, grain=grain)
+    return with_company(totals.activity(), totals.company).selectExpr(
         "date", "stock_symbol AS stock", "company_name", *figures
     )
 
@@ -101,11 +93,10 @@ def top_active_days_per_stock(
     spark: SparkSession, source: Source, ticker: str | None = None, n: int = 5
 ) -> DataFrame:
     """Each ticker's ``n`` days of highest volume, with the number and the mood of their posts."""
-    company, price, posts, analysis = read_tables(spark, source, *STORED, ticker=ticker)
-    traded = bar_totals(price.where("volume IS NOT NULL"))
+    totals = Totals(spark, source, ticker)
+    traded = totals.trading().where("volume_total IS NOT NULL")
     busiest = top(traded, ["company_id"], "volume_total DESC, date", n, "day_rank")
-    days = busiest.join(post_totals(posts, analysis), list(COMPANY_DATE), "left")
-    return with_company(days, company).selectExpr(
+    return with_company(busiest, totals.company).selectExpr(
         "stock_symbol AS stock",
         "day_rank",
         "date",
@@ -131,8 +122,9 @@ def mention_ranking_history(
     spark: SparkSession, source: Source, days: int = MENTION_DAYS, n: int = 5
 ) -> DataFrame:
     """The ``n`` most mentioned tickers of the week, as they stood after every day with a post."""
-    company, posts = read_tables(spark, source, "company", "tweet_headline")
-    daily = post_counts(posts)
+    totals = Totals(spark, source)
+    company, daily = totals.company, totals.mentions()
+    # Asking for the count keeps this use of the daily rows like the other, so they share a shuffle.
     dates = with_company(daily, company).where("n_posts > 0").selectExpr("date AS as_of_date")
     weekly = with_company(rolling_mentions(daily, days), company)
     ranked = top(weekly, ["as_of_date"], "count_of_mentions DESC, stock_symbol", n, "mention_rank")

@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions import named
-from tickertone.ingest.summary import DAILY_TOTALS, current_totals
+from tickertone.ingest.running_totals import DAILY_TOTALS, current_totals
 from tickertone.models import Scorer
 from tickertone.models.lexicon import LexiconScorer
 from tickertone.operators.features import MOVING_AVERAGE_ROWS, by_stock, features_from_totals
-from tickertone.operators.totals import trading_totals, with_company
+from tickertone.operators.totals import (
+    Grain,
+    activity_totals,
+    bar_totals,
+    post_counts,
+    post_totals,
+    trading_totals,
+    with_company,
+)
 from tickertone.schemas import STORED
 from tickertone.sources.folder import Folder
-from tickertone.sources.inputs import Source, find_table, is_folder, read_table, read_tables
+from tickertone.sources.inputs import (
+    Source,
+    find_table,
+    is_folder,
+    only_of,
+    read_table,
+    read_tables,
+)
 from tickertone.sources.warehouse import Warehouse
 
 POST_TABLES = ("company", "tweet_headline", "analysis")
@@ -39,32 +55,66 @@ def lexicon_scorer(spark: SparkSession, source: Source) -> Scorer:
     return LexiconScorer(read_table(spark, source, "sentiment_lexicon"))
 
 
-def _stored_totals(spark: SparkSession, source: Source) -> DataFrame | None:
-    first = source[0] if isinstance(source, list) else source
-    if is_folder(first) and Folder(spark, first).has(DAILY_TOTALS):
-        return current_totals(Warehouse(spark, first))
-    return None
+class Totals:
+    """A source's totals per company and date; see ``operators.totals`` for the columns.
 
-
-def feature_table(
-    spark: SparkSession, source: Source, window: int = MOVING_AVERAGE_ROWS, **selection: str | None
-) -> DataFrame:
-    """The daily features, of all companies or of the ``selection`` that ``read_tables`` takes.
-
-    A warehouse whose running totals are up to date answers from those, without reading any fact.
+    ``tickers`` and ``company_name`` narrow down ``company`` and the totals. A warehouse whose
+    running totals are current answers for days from those, without reading a single bar or post.
     """
-    totals = _stored_totals(spark, source)
-    if totals is None:
-        company, *facts = read_tables(spark, source, *STORED, **selection)
-        totals = trading_totals(*facts)
-    else:
-        (company,) = read_tables(spark, source, "company", **selection)
-    return features_from_totals(totals, company, window)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        tickers: str | Sequence[str] | None = None,
+        company_name: str | None = None,
+        grain: Grain = Grain.DAY,
+    ):
+        self._spark, self._source, self._grain = spark, source, grain
+        self._is_narrowed = tickers is not None or company_name is not None
+        self.company = read_table(spark, source, "company")
+        if tickers is not None:
+            listed = [tickers] if isinstance(tickers, str) else list(tickers)
+            self.company = self.company.where(F.col("ticker_symbol").isin(listed))
+        if company_name is not None:
+            self.company = self.company.where(F.col("company_name") == company_name)
+
+    def bars(self) -> DataFrame:
+        return self._obtain(bar_totals, ["price"], "n_bars > 0")
+
+    def mentions(self) -> DataFrame:
+        return self._obtain(post_counts, ["tweet_headline"], "n_posts > 0")
+
+    def posts(self) -> DataFrame:
+        return self._obtain(post_totals, ["tweet_headline", "analysis"], "n_posts > 0")
+
+    def activity(self) -> DataFrame:
+        return self._obtain(activity_totals, ["price", "tweet_headline"], "n_bars > 0")
+
+    def trading(self) -> DataFrame:
+        return self._obtain(trading_totals, ["price", "tweet_headline", "analysis"], "n_bars > 0")
+
+    def features(self, window: int = MOVING_AVERAGE_ROWS) -> DataFrame:
+        return features_from_totals(self.trading(), self.company, window)
+
+    def _obtain(self, compute: Callable[..., DataFrame], facts: list[str], kept: str) -> DataFrame:
+        stored = self._stored()
+        tables = read_tables(self._spark, self._source, *facts) if stored is None else [stored]
+        if self._is_narrowed:
+            tables = only_of(self.company, tables)
+        return compute(*tables, self._grain) if stored is None else tables[0].where(kept)
+
+    def _stored(self) -> DataFrame | None:
+        first = self._source[0] if isinstance(self._source, list) else self._source
+        if self._grain is Grain.DAY and is_folder(first):
+            if Folder(self._spark, first).has(DAILY_TOTALS):
+                return current_totals(Warehouse(self._spark, first))
+        return None
 
 
 def stock_series(spark: SparkSession, source: Source) -> DataFrame:
     """The daily features keyed by ``stock``, as the models take them."""
-    return by_stock(feature_table(spark, source))
+    return by_stock(Totals(spark, source).features())
 
 
 def all_stocks(spark: SparkSession, source: Source) -> DataFrame:

@@ -19,7 +19,7 @@ from tickertone.operators.features import (
     readiness,
     with_training_period,
 )
-from tickertone.plans.common import all_stocks, feature_table, stock_series
+from tickertone.plans.common import Totals, all_stocks, stock_series
 from tickertone.sources.inputs import Source
 from tickertone.sources.table import Outputs
 
@@ -40,7 +40,7 @@ def daily_features(
 
     The average spans ``window`` such days. Gaps are filled forward; leading ones stay null.
     """
-    features = feature_table(spark, source, window, ticker=ticker)
+    features = Totals(spark, source, ticker).features(window)
     return features.selectExpr("date", "stock_symbol", *MEASURES)
 
 
@@ -48,9 +48,8 @@ def sentiment_features(
     spark: SparkSession, source: Source, ticker: str | None = None, company_name: str | None = None
 ) -> DataFrame:
     """``daily_features`` with the company's name and without the moving average."""
-    return feature_table(spark, source, ticker=ticker, company_name=company_name).selectExpr(
-        "date", "stock_symbol", "company_name", "sentiment_value", PRICE
-    )
+    features = Totals(spark, source, ticker, company_name).features()
+    return features.selectExpr("date", "stock_symbol", "company_name", "sentiment_value", PRICE)
 
 
 def scaled_features(spark: SparkSession, source: Source) -> DataFrame:

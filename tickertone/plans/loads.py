@@ -20,8 +20,8 @@ from tickertone.ingest.companies import add_companies, follow_watchlist
 from tickertone.ingest.intake import Delivery
 from tickertone.ingest.news import news_delivery
 from tickertone.ingest.posts import describe_posts, load_posts
+from tickertone.ingest.running_totals import refresh_totals
 from tickertone.ingest.sheets import tweet_delivery
-from tickertone.ingest.summary import refresh_totals
 from tickertone.models import Scorer, per_ticker
 from tickertone.models.lstm import Lstm
 from tickertone.models.per_ticker import Regressor

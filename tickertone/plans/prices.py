@@ -14,17 +14,18 @@ from tickertone.operators.asof import join_latest
 from tickertone.operators.features import MOVING_AVERAGE_ROWS, PRICE
 from tickertone.operators.keys import latest
 from tickertone.operators.resample import roll_up
-from tickertone.operators.totals import AVERAGE_PRICE, bar_totals, with_company
+from tickertone.operators.totals import AVERAGE_PRICE, with_company
 from tickertone.plans import defaults
+from tickertone.plans.common import Totals
 from tickertone.schemas import PRICE_COLUMNS
 from tickertone.sources.inputs import Source, read_table, read_tables
 
 
 def avg_stock_price(spark: SparkSession, source: Source, ticker: str | None = None) -> DataFrame:
     """Mean closing price per ticker and day, oldest first. Repeated bars all count."""
-    company, price = read_tables(spark, source, "company", "price", ticker=ticker)
+    totals = Totals(spark, source, ticker)
     return (
-        with_company(bar_totals(price), company)
+        with_company(totals.bars(), totals.company)
         .selectExpr("date", f"{AVERAGE_PRICE} AS {PRICE}", "company_name", "stock_symbol")
         .orderBy("date", "stock_symbol")
     )
@@ -66,14 +67,13 @@ def price_moving_average(
 
     Unlike in the feature table, days without posts take part.
     """
-    company, price = read_tables(spark, source, "company", "price", ticker=ticker)
-    keys = ["company_id"]
-    daily = bar_totals(price).selectExpr(
+    totals, keys = Totals(spark, source, ticker), ["company_id"]
+    daily = totals.bars().selectExpr(
         *keys, "date", f"{AVERAGE_PRICE} AS {PRICE}", f"{AVERAGE_PRICE} AS filled_price"
     )
     smoothed = series.with_moving_average(daily, keys, PRICE, window)
     filled = series.fill_forward(smoothed, keys, ["filled_price", "moving_average"])
-    return with_company(filled, company).selectExpr(
+    return with_company(filled, totals.company).selectExpr(
         "stock_symbol", "date", PRICE, "filled_price", "moving_average"
     )
 

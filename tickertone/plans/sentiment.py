@@ -14,18 +14,10 @@ from pyspark.sql import functions as F
 from tickertone.functions import named
 from tickertone.functions.numbers import is_known_label, mean
 from tickertone.operators.series import last_days
-from tickertone.operators.totals import (
-    AVERAGE_SCORE,
-    SENTIMENT_VALUE,
-    Grain,
-    post_totals,
-    trading_totals,
-    with_company,
-)
+from tickertone.operators.totals import AVERAGE_SCORE, SENTIMENT_VALUE, Grain, with_company
 from tickertone.plans import defaults
-from tickertone.plans.common import POST_TABLES
-from tickertone.schemas import STORED
-from tickertone.sources.inputs import Source, only_of, read_tables
+from tickertone.plans.common import POST_TABLES, Totals
+from tickertone.sources.inputs import Source, read_tables
 
 # Means over all pairs of a bar and a verdict of one company and date, without forming the pairs.
 _PAIRED_SCORE = mean("sum(n_bars * score_total)", "sum(double(n_bars) * n_scores)")
@@ -37,8 +29,8 @@ _PAIRED_PRICE = mean(
 def _trading_totals(
     spark: SparkSession, source: Source, grain: Grain, ticker: str | None = None
 ) -> DataFrame:
-    company, price, posts, analysis = read_tables(spark, source, *STORED, ticker=ticker)
-    return with_company(trading_totals(price, posts, analysis, grain), company)
+    totals = Totals(spark, source, ticker, grain=grain)
+    return with_company(totals.trading(), totals.company)
 
 
 def avg_stock_sentiment(
@@ -74,8 +66,8 @@ def avg_daily_sentiment(
     spark: SparkSession, source: Source, ticker: str | None = None
 ) -> DataFrame:
     """Mean signed sentiment per company and day with a post; null if none has a known label."""
-    company, posts, analysis = read_tables(spark, source, *POST_TABLES, ticker=ticker)
-    return with_company(post_totals(posts, analysis), company).selectExpr(
+    totals = Totals(spark, source, ticker)
+    return with_company(totals.posts(), totals.company).selectExpr(
         "date", "company_id", "company_name", f"{SENTIMENT_VALUE} AS sentiment_value"
     )
 
@@ -139,9 +131,9 @@ def sector_sentiment_unweighted(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def _calendar(company: DataFrame, posts: DataFrame, analysis: DataFrame, days: int) -> DataFrame:
-    recent = last_days(post_totals(posts, analysis), ["company_id"], days)
-    return with_company(recent, company).selectExpr(
+def _calendar(totals: Totals, days: int) -> DataFrame:
+    recent = last_days(totals.posts(), ["company_id"], days)
+    return with_company(recent, totals.company).selectExpr(
         "date", "stock_symbol", "company_name", f"{SENTIMENT_VALUE} AS sentiment_value"
     )
 
@@ -154,8 +146,7 @@ def sentiment_calendar(
     days: int = defaults.CALENDAR_DAYS,
 ) -> DataFrame:
     """The cells of the heat map: daily signed sentiment over each company's own last ``days``."""
-    tables = read_tables(spark, source, *POST_TABLES, ticker=ticker, company_name=company_name)
-    return _calendar(*tables, days)
+    return _calendar(Totals(spark, source, ticker, company_name), days)
 
 
 def sentiment_calendar_wide(
@@ -165,11 +156,9 @@ def sentiment_calendar_wide(
     days: int = defaults.CALENDAR_DAYS,
 ) -> DataFrame:
     """The heat map as a grid: a row per date, oldest first, and a lower-case column per ticker."""
-    company, posts, analysis = read_tables(spark, source, *POST_TABLES)
     tickers = list(dict.fromkeys(tickers))
-    chosen = company.where(F.col("ticker_symbol").isin(tickers))
     return (
-        _calendar(chosen, *only_of(chosen, [posts]), analysis, days)
+        _calendar(Totals(spark, source, tickers), days)
         .groupBy("date")
         .pivot("stock_symbol", tickers)
         .agg(F.first("sentiment_value"))

@@ -100,19 +100,14 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def read_tables(
-    spark: SparkSession,
-    source: Source,
-    *names: str,
-    ticker: str | None = None,
-    company_name: str | None = None,
+    spark: SparkSession, source: Source, *names: str, ticker: str | None = None
 ) -> list[DataFrame]:
-    """Several tables, with companies, bars and posts optionally those of one ticker or name."""
+    """Several tables, with companies, bars and posts optionally those of one ticker."""
     tables = [read_table(spark, source, name) for name in names]
-    for column, wanted in {"ticker_symbol": ticker, "company_name": company_name}.items():
-        if wanted is not None:
-            chosen = read_table(spark, source, "company").where(F.col(column) == wanted)
-            tables = only_of(chosen, tables)
-    return tables
+    if ticker is None:
+        return tables
+    company = read_table(spark, source, "company")
+    return only_of(company.where(F.col("ticker_symbol") == ticker), tables)
 
 
 def only_of(

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickertone.operators.keys import latest
+from tickertone.functions import named
+from tickertone.operators.keys import latest, stack
 from tickertone.runtime import checkpoint_observed
 from tickertone.sources.table import Days, Table, days_of
 
@@ -52,27 +53,30 @@ class KeyedTable:
         return n_rows
 
     def accumulate(
-        self, amounts: DataFrame, load: str | None, covers: list[str] | None = None
+        self, parts: Sequence[DataFrame], load: str | None = None, covers: list[str] | None = None
     ) -> None:
-        """Add ``amounts``, one row per key, to the stored totals. Each ``load`` counts once.
+        """Add the amounts in ``parts`` to the stored totals. Each ``load`` counts once.
 
-        A total that ``amounts`` lacks stays as it is. Only the days that the load touches are read,
-        and only its keys are written.
+        As in ``sum``, a null or missing amount adds nothing; nor does a row with a null key. Only
+        the days that the load touches are read, and only its keys are written.
         """
         if self.history.has_load(load):
             return
-        amounts, days = amounts.to(StructType.fromDDL(self._schema)), []
+        schema = StructType.fromDDL(self._schema)
+        totals = [name for name in schema.names if name not in self._keys]
+        amounts = (
+            stack(part.to(schema) for part in parts)
+            .where(" AND ".join(f"{key} IS NOT NULL" for key in self._keys))
+            .groupBy(*self._keys)
+            .agg(*named(**{name: f"sum({name})" for name in totals}))
+        )
         if self.history.version().writes:
             amounts, seen = checkpoint_observed(amounts, days=days_of(self.history.time_column))
-            days = seen["days"]
-        columns = [
-            name
-            if name in self._keys
-            else f"CAST(coalesce(old.{name}, 0) + coalesce(new.{name}, 0) AS {kind}) AS {name}"
-            for name, kind in amounts.dtypes
-        ]
-        both = amounts.alias("new").join(self.read(days).alias("old"), self._keys, "left")
-        self.upsert(both.selectExpr(*columns), load, covers)
+            stored = self.read(seen["days"]).alias("old")
+            sums = [f"coalesce(old.{n} + new.{n}, old.{n}, new.{n}) AS {n}" for n in totals]
+            both = amounts.alias("new").join(stored, self._keys, "left")
+            amounts = both.selectExpr(*self._keys, *sums)
+        self.upsert(amounts.to(schema), load, covers)
 
     def clear(self) -> None:
         """Start again from no rows."""

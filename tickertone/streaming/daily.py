@@ -41,7 +41,7 @@ class LiveDailyPrice(_LiveSummary):
 
     def start(self, bars: DataFrame, every: str | None = None) -> StreamingQuery:
         def merge(batch: DataFrame, load: str) -> None:
-            self._summary.merge_bars(load, batch)
+            self._summary.merge(load, bars=batch)
 
         return for_each_batch(bars.selectExpr(*_BAR_FIELDS), merge, self._progress, every)
 
@@ -55,7 +55,7 @@ class LiveDailySentiment(_LiveSummary):
 
     def start(self, posts: DataFrame, every: str | None = None) -> StreamingQuery:
         def merge(batch: DataFrame, load: str) -> None:
-            self._summary.merge_posts(load, batch, self._stored("analysis"))
+            self._summary.merge(load, posts=batch, analysis=self._stored("analysis"))
 
         return for_each_batch(posts.selectExpr(*_POST_FIELDS), merge, self._progress, every)
 
@@ -110,7 +110,7 @@ class LiveWeeklyMentions:
 
     def start(self, posts: DataFrame, every: str | None = None) -> StreamingQuery:
         def count(batch: DataFrame, load: str) -> None:
-            self._counts.accumulate(rolling_mentions(post_counts(batch), self._days), load)
+            self._counts.accumulate([rolling_mentions(post_counts(batch), self._days)], load)
 
         assigned = posts.where("company_id IS NOT NULL").selectExpr("company_id", "post_time")
         return for_each_batch(assigned, count, self._progress, every)

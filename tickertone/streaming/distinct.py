@@ -38,6 +38,9 @@ class LiveDistinctTweets:
 
     Sheets must arrive in the order of their fetches. A tweet is on time within the lookback of its
     sheet's fetch, so once it is older than that no copy can follow and it is forgotten.
+
+    The state is split as ``spark.sql.shuffle.partitions`` says at the first start; one partition
+    per core suits it. ``session_builder`` keeps it in RocksDB, off the executors' heap.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lookback_hours: int = RUN_HOURS):
