@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 from tickertone.cli import jobs, main
 from tickertone.sources.exports import csv_table
+from tickertone.sources.table import Table
 
 
 def test_help_lists_every_job(capsys):
@@ -28,6 +29,15 @@ def test_only_the_first_rows_are_shown(spark, odd_source, capsys):
     assert "a.b" in printed and printed.count("|2024-") == 5
 
 
+def test_a_stream_run_twice_counts_its_files_once(spark, odd_source, tmp_path):
+    places = ["--output", str(tmp_path / "live"), "--save", str(tmp_path / "out")]
+    for _ in range(2):
+        main(["stream_daily_price", odd_source, *places], spark)
+    counts = Table(spark, tmp_path / "out").read().select("stock_symbol", "date", "n_bars")
+    expected = "SELECT stock_symbol, date, n_bars FROM {{daily_prices}}"
+    assert_matches_sql(counts, odd_source, expected)
+
+
 def test_a_missing_table_is_named(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["avg_stock_price", str(tmp_path)], spark)

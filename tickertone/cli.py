@@ -21,6 +21,7 @@ from tickertone.plans import (
     prices,
     scoring,
     sentiment,
+    streams,
     upkeep,
     words,
 )
@@ -40,6 +41,7 @@ _MODULES = (
     features,
     forecasts,
     backtests,
+    streams,
 )
 _PARSERS = {
     str: str,

@@ -5,3 +5,14 @@ Every job has ``start``, which takes streaming DataFrames and returns the runnin
 ends; with ``every="1 minute"`` it keeps running. A job keeps its progress beside its tables, and
 its writes are safe to replay, so it resumes after any stop without losing or doubling rows.
 """
+
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+
+class LiveJob(Protocol):
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery: ...
+
+    def read(self) -> DataFrame: ...
