@@ -56,7 +56,7 @@ def test_compaction_leaves_a_large_old_write_alone(spark, tmp_path):
     large = table.folders()[0]
     table.compact()
     assert table.folders()[0] == large
-    assert list(table.version().writes.values()) == [10, 5]
+    assert [facts["n_rows"] for facts in table.version().writes.values()] == [10, 5]
     assert_rows(table.read(), spark.range(15))
 
 
@@ -94,6 +94,18 @@ def test_reading_some_days_prunes_folders_and_row_groups(spark, tmp_path):
     assert table.read([]).count() == 0
 
 
+def test_writes_that_end_too_early_are_not_even_listed(spark, tmp_path):
+    table = Table(spark, tmp_path, time_column="date", id_columns=["n"])
+    table.append(daily(spark, ("02-01", 1), ("02-02", 2)))
+    table.append(daily(spark, ("01-05", 3), ("02-03", 4)))
+    recent = Path(table.folders()[1]).name
+    third = on("02-03")
+    for rows in (table.read([third]), table.read(since=third), table.read_above("n", 3)):
+        assert all(recent in file for file in rows.inputFiles())
+        assert rows_of(rows) == [(third, 4)]
+    assert table.read([on("02-02"), third]).count() == table.read_above("n", 2).count() == 2
+
+
 def test_totals_accumulate_and_only_touched_keys_are_written(spark, tmp_path):
     schema = "date date, n bigint"
     totals = KeyedTable(spark, tmp_path, schema, ["date"], "date", tolerated_writes=2)

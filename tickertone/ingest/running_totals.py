@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickertone.ingest.summary import DailySummary
-from tickertone.operators.keys import near
 from tickertone.operators.totals import COMPANY_DATE, bar_totals, post_totals
 from tickertone.runtime import side_by_side
 from tickertone.sources.keyed import KeyedTable
+from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
 
 DAILY_TOTALS = "daily_totals"
@@ -23,6 +23,15 @@ def _fact_writes(warehouse: Warehouse) -> list[str]:
     return [write for table in tables for write in table.version().writes]
 
 
+def _old_rows_for(batch: DataFrame, table: Table, new: set[str]) -> DataFrame:
+    """The table's old rows that may share a ``tweet_id`` with the batch; usually there are none."""
+    (first,) = batch.selectExpr("min(tweet_id)").first()
+    if first is None:
+        return table.read(days=[])
+    reaching = table.read(skipping=new | table.ending_before("tweet_id", first))
+    return reaching.where(f"tweet_id >= {first}L")
+
+
 def _post_changes(warehouse: Warehouse, old: set[str], new: set[str]) -> list[DataFrame]:
     """What the ``new`` writes add to the post totals of the ``old`` ones.
 
@@ -32,10 +41,10 @@ def _post_changes(warehouse: Warehouse, old: set[str], new: set[str]) -> list[Da
     new_posts, new_analyses = posts.read(skipping=old), analysis.read(skipping=old)
     if not old:
         return [post_totals(new_posts, new_analyses)]
-    candidates = near(posts.read(skipping=new), new_analyses, "tweet_id")
+    candidates = _old_rows_for(new_analyses, posts, new)
     revised = candidates.join(new_analyses.select("tweet_id").distinct(), "tweet_id")
     touched = new_posts.unionByName(revised)
-    old_analyses = near(analysis.read(skipping=new), touched, "tweet_id")
+    old_analyses = _old_rows_for(touched, analysis, new)
     before = post_totals(revised, old_analyses)
     negated = [name if name in COMPANY_DATE else f"-{name} AS {name}" for name in before.columns]
     return [before.selectExpr(*negated), post_totals(touched, old_analyses.union(new_analyses))]

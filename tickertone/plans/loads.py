@@ -54,7 +54,7 @@ def _bar_ingest(
     last_id = store.last_id("price_id")
     raw_bars = read_table(spark, source, "raw_bars")
     load_bars(store, raw_bars, follow_watchlist(store, source), request)
-    return describe_bars(store.price.read().where(f"price_id > {last_id}L"), store.company.read())
+    return describe_bars(store.price.read_above("price_id", last_id), store.company.read())
 
 
 def price_ingest(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def _post_ingest(
     last_id = store.last_id("tweet_id")
     scorer = scorer or lexicon_scorer(spark, source)
     load_posts(store, delivery, follow_watchlist(store, source), scorer)
-    return describe_posts(store, store.posts.read().where(f"tweet_id > {last_id}L"))
+    return describe_posts(store, above=last_id)
 
 
 def news_ingest(

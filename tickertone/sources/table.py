@@ -25,19 +25,21 @@ VERSIONS = "_versions"
 
 # Dates, or their ISO texts. Texts reach Python from Spark without passing through a calendar.
 Days = Collection[date | str]
+# Subfolders, oldest first, each with its ``n_rows`` and the maxima of its ids and its ``day``.
+Writes = dict[str, dict[str, int | str | None]]
 
 
 @dataclass(frozen=True)
 class Version:
     """The state of a table.
 
-    ``writes`` are its subfolders with their row counts, oldest first. ``highest`` are its greatest
-    ids so far. A table derived from others lists in ``covers`` the writes of theirs it reflects.
+    ``highest`` are the greatest ids that it has ever held. A table derived from others lists in
+    ``covers`` the writes of theirs that it reflects.
     """
 
     number: int = 0
     schema: str = ""
-    writes: dict[str, int] = field(default_factory=dict)
+    writes: Writes = field(default_factory=dict)
     highest: dict[str, int] = field(default_factory=dict)
     covers: list[str] = field(default_factory=list)
 
@@ -56,8 +58,8 @@ class Table:
     """A table at ``path`` with atomic ``append`` and ``replace``.
 
     With a ``time_column``, files are partitioned by month and ordered by day, so a read for some
-    days skips the other folders and row groups while a write needs no shuffle. The greatest value
-    of each of ``id_columns`` is noted during every write, so numbering new rows needs no scan.
+    days skips earlier writes, other months and row groups, while a write needs no shuffle. The
+    greatest of each of ``id_columns`` is noted while writing, so numbering new rows needs no scan.
     A write that is given the name of a ``load`` happens once, however often it is repeated.
     """
 
@@ -97,6 +99,11 @@ class Table:
         """Whether a write under this name has completed."""
         return load is not None and bool(self._versions.last_name(f"[0-9]*{_suffix(load)}"))
 
+    def ending_before(self, column: str, value: int | str) -> set[str]:
+        """The writes that a reader can skip if it wants ``column`` to be at least ``value``."""
+        maxima = {write: facts.get(column) for write, facts in self.version().writes.items()}
+        return {write for write, last in maxima.items() if last is not None and last < value}
+
     def folders(self) -> list[str]:
         """The subfolders that make up the table now, for readers other than this library."""
         return [f"{self.path}/{write}" for write in self.version().writes]
@@ -133,6 +140,8 @@ class Table:
         if self.time_column:
             schema += ", day date, month date"
             hidden += ["day", "month"]
+        if days or since:
+            skipping = {*skipping, *self.ending_before("day", min(map(str, days or [since])))}
         writes = [write for write in version.writes if write not in skipping]
         if not writes or (days is not None and not days):
             return no_rows(self.spark, schema).drop(*hidden)
@@ -144,6 +153,11 @@ class Table:
             rows = rows.where(f"month >= DATE'{since.replace(day=1)}' AND day >= DATE'{since}'")
         return rows.drop(*hidden)
 
+    def read_above(self, id_column: str, last_seen: int) -> DataFrame:
+        """The rows with a greater id, without even listing the writes that have none."""
+        reaching = self.read(skipping=self.ending_before(id_column, last_seen + 1))
+        return reaching.where(f"{id_column} > {last_seen:d}L")
+
     def append(
         self, rows: DataFrame, load: str | None = None, covers: list[str] | None = None
     ) -> int:
@@ -157,7 +171,7 @@ class Table:
         writes, covers = before.writes | written, before.covers if covers is None else covers
         if written or load is not None or covers != before.covers or not before.number:
             self._commit(Version(before.number + 1, schema, writes, highest, covers), load)
-        return sum(written.values())
+        return _count(written)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole content, which may be computed from the present one."""
@@ -175,12 +189,12 @@ class Table:
         logarithmic number of times. ``fold`` may reduce the rows, and sees their ``write``.
         """
         before = self.version()
-        settled, later = {}, sum(before.writes.values())
-        for write, n_rows in before.writes.items():
-            later -= n_rows
-            if n_rows <= later:
+        settled, later = {}, _count(before.writes)
+        for write, facts in before.writes.items():
+            later -= facts["n_rows"]
+            if facts["n_rows"] <= later:
                 break
-            settled[write] = n_rows
+            settled[write] = facts
         if len(before.writes) > max(tolerated, len(settled)):
             rows = self.read(skipping=settled, with_write=fold is not None)
             written, highest = self._write(fold(rows) if fold else rows, before)
@@ -193,14 +207,15 @@ class Table:
             folders, self._format, schema, basePath=self.path, **self._read_options
         )
 
-    def _write(self, rows: DataFrame, before: Version) -> tuple[dict[str, int], dict[str, int]]:
-        """Write a new subfolder. Gives it with its row count unless empty, and the highest ids."""
+    def _write(self, rows: DataFrame, before: Version) -> tuple[Writes, dict[str, int]]:
+        """Write a new subfolder. Gives it, unless it is empty, and the table's new highest ids."""
         write = f"write={before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        maxima = {name: f"max({name})" for name in self._id_columns}
         if self.time_column:
+            maxima["day"] = "string(max(day))"
             day = f"date({self.time_column})"
             rows = rows.selectExpr("*", f"{day} AS day", f"trunc({day}, 'month') AS month")
             rows = rows.sortWithinPartitions("month", "day")
-        maxima = {name: f"max({name})" for name in self._id_columns}
         tally = Tally(rows, n_rows="count(*)", **maxima)
         tally.rows.write.save(
             f"{self.path}/{write}",
@@ -209,8 +224,8 @@ class Table:
             **self._write_options,
         )
         seen = tally.result(lambda: self._scan([write], _schema_of(rows)))
-        highest = {name: max(seen[name] or 0, before.highest.get(name, 0)) for name in maxima}
-        return {write: seen["n_rows"]} if seen["n_rows"] else {}, before.highest | highest
+        highest = {n: max(seen[n] or 0, before.highest.get(n, 0)) for n in self._id_columns}
+        return {write: seen} if seen["n_rows"] else {}, before.highest | highest
 
     def _commit(self, version: Version, load: str | None = None) -> None:
         number = f"{version.number:010d}"
@@ -242,6 +257,10 @@ class Outputs:
         return self.table(next(iter(tables))).read()
 
 
+def _count(writes: Writes) -> int:
+    return sum(facts["n_rows"] for facts in writes.values())
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 

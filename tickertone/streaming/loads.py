@@ -76,8 +76,7 @@ class _LivePosts:
 
     def read(self) -> DataFrame:
         """All posts that this feed has stored, with their analyses."""
-        posts = self._warehouse.posts.read().where(f"origin = '{self._origin}'")
-        return describe_posts(self._warehouse, posts)
+        return describe_posts(self._warehouse, origin=self._origin)
 
     def _load(self, batch: DataFrame, load: str) -> None:
         followed = follow_watchlist(self._warehouse, self._source)
