@@ -97,6 +97,14 @@ def test_retried_tasks_store_the_same_rows_and_ids(spark, tmp_path):
     assert len(ids) == 50_000 and min(ids) > 2**62 and max(ids) == table.highest("new_id")
 
 
+def test_ids_are_the_same_after_their_shuffle_output_is_lost(spark):
+    numbered = with_new_ids(spark.range(0, 5000, 1, 3), "new_id", 0, ["id"])
+    before = rows_of(numbered)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(numbered, before)
+
+
 def test_a_tally_that_is_never_reported_is_taken_from_the_rows(spark):
     tally = runtime.Tally(spark.range(5), n_rows="count(*)")
     assert tally.result(lambda: spark.range(5), patience=0.1) == {"n_rows": 5}

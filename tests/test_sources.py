@@ -106,6 +106,13 @@ def test_loose_files_are_loaded_as_they_land_and_only_once(spark, tmp_path):
     assert rows_of(stored) == [(fetched.date(), "A", 0.5, 2.5, 2.5)]
 
 
+def test_a_partitioned_folder_gives_only_the_stated_columns(spark, odd_source, tmp_path):
+    price = read_table(spark, odd_source, "price")
+    by_month = price.selectExpr("*", "month(bar_time) AS month").write.partitionBy("month")
+    by_month.parquet(str(tmp_path / "price.parquet"))
+    assert_rows(read_table(spark, tmp_path, "price"), price)
+
+
 def test_a_database_takes_each_row_once_and_serves_reports(spark, odd_source):
     company, price = read_tables(spark, odd_source, "company", "price")
     with embedded_database(spark) as database:
@@ -115,3 +122,11 @@ def test_a_database_takes_each_row_once_and_serves_reports(spark, odd_source):
         assert_rows(read_table(spark, database, "price"), price)
         report = prices.avg_stock_price(spark, database)
         assert_matches_sql(report, odd_source, statement("avg_stock_price"))
+
+
+def test_a_database_may_call_the_time_date_and_hold_a_row_twice(spark, odd_source):
+    posts = read_table(spark, odd_source, "tweet_headline")
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            database._insert("tweet_headline", posts.withColumnRenamed("post_time", "date"))
+        assert_rows(read_table(spark, database, "tweet_headline"), posts)

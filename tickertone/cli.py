@@ -100,6 +100,7 @@ def _add_job(commands: Any, name: str, job: Callable[..., DataFrame]) -> None:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that ``arguments`` name, by default those of the process, and show its result."""
     parser = argparse.ArgumentParser(prog="tickertone")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():

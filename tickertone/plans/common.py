@@ -80,21 +80,27 @@ class Totals:
             self.company = self.company.where(F.col("company_name") == company_name)
 
     def bars(self) -> DataFrame:
+        """Bar totals, for the dates with a bar."""
         return self._obtain(bar_totals, ["price"], "n_bars > 0")
 
     def mentions(self) -> DataFrame:
+        """Post counts, for the dates with a post."""
         return self._obtain(post_counts, ["tweet_headline"], "n_posts > 0")
 
     def posts(self) -> DataFrame:
+        """Post and analysis totals, for the dates with a post."""
         return self._obtain(post_totals, ["tweet_headline", "analysis"], "n_posts > 0")
 
     def activity(self) -> DataFrame:
+        """``bars`` beside ``mentions``, for the dates with a bar."""
         return self._obtain(activity_totals, ["price", "tweet_headline"], "n_bars > 0")
 
     def trading(self) -> DataFrame:
+        """``bars`` beside ``posts``, for the dates with a bar."""
         return self._obtain(trading_totals, ["price", "tweet_headline", "analysis"], "n_bars > 0")
 
     def features(self, window: int = MOVING_AVERAGE_ROWS) -> DataFrame:
+        """The daily features, with a moving average over ``window`` rows."""
         return features_from_totals(self.trading(), self.company, window)
 
     def _obtain(self, compute: Callable[..., DataFrame], facts: list[str], kept: str) -> DataFrame:

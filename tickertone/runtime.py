@@ -114,14 +114,15 @@ def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def spread(scan: DataFrame, *id_columns: str) -> DataFrame:
+def spread(scan: DataFrame, *id_columns: str, splits_per_core: int = 1) -> DataFrame:
     """Give every core a share of a small scan ahead of costly per-row work.
 
     Text compresses so well that minutes of parsing can fit in one file split. A scan that
-    already has a split for each core is left alone, so large inputs are never shuffled for this.
+    already has ``splits_per_core`` is left alone, so large inputs are never shuffled for this. Ask
+    for two where the work is very costly: a file of few row groups leaves most of its splits empty.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= splits_per_core * cores:
         return scan
     return scan.repartition(cores, *id_columns)
 

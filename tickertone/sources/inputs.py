@@ -65,7 +65,9 @@ def find_table(
     if folder.has(f"{name}/{VERSIONS}"):
         return stored_table(spark, folder.path, name).read(since=since).selectExpr(*columns(name))
     if folder.has(f"{name}.parquet"):
-        return spark.read.load(f"{path}.parquet", "parquet", SCHEMAS[name])
+        # A partitioned folder brings columns of its own.
+        rows = spark.read.load(f"{path}.parquet", "parquet", SCHEMAS[name])
+        return rows.selectExpr(*columns(name))
     if name in _FEED_READERS and folder.has(name):
         return _FEED_READERS[name](spark, path)
     if folder.has(f"{name}.csv"):

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class LiveJob(Protocol):
+    """What all streaming jobs offer."""
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery: ...
 
     def read(self) -> DataFrame: ...
