@@ -114,19 +114,22 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     )
 
     def lowest_sum(symbols: Column) -> Column:
-        def slide(state: Column, i: Column) -> Column:
-            enters, leaves = symbols[i], F.get(symbols, i - window)
-            stays = enters.eqNullSafe(leaves).cast("int")
-            fall = F.coalesce(rises[state.counts[leaves] - 1], F.lit(0))
-            total = state.total - fall + rises[state.counts[enters] - stays]
+        def slide(state: Column, step: Column) -> Column:
+            stays = (step.enters == step.leaves).cast("int")
+            fall = F.when(step.leaves < 0, 0).otherwise(rises[state.counts[step.leaves] - 1])
+            total = state.total - fall + rises[state.counts[step.enters] - stays]
             counts = F.transform(
                 state.counts,
-                lambda n, s: n + (s == enters).cast("int") - s.eqNullSafe(leaves).cast("int"),
+                lambda n, s: n + (s == step.enters).cast("int") - (s == step.leaves).cast("int"),
             )
-            lowest = F.when(i >= window - 1, F.least(state.lowest, total))
+            lowest = F.when(step.is_full, F.least(state.lowest, total))
             return _struct(counts=counts, total=total, lowest=lowest)
 
-        return F.aggregate(F.transform(symbols, lambda _, i: i), empty, slide).lowest
+        def step_at(symbol: Column, i: Column) -> Column:
+            leaves = F.when(i < window, -1).otherwise(symbols[i - window])
+            return _struct(enters=symbol, leaves=leaves, is_full=i >= window - 1)
+
+        return F.aggregate(F.transform(symbols, step_at), empty, slide).lowest
 
     letters = F.regexp_extract_all(candidate, F.lit("."), 0)
     symbols = F.transform(letters, lambda c: F.position(c, F.lit(characters.alphabet)) - 1)
