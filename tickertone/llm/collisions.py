@@ -17,7 +17,8 @@ from statistics import NormalDist
 
 import numpy as np
 
-_SHARD_VECTORS = 4096
+_SMALLEST_SHARD, _LARGEST_SHARD = 256, 4096
+_NORM_RATIO = 0.7
 _PAGES = 128
 _DIAMETER = 2.0
 _ROUNDING = 1e-6
@@ -51,16 +52,13 @@ class CollisionSearch:
         spread = NormalDist().inv_cdf(self.miss_chance) * math.sqrt(mean * (1 - chance))
         return max(int(mean + spread), 1)
 
-    def search(
-        self, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, best: TopK
-    ) -> None:
+    def search(self, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, best: TopK) -> None:
         """Offer ``best`` the vectors that collide with each query, in shards of similar norm."""
         shape = self.projections, vectors.shape[1] + 1
         directions = np.random.default_rng(self.seed).standard_normal(shape)
         lengths = np.linalg.norm(queries, axis=1)
         centres = directions[:, :-1] @ (queries / lengths[:, None]).T
-        longest_first = np.lexsort([ids, -np.linalg.norm(vectors, axis=1)])
-        for members in np.array_split(longest_first, math.ceil(len(ids) / _SHARD_VECTORS)):
+        for members in _shards(np.linalg.norm(vectors, axis=1), ids):
             shard = SortedProjections(vectors[members], directions)
             for query, member in self._candidates(shard, centres, lengths * shard.scale, best):
                 found = members[member]
@@ -178,6 +176,15 @@ def at_least(bitsets: Iterator[np.ndarray], threshold: int) -> np.ndarray:
     return zero if threshold >> place else enough
 
 
+def _shards(norms: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
+    """Runs of similar norm, longest first. Lifting would crowd short vectors around one pole."""
+    rest = np.lexsort([ids, -norms])
+    while len(rest):
+        similar = norms[rest[:_LARGEST_SHARD]] >= _NORM_RATIO * norms[rest[0]]
+        members, rest = np.split(rest, [max(similar.sum(), _SMALLEST_SHARD)])
+        yield members
+
+
 def _products(a: np.ndarray, a_rows: np.ndarray, b: np.ndarray, b_rows: np.ndarray) -> np.ndarray:
     """Inner products of pairs of rows. Equal rows give exactly equal products."""
     products = np.empty(len(a_rows))
