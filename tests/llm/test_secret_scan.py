@@ -63,7 +63,7 @@ def test_incremental_entropy_equals_counting_each_window_anew(spark, characters)
 def test_entropy_adds_spans_and_the_allow_list_removes_only_those(spark):
     cases = {
         f"é🙂 {RANDOM}.": [("entropy_base64", 3, 31)],
-        "a" * 200 + RANDOM: [("entropy_base64", 0, 228)],
+        "z" * 200 + RANDOM: [("entropy_base64", 0, 228)],
         HEX.upper(): [("entropy_hex", 0, 28)],
         f"token = {RANDOM}": [("assign", 0, 36)],
         "password: example123": [("assign", 0, 20)],

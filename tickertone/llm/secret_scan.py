@@ -6,6 +6,7 @@ import math
 import re
 import string
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -105,34 +106,37 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     step changes two counts, so it changes two terms of the sum, which is kept in fixed point.
     """
     window = characters.window
+    if not 1 <= window < 256:
+        raise ValueError("A window has 1 to 255 characters.")
     terms = [round(c * math.log2(max(c, 1)) * _FIXED_POINT) for c in range(window + 1)]
-    rises = F.lit([after - before for before, after in zip(terms, terms[1:])])
+    rises = F.lit([after - before for before, after in pairwise(terms)])
+    # The counts are the characters of a string: Spark can replace one of those, but no array item.
     empty = _struct(
-        counts=F.array_repeat(F.lit(0), len(characters.alphabet)),
+        counts=F.lit("\0" * len(characters.alphabet)),
         total=F.lit(0).cast("long"),
         lowest=F.lit(None).cast("long"),
     )
 
+    def count(state: Column, event: Column) -> Column:
+        before = F.ascii(F.substr(state.counts, event.symbol, F.lit(1)))
+        after = before + event.change
+        total = state.total + event.change * rises[F.least(before, after)]
+        return _struct(
+            counts=F.overlay(state.counts, F.char(after), event.symbol),
+            total=total,
+            lowest=F.least(state.lowest, F.when(event.fills, total)),
+        )
+
     def lowest_sum(symbols: Column) -> Column:
-        def slide(state: Column, step: Column) -> Column:
-            stays = (step.enters == step.leaves).cast("int")
-            fall = F.when(step.leaves < 0, 0).otherwise(rises[state.counts[step.leaves] - 1])
-            total = state.total - fall + rises[state.counts[step.enters] - stays]
-            counts = F.transform(
-                state.counts,
-                lambda n, s: n + (s == step.enters).cast("int") - (s == step.leaves).cast("int"),
-            )
-            lowest = F.when(step.is_full, F.least(state.lowest, total))
-            return _struct(counts=counts, total=total, lowest=lowest)
-
-        def step_at(symbol: Column, i: Column) -> Column:
-            leaves = F.when(i < window, -1).otherwise(symbols[i - window])
-            return _struct(enters=symbol, leaves=leaves, is_full=i >= window - 1)
-
-        return F.aggregate(F.transform(symbols, step_at), empty, slide).lowest
+        def step(symbol: Column, i: Column) -> Column:
+            enters = _struct(symbol=symbol, change=F.lit(1), fills=i >= window - 1)
+            leaves = _struct(symbol=symbols[i - window], change=F.lit(-1), fills=F.lit(False))
+            return F.when(i < window, F.array(enters)).otherwise(F.array(leaves, enters))
+
+        return F.aggregate(F.flatten(F.transform(symbols, step)), empty, count).lowest
 
     letters = F.regexp_extract_all(candidate, F.lit("."), 0)
-    symbols = F.transform(letters, lambda c: F.position(c, F.lit(characters.alphabet)) - 1)
+    symbols = F.transform(letters, lambda c: F.position(c, F.lit(characters.alphabet)))
     return math.log2(window) - let(symbols, lowest_sum) / (window * _FIXED_POINT)
 
 
