@@ -42,7 +42,7 @@ def assert_meets_targets(plan, docs):
 
 
 def uneven_rows():
-    counts = {"a": 300, "B": 40, "é": 3, "￿": 25, "🙂": 60, "": 9, None: 30}
+    counts = {"a": 300, "B": 40, "é": 3, "\uffff": 25, "🙂": 60, "": 9, None: 30}
     sources = [source for source, count in counts.items() for _ in range(count)]
     return [(i, "w\t" * (i * 7 % 23), None, source) for i, source in enumerate(sources)]
 

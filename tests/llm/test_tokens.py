@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.support import plain_ids, tokenizer_file
 from tickertone.llm.tokens import CachingTokenizer
 
-AWKWARD = [" ", "\n", "\t\r", "\x1c", "\x00", "\xa0", " ", "́", "e", "J̌", "ΟΔΟΣ"]
+AWKWARD = [" ", "\n", "\t\r", "\x1c", "\x00", "\xa0", "\u2028", "\u0301", "e", "J\u030c", "ΟΔΟΣ"]
 AWKWARD += ["İ", "'s", "'", "12", "!?", "🙂", "<|endoftext|>", "<|end", "word", "日本語"]
 TEXTS = st.lists(st.one_of(st.sampled_from(AWKWARD), st.text(max_size=5)), max_size=12).map("".join)
 

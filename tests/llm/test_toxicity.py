@@ -28,7 +28,7 @@ def terms_in(text):
 
 @pytest.mark.parametrize(
     "disguised",
-    ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ＩＤＩＯＴ", "id​iot", "𝐢𝐝𝐢𝐨𝐭", "idiot$$$", "(idiot)"],
+    ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ＩＤＩＯＴ", "id\u200biot", "𝐢𝐝𝐢𝐨𝐭", "idiot$$$", "(idiot)"],
 )
 def test_disguises_fold_to_the_plain_word(disguised):
     assert TextFolder()(disguised) == " idiot "

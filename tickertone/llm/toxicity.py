@@ -46,7 +46,7 @@ HOMOGLYPHS = {
 # Digits and signs that are typed in place of letters.
 SUBSTITUTIONS = str.maketrans("01345789@$!", "oieastbgasi")
 # Soft hyphens, zero-width characters and combining marks that belong to no composed letter.
-_INVISIBLE = re.compile("[­̀-ͯ​-‏⁠﻿]")
+_INVISIBLE = re.compile(r"[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
 _STAND_INS = re.compile("[0-9@$!]+")
 
 

@@ -11,14 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import in_runs
+from tickertone.llm.batches import in_runs, text_runs
 from tickertone.llm.relational import stored
 from tickertone.llm.toxicity import Lexicon, Matcher, TextFolder
 
 STEM_LENGTHS = (4, 5, 6, 7)
 LONGEST_TERM = 64
-# How many different clean passages make a phrase an exception.
+# How much evidence from clean documents makes a phrase an exception.
 MIN_EXCUSES = 5
+# Among millions of rare words, some stand only in toxic texts by chance. So every term is presumed
+# to have clean uses at this rate per word.
+PRESUMED_CLEAN = 1e-6
 _STANDARD_ERRORS = 2.0
 
 
@@ -36,9 +39,10 @@ def learn_lexicon(
     """Fit a lexicon to at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
     A word or stem weighs 0 if it stands in toxic documents no more often than words in general,
-    and 1 if it surely stands nowhere else. Its uses count once for each pair of neighbouring
-    words, so copied documents and passages add no evidence. Two-word phrases with a term that are
-    common in clean documents and absent from toxic ones are added to ``exceptions``.
+    and 1 if it surely stands nowhere else. Only uses between new neighbours count, and those of one
+    document by their square root, so neither many copies nor one long text are much evidence. A
+    stem is judged by the words that are no terms themselves. Two-word phrases with a term that
+    are common in clean documents and absent from toxic ones are added to ``exceptions``.
 
     Rows with a null id or label are left out, a null text is empty, and a document with several
     labels is toxic if any says so. Without both toxic and clean words, the lexicon has no terms.
@@ -50,23 +54,27 @@ def learn_lexicon(
     )
     words = examples.mapInArrow(_count_words, "word string, toxic boolean, n bigint")
     words = stored(words.groupBy("word").agg(*_tallies(F.col("n"))), "toxicity-words")
-    base_rate = words.agg(F.try_divide(F.sum("n_toxic"), F.sum("n"))).first()[0]
-    if base_rate in (None, 0, 1):
+    toxic_words, all_words = words.agg(F.sum("n_toxic"), F.sum("n")).first()
+    if not toxic_words or toxic_words == all_words:
         return Lexicon({}, tuple(exceptions))
 
-    def heaviest(tallies: DataFrame) -> dict[str, float]:
-        weighted = tallies.select("term", _weight(base_rate).alias("weight"))
+    def heaviest(tallies: DataFrame) -> DataFrame:
+        weighted = tallies.select("term", _weight(toxic_words, all_words).alias("weight"))
         kept = weighted.where(F.col("weight") >= min_weight)
-        return dict(kept.orderBy(F.desc("weight"), "term").take(max_terms))
-
-    uses = stored(_distinct_uses(examples, heaviest(_with_stems(words))), "toxicity-uses")
-    terms = heaviest(uses.groupBy("term").agg(*_tallies(F.lit(1))))
+        return kept.orderBy(F.desc("weight"), "term").limit(max_terms)
+
+    candidates = dict(heaviest(_with_stems(words)).collect())
+    uses = stored(_distinct_uses(examples, candidates), "toxicity-uses")
+    whole = heaviest(_witnesses(uses.where("NOT endswith(term, '*')"), "term"))
+    unexplained = uses.join(whole.selectExpr("term AS word"), "word", "left_anti")
+    stems = heaviest(_witnesses(unexplained.where("endswith(term, '*')"), "term"))
+    terms = dict(sorted(whole.union(stems).collect()))
     lexicon = Lexicon(terms, (*exceptions, *_harmless_phrases(uses, max_terms)))
     return _calibrated(lexicon, examples)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``folded`` and ``toxic`` of the sample."""
+    """``folded``, ``toxic`` and a number for each ``example`` of the sample."""
 
     @F.arrow_udf("string")
     def folded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -74,10 +82,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         for texts in in_runs(batches):
             yield pa.array(map(fold, texts.to_pylist()), pa.string())
 
-    verdicts = labels.dropna().groupBy("id").agg(F.max(F.col("label").cast("boolean")).alias("toxic"))
-    chosen = verdicts.orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    sample = docs.join(F.broadcast(chosen), "id")
-    examples = sample.select(folded(F.make_valid_utf8("text")).alias("folded"), "toxic")
+    is_toxic = F.max(F.col("label").cast("boolean")).alias("toxic")
+    verdicts = labels.dropna().groupBy("id").agg(is_toxic).withColumn("example", F.xxhash64("id"))
+    sample = docs.join(F.broadcast(verdicts.orderBy("example", "id").limit(max_examples)), "id")
+    examples = sample.select(folded(F.make_valid_utf8("text")).alias("folded"), "toxic", "example")
     return stored(examples, "toxicity-examples")
 
 
@@ -96,49 +104,59 @@ def _tallies(n: Column) -> list[Column]:
 
 def _with_stems(words: DataFrame) -> DataFrame:
     length = F.length("word")
-    stems = [F.when(length >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
+    stems = [F.when(length >= n, F.expr(f"left(word, {n}) || '*'")) for n in STEM_LENGTHS]
     terms = F.array_compact(F.array(F.when(length <= LONGEST_TERM, F.col("word")), *stems))
     totals = F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n")
     return words.withColumn("term", F.explode(terms)).groupBy("term").agg(*totals)
 
 
-def _weight(base_rate: float) -> Column:
-    """The lower Wilson bound of a term's toxic share, on a scale from ``base_rate`` to 1."""
-    z, n, toxic = _STANDARD_ERRORS, F.col("n"), F.col("n_toxic")
+def _weight(toxic_words: int, all_words: int) -> Column:
+    """The lower Wilson bound of a term's toxic share, on a scale from that of all words to 1."""
+    base_rate = toxic_words / all_words
+    z, n, toxic = _STANDARD_ERRORS, F.col("n") + PRESUMED_CLEAN * all_words, F.col("n_toxic")
     share = (toxic + z * z / 2 - z * F.sqrt(toxic / n * (n - toxic) + z * z / 4)) / (n + z * z)
     return (share - base_rate) / (1 - base_rate)
 
 
 def _distinct_uses(examples: DataFrame, terms: dict[str, float]) -> DataFrame:
-    """Each term with the word it matched, that word's neighbours and the document's label."""
-    words = dict.fromkeys(["term", "before", "word", "after"], pa.string())
-    use = pa.struct(words | {"toxic": pa.bool_()})
+    """Each term with the word it matched, its neighbours, the label and the first such example."""
+    context = dict.fromkeys(["term", "before", "word", "after"], pa.string())
+    use = pa.struct(context | {"toxic": pa.bool_(), "example": pa.int64()})
 
-    def uses_in(matcher: Matcher, folded: str, toxic: bool) -> set[tuple]:
-        found = set()
+    def contexts(matcher: Matcher, folded: str) -> Iterator[tuple[str, ...]]:
         for at, _, term in matcher.hits(folded):
             before = folded[max(at - LONGEST_TERM, 0) : at].rpartition(" ")[2]
             word, after, *_ = *folded[at : at + 2 * LONGEST_TERM].split(maxsplit=2), ""
-            found.add((term, before, word, after, toxic))
-        return found
+            yield term, before, word, after
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(terms)
         for batch in batches:
-            rows = zip(batch["folded"], batch["toxic"].to_pylist())
-            found = set().union(*(uses_in(matcher, text.as_py(), toxic) for text, toxic in rows))
-            yield pa.RecordBatch.from_struct_array(pa.array(list(found), use))
+            for run in text_runs(batch["folded"], 4 << 20):
+                found = [
+                    (*words, row["toxic"], row["example"])
+                    for row in batch[run].to_pylist()
+                    for words in set(contexts(matcher, row["folded"]))
+                ]
+                yield pa.RecordBatch.from_struct_array(pa.array(found, use))
+
+    schema = "term string, before string, word string, after string, toxic boolean, example bigint"
+    found = examples.mapInArrow(uses, schema)
+    return found.groupBy(*context, "toxic").agg(F.min("example").alias("example"))
+
 
-    schema = "term string, before string, word string, after string, toxic boolean"
-    return examples.mapInArrow(uses, schema).distinct()
+def _witnesses(uses: DataFrame, key: str) -> DataFrame:
+    """The evidence for each ``key`` in all examples and in the toxic ones. Decimals add exactly."""
+    per_example = uses.groupBy(key, "toxic", "example").count()
+    tallies = per_example.groupBy(key).agg(*_tallies(F.sqrt("count").cast("decimal(12,3)")))
+    return tallies.selectExpr(key, "double(n_toxic) AS n_toxic", "double(n) AS n")
 
 
 def _harmless_phrases(uses: DataFrame, limit: int) -> list[str]:
-    passages = uses.drop("term").distinct()
     pairs = "array(nullif(before, '') || ' ' || word, word || ' ' || nullif(after, ''))"
-    phrases = passages.selectExpr(f"explode(array_compact({pairs})) AS phrase", "toxic")
-    tallies = phrases.groupBy("phrase").agg(*_tallies(F.lit(1)))
-    harmless = tallies.where(f"n_toxic = 0 AND n >= {MIN_EXCUSES}")
+    passages = uses.drop("term").distinct()
+    phrases = passages.selectExpr(f"explode(array_compact({pairs})) AS phrase", "toxic", "example")
+    harmless = _witnesses(phrases, "phrase").where(f"n_toxic = 0 AND n >= {MIN_EXCUSES}")
     return [row.phrase for row in harmless.orderBy(F.desc("n"), "phrase").take(limit)]
 
 
