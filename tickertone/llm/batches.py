@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,15 @@ def in_runs(batches: Iterable[pa.Array], max_bytes: int = 4 << 20) -> Iterator[p
             yield texts[run].fill_null("")
 
 
+def parts_of(text: AnyStr, space: AnyStr, length: int = 1 << 16) -> Iterator[AnyStr]:
+    """A whole text in parts of about ``length``, cut only at a ``space``."""
+    start = 0
+    while (end := text.find(space, start + length)) >= 0:
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8, without decoding them first."""
     return texts.cast(pa.large_binary()).to_pylist()

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import in_runs
+from tickertone.llm.batches import in_runs, parts_of
 from tickertone.llm.letters import SPACE, letter_table, spaced_words
 
 UNDETERMINED = "und"
@@ -95,7 +95,7 @@ class LanguageProfiles:
         return nearest_language(F.make_valid_utf8(text))
 
     def _profiles(self, texts: list[str], table: np.ndarray) -> np.ndarray:
-        counted = [np.unique(_trigrams(text, table), return_counts=True) for text in texts]
+        counted = [_trigram_counts(text, table) for text in texts]
         trigrams, counts = map(np.concatenate, zip(*counted))
         coded = pa.array(trigrams).dictionary_encode()
         rows = np.repeat(np.arange(len(texts)), [len(own) for own, _ in counted])
@@ -131,6 +131,16 @@ def _trigrams(text: str, table: np.ndarray) -> np.ndarray:
     return packed[points[1:-1] != SPACE]
 
 
+def _trigram_counts(text: str, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct trigrams of a text and their counts, taken part by part to bound the memory."""
+    parts = [np.unique(_trigrams(part, table), return_counts=True) for part in parts_of(text, " ")]
+    if len(parts) == 1:
+        return parts[0]
+    trigrams, counts = map(np.concatenate, zip(*parts))
+    distinct, places = np.unique(trigrams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
 def _weights(counts: np.ndarray) -> np.ndarray:
     """Square roots keep a repeated word from drowning the rest; whole numbers add up exactly."""
     return np.rint(4 * np.sqrt(counts))
@@ -170,7 +180,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = letter_table()
     for language, rows in _by_language(batches):
-        for texts in in_runs([rows["text"]], 1 << 20):
-            counted = pc.value_counts(_trigrams(" ".join(texts.to_pylist()), table))
-            columns = [pa.repeat(language, len(counted)), *counted.flatten()]
+        for texts in in_runs([rows["text"]]):
+            trigrams, counts = _trigram_counts(" ".join(texts.to_pylist()), table)
+            columns = [pa.repeat(language, len(counts)), trigrams, counts]
             yield pa.record_batch(columns, ["language", "trigram", "n"])

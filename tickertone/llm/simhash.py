@@ -12,7 +12,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import as_bytes, in_runs, runs
+from tickertone.llm.batches import as_bytes, in_runs, parts_of, runs
 from tickertone.llm.components import connected_components, local_stars
 from tickertone.llm.relational import (
     BROADCAST_ROWS,
@@ -131,21 +131,25 @@ def spanning_links(
     one_more = F.shiftleft(cell, 1).bitwiseOR(_mask(lowest_bits))
     axes = F.array(*(F.array(*(_mask(range(b, b + segment_bits)) for b in g)) for g in grids))
     above = F.transform(axes[F.col("grid")], lambda axis: cell.bitwiseOR(one_more.bitwiseAND(axis)))
-    visits = blocks.withColumn("visited", F.explode(F.array_union(F.array(cell), above)))
+    boxes = blocks.drop("members")
+    visits = boxes.select("*", F.posexplode(F.array_union(F.array(cell), above)).alias("step", "to"))
 
     meets = F.expr(f"""
-        a.grid = b.grid AND a.visited = b.cell
-        AND (a.cell != b.cell OR a.block < b.block OR a.block = b.block AND size(a.members) > 1)
+        a.grid = b.grid AND a.to = b.cell
+        AND (a.step > 0 OR a.block < b.block OR a.block = b.block AND b.n_members > 1)
         AND bit_count(a.low & ~b.high | b.low & ~a.high) <= {max_distance:d}""")
-    met = visits.alias("a").join(blocks.alias("b"), meets)
-    met = met.selectExpr("a.members AS a", "b.members AS b")
+    met = visits.alias("a").join(boxes.alias("b"), meets)
+    met = met.selectExpr("a.grid", "a.block AS a_block", "b.block AS b_block")
+    # Only the boxes meet by cell. The members are fetched by block, which spreads a crowded cell.
+    for side in "ab":
+        members = blocks.selectExpr("grid", f"block AS {side}_block", f"members AS {side}")
+        met = met.join(members, ["grid", f"{side}_block"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in _verified(batches, max_distance):
             yield pa.record_batch({"a": a, "b": b})
 
-    # The comparisons of a crowded cell are dealt out over all tasks.
-    return met.repartition(F.col("a")[0], F.col("b")[0]).mapInArrow(verify, "a bigint, b bigint")
+    return met.select("a", "b").mapInArrow(verify, "a bigint, b bigint")
 
 
 def _blocks(
@@ -158,8 +162,10 @@ def _blocks(
     points = fingerprints.select("fingerprint", point).select("*", cells.alias("grid", "cell"))
     order = "grid", "cell", "point", "fingerprint"
     ordered = points.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = ordered.selectExpr("*", f"monotonically_increasing_id() div {block_size:d} AS block")
-    blocks = numbered.groupBy("grid", "cell", "block").agg(
+    numbered = ordered.selectExpr("*", f"monotonically_increasing_id() div {block_size:d} AS run")
+    blocks = numbered.groupBy("grid", "cell", "run").agg(
+        F.min("fingerprint").alias("block"),
+        F.count("*").alias("n_members"),
         F.bit_and("point").alias("low"),
         F.bit_or("point").alias("high"),
         F.collect_list("fingerprint").alias("members"),
@@ -188,15 +194,15 @@ def _verified(
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, i, None) for i in range(width))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _HASHES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    words = chain.from_iterable(part.lower().split() for part in parts_of(text, b" "))
+    first = list(islice(words, shingle_words))
+    shifted = (islice(own, i, None) for i, own in enumerate(tee(chain(first, words), len(first))))
+    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(SEED))
+    votes, n_hashes = np.zeros(64, np.int64), 0
+    while len(some := np.fromiter(islice(hashes, _HASHES_AT_ONCE), "<u8")):
+        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_hashes += len(some)
+    return int.from_bytes(np.packbits(2 * votes > n_hashes).tobytes(), "little", signed=True)
 
 
 def _mask(bits: range | list[int]) -> Column:
