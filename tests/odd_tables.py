@@ -136,8 +136,19 @@ def _load_audit(draw: random.Random) -> list[tuple]:
     return rows + rows[::3]
 
 
+def _published_forecasts(draw: random.Random) -> list[tuple]:
+    values = [7.0, 41.0, 50.5, 10.25, -3.0] * 3 + [None, math.nan, -math.inf]
+    rows = []
+    for _ in range(300):
+        day = at("02-05") + timedelta(days=draw.randrange(45))
+        published_at = day + timedelta(hours=draw.choice([-8, -8, 0, 2.5, 9, 400]))
+        ticker = draw.choice(_TICKERS[:3] * 3 + _TICKERS)
+        rows.append((ticker, published_at, day.date(), draw.choice(values)))
+    return [(BIG - n, *row) for n, row in enumerate(rows + rows[::9])]
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """All twelve tables, with nulls, repeats, orphans, huge ids, bad times and several scripts."""
+    """All thirteen tables, with nulls, repeats, orphans, huge ids, bad times and several scripts."""
     draw = random.Random(seed)
     return {
         "company": [
@@ -161,6 +172,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             ("ZQVO", at("02-01"), profile("Renamed")),
         ],
         "load_audit": _load_audit(draw),
+        "published_forecasts": _published_forecasts(draw),
         "stop_words": STOP_WORDS,
         "sentiment_lexicon": LEXICON,
     }

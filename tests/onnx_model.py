@@ -1,24 +1,15 @@
-"""A stand-in for the pretrained model, which cannot be downloaded here.
-
-The lexicon is exported as a real ONNX model folder, so the query runs the library's whole path for
-pretrained models: tokenizer, windows, batches and ONNX Runtime. Its labels are not a BERT's.
-"""
+"""A tiny model folder, made up for the tests: an ONNX network that sums a lexicon's weights."""
 
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import numpy as np
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-
-from tickertone.plans import scoring
-from tickertone.runtime import new_folder, short_list
-from tickertone.sources.folder import Folder
-from tickertone.sources.inputs import read_table
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
+# Neutral comes first, so that it wins a tie as it does in the lexicon scorer.
 LABELS = ("neutral", "positive", "negative")
-MAX_VOCABULARY = 100_000
 _FLOAT, _INT64, _INT_ATTRIBUTE = 1, 7, 2
 
 
@@ -62,34 +53,16 @@ def _summing_model(weights: np.ndarray) -> bytes:
     return _message((1, 8), (7, graph), (8, _message((2, 13))))
 
 
-def export_stand_in(lexicon: DataFrame) -> str:
-    """Write the model folder to shared storage and return its path."""
-    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
-
-    entries = short_list(lexicon, MAX_VOCABULARY)
-    if entries is None:
-        raise ValueError(f"The stand-in model holds at most {MAX_VOCABULARY} words.")
-    vocabulary = {"[UNK]": 0} | {entry.word: i for i, entry in enumerate(entries, 1)}
-    weights = [[0, 0, 0], *([entry[f"{label}_weight"] for label in LABELS] for entry in entries)]
+def export_model(lexicon: list[tuple], folder: Path) -> str:
+    """Write the model for rows of a word and its three weights, and return the folder."""
+    vocabulary = {"[UNK]": 0} | {entry[0]: i for i, entry in enumerate(lexicon, 1)}
     tokenizer = Tokenizer(models.WordLevel(vocabulary, unk_token="[UNK]"))
     tokenizer.normalizer = normalizers.Lowercase()
     token = Regex(r"[\p{L}\p{N}]+(?:-[\p{L}\p{N}]+)*")
     tokenizer.pre_tokenizer = pre_tokenizers.Split(token, "removed", invert=True)
-
-    folder = new_folder(lexicon.sparkSession, "stand-in-model")
-    files, root = fs.FileSystem.from_uri(Folder(lexicon.sparkSession, folder).uri())
-    files.create_dir(root)
-    contents = {
-        "model.onnx": _summing_model(np.array(weights)),
-        "tokenizer.json": tokenizer.to_str().encode(),
-        "config.json": json.dumps({"id2label": dict(enumerate(LABELS))}).encode(),
-    }
-    for name, content in contents.items():
-        with files.open_output_stream(f"{root}/{name}") as stream:
-            stream.write(content)
-    return folder
-
-
-def score_posts_pretrained(spark: SparkSession, sf_dir: str) -> DataFrame:
-    model = export_stand_in(read_table(spark, sf_dir, "sentiment_lexicon"))
-    return scoring.score_posts_pretrained(spark, sf_dir, model)
+    tokenizer.save(str(folder / "tokenizer.json"))
+    rows = [(neutral, positive, negative) for _, positive, neutral, negative in lexicon]
+    weights = np.array([(0, 0, 0), *rows])
+    (folder / "model.onnx").write_bytes(_summing_model(weights))
+    (folder / "config.json").write_text(json.dumps({"id2label": dict(enumerate(LABELS))}))
+    return str(folder)

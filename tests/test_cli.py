@@ -4,8 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql, rows_of
 from tickertone.cli import jobs, main
-from tickertone.sources.exports import csv_table
-from tickertone.sources.table import Table
+from tickertone.sources.exports import Export
 
 
 def test_help_lists_every_job(capsys):
@@ -19,7 +18,7 @@ def test_options_reach_the_job_and_the_result_can_be_saved(spark, odd_source, tm
     saving = ["--save", str(tmp_path / "out"), "--csv"]
     options = ["--today", "2024-03-28", "--days", "1"]
     main(["top_mentioned_stocks", str(tmp_path), odd_source, *options, *saving], spark)
-    assert rows_of(csv_table(spark, tmp_path / "out").read()) == [("ZQVO", "Twin Inc.", 1)]
+    assert rows_of(Export(spark, tmp_path / "out", "csv").read()) == [("ZQVO", "Twin Inc.", 1)]
     assert "Twin Inc." in capsys.readouterr().out
 
 
@@ -33,11 +32,24 @@ def test_a_stream_run_twice_counts_its_files_once(spark, odd_source, tmp_path):
     places = ["--output", str(tmp_path / "live"), "--save", str(tmp_path / "out")]
     for _ in range(2):
         main(["stream_daily_price", odd_source, *places], spark)
-    counts = Table(spark, tmp_path / "out").read().select("stock_symbol", "date", "n_bars")
+    counts = Export(spark, tmp_path / "out").read().select("stock_symbol", "date", "n_bars")
     expected = "SELECT stock_symbol, date, n_bars FROM {{daily_prices}}"
     assert_matches_sql(counts, odd_source, expected)
 
 
+@pytest.mark.parametrize("job", ["top_mentioned_stocks", "price_history", "sentiment_calendar_wide"])
+def test_example_days_and_tickers_are_never_assumed(job, capsys):
+    with pytest.raises(SystemExit):
+        main([job, "any folder"])
+    assert "required" in capsys.readouterr().err
+
+
+def test_a_backtest_takes_a_list_of_tickers(spark, odd_source, capsys):
+    main(["baseline_forecast_metrics", odd_source, "--tickers", "QXLM", "NONE"], spark)
+    printed = capsys.readouterr().out
+    assert "QXLM" in printed and "ZQVO" not in printed
+
+
 def test_a_missing_table_is_named(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["avg_stock_price", str(tmp_path)], spark)

@@ -1,13 +1,25 @@
 """Loads can be repeated and restarted. The feeds are made up for the tests."""
 
 import shutil
+import threading
+from contextlib import suppress
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import LEXICON, SHEET_HEADER, page, profile, story
-from tests.support import assert_matches_sql, assert_rows, at, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    on,
+    rows_of,
+    run_sql,
+    sample_tables,
+    write_tables,
+)
 from tickertone.ingest.audit import LoadFailed, require_ready, run_loads
 from tickertone.ingest.posts import load_status
 from tickertone.ingest.running_totals import refresh_totals
@@ -15,6 +27,7 @@ from tickertone.models.lstm import Lstm
 from tickertone.plans import feeds, loads, upkeep
 from tickertone.plans.common import open_warehouse
 from tickertone.plans.sql import statement
+from tickertone.runtime import side_by_side
 from tickertone.schemas import STORED
 from tickertone.sources.inputs import read_table
 from tickertone.sources.table import Table
@@ -37,6 +50,9 @@ def test_only_the_latest_profile_decides_on_a_company(spark, tmp_path):
     rejected = {
         "CUT": ('{"longName": "Cut", "sec', "bad_profile"),
         "TAIL": (profile("Tail") + " and more", "bad_profile"),
+        "BRACKET": ('{"longName": "B"}] junk', "bad_profile"),
+        "TWO": ('{"longName": "B"}, {"sector": "x"}]', "bad_profile"),
+        "EMPTY": ("", "bad_profile"),
         "QUOTES": ("{'longName': 'Quotes'}", "bad_profile"),
         "NULL": (None, "bad_profile"),
         "NESTED": (profile(None), "no_name"),
@@ -92,6 +108,83 @@ def test_real_repeats_are_kept_and_overlaps_are_not(spark, tmp_path):
     assert_rows(loads.tweet_ingest(spark, source).select("content"), [("thrice",)] * 2)
 
 
+def test_two_jobs_that_load_posts_at_once_lose_nothing(spark, tmp_path, monkeypatch):
+    source, together, commit = sample_tables("sf0.001"), threading.Barrier(2), Table._commit
+
+    def held(table, version):
+        """Each job waits at its commit of posts for the other one, which must not get there."""
+        if table.path.endswith("tweet_headline") and version.number > 1:
+            with suppress(threading.BrokenBarrierError):
+                together.wait(5)
+        commit(table, version)
+
+    monkeypatch.setattr(Table, "_commit", held)
+    news, tweets = side_by_side(
+        spark,
+        partial(loads.news_ingest, spark, source, tmp_path),
+        partial(loads.tweet_ingest, spark, source, f"file:{tmp_path}/"),
+    )
+    assert together.broken
+    assert_matches_sql(news, source, statement("news_ingest"))
+    assert_matches_sql(tweets, source, statement("tweet_ingest"))
+    ids = rows_of(Warehouse(spark, tmp_path).posts.read().select("tweet_id"))
+    imported = read_table(spark, source, "tweet_headline").count()
+    assert len(set(ids)) == len(ids) == imported + news.count() + tweets.count()
+
+
+def test_a_catch_up_recovers_once_and_every_bad_row_is_quarantined(spark, tmp_path):
+    def bar(row_no, time, interval="1h", ticker="A", price=1.0):
+        return (ticker, FETCHED, interval, row_no, time, price)
+
+    old, older = at("04-05 05:00"), at("04-05 03:59")
+    stories = [story("3:00PM", "due"), story("5:00AM", "old"), story("3:59AM", "older")]
+    stories += [story("soon", "x"), "<tr><td>Advert</td></tr>"]
+    source = write_tables(
+        tmp_path,
+        **FOLLOWED,
+        raw_bars=[
+            bar(0, "Apr-05-24 09:30"),
+            bar(1, "Feb-30-24 09:30"),
+            bar(2, "Apr-05-24 10:30", price=1e10),
+            bar(3, "Apr-05-24 10:30", ticker="B"),
+            *(bar(n, f"Apr-05-24 {t}", "15m") for n, t in enumerate(["03:45", "04:00", "09:30"])),
+        ],
+        news_pages=[(1, "A", FETCHED, page(*stories)), (2, "B", FETCHED, page(stories[0]))],
+        tweet_sheets=[sheet(7, (old, "old"), (old, "old"), (older, "x"), ("soon", "x"), (old, None))],
+    )
+    catch_up = partial(loads.catch_up_load, spark, source, tmp_path / "w", 12, "15m")
+    gains = [("prices", 1, 1, at("04-05 04:00")), ("news", 1, 1, old), ("tweets", 0, 2, old)]
+    assert_rows(catch_up(), [(feed, "A", *counts, time, time) for feed, *counts, time in gains])
+    assert not rows_of(catch_up())
+
+    rejected = {
+        "prices": [("A", 1, "bad_time"), ("A", 2, "price_overflow"), ("B", 3, "unknown_ticker")],
+        "news": [("A", 4, "bad_time"), ("A", 5, "no_headline"), ("B", 1, "unknown_ticker")],
+        "tweets": [("A", 4, "bad_time"), ("A", 5, "no_text")],
+    }
+    for feed, rows in rejected.items():
+        kept = Warehouse(spark, tmp_path / "w").rejects(feed).read()
+        assert_rows(kept.select("ticker", "row_no", "reason"), rows)
+    bars = loads.price_ingest(spark, source, lookback_hours=13, interval="15m")
+    assert bars.count() == 3
+    loaded = loads.load_new_files(spark, source, lookback_hours=12, interval="15m")
+    assert_rows(loaded, [("prices", 2, True), ("news", 2, True), ("tweets", 2, True)])
+
+
+def test_a_day_off_the_market_neither_ends_nor_lengthens_a_gap(spark, tmp_path):
+    market = ["01-01", "01-02", "01-04", "01-05", "01-08"]
+    traded = {1: ["01-01", "01-03", "01-05"], 2: market, 3: market, 9: ["01-03"]}
+    bars = [(company, at(day), None, 1.0) for company, days in traded.items() for day in days]
+    source = write_tables(
+        tmp_path,
+        company=[(n, "Same name", ticker) for n, ticker in enumerate("ABCD", 1)],
+        price=[(n, *bar) for n, bar in enumerate([*bars, (1, at("01-02"))])],
+        tweet_headline=[(n, 1, None, at(day)) for n, day in enumerate(["01-02", "01-02", "01-03"])],
+    )
+    expected = [("A", on("01-02"), on("01-04"), 2, 2, False), ("A", *[on("01-08")] * 2, 1, 0, True)]
+    assert_rows(upkeep.price_history_gaps(spark, source), expected)
+
+
 def test_the_scheduled_run_recovers_and_stores_nothing_twice(spark, odd_source, tmp_path):
     store = Warehouse(spark, tmp_path / "w")
     rejects = map(store.rejects, ["prices", "news", "tweets", "companies"])
@@ -104,7 +197,7 @@ def test_the_scheduled_run_recovers_and_stores_nothing_twice(spark, odd_source,
     refresh_totals(open_warehouse(spark, odd_source, store.folder))
     with pytest.raises(LoadFailed, match="news, tweets"):
         run(scorer=broken_scorer)
-    assert not store.table("predictions").exists()
+    assert not store.predictions.exists()
     assert {row[3] for row in rows_of(load_status(store))} == {0}
     written_before_the_stop = store.posts.version()
 
@@ -144,7 +237,7 @@ def test_any_later_load_completes_one_that_stopped(spark, odd_source, empty_sour
 def test_a_failed_load_leaves_the_published_predictions(spark, tmp_path):
     source = write_tables(tmp_path, **FOLLOWED)
     (tmp_path / "raw_bars.parquet").write_bytes(b"deliberately not Parquet")
-    earlier = Table(spark, tmp_path / "w/predictions")
+    earlier = Warehouse(spark, tmp_path / "w").predictions
     earlier.replace(spark.range(1))
     with pytest.raises(LoadFailed, match="prices"):
         loads.scheduled_run(spark, source, tmp_path / "w")
@@ -199,6 +292,9 @@ def test_every_constraint_is_noticed_when_broken(spark, tmp_path):
         tweet_headline=[(1, 9, "x", None), (1, None, "x", FETCHED)],
         analysis=[(1, 1), (1, 9), (None, None), (None, 1)],
     )
-    report = upkeep.warehouse_constraint_report(spark, source)
+    report = upkeep.warehouse_constraint_report(spark, source, tmp_path / "out")
     assert_matches_sql(report, source, statement("warehouse_constraint_report"))
     assert all(n_failed for _, _, n_failed in rows_of(report))
+    failures = Table(spark, tmp_path / "out/failures").read().where("check_name LIKE 'company%'")
+    checks = ["company_incomplete", "company_id_not_unique", "company_id_not_unique"]
+    assert_rows(failures, [*((check, 1) for check in checks), ("company_text_too_long", 2)])

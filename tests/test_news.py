@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from tests.full_parse import parsed_story_rows
 from tests.odd_tables import page, story
-from tests.support import assert_rows, at, sample_tables, write_tables
+from tests.support import assert_rows, at, plan_of, sample_tables, write_tables
+from tickertone.ingest import news
 from tickertone.ingest.news_table import story_rows
 from tickertone.plans.feeds import news_headline_rows
 from tickertone.sources.table import Table
@@ -24,6 +25,9 @@ READ = ("09:30AM", "Up", "Wire")
         f"<!-- {page(ROW, ROW)} -->{page(f'<!-- {ROW} -->', ROW)}",
         f"<script>var x = '{page(ROW, ROW)}';</script>{page(ROW)}",
         page(ROW) + page(ROW, ROW),
+        f"<svg><title/></svg>{page(ROW)}",
+        f'<script src="a.js"/>{page(ROW)}',
+        f'<div></div id="news-table">{page(ROW)}',
         f"<div data-id=news-table>{ROW}</div><div ID=news-table><table>{ROW}</table></div>{ROW}",
         f"<p title='<b id=news-table>'>{ROW}</p>{page(ROW)}",
         page(ROW.replace("<td>", "</div></span><td>")),
@@ -39,7 +43,10 @@ def test_one_story_is_found_whatever_surrounds_it(html):
     assert story_rows(html) == [READ]
 
 
-@pytest.mark.parametrize("html", [None, "", "<p>Nothing</p>", f"<table>{ROW}</table>", page(), "<"])
+@pytest.mark.parametrize(
+    "html",
+    [None, "", "<p>Nothing</p>", f"<table>{ROW}</table>", page(), "<", '</div id="news-table">'],
+)
 def test_pages_without_stories_give_nothing(html):
     assert story_rows(html) == []
 
@@ -63,12 +70,18 @@ PIECES = """<table>|</table>|<tr>|<TR class="a">|</tr>|<td align=right>|<td ALIG
 |</td>|<th>|<a class="x tab-link-news">|<a title="a>b" class=tab-link-news href=/y/>|</a>|<div>|
 |<a class="tab-link-news"/>|<div class="news-link-right">|</div>|<span>|</span >|<span/>|<br>|<br/>|
 |<b>|</b>|<!-- <tr> -->|<script>a<tr></script>|<p title="<tr>">|x|(y)|&amp;|&nbsp;|&#x27;|1 < 2"""
+PREAMBLE = """<title/>|<title>a</title>|<script src="a.js"/>|<script src=a.js/></script>|<style\n/>|
+|<script x='>'>1<2</script>|</p id=news-table>|<textarea />|<!doctype html>|<br id=news-table>|<p>"""
 
 
-@settings(max_examples=500, deadline=None, database=None)
-@given(st.sampled_from(["table", "div"]), st.lists(st.sampled_from(PIECES.split("|")), min_size=15))
-def test_any_jumble_of_tags_is_read_as_a_full_parse_reads_it(root, pieces):
-    html = f"<{root} id=news-table><tr>{''.join(pieces)}"
+@settings(max_examples=1000, deadline=None, database=None)
+@given(
+    st.lists(st.sampled_from(f"{PREAMBLE}|{PIECES}".split("|")), max_size=6),
+    st.sampled_from(["table", "div"]),
+    st.lists(st.sampled_from(PIECES.split("|")), min_size=15),
+)
+def test_any_jumble_of_tags_is_read_as_a_full_parse_reads_it(before, root, pieces):
+    html = f"{''.join(before)}<{root} id=news-table><tr>{''.join(pieces)}"
     assert story_rows(html) == parsed_story_rows(html)
 
 
@@ -103,3 +116,19 @@ def test_dates_carry_down_a_page_but_not_to_the_next(spark, tmp_path):
     assert_rows(rows.select("page_id", "row_pos", "published_at"), expected)
     rejects = Table(spark, tmp_path / "out/rejects").read().select("row_pos", "reason")
     assert_rows(rejects, [(3, "no_headline"), (4, "bad_time"), (6, "no_source")])
+
+
+def test_a_page_that_cannot_be_read_is_quarantined_beside_the_others(spark, tmp_path, monkeypatch):
+    readable = page(ROW)
+    monkeypatch.setattr(news, "story_rows", lambda html: {readable: [READ]}[html])
+    pages = [(1, "A", at("04-05"), "unreadable"), (2, "A", at("04-05"), readable)]
+    rows = news_headline_rows(spark, write_tables(tmp_path, news_pages=pages), tmp_path / "out")
+    assert_rows(rows.select("page_id"), [(2,)])
+    rejects = Table(spark, tmp_path / "out/rejects").read().select("page_id", "row_pos", "reason")
+    assert_rows(rejects, [(1, 0, "bad_page")])
+
+
+def test_many_splits_of_pages_are_parsed_once_and_never_shuffled(spark):
+    fields = "id AS page_id", "'A' AS ticker", "localtimestamp() AS fetched_at", "string(id) AS html"
+    plan = plan_of(news.news_delivery(spark.range(0, 99, 1, 64).selectExpr(*fields)).rows)
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

@@ -3,16 +3,19 @@
 import csv
 import math
 import os
-from zoneinfo import ZoneInfo
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.odd_tables import SHEET_HEADER, page, profile, story
-from tests.support import assert_matches_sql, assert_rows, at, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, configured, plan_of, rows_of
+from tickertone.ingest.sheets import tweet_delivery
+from tickertone.operators.grids import GRID_ROWS
 from tickertone.plans import features, loads, prices
 from tickertone.plans.sql import statement
 from tickertone.sources import fetched_files, sheet_files
-from tickertone.sources.database import embedded_database
+from tickertone.sources.database import Database, embedded_database
 from tickertone.sources.inputs import read_table, read_tables
 
 
@@ -68,6 +71,32 @@ def test_sheet_files_are_matched_by_header_name(spark, tmp_path):
     assert_rows(sheet_files.read_tweet_files(spark, tmp_path), expected)
 
 
+def test_a_long_sheet_file_is_read_in_short_grids(spark, tmp_path):
+    n_rows = 2 * GRID_ROWS + 5
+    folder = tmp_path / "my 100% landing"
+    save_sheet(folder / "stock_tweets/a b%20.csv", [["Tweet"], *([n] for n in range(1, n_rows + 1))])
+    sizes = sheet_files.read_sheet_folder(spark, folder).selectExpr("size(grid) - 1")
+    assert_rows(sizes, [(GRID_ROWS,), (GRID_ROWS,), (5,)])
+    rows = sheet_files.read_tweet_files(spark, folder).select("row_no", "tweet")
+    assert_rows(rows, [(n, str(n)) for n in range(1, n_rows + 1)])
+
+
+def test_a_sheet_is_timed_by_its_name_alone(spark, tmp_path):
+    def due():
+        rows = tweet_delivery(sheet_files.read_sheet_folder(spark, tmp_path)).rows
+        return rows_of(rows.select("fetched_at", "content"))
+
+    sheet = tmp_path / sheet_files.sheet_file_name("stock_tweets", 7, at("03-10 02:30"))
+    save_sheet(sheet, [SHEET_HEADER, ["2024-03-10 02:00:00", "A", "gain"]])
+    for zone in ("UTC", "Asia/Tokyo"):
+        with configured(spark, {"spark.sql.session.timeZone": zone}):
+            assert due() == [(at("03-10 02:30"), "gain")]
+        os.utime(sheet, (0, 0))
+    sheet.rename(sheet.with_name("untimed.csv"))
+    with pytest.raises(PySparkException, match="fetch time"):
+        due()
+
+
 @pytest.mark.parametrize(
     "read",
     [
@@ -97,10 +126,8 @@ def test_loose_files_are_loaded_as_they_land_and_only_once(spark, tmp_path):
     assert load() == {"prices": 1, "news": 1, "tweets": 0}
 
     save(tmp_path / "news_pages", 1, "A", fetched, "html", page(story("9:45AM", "Not read")))
-    sheet = tmp_path / "tweet_sheets/stock_tweets/a.csv"
+    sheet = tmp_path / "tweet_sheets" / sheet_files.sheet_file_name("stock_tweets", "a", fetched)
     save_sheet(sheet, [SHEET_HEADER, ["2024-04-05 09:00:00", "A", "no listed words"]])
-    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
-    os.utime(sheet, (0, fetched.replace(tzinfo=zone).timestamp()))
     assert load() == {"prices": 0, "news": 0, "tweets": 1}
     stored = features.daily_features(spark, tmp_path / "store")
     assert rows_of(stored) == [(fetched.date(), "A", 0.5, 2.5, 2.5)]
@@ -124,9 +151,28 @@ def test_a_database_takes_each_row_once_and_serves_reports(spark, odd_source):
         assert_matches_sql(report, odd_source, statement("avg_stock_price"))
 
 
-def test_a_database_may_call_the_time_date_and_hold_a_row_twice(spark, odd_source):
+def test_a_database_may_call_the_time_date_and_gets_the_filters(spark, odd_source):
     posts = read_table(spark, odd_source, "tweet_headline")
     with embedded_database(spark) as database:
-        for _ in range(2):
-            database._insert("tweet_headline", posts.withColumnRenamed("post_time", "date"))
-        assert_rows(read_table(spark, database, "tweet_headline"), posts)
+        database._insert("tweet_headline", posts.limit(3).withColumnRenamed("post_time", "date"))
+        database.append("tweet_headline", posts)
+        stored = read_table(spark, database, "tweet_headline")
+        assert_rows(stored, posts)
+        plan = plan_of(stored.where("company_id = 3"))
+        assert "Exchange" not in plan and "EqualTo(company_id,3)" in plan
+
+
+def test_rows_inserted_again_after_a_lost_task_are_stored_once(spark, odd_source, monkeypatch):
+    company, insert = read_table(spark, odd_source, "company"), Database._insert
+
+    def twice_at_first(database, name, rows):
+        monkeypatch.undo()
+        insert(database, name, company.where("company_id < 5"))
+        insert(database, name, company)
+
+    monkeypatch.setattr(Database, "_insert", twice_at_first)
+    with embedded_database(spark) as database:
+        database.append("company", company)
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            insert(database, "company", company)
+        assert_rows(read_table(spark, database, "company"), company)

@@ -1,5 +1,7 @@
 """Stored tables change all at once, or not at all."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,9 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, configured, on, plan_of, rows_of
-from tickertone.sources.exports import csv_table, publish
-from tickertone.sources.keyed import KeyedTable
-from tickertone.sources.table import Table
+from tickertone.sources.exports import Export, publish
+from tickertone.sources.folded import FoldedTable, summed_by
+from tickertone.sources.folder import Folder
+from tickertone.sources.table import Batch, Table
 
 
 def daily(spark, *rows):
@@ -40,11 +43,13 @@ def test_replacing_keeps_earlier_readers_working(spark, tmp_path):
     assert all(Path(replaced).name in file for file in earlier.inputFiles())
 
 
-def test_a_named_load_counts_once_even_after_compaction(spark, tmp_path):
+def test_a_batch_counts_once_even_after_compaction(spark, tmp_path):
     table = Table(spark, tmp_path)
-    assert [table.append(spark.range(1), load) for load in ("a*/1", "1", "a*/1")] == [1, 1, 0]
+    assert [table.append(spark.range(1), Batch("a*/", n)) for n in (0, 1, 0)] == [1, 1, 0]
     table.compact()
-    assert table.append(spark.range(1), "1") == 0
+    assert Table(spark, tmp_path).append(spark.range(1), Batch("a*/", 1)) == 0
+    with pytest.raises(ValueError, match="is fed by"):
+        table.append(spark.range(1), Batch("another", 0))
     assert_rows(table.read(), [(0,), (0,)])
     assert len(table.version().writes) == 1
 
@@ -67,13 +72,41 @@ def test_a_write_that_another_overtook_is_refused(spark, tmp_path):
 
     def overtaken(rows):
         Table(spark, tmp_path).append(spark.range(7, 8))
-        return rows.drop("write")
+        return rows
 
     with pytest.raises(FileExistsError):
         table.compact(fold=overtaken)
     assert_rows(table.read(), [(0,), (0,), (7,)])
 
 
+def test_of_writers_that_commit_at_the_same_moment_exactly_one_wins(spark, tmp_path, monkeypatch):
+    together, commit = threading.Barrier(4), Table._commit
+
+    def held(table, version):
+        together.wait(120)
+        commit(table, version)
+
+    monkeypatch.setattr(Table, "_commit", held)
+    with ThreadPoolExecutor(4) as pool:
+        writes = [pool.submit(Table(spark, tmp_path).append, spark.range(n, n + 1)) for n in range(4)]
+    assert sum(isinstance(write.exception(), FileExistsError) for write in writes) == 3
+    winners = [(n,) for n, write in enumerate(writes) if not write.exception()]
+    assert rows_of(Table(spark, tmp_path).read()) == winners
+
+
+def test_finding_the_last_of_many_versions_takes_few_probes(spark, tmp_path, monkeypatch):
+    (tmp_path / "_versions").mkdir()
+    for number in range(1, 3001):
+        (tmp_path / f"_versions/{number:010d}.json").write_text(f'{{"number": {number}}}')
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.delattr(Folder, "names")
+    table = Table(spark, tmp_path)
+    assert table.version().number == 3000 and len(probes) < 50
+    probes.clear()
+    assert table.version().number == 3000 and len(probes) == 1
+
+
 def test_other_columns_and_missing_tables_are_refused(spark, tmp_path):
     table = Table(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -108,37 +141,73 @@ def test_writes_that_end_too_early_are_not_even_listed(spark, tmp_path):
 
 def test_totals_accumulate_and_only_touched_keys_are_written(spark, tmp_path):
     schema = "date date, n bigint"
-    totals = KeyedTable(spark, tmp_path, schema, ["date"], "date", tolerated_writes=2)
-    totals.accumulate([daily(spark, ("01-01", 1), ("02-01", 2))], "first")
+    totals = FoldedTable(spark, tmp_path, schema, summed_by(["date"]), tolerated_writes=2)
+    totals.add(daily(spark, ("01-01", 1), ("02-01", 2)), Batch("loads", 0))
     for _ in range(2):
-        totals.accumulate([daily(spark, ("01-01", 10))], "late")
-    assert totals.history.read().count() == 3
-    totals.accumulate([daily(spark, ("01-01", 100), ("03-01", 3))], "third")
-    assert totals.history.read().count() == 3
+        totals.add(daily(spark, ("01-01", 10)), Batch("loads", 1))
+    assert totals.parts.read().count() == 3
+    totals.add(daily(spark, ("01-01", 100), ("03-01", 3)), Batch("loads", 2))
+    assert totals.parts.read().count() == 3
     assert_rows(totals.read(), [(on("01-01"), 111), (on("02-01"), 2), (on("03-01"), 3)])
 
 
-def test_any_text_survives_a_csv_table(spark, tmp_path):
+def test_any_text_survives_a_csv_export(spark, tmp_path):
     texts = [None, "", '"', '""', " a ", "a,b", "a\r\nb\rc\n", "\\", '\\"', "#x", "\\N", "é🔥\0"]
-    table = csv_table(spark, tmp_path)
+    table = Export(spark, tmp_path / "texts", "csv")
     table.replace(spark.range(3))
     table.replace(spark.createDataFrame(list(enumerate(texts)), "n int, text string"))
     assert_rows(table.read(), list(enumerate(texts)))
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_plain_reader_sees_only_the_latest_export(spark, tmp_path, file_format):
+    export = Export(spark, tmp_path / "out", file_format)
+    export.replace(spark.range(5))
+    export.replace(export.read().where("id > 2"))
+    assert_rows(spark.read.load(export.path, file_format, "id bigint", header=True), [(3,), (4,)])
+    assert len(export.unused_folders()) == 1
+
+
+@pytest.mark.parametrize("failing", [["staged"], ["staged", "replaced"]])
+def test_an_export_that_stops_between_its_renames_keeps_the_earlier_rows(
+    spark, tmp_path, monkeypatch, failing
+):
+    export, rename = Export(spark, tmp_path / "out"), Folder.rename
+    export.replace(spark.range(1))
+
+    def stop(folder, name, new_name):
+        if any(part in name for part in failing):
+            raise OSError("Staged stop")
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="Staged"):
+        patch.setattr(Folder, "rename", stop)
+        export.replace(spark.range(2))
+    assert rows_of(export.read()) == [(0,)]
+    export.replace(spark.range(7, 8))
+    assert rows_of(spark.read.parquet(export.path)) == [(7,)]
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Export(spark, tmp_path).replace(spark.range(1))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_predictions_are_replaced_whole_and_stored_newest_first(spark, tmp_path):
     def predictions(n, predicted="1D"):
         day = "date_add(DATE'2024-01-01', int(id * 7 % 50)) AS date"
         return spark.range(n).selectExpr("'A' stock", day, "1D actual", f"{predicted} predicted")
 
-    target = Table(spark, tmp_path / "new/target")
+    target = Export(spark, tmp_path / "new/target")
     publish(predictions(3), target)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         publish(predictions(50), target)
     with pytest.raises(PySparkException):
         publish(predictions(9, "1D / (id - 5)"), target)
 
-    files = sorted(Path(*target.folders()).glob("*.parquet"))
+    files = sorted(Path(target.path).glob("*.parquet"))
     dates = [day for file in files for day in pq.ParquetFile(file).read()["date"].to_pylist()]
     assert len(files) > 1 and len(dates) == 50
     assert dates == sorted(dates, reverse=True)

@@ -14,6 +14,7 @@ from tickertone.models.pretrained import onnx_scorer
 from tickertone.plans import (
     activity,
     backtests,
+    defaults,
     features,
     feeds,
     forecasts,
@@ -26,8 +27,7 @@ from tickertone.plans import (
     words,
 )
 from tickertone.runtime import session_builder
-from tickertone.sources.exports import csv_table
-from tickertone.sources.table import Table
+from tickertone.sources.exports import Export
 
 _MODULES = (
     loads,
@@ -74,7 +74,7 @@ def _option(hint: Any) -> dict[str, Any] | None:
         return {"action": "store_true"}
     if get_origin(hint) is Literal:
         return {"choices": get_args(hint)}
-    if get_origin(hint) is Sequence:
+    if any(get_origin(kind) is Sequence for kind in (hint, *get_args(hint))):
         return {"nargs": "+"}
     kinds = [kind for kind in (hint, *get_args(hint)) if kind in _PARSERS]
     return {"type": _PARSERS[kinds[0]]} if kinds else None
@@ -85,14 +85,17 @@ def _add_job(commands: Any, name: str, job: Callable[..., DataFrame]) -> None:
     command = commands.add_parser(name, help=about.splitlines()[0], description=about)
     command.add_argument("source", nargs="+", help="folders that hold the input tables")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-    command.add_argument("--save", metavar="FOLDER", help="store the whole result as a table")
+    command.add_argument("--save", metavar="FOLDER", help="export the whole result")
     command.add_argument("--csv", action="store_true", help="save as CSV instead of Parquet")
     hints = get_type_hints(job)
+    company = command.add_mutually_exclusive_group(required=True) if "company_id" in hints else None
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = f"--{parameter.name.replace('_', '-')}"
         if parameter.name == "scorer":
             command.add_argument(flag, type=onnx_scorer, help="folder of an exported ONNX model")
-        elif parameter.default is parameter.empty:
+        elif company and parameter.name in ("ticker", "company_id"):
+            company.add_argument(flag, **_option(hints[parameter.name]))
+        elif parameter.default is parameter.empty or parameter.default in defaults.EXAMPLES:
             command.add_argument(flag, required=True, **_option(hints[parameter.name]))
         elif option := _option(hints[parameter.name]):
             about = _PLACES.get(parameter.name, f"default: {parameter.default}")
@@ -114,7 +117,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except FileNotFoundError as error:
         parser.exit(2, f"tickertone {name}: {error}\n")
     if save:
-        target = csv_table(spark, save) if as_csv else Table(spark, save)
+        target = Export(spark, save, "csv" if as_csv else "parquet")
         target.replace(result)
         result = target.read()
     result.show(show, truncate=60)

@@ -17,3 +17,10 @@ def first_reason(**rules: str) -> str:
     """The name of the first rule whose condition holds; null if none does."""
     branches = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in rules.items())
     return f"CASE {branches} END"
+
+
+def filled_forward(values: str) -> str:
+    """An array with each null replaced by the last value before it, in passes of doubling reach."""
+    passes = f"sequence(0, int(log2(coalesce(array_size({values}), 0) + 1)))"
+    look_back = "transform(known, (own, i) -> coalesce(own, get(known, i - shiftleft(1, pass))))"
+    return f"aggregate({passes}, {values}, (known, pass) -> {look_back})"

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tickertone.functions import first_reason, named
 from tickertone.operators.keys import with_new_ids
-from tickertone.runtime import checkpoint_observed, side_by_side
+from tickertone.runtime import settled, side_by_side
 from tickertone.schemas import MAX_NAME_LENGTH, MAX_SECTOR_LENGTH, MAX_TICKER_LENGTH
 from tickertone.sources.inputs import Source, read_tables
 from tickertone.sources.warehouse import Warehouse
 
-# A profile is read as the only element of an array, so that text after it counts as invalid.
-_PROFILES = """from_json(
-    concat('[', info_json, ']'),
+# Spark ignores whatever follows a JSON value. So a profile is read in an array, ahead of an end mark
+# that no text can contain: its own digest. Only a text of exactly one value leaves the mark second.
+_END_MARK = "sha2(info_json, 256)"
+_PROFILES = f"""from_json(
+    concat('[', info_json, ', {{"sector": "', {_END_MARK}, '"}}]'),
     'array<struct<longName: string, sector: string>>',
     map('allowSingleQuotes', 'false'))"""
 
@@ -41,7 +45,7 @@ def screen_candidates(company: DataFrame, watchlist: DataFrame, profiles: DataFr
     reason = first_reason(
         ticker_too_long=f"length(ticker) > {MAX_TICKER_LENGTH}",
         no_profile="fetched_at IS NULL",
-        bad_profile="array_size(parsed) IS DISTINCT FROM 1",
+        bad_profile=f"(get(parsed, 1).sector = {_END_MARK}) IS NOT TRUE",
         no_name=f"{name} IS NULL",
         name_too_long=f"length({name}) > {MAX_NAME_LENGTH}",
         sector_too_long=f"length({sector}) > {MAX_SECTOR_LENGTH}",
@@ -57,34 +61,30 @@ def screen_candidates(company: DataFrame, watchlist: DataFrame, profiles: DataFr
 
 def add_companies(warehouse: Warehouse, watchlist: DataFrame, profiles: DataFrame) -> int:
     """Store the acceptable candidates, quarantine the others, and return how many were added."""
-    candidates, seen = checkpoint_observed(
-        screen_candidates(warehouse.company.read(), watchlist, profiles),
-        n_accepted="count_if(reason IS NULL)",
-        n_rejected="count(reason)",
-    )
 
-    def store() -> None:
-        if seen["n_accepted"]:
-            accepted = candidates.where("reason IS NULL").selectExpr(
-                "company_name", "ticker AS ticker_symbol", "sector"
-            )
-            last_id = warehouse.last_id("company_id")
-            numbered = with_new_ids(accepted, "company_id", last_id, ["ticker_symbol"])
-            warehouse.company.append(numbered)
+    def store(accepted: DataFrame) -> None:
+        new = accepted.selectExpr("company_name", "ticker AS ticker_symbol", "sector")
+        last_id = warehouse.last_id("company_id")
+        warehouse.company.append(with_new_ids(new, "company_id", last_id, ["ticker_symbol"]))
 
-    def quarantine() -> None:
-        if seen["n_rejected"]:
-            rejected = candidates.where("reason IS NOT NULL")
-            warehouse.quarantine("companies", rejected, ["ticker", "reason"])
+    def quarantine(rejected: DataFrame) -> None:
+        warehouse.quarantine("companies", rejected, ["ticker", "reason"])
 
-    side_by_side(warehouse.spark, store, quarantine)
+    counts = {"n_accepted": "count_if(reason IS NULL)", "n_rejected": "count(reason)"}
+    with warehouse.lock("company"):
+        screened = screen_candidates(warehouse.company.read(), watchlist, profiles)
+        with settled(screened, **counts) as (candidates, seen):
+            steps = {
+                "n_accepted": partial(store, candidates.where("reason IS NULL")),
+                "n_rejected": partial(quarantine, candidates.where("reason IS NOT NULL")),
+            }
+            side_by_side(warehouse.spark, *(step for count, step in steps.items() if seen[count]))
     return seen["n_accepted"]
 
 
 def follow_watchlist(warehouse: Warehouse, source: Source) -> DataFrame:
     """Add unseen companies, then give ``ticker`` and ``company_id`` of all followed ones."""
     watchlist, profiles = read_tables(warehouse.spark, source, "watchlist", "company_profiles")
-    with warehouse.company_lock:
-        add_companies(warehouse, watchlist, profiles)
+    add_companies(warehouse, watchlist, profiles)
     companies = warehouse.company.read().selectExpr("ticker_symbol AS ticker", "company_id")
     return companies.join(watchlist, "ticker", "left_semi")

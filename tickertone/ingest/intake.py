@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.keys import lookup
-from tickertone.runtime import checkpoint_observed, side_by_side
+from tickertone.runtime import settled, side_by_side
 from tickertone.sources.table import Days, days_of
 from tickertone.sources.warehouse import Warehouse
 
@@ -41,17 +41,19 @@ def take_in(
     only has to compare them with the stored rows of those days; its count is returned.
     """
     reason = F.expr("coalesce(reason, CASE WHEN company_id IS NULL THEN 'unknown_ticker' END)")
-    resolved, seen = checkpoint_observed(
+
+    def quarantine(rejected: DataFrame, days: Days) -> None:
+        if days:
+            warehouse.quarantine(delivery.feed, rejected.drop("company_id"), delivery.row_keys, days)
+
+    with settled(
         lookup(delivery.rows, followed, ["ticker"]).withColumn("reason", reason),
         days=days_of(f"CASE WHEN reason IS NULL THEN {delivery.time_column} END"),
         reject_days=days_of("CASE WHEN reason IS NOT NULL THEN fetched_at END"),
-    )
-
-    def quarantine() -> None:
-        if seen["reject_days"]:
-            rejected = resolved.where("reason IS NOT NULL").drop("company_id")
-            warehouse.quarantine(delivery.feed, rejected, delivery.row_keys, seen["reject_days"])
-
-    store_accepted = partial(store, resolved.where("reason IS NULL"), seen["days"])
-    n_stored, _ = side_by_side(warehouse.spark, store_accepted, quarantine)
+    ) as (resolved, seen):
+        n_stored, _ = side_by_side(
+            warehouse.spark,
+            partial(store, resolved.where("reason IS NULL"), seen["days"]),
+            partial(quarantine, resolved.where("reason IS NOT NULL"), seen["reject_days"]),
+        )
     return n_stored

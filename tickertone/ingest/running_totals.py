@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame
 from tickertone.ingest.summary import DailySummary
 from tickertone.operators.totals import COMPANY_DATE, bar_totals, post_totals
 from tickertone.runtime import side_by_side
-from tickertone.sources.keyed import KeyedTable
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
 
 DAILY_TOTALS = "daily_totals"
 
 
-def _totals_of(warehouse: Warehouse) -> KeyedTable:
-    return DailySummary(warehouse.spark, f"{warehouse.folder}/{DAILY_TOTALS}").totals
+def _summary_of(warehouse: Warehouse) -> DailySummary:
+    return DailySummary(warehouse.spark, f"{warehouse.folder}/{DAILY_TOTALS}")
 
 
 def _fact_writes(warehouse: Warehouse) -> list[str]:
@@ -55,29 +54,32 @@ def refresh_totals(warehouse: Warehouse) -> DataFrame:
 
     If rows that they reflect have been rewritten, as by a repair, they are taken again in full.
     """
-    totals, writes = _totals_of(warehouse), _fact_writes(warehouse)
-    old = set(totals.history.version().covers)
-    if not old.issubset(writes):
-        totals.clear()
-        old = set()
-    if new := set(writes) - old:
-        bars = bar_totals(warehouse.price.read(skipping=old))
-        totals.accumulate([bars, *_post_changes(warehouse, old, new)], covers=writes)
-    return totals.read()
+    with warehouse.lock("price"), warehouse.lock("tweet_headline"):
+        summary, writes = _summary_of(warehouse), _fact_writes(warehouse)
+        parts = summary.totals.parts
+        old = set(parts.version().covers)
+        if not old.issubset(writes):
+            parts.replace(parts.read(days=[]))
+            old = set()
+        if new := set(writes) - old:
+            bars = bar_totals(warehouse.price.read(skipping=old))
+            summary.add([bars, *_post_changes(warehouse, old, new)], covers=writes)
+    return summary.totals.read()
 
 
 def current_totals(warehouse: Warehouse) -> DataFrame | None:
     """The totals that ``refresh_totals`` left, or None if any fact has been written since."""
     version = warehouse.table(DAILY_TOTALS).version()
     if version.number and version.covers == _fact_writes(warehouse):
-        return _totals_of(warehouse).read()
+        return _summary_of(warehouse).totals.read()
     return None
 
 
 def compact_keeping_totals(warehouse: Warehouse) -> None:
     """Compact the four tables. No row changes, so totals that were current stay current."""
-    were_current = current_totals(warehouse) is not None
-    side_by_side(warehouse.spark, *(table.compact for table in warehouse.tables.values()))
-    if were_current:
-        totals = _totals_of(warehouse)
-        totals.upsert(totals.read(days=[]), covers=_fact_writes(warehouse))
+    with warehouse.lock("company"), warehouse.lock("price"), warehouse.lock("tweet_headline"):
+        were_current = current_totals(warehouse) is not None
+        side_by_side(warehouse.spark, *(table.compact for table in warehouse.tables.values()))
+        if were_current:
+            parts = _summary_of(warehouse).totals.parts
+            parts.append(parts.read(days=[]), covers=_fact_writes(warehouse))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators.keys import near
@@ -13,7 +15,8 @@ from tickertone.operators.totals import (
     post_totals,
     with_company,
 )
-from tickertone.sources.keyed import KeyedTable
+from tickertone.sources.folded import FoldedTable, summed_by
+from tickertone.sources.table import Batch
 
 _TOTALS = (
     "company_id bigint, date date, "
@@ -27,27 +30,34 @@ class DailySummary:
     """The ``bar_totals`` and ``post_totals`` of each company and day.
 
     Sums are stored rather than means, so the result does not depend on how the loads were cut or
-    ordered, and a row may arrive any time late. A ``load`` delivered again counts once. Posts count
-    with the analyses that they have when they are merged.
+    ordered, and a row may arrive any time late. A ``batch`` delivered again counts once. Posts
+    count with the analyses that they have when they are merged.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.totals = KeyedTable(spark, path, _TOTALS, COMPANY_DATE, "date")
+        self.totals = FoldedTable(spark, path, _TOTALS, summed_by(COMPANY_DATE))
 
     def merge(
         self,
-        load: str,
+        batch: Batch,
         bars: DataFrame | None = None,
         posts: DataFrame | None = None,
         analysis: DataFrame | None = None,
     ) -> None:
         """Add a load of bars, of posts with the table of their analyses, or of both."""
-        if self.totals.history.has_load(load):
+        if self.totals.parts.has_batch(batch):
             return
         parts = [] if bars is None else [bar_totals(bars)]
         if posts is not None:
             parts.append(post_totals(posts, near(analysis, posts, "tweet_id")))
-        self.totals.accumulate(parts, load)
+        self.add(parts, batch)
+
+    def add(
+        self, parts: list[DataFrame], batch: Batch | None = None, covers: list[str] | None = None
+    ) -> None:
+        """Add bar totals and post totals. Those without a company add nothing."""
+        amounts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        self.totals.add(amounts.where("company_id IS NOT NULL"), batch, covers)
 
     def read(self, company: DataFrame) -> DataFrame:
         """Bar and post counts, mean price and signed sentiment per ticker and day."""

@@ -24,6 +24,8 @@ class LexiconScorer:
     It needs no model files and knows no negation, so it will not agree with a language model on
     every text. A text without a listed word is neutral at 1/3; a null text gets two nulls.
     Weights are whole multiples of ``unit``, and each label's total starts at its ``baseline``.
+    A word listed twice has the sum of its weights; a null word or weight counts for nothing. Up to
+    ``inline_limit`` rows go into the plan and more are joined, which never changes a result.
     """
 
     def __init__(
@@ -62,8 +64,11 @@ class LexiconScorer:
         """
         buckets = [{} for _ in range(len(self._entries) // 2 + 1)]
         for entry in self._entries:
-            bucket = buckets[zlib.crc32(entry.word.encode()) % len(buckets)]
-            bucket[entry.word] = [entry[f"{label}_weight"] for label in _LABELS]
+            if entry.word is not None:
+                bucket = buckets[zlib.crc32(entry.word.encode()) % len(buckets)]
+                totals = bucket.setdefault(entry.word, [0] * len(_LABELS))
+                for i, label in enumerate(_LABELS):
+                    totals[i] += entry[f"{label}_weight"] or 0
         lookup = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, array<bigint>>>")
         weights = f"word_weights[int(crc32(binary(word)) % {len(buckets)})][word]"
         evidence = f"""aggregate(

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tickertone.functions import first_reason, named
-from tickertone.functions.numbers import scale
+from tickertone.functions.numbers import FLAT, scale
 from tickertone.operators import series
 from tickertone.operators.totals import AVERAGE_PRICE, SENTIMENT_VALUE, with_company
 
@@ -62,6 +62,15 @@ def by_stock(features: DataFrame) -> DataFrame:
     return features.selectExpr("stock_symbol AS stock", "date", *MEASURES)
 
 
+def changed_stocks(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Each ``stock`` whose rows in two feature tables differ in a date, a null or a value."""
+    old, new = (rows.selectExpr("*", "true AS is_there") for rows in (before, now))
+    same = [f"(old.{m} <=> new.{m} OR abs(old.{m} - new.{m}) <= {FLAT})" for m in MEASURES]
+    both = old.alias("old").join(new.alias("new"), ["stock", "date"], "full")
+    is_unchanged = " AND ".join(["old.is_there", "new.is_there", *same])
+    return both.where(f"({is_unchanged}) IS NOT TRUE").select("stock").distinct()
+
+
 def plain_samples(features: DataFrame, design: Design) -> DataFrame:
     """Samples and forecast rows per ``stock``, in the measures' own units."""
     return series.samples(features, STOCK, design.features, PRICE, design.steps)

@@ -4,22 +4,38 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+GRID = pa.list_(pa.list_(pa.string()))
+GRID_ROWS = 1000
 
-def _split_cells(files: pa.Array) -> pa.Array:
+
+def _csv_rows(content: BinaryIO) -> Iterator[list[str]]:
     csv.field_size_limit(2**31 - 1)
-    texts = (file.as_py().decode("utf-8-sig", "replace") for file in files)
-    grids = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
-    return pa.array(grids, pa.list_(pa.list_(pa.string())))
+    return csv.reader(io.TextIOWrapper(content, "utf-8-sig", "replace", newline=""))
+
+
+def _split_cells(files: pa.Array) -> pa.Array:
+    return pa.array([list(_csv_rows(io.BytesIO(file.as_py()))) for file in files], GRID)
+
+
+def csv_grids(content: BinaryIO) -> Iterator[tuple[int, list[list[str]]]]:
+    """A CSV file of any length as short grids with its header, each with the rows before it."""
+    rows = _csv_rows(content)
+    header, rows_before = next(rows, []), 0
+    while part := list(islice(rows, GRID_ROWS)):
+        yield rows_before, [header, *part]
+        rows_before += len(part)
 
 
 def csv_grid(content: str) -> Column:
-    """The ``grid`` of a CSV file's bytes.
+    """The ``grid`` of a short CSV file's bytes.
 
     Spark's CSV reader applies one header to all files and assigns cells by position, which silently
     mixes up files whose columns differ. Grids need one scan, however many headers there are.
@@ -32,7 +48,9 @@ def cells_by_header(grids: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
     Every grid is read by its own first row, so columns may come in any order; of two equal names
     the first counts. A missing column or a short row gives null. Other columns are passed on.
+    A grid that continues another one has its rows numbered on from ``rows_before``.
     """
+    row_no = "rows_before + row_no AS row_no" if "rows_before" in grids.columns else "row_no"
     others = [name for name in grids.columns if name != "grid"]
     located = grids.withColumn("wanted", F.lit(list(headers.values()))).selectExpr(
         "*", "transform(wanted, name -> int(array_position(get(grid, 0), name)) - 1) AS places"
@@ -40,4 +58,4 @@ def cells_by_header(grids: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     # An outer explode keeps Spark from computing a grid twice, just to see whether it is empty.
     rows = located.selectExpr(*others, "places", "posexplode_outer(grid) AS (row_no, cells)")
     cells = [f"get(cells, places[{i}]) AS {name}" for i, name in enumerate(headers)]
-    return rows.where("row_no > 0").selectExpr(*others, "row_no", *cells)
+    return rows.where("row_no > 0").selectExpr(*others, row_no, *cells).drop("rows_before")

@@ -74,8 +74,7 @@ class Totals:
         self._is_narrowed = tickers is not None or company_name is not None
         self.company = read_table(spark, source, "company")
         if tickers is not None:
-            listed = [tickers] if isinstance(tickers, str) else list(tickers)
-            self.company = self.company.where(F.col("ticker_symbol").isin(listed))
+            self.company = self.company.where(F.col("ticker_symbol").isin(_listed(tickers)))
         if company_name is not None:
             self.company = self.company.where(F.col("company_name") == company_name)
 
@@ -118,14 +117,25 @@ class Totals:
         return None
 
 
-def stock_series(spark: SparkSession, source: Source) -> DataFrame:
-    """The daily features keyed by ``stock``, as the models take them."""
-    return by_stock(Totals(spark, source).features())
+def stock_series(
+    spark: SparkSession, source: Source, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """The daily features of some or all tickers, keyed by ``stock`` as the models take them."""
+    return by_stock(Totals(spark, source, tickers).features())
 
 
-def all_stocks(spark: SparkSession, source: Source) -> DataFrame:
-    """The ticker of every company, as ``stock``."""
-    return read_table(spark, source, "company").selectExpr("ticker_symbol AS stock")
+def chosen_stocks(
+    spark: SparkSession, source: Source, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """Each of ``tickers``, known or not, or else the ticker of every company, as ``stock``."""
+    if tickers is None:
+        return read_table(spark, source, "company").selectExpr("ticker_symbol AS stock")
+    listed = F.lit(sorted(set(_listed(tickers)))).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("stock"))
+
+
+def _listed(tickers: str | Sequence[str]) -> list[str]:
+    return [tickers] if isinstance(tickers, str) else list(tickers)
 
 
 def recent_mentions(spark: SparkSession, source: Source, today: date, days: int) -> DataFrame:

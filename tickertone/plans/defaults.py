@@ -1,6 +1,7 @@
 """What the jobs assume when a parameter is not given.
 
-No report reads the wall clock, so any of them can be repeated for a past day.
+No report reads the wall clock, so any of them can be repeated for a past day. The day and the
+tickers below are only examples to try a job with; the command line insists on the user's own.
 """
 
 from datetime import date
@@ -10,6 +11,7 @@ TICKER = "ZQVO"
 CALENDAR_TICKERS = ("ZQVO", "QXLM", "JVRK")
 # Models that are saved for later use learn from the days before this one.
 TRAINING_CUTOFF = date(2024, 3, 18)
+EXAMPLES = (TODAY, TICKER, CALENDAR_TICKERS, TRAINING_CUTOFF)
 
 CALENDAR_DAYS = 30
 CLOUD_WORDS = 200

@@ -19,7 +19,7 @@ from tickertone.operators.features import (
     readiness,
     with_training_period,
 )
-from tickertone.plans.common import Totals, all_stocks, stock_series
+from tickertone.plans.common import Totals, chosen_stocks, stock_series
 from tickertone.sources.inputs import Source
 from tickertone.sources.table import Outputs
 
@@ -132,7 +132,7 @@ def forecast_readiness(
     spark: SparkSession, source: Source, design: Design = MOVING_AVERAGE
 ) -> DataFrame:
     """Which tickers have enough usable history to be forecast, and why the others do not."""
-    return readiness(stock_series(spark, source), all_stocks(spark, source), design)
+    return readiness(stock_series(spark, source), chosen_stocks(spark, source), design)
 
 
 def sentiment_return_correlation(spark: SparkSession, source: Source) -> DataFrame:

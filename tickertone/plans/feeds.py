@@ -10,7 +10,7 @@ from tickertone.ingest import RUN_HOURS
 from tickertone.ingest.bars import HOURLY, timed_bars, validate_bars
 from tickertone.ingest.news import news_rows
 from tickertone.ingest.sheets import tweet_rows
-from tickertone.runtime import checkpoint
+from tickertone.runtime import checkpoint, settled
 from tickertone.sources.inputs import Source, read_table, read_tables
 from tickertone.sources.table import Outputs
 
@@ -36,11 +36,11 @@ def tweet_sheet_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 def bar_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split the landed bars into the tables ``valid`` and ``rejects``, and list the rejects."""
-    checked = validate_bars(*read_tables(spark, source, "raw_bars", "company"))
-    rejects = Outputs(spark, output, "bar-validation").save_all(
-        rejects=checked.where("reason IS NOT NULL"),
-        valid=checked.where("reason IS NULL").drop("reason"),
-    )
+    with settled(validate_bars(*read_tables(spark, source, "raw_bars", "company"))) as (checked, _):
+        rejects = Outputs(spark, output, "bar-validation").save_all(
+            rejects=checked.where("reason IS NOT NULL"),
+            valid=checked.where("reason IS NULL").drop("reason"),
+        )
     return rejects.selectExpr(
         "ticker", "fetched_at", "bar_interval", "row_no", "datetime_text", "reason"
     )

@@ -14,6 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.functions import named
 from tickertone.ingest import RUN_HOURS, audit
 from tickertone.ingest.bars import FIVE_MINUTE, HOURLY, BarRequest, describe_bars, load_bars
 from tickertone.ingest.companies import add_companies, follow_watchlist
@@ -57,27 +58,36 @@ def _bar_ingest(
     return describe_bars(store.price.read_above("price_id", last_id), store.company.read())
 
 
-def price_ingest(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
-    """Load the hourly bars of each run's last eight hours, and give the bars that were new."""
-    return _bar_ingest(spark, source, warehouse, HOURLY)
+def price_ingest(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    lookback_hours: int = RUN_HOURS,
+    interval: str = HOURLY.interval,
+) -> DataFrame:
+    """Load the bars within each fetch's lookback, by default hourly ones, and give the new bars."""
+    return _bar_ingest(spark, source, warehouse, BarRequest(interval, lookback_hours))
 
 
 def intraday_bar_ingest(
-    spark: SparkSession, source: Source, warehouse: str | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    lookback_hours: int = FIVE_MINUTE.lookback_hours,
 ) -> DataFrame:
     """Load the five-minute bars of each fetch's last day, and give the bars that were new."""
-    return _bar_ingest(spark, source, warehouse, FIVE_MINUTE)
+    return price_ingest(spark, source, warehouse, lookback_hours, FIVE_MINUTE.interval)
 
 
 def _post_ingest(
-    source: Source, warehouse: str | None, delivery: Delivery, scorer: Scorer | None
+    source: Source, warehouse: str | None, delivery: Delivery, origin: str, scorer: Scorer | None
 ) -> DataFrame:
     spark = delivery.rows.sparkSession
     store = open_warehouse(spark, source, warehouse, *POST_TABLES)
     last_id = store.last_id("tweet_id")
     scorer = scorer or lexicon_scorer(spark, source)
     load_posts(store, delivery, follow_watchlist(store, source), scorer)
-    return describe_posts(store, above=last_id)
+    return describe_posts(store, above=last_id, origin=origin)
 
 
 def news_ingest(
@@ -89,7 +99,7 @@ def news_ingest(
 ) -> DataFrame:
     """Store and score the recent headlines of the fetched pages, and give the new posts."""
     delivery = news_delivery(read_table(spark, source, "news_pages"), lookback_hours)
-    return _post_ingest(source, warehouse, delivery, scorer)
+    return _post_ingest(source, warehouse, delivery, "news", scorer)
 
 
 def news_archive_load(
@@ -97,7 +107,7 @@ def news_archive_load(
 ) -> DataFrame:
     """Store and score every headline that the pages show, however old, and give the new posts."""
     delivery = news_delivery(read_table(spark, source, "news_pages"), lookback_hours=None)
-    return _post_ingest(source, warehouse, delivery, scorer)
+    return _post_ingest(source, warehouse, delivery, "news", scorer)
 
 
 def tweet_ingest(
@@ -111,7 +121,7 @@ def tweet_ingest(
     """Store and score the recent tweets of followed tickers, and give the new posts."""
     sheets = read_table(spark, source, "tweet_sheets")
     delivery = tweet_delivery(sheets, lookback_hours, time_column)
-    return _post_ingest(source, warehouse, delivery, scorer)
+    return _post_ingest(source, warehouse, delivery, "tweet", scorer)
 
 
 def load_gate(spark: SparkSession, source: Source) -> DataFrame:
@@ -124,21 +134,22 @@ def _load_feeds(
     source: Source,
     followed: DataFrame,
     scorer: Scorer | None,
-    only_new_files: bool,
+    request: BarRequest,
     run_at: datetime | None,
+    only_new_files: bool = False,
 ) -> int:
-    """Load the three feeds side by side, and return the id of their batch in ``load_audit``."""
+    """Load the three feeds side by side, all with the request's lookback; give their batch id."""
     spark = store.spark
     scorer = scorer or lexicon_scorer(spark, source)
 
     def prices(bars: DataFrame) -> int:
-        return load_bars(store, bars, followed)
+        return load_bars(store, bars, followed, request)
 
     def news(pages: DataFrame) -> int:
-        return load_posts(store, news_delivery(pages), followed, scorer)
+        return load_posts(store, news_delivery(pages, request.lookback_hours), followed, scorer)
 
     def tweets(sheets: DataFrame) -> int:
-        return load_posts(store, tweet_delivery(sheets), followed, scorer)
+        return load_posts(store, tweet_delivery(sheets, request.lookback_hours), followed, scorer)
 
     def run(load: Callable[[DataFrame], int], table: str) -> int:
         if only_new_files:
@@ -160,17 +171,58 @@ def load_new_files(
     warehouse: str | None = None,
     run_at: datetime | None = None,
     scorer: Scorer | None = None,
+    lookback_hours: int = RUN_HOURS,
+    interval: str = HOURLY.interval,
 ) -> DataFrame:
     """Load the files of all three feeds that no earlier call has read; give each feed's outcome.
 
     Files that were loaded before are only listed, never opened again.
     """
     store = open_warehouse(spark, source, warehouse)
-    followed = follow_watchlist(store, source)
-    batch_id = _load_feeds(store, source, followed, scorer, only_new_files=True, run_at=run_at)
+    followed, request = follow_watchlist(store, source), BarRequest(interval, lookback_hours)
+    batch_id = _load_feeds(store, source, followed, scorer, request, run_at, only_new_files=True)
     return store.load_audit.read().where(f"batch_id = {batch_id}").select("feed", "n_rows", "ok")
 
 
+def catch_up_load(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    lookback_hours: int = FIVE_MINUTE.lookback_hours,
+    interval: str = FIVE_MINUTE.interval,
+    run_at: datetime | None = None,
+    scorer: Scorer | None = None,
+) -> DataFrame:
+    """Recover what the eight-hour loads leave out, with a longer lookback or another bar interval.
+
+    The regular load is brought up to date first. For each feed and ticker, the result counts what
+    that added in ``n_scheduled``, and what only the catch-up found in ``n_recovered``.
+    """
+    store = open_warehouse(spark, source, warehouse)
+    followed, scorer = follow_watchlist(store, source), scorer or lexicon_scorer(spark, source)
+    old_bars, old_posts = store.last_id("price_id"), store.last_id("tweet_id")
+    _load_feeds(store, source, followed, scorer, HOURLY, run_at)
+    due_bars, due_posts = store.last_id("price_id"), store.last_id("tweet_id")
+    _load_feeds(store, source, followed, scorer, BarRequest(interval, lookback_hours), run_at)
+
+    bars = store.price.read_above("price_id", old_bars).selectExpr(
+        "'prices' AS feed", "company_id", f"CASE WHEN price_id > {due_bars}L THEN bar_time END AS at"
+    )
+    posts = store.posts.read_above("tweet_id", old_posts).selectExpr(
+        "if(origin = 'news', 'news', 'tweets')",
+        "company_id",
+        f"CASE WHEN tweet_id > {due_posts}L THEN post_time END",
+    )
+    figures = {
+        "n_scheduled": "count_if(at IS NULL)",
+        "n_recovered": "count(at)",
+        "first_recovered": "min(at)",
+        "last_recovered": "max(at)",
+    }
+    gains = bars.union(posts).groupBy("feed", "company_id").agg(*named(**figures))
+    return gains.join(store.company.read(), "company_id").select("feed", "ticker_symbol", *figures)
+
+
 def scheduled_run(
     spark: SparkSession,
     source: Source,
@@ -179,17 +231,20 @@ def scheduled_run(
     run_at: datetime | None = None,
     scorer: Scorer | None = None,
     regressor: Regressor = Lstm(),
+    lookback_hours: int = RUN_HOURS,
+    interval: str = HOURLY.interval,
 ) -> DataFrame:
     """The whole eight-hourly job: load all feeds, train per followed ticker, and publish.
 
     The three feeds load side by side and are logged in ``load_audit``; with ``only_new_files``, as
-    in ``load_new_files``. If one fails, ``LoadFailed`` is raised and the table ``predictions``
+    in ``load_new_files``. If one fails, ``LoadFailed`` is raised and the export ``predictions``
     keeps its content. After a stop at any point, the same call finishes the work. Features come
     from running daily totals, so only the first run reads the whole history.
     """
     store = open_warehouse(spark, source, warehouse)
-    followed = follow_watchlist(store, source)
-    audit.require_ready(store, _load_feeds(store, source, followed, scorer, only_new_files, run_at))
+    followed, request = follow_watchlist(store, source), BarRequest(interval, lookback_hours)
+    batch_id = _load_feeds(store, source, followed, scorer, request, run_at, only_new_files)
+    audit.require_ready(store, batch_id)
 
     stocks = followed.selectExpr("ticker AS stock")
     company = store.company.read().join(followed, "company_id", "left_semi")
@@ -197,7 +252,7 @@ def scheduled_run(
     predictions = per_ticker.forecast(features, MOVING_AVERAGE, regressor)
     published, _ = side_by_side(
         spark,
-        partial(publish, predictions, store.table("predictions")),
+        partial(publish, predictions, store.predictions),
         partial(store.table("skipped").replace, skipped_tickers(features, stocks, MOVING_AVERAGE)),
     )
     return published

@@ -7,8 +7,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -26,6 +27,7 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -98,6 +100,19 @@ def checkpoint_observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dic
     return settled, tally.result(lambda: settled)
 
 
+@contextmanager
+def settled(rows: DataFrame, **metrics: str) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """A checkpoint and its ``metrics`` for the length of a block, after which it is removed."""
+    rows, seen = checkpoint_observed(rows, **metrics) if metrics else (checkpoint(rows), {})
+    try:
+        yield rows, seen
+    finally:
+        spark = rows.sparkSession
+        written = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def short_list(rows: DataFrame, limit: int) -> list[Row] | None:
     """All rows if there are at most ``limit``; otherwise None, and the caller takes another way."""
     fetched = rows.take(limit + 1)

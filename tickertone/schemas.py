@@ -39,6 +39,10 @@ SETTINGS_AND_LOGS = {
     "load_audit": (
         "batch_id bigint, run_at timestamp_ntz, feed string, attempt int, n_rows bigint, ok boolean"
     ),
+    "published_forecasts": (
+        "forecast_id bigint, stock string, published_at timestamp_ntz, forecast_date date, "
+        "predicted double"
+    ),
 }
 
 SCHEMAS = STORED | FEEDS | SETTINGS_AND_LOGS

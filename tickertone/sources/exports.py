@@ -1,17 +1,21 @@
-"""Results handed to other people and programs."""
+"""Results handed to other people and programs, as plain folders of Parquet or CSV files."""
 
 from __future__ import annotations
 
+import time
 import uuid
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.runtime import checkpoint
-from tickertone.sources.table import Table
+from tickertone.runtime import settled
+from tickertone.sources.folder import Folder
+from tickertone.sources.table import VERSIONS, schema_of
 
 PREDICTION_COLUMNS = ("date", "actual", "predicted", "stock")
 
+_SCHEMA_FILE = "_schema"
 _EXACT_CSV = {
     "header": "true",
     "escape": '"',
@@ -21,25 +25,83 @@ _EXACT_CSV = {
 }
 
 
-def csv_table(spark: SparkSession, path: str) -> Table:
-    """A table of CSV files with headers, from which any text comes back unchanged.
+class Export:
+    """A folder that holds exactly the latest rows, for any reader.
 
-    Null is written as an empty field and empty text as a pair of quotes.
+    New rows are written beside it, below ``.<name>.history``, and the folders then change places.
+    Earlier exports stay there until their owner removes them. From CSV, which has headers, any
+    text comes back unchanged: null is an empty field and empty text a pair of quotes.
     """
-    # The reader keeps the two apart only if its marker for null is something other than empty.
-    reading = {"multiLine": "true", "nullValue": uuid.uuid4().hex}
-    return Table(
-        spark, path, file_format="csv", write_options=_EXACT_CSV, read_options=_EXACT_CSV | reading
-    )
 
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: Literal["parquet", "csv"] = "parquet"
+    ):
+        self._spark = spark
+        self._format = file_format
+        self._options = _EXACT_CSV if file_format == "csv" else {}
+        self._parent, self._name = Folder(spark, path).split()
+        self._history = f".{self._name}.history"
+        self.path = str(path)
 
-def publish(predictions: DataFrame, target: Table) -> DataFrame:
+    def exists(self) -> bool:
+        return self._current() is not None
+
+    def read(self) -> DataFrame:
+        """The rows, in the schema that they were written with."""
+        if (current := self._current()) is None:
+            raise FileNotFoundError(f"There is no export at {self.path}.")
+        schema = self._parent.read_text(f"{current}/{_SCHEMA_FILE}")
+        # The CSV reader tells null from empty only if its marker for null is something else.
+        options = self._options | {"multiLine": "true", "nullValue": uuid.uuid4().hex}
+        path = f"{self._parent.path}/{current}"
+        return self._spark.read.load(path, self._format, schema, **options)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content. If anything fails, the earlier content stays.
+
+        A folder with files that the library did not write is refused.
+        """
+        parent, name = self._parent, self._name
+        is_own = any(parent.has(f"{name}/{mark}") for mark in (_SCHEMA_FILE, VERSIONS))
+        if not is_own and not Folder(self._spark, self.path).is_unused():
+            raise FileExistsError(f"{self.path} holds something other than an earlier export.")
+        stamp = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        staged, replaced = f"{self._history}/staged-{stamp}", f"{self._history}/replaced-{stamp}"
+        rows.write.save(f"{parent.path}/{staged}", self._format, **self._options)
+        parent.create_text(f"{staged}/{_SCHEMA_FILE}", schema_of(rows))
+        with parent.lock(name):
+            if parent.has(name):
+                parent.rename(name, replaced)
+            try:
+                parent.rename(staged, name)
+            finally:
+                if parent.has(replaced) and not parent.has(name):
+                    parent.rename(replaced, name)
+
+    def unused_folders(self) -> list[str]:
+        """Earlier and failed exports, which can be removed."""
+        history = Folder(self._spark, f"{self._parent.path}/{self._history}")
+        names = history.names("*") if self._parent.has(self._name) else []
+        return [f"{history.path}/{name}" for name in names]
+
+    def _current(self) -> str | None:
+        """The export's own folder, or the last one if a job was killed between its two renames."""
+        if self._parent.has(f"{self._name}/{_SCHEMA_FILE}"):
+            return self._name
+        history = Folder(self._spark, f"{self._parent.path}/{self._history}")
+        for name in history.names("replaced-*")[-1:]:
+            if history.has(name.replace("replaced", "staged")):
+                return f"{self._history}/{name}"
+        return None
+
+
+def publish(predictions: DataFrame, target: Export) -> DataFrame:
     """Replace the published predictions, stored newest first, and return them as read back.
 
     The target is created if it is missing. If anything fails, readers keep the earlier content.
     """
-    # A sort reads its input twice, once to choose its ranges; the models should train only once.
-    settled = checkpoint(predictions.select(*PREDICTION_COLUMNS))
     newest_first = [F.desc("date"), "stock"]
-    target.replace(settled.orderBy(*newest_first))
+    # A sort reads its input twice, once to choose its ranges; the models should train only once.
+    with settled(predictions.select(*PREDICTION_COLUMNS)) as (rows, _):
+        target.replace(rows.orderBy(*newest_first))
     return target.read().orderBy(*newest_first)

@@ -24,21 +24,31 @@ _STAMP = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)"
 _TEXT = "make_valid_utf8(string(content))"
 
 
+def stamp_of(fetched_at: datetime) -> str:
+    """A fetch time as it stands in a file name."""
+    return fetched_at.isoformat().replace("-", "").replace(":", "")
+
+
 def file_name(tag: int | str, ticker: str, fetched_at: datetime, extension: str) -> str:
     """The name under which a fetcher saves a response."""
-    stamp = fetched_at.isoformat().replace("-", "").replace(":", "")
-    return f"{tag}_{stamp}_{quote(ticker, safe='')}.{extension}"
+    return f"{tag}_{stamp_of(fetched_at)}_{quote(ticker, safe='')}.{extension}"
+
+
+def fetch_time(path: str) -> str:
+    """The first fetch time in the file name at the end of ``path``; null if it has none."""
+    stamp = rf"r'_{_STAMP}[^/]*\z'"
+    *calendar, seconds = (f"regexp_extract({path}, {stamp}, {i})" for i in range(1, 7))
+    parts = [*(f"int({part})" for part in calendar), f"CAST({seconds} AS DECIMAL(8, 6))"]
+    return f"CASE WHEN {path} RLIKE {stamp} THEN make_timestamp_ntz({', '.join(parts)}) END"
 
 
 def _responses(files: DataFrame, tag_pattern: str) -> DataFrame:
     """``tag``, ``ticker``, ``fetched_at`` and the whole ``content`` of every matching file."""
     name = rf"r'/({tag_pattern})_{_STAMP}_([^/]*)\.\w+\z'"
-    tag, *calendar, seconds, ticker = (f"regexp_extract(path, {name}, {i})" for i in range(1, 9))
-    time_parts = [*(f"int({part})" for part in calendar), f"CAST({seconds} AS DECIMAL(8, 6))"]
     return files.where(f"path RLIKE {name}").selectExpr(
-        f"{tag} AS tag",
-        f"url_decode({ticker}) AS ticker",
-        f"make_timestamp_ntz({', '.join(time_parts)}) AS fetched_at",
+        f"regexp_extract(path, {name}, 1) AS tag",
+        f"url_decode(regexp_extract(path, {name}, 8)) AS ticker",
+        f"{fetch_time('path')} AS fetched_at",
         "content",
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # A file stream would otherwise pass over files written more than a week before they landed.
 _ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LOCKS: dict[str, threading.Lock] = {}
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
@@ -28,6 +31,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,6 +42,21 @@ class Folder:
         """The full address, for libraries that do not know Spark's default file system."""
         return self._files.makeQualified(self._new_path(self.path)).toUri().toString()
 
+    def split(self) -> tuple[Folder, str]:
+        """The folder above this one, and this one's name in it."""
+        whole = self._files.makeQualified(self._new_path(self.path))
+        return Folder(self._spark, whole.getParent().toString()), whole.getName()
+
+    def lock(self, name: str) -> threading.Lock:
+        """The lock on a name that all jobs of this application share, however they spell the path."""
+        whole = self._files.makeQualified(self._at(name)).toString()
+        return _LOCKS.setdefault(whole, threading.Lock())
+
+    def is_unused(self) -> bool:
+        """Whether there is nothing at the path, or just an empty folder."""
+        own = self._new_path(self.path)
+        return not self._files.exists(own) or not self._files.listStatusIterator(own).hasNext()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -46,11 +65,6 @@ class Folder:
         found = self._files.globStatus(self._at(pattern))
         return [status.getPath().getName() for status in found or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last name matching a glob pattern, without fetching the others."""
-        found = self._files.globStatus(self._at(pattern))
-        return found[-1].getPath().getName() if found else None
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
@@ -58,13 +72,28 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        if self.has(new_name):
+            raise FileExistsError(f"{self.path}/{new_name} exists already.")
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not move {self.path}/{name} to {new_name}.")
+
     def create_text(self, name: str, text: str) -> None:
-        """Add a new file that appears whole or not at all."""
-        draft, target = self._at(f".draft-{uuid.uuid4().hex}"), self._at(name)
-        stream = self._files.create(draft, False)
+        """Add a new file that appears whole or not at all. Of two writers, one gets an error."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, target):
-            raise OSError(f"Could not create {self.path}/{name}.")
+        try:
+            if self._files.getUri().getScheme() == "file":
+                # A rename on HDFS fails if the target exists; on a local disk only a link does.
+                os.link(self._local(draft), self._local(name))
+            else:
+                self.rename(draft, name)
+        finally:
+            self._files.delete(self._at(draft), False)
+
+    def _local(self, name: str) -> str:
+        return self._files.makeQualified(self._at(name)).toUri().getPath()

@@ -1,14 +1,25 @@
-"""Spreadsheets saved as CSV files, laid out as ``<folder>/<URL-encoded sheet name>/<any>.csv``."""
+"""Spreadsheets saved as CSV files, each with a header of its own:
+
+    <folder>/<URL-encoded sheet name>/<any tag>_20240405T160000.csv
+
+As with the other feeds, the name ends in the time of the fetch. Subfolders are free.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from datetime import datetime
 from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators.grids import cells_by_header, csv_grid
+from tickertone.operators.grids import GRID, cells_by_header, csv_grids
 from tickertone.schemas import SCHEMAS, TWEET_HEADERS, TWEET_SHEET
+from tickertone.sources.fetched_files import fetch_time, stamp_of
 from tickertone.sources.folder import Folder, whole_files
 from tickertone.sources.table import no_rows
 
@@ -18,12 +29,30 @@ def sheet_folder_name(sheet_name: str) -> str:
     return quote(sheet_name, safe="").replace(".", "%2E")
 
 
+def sheet_file_name(sheet_name: str, tag: int | str, fetched_at: datetime) -> str:
+    """The path under which a fetcher saves a sheet."""
+    return f"{sheet_folder_name(sheet_name)}/{tag}_{stamp_of(fetched_at)}.csv"
+
+
+def _read_grids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri in batch["uri"].to_pylist():
+            files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+            with files.open_input_stream(path) as content:
+                for rows_before, grid in csv_grids(content):
+                    columns = [[uri], pa.array([rows_before], pa.int32()), pa.array([grid], GRID)]
+                    yield pa.record_batch(columns, ["uri", "rows_before", "grid"])
+
+
 def read_sheet_folder(
     spark: SparkSession, folder: str, stream: bool = False, sheet_name: str = TWEET_SHEET
 ) -> DataFrame:
     """The files of one sheet name as a ``tweet_sheets`` table, ready for the tweet load.
 
-    A file counts as fetched when it was last changed. Other sheets' files are not even listed.
+    Spark lists the files and deals them out; tasks read them row by row through PyArrow, so a file
+    may have any size. It comes as short grids that each repeat its header, with ``rows_before``.
+    Other sheets' files are not even listed. Asking a file for a fetch time that its name does not
+    state is an error.
     """
     subfolder = sheet_folder_name(sheet_name)
     if stream:
@@ -31,11 +60,19 @@ def read_sheet_folder(
         subfolder = f"{{{subfolder}}}"
     elif not Folder(spark, folder).has(subfolder):
         return no_rows(spark, SCHEMAS["tweet_sheets"])
-    return whole_files(spark, f"{folder}/{subfolder}", "csv", stream).select(
-        F.expr("xxhash64(path, modificationTime) AS sheet_id"),
+    listed = whole_files(spark, f"{folder}/{subfolder}", "csv", stream)
+    grids = listed.selectExpr("_metadata.file_path AS uri").mapInArrow(
+        _read_grids, "uri string, rows_before int, grid array<array<string>>"
+    )
+    # Only the path below the folder identifies a sheet, so the folder may be copied or moved.
+    own_path = F.substring_index("uri", f"/{quote(sheet_folder_name(sheet_name))}/", -1)
+    complaint = "raise_error(concat('The name of ', uri, ' does not end in its fetch time.'))"
+    return grids.select(
+        F.xxhash64(own_path).alias("sheet_id"),
         F.lit(sheet_name).alias("sheet_name"),
-        F.expr("CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at"),
-        csv_grid("content"),
+        F.expr(f"coalesce({fetch_time('uri')}, {complaint}) AS fetched_at"),
+        "grid",
+        "rows_before",
     )
 
 
@@ -43,10 +80,10 @@ def read_tweet_files(spark: SparkSession, folder: str, sheet_name: str = TWEET_S
     """The data rows of the tweet files as text; empty and missing cells are null.
 
     Files that hold several sheets tell them apart in columns named ``sheet_id`` and ``row_no``.
-    Without these, a file is one sheet.
+    Without these, a file is one sheet. The files may have any names.
     """
     headers = {"own_sheet_id": "sheet_id", "own_row_no": "row_no", **TWEET_HEADERS}
-    sheets = read_sheet_folder(spark, folder, sheet_name=sheet_name)
+    sheets = read_sheet_folder(spark, folder, sheet_name=sheet_name).drop("fetched_at")
     return cells_by_header(sheets, headers).selectExpr(
         "coalesce(try_cast(own_sheet_id AS BIGINT), sheet_id) AS sheet_id",
         "coalesce(try_cast(own_row_no AS INT), row_no) AS row_no",

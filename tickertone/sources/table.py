@@ -3,18 +3,19 @@
 Spark's own ``append`` can leave half a load behind, and ``overwrite`` deletes the old rows before
 the new ones exist. So every write here goes to a new subfolder, and only a small version file,
 added afterwards, makes that subfolder part of the table. Nothing is ever deleted, which also
-keeps running readers safe. A table has one writer at a time.
+keeps running readers safe. Each version has one file name, so of two writers that start from the
+same version, one commits and the other gets an error.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
-from urllib.parse import quote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,19 @@ Days = Collection[date | str]
 Writes = dict[str, dict[str, int | str | None]]
 
 
+class Batch(NamedTuple):
+    """The n-th delivery of a ``writer``, such as a stream, which delivers them in order."""
+
+    writer: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Version:
     """The state of a table.
 
     ``highest`` are the greatest ids that it has ever held. A table derived from others lists in
-    ``covers`` the writes of theirs that it reflects.
+    ``covers`` the writes of theirs that it reflects. One fed in batches knows the last of them.
     """
 
     number: int = 0
@@ -42,6 +50,8 @@ class Version:
     writes: Writes = field(default_factory=dict)
     highest: dict[str, int] = field(default_factory=dict)
     covers: list[str] = field(default_factory=list)
+    writer: str | None = None
+    last_batch: int = -1
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -60,7 +70,7 @@ class Table:
     With a ``time_column``, files are partitioned by month and ordered by day, so a read for some
     days skips earlier writes, other months and row groups, while a write needs no shuffle. The
     greatest of each of ``id_columns`` is noted while writing, so numbering new rows needs no scan.
-    A write that is given the name of a ``load`` happens once, however often it is repeated.
+    An append that is given its ``batch`` happens once, however often it is repeated.
     """
 
     def __init__(
@@ -70,34 +80,47 @@ class Table:
         *,
         time_column: str | None = None,
         id_columns: Sequence[str] = (),
-        file_format: str = "parquet",
-        write_options: Mapping[str, str] | None = None,
-        read_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.time_column = time_column
         self._id_columns = id_columns
-        self._format = file_format
-        self._write_options = write_options or {}
-        self._read_options = read_options or {}
         self._versions = Folder(spark, f"{self.path}/{VERSIONS}")
+        self._last_seen = Version()
 
     def version(self) -> Version:
-        """The present state; its number is 0 if there is no table yet."""
-        name = self._versions.last_name("[0-9]*.json")
-        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
+        """The present state; its number is 0 if there is no table yet.
+
+        Versions are numbered without gaps, so the last is found by strides and never by listing.
+        """
+        seen = self._last_seen
+        number, stride = seen.number, 1
+        while stride:
+            if self._versions.has(_file_of(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if number > seen.number:
+            seen = Version(**json.loads(self._versions.read_text(_file_of(number))))
+            self._last_seen = seen
+        return seen
 
     def exists(self) -> bool:
-        return self._versions.last_name("[0-9]*.json") is not None
+        return self.version().number > 0
 
     def highest(self, id_column: str) -> int:
         """The greatest value ever written to an id column, and at least 0."""
         return self.version().highest.get(id_column, 0)
 
-    def has_load(self, load: str | None) -> bool:
-        """Whether a write under this name has completed."""
-        return load is not None and bool(self._versions.last_name(f"[0-9]*{_suffix(load)}"))
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether a batch has been appended. Another writer's numbers say nothing, so it is refused."""
+        version = self.version()
+        if version.writer not in (None, batch.writer):
+            raise ValueError(
+                f"{self.path} is fed by {version.writer}, not {batch.writer}. A stream whose "
+                "progress folder was reset needs a new output folder."
+            )
+        return batch.number <= version.last_batch
 
     def ending_before(self, column: str, value: int | str) -> set[str]:
         """The writes that a reader can skip if it wants ``column`` to be at least ``value``."""
@@ -126,17 +149,12 @@ class Table:
         *,
         since: date | None = None,
         skipping: Collection[str] = (),
-        with_write: bool = False,
     ) -> DataFrame:
-        """The rows as of now: optionally of some ``days``, ``since`` a day, or ``skipping`` writes.
-
-        ``with_write`` adds the column ``write``, which is greater for rows written later.
-        """
+        """The rows as of now: optionally of some ``days``, ``since`` one, or ``skipping`` writes."""
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        schema = f"{version.schema}, write string"
-        hidden = [] if with_write else ["write"]
+        schema, hidden = f"{version.schema}, write string", ["write"]
         if self.time_column:
             schema += ", day date, month date"
             hidden += ["day", "month"]
@@ -159,26 +177,26 @@ class Table:
         return reaching.where(f"{id_column} > {last_seen:d}L")
 
     def append(
-        self, rows: DataFrame, load: str | None = None, covers: list[str] | None = None
+        self, rows: DataFrame, batch: Batch | None = None, covers: list[str] | None = None
     ) -> int:
         """Add rows and return how many. An append that changes nothing leaves no version."""
-        if self.has_load(load):
+        before, schema = self.version(), schema_of(rows)
+        if batch and self.has_batch(batch):
             return 0
-        before, schema = self.version(), _schema_of(rows)
         if before.number and schema.replace("`", "") != before.schema.replace("`", ""):
             raise ValueError(f"{self.path} holds ({before.schema}), not ({schema}).")
-        written, highest = self._write(rows, before)
-        writes, covers = before.writes | written, before.covers if covers is None else covers
-        if written or load is not None or covers != before.covers or not before.number:
-            self._commit(Version(before.number + 1, schema, writes, highest, covers), load)
-        return _count(written)
-
-    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        after = self._write(rows, before, before.writes)
+        if batch:
+            after = replace(after, writer=batch.writer, last_batch=batch.number)
+        if covers is not None:
+            after = replace(after, covers=covers)
+        if not before.number or after != replace(before, number=after.number, schema=schema):
+            self._commit(after)
+        return _count(after.writes) - _count(before.writes)
+
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, which may be computed from the present one."""
-        if not self.has_load(load):
-            before = self.version()
-            written, highest = self._write(rows, before)
-            self._commit(Version(before.number + 1, _schema_of(rows), written, highest), load)
+        self._commit(replace(self._write(rows, self.version(), {}), covers=[]))
 
     def compact(
         self, tolerated: int = 1, fold: Callable[[DataFrame], DataFrame] | None = None
@@ -186,7 +204,7 @@ class Table:
         """Merge the recent small writes into one, if there are more writes than ``tolerated``.
 
         A write larger than all later ones together is left alone, so a row is rewritten only a
-        logarithmic number of times. ``fold`` may reduce the rows, and sees their ``write``.
+        logarithmic number of times. ``fold`` may reduce the rows.
         """
         before = self.version()
         settled, later = {}, _count(before.writes)
@@ -196,20 +214,17 @@ class Table:
                 break
             settled[write] = facts
         if len(before.writes) > max(tolerated, len(settled)):
-            rows = self.read(skipping=settled, with_write=fold is not None)
-            written, highest = self._write(fold(rows) if fold else rows, before)
-            writes = settled | written
-            self._commit(Version(before.number + 1, before.schema, writes, highest, before.covers))
+            rows = self.read(skipping=settled)
+            self._commit(self._write(fold(rows) if fold else rows, before, settled))
 
     def _scan(self, writes: list[str], schema: str) -> DataFrame:
         folders = [f"{self.path}/{write}" for write in writes]
-        return self.spark.read.load(
-            folders, self._format, schema, basePath=self.path, **self._read_options
-        )
+        return self.spark.read.load(folders, "parquet", schema, basePath=self.path)
 
-    def _write(self, rows: DataFrame, before: Version) -> tuple[Writes, dict[str, int]]:
-        """Write a new subfolder. Gives it, unless it is empty, and the table's new highest ids."""
-        write = f"write={before.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, before: Version, kept: Writes) -> Version:
+        """Write a new subfolder, and give the version that it would form with the ``kept`` ones."""
+        after = replace(before, number=before.number + 1, schema=schema_of(rows))
+        write = f"write={after.number:010d}-{uuid.uuid4().hex[:12]}"
         maxima = {name: f"max({name})" for name in self._id_columns}
         if self.time_column:
             maxima["day"] = "string(max(day))"
@@ -217,21 +232,18 @@ class Table:
             rows = rows.selectExpr("*", f"{day} AS day", f"trunc({day}, 'month') AS month")
             rows = rows.sortWithinPartitions("month", "day")
         tally = Tally(rows, n_rows="count(*)", **maxima)
-        tally.rows.write.save(
-            f"{self.path}/{write}",
-            self._format,
-            partitionBy="month" if self.time_column else None,
-            **self._write_options,
-        )
-        seen = tally.result(lambda: self._scan([write], _schema_of(rows)))
+        by_month = "month" if self.time_column else None
+        tally.rows.write.parquet(f"{self.path}/{write}", partitionBy=by_month)
+        seen = tally.result(lambda: self._scan([write], schema_of(rows)))
         highest = {n: max(seen[n] or 0, before.highest.get(n, 0)) for n in self._id_columns}
-        return {write: seen} if seen["n_rows"] else {}, before.highest | highest
+        writes = kept | {write: seen} if seen["n_rows"] else kept
+        return replace(after, writes=writes, highest=before.highest | highest)
 
-    def _commit(self, version: Version, load: str | None = None) -> None:
-        number = f"{version.number:010d}"
-        if self._versions.last_name(f"{number}*.json"):
-            raise FileExistsError(f"{self.path} was changed by another writer in the meantime.")
-        self._versions.create_text(f"{number}{_suffix(load)}", json.dumps(asdict(version)))
+    def _commit(self, version: Version) -> None:
+        try:
+            self._versions.create_text(_file_of(version.number), json.dumps(asdict(version)))
+        except FileExistsError as error:
+            raise FileExistsError(f"Another writer changed {self.path} meanwhile.") from error
 
 
 class Outputs:
@@ -261,12 +273,13 @@ def _count(writes: Writes) -> int:
     return sum(facts["n_rows"] for facts in writes.values())
 
 
-def _schema_of(rows: DataFrame) -> str:
+def schema_of(rows: DataFrame) -> str:
+    """The names and types of the columns, as a reader takes them."""
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
-def _suffix(load: str | None) -> str:
-    return ".json" if load is None else f"@{quote(load, safe='')}.json"
+def _file_of(version_number: int) -> str:
+    return f"{version_number:010d}.json"
 
 
 def _dates(days: Days) -> str:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from tickertone.operators.keys import lookup
 from tickertone.runtime import new_folder, side_by_side
 from tickertone.schemas import SCHEMAS, STORED, TIME_COLUMNS
+from tickertone.sources.exports import Export
+from tickertone.sources.folder import Folder
 from tickertone.sources.table import Days, Table
 
 # Posts also record their feed ('news' or 'tweet') and their publisher; imported ones have neither.
@@ -39,7 +41,9 @@ def stored_table(spark: SparkSession, folder: str, name: str) -> Table:
 class Warehouse:
     """Companies, bars, posts and analyses, with the rejects and the log of their loads.
 
-    Without a ``folder`` it gets a new place in shared storage. One job writes to it at a time.
+    Without a ``folder`` it gets a new place in shared storage. The jobs of one application take
+    turns at each table. A job of another application that gets in between makes one of the two
+    fail before it has changed that table; running it again completes it.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -51,12 +55,14 @@ class Warehouse:
         self.posts = self.tables["tweet_headline"]
         self.analysis = self.tables["analysis"]
         self.load_audit = self.table("load_audit")
-        # The feeds load side by side but take turns at the tables they share.
-        self.company_lock = threading.Lock()
-        self.post_lock = threading.Lock()
+        self.predictions = Export(spark, f"{self.folder}/predictions")
+
+    def lock(self, name: str) -> threading.Lock:
+        """What a job holds from reading a table to writing it. That of the posts covers analyses."""
+        return Folder(self.spark, self.folder).lock(name)
 
     def table(self, name: str) -> Table:
-        """Any table in the warehouse's folder, such as the published ``predictions``."""
+        """Any table in the warehouse's folder, such as the ``skipped`` tickers."""
         return stored_table(self.spark, self.folder, name)
 
     def create(self, history: Mapping[str, DataFrame | None] | None = None) -> Warehouse:
@@ -64,15 +70,16 @@ class Warehouse:
 
         Existing tables are left alone, so this is safe to repeat and finishes a broken-off set-up.
         """
-        imports = []
-        for name, table in self.tables.items():
-            schema = SCHEMAS[name] + _EXTRA_COLUMNS.get(name, "")
-            rows = (history or {}).get(name)
-            if rows is None:
-                table.create(schema)
-            elif not table.exists():
-                imports.append(partial(table.replace, rows.to(StructType.fromDDL(schema))))
-        side_by_side(self.spark, *imports)
+        with self.lock("set-up"):
+            imports = []
+            for name, table in self.tables.items():
+                schema = SCHEMAS[name] + _EXTRA_COLUMNS.get(name, "")
+                rows = (history or {}).get(name)
+                if rows is None:
+                    table.create(schema)
+                elif not table.exists():
+                    imports.append(partial(table.replace, rows.to(StructType.fromDDL(schema))))
+            side_by_side(self.spark, *imports)
         return self
 
     def last_id(self, id_column: str) -> int:
@@ -93,7 +100,8 @@ class Warehouse:
     ) -> int:
         """Keep the rejected rows, identified by ``keys``, that no earlier load has kept."""
         table = self.rejects(feed)
-        if table.exists():
-            known = table.read(fetch_days).select(*keys).distinct()
-            rejected = lookup(rejected, known, keys, "left_anti").selectExpr(*rejected.columns)
-        return table.append(rejected)
+        with self.lock(f"rejects/{feed}"):
+            if table.exists():
+                known = table.read(fetch_days).select(*keys).distinct()
+                rejected = lookup(rejected, known, keys, "left_anti").selectExpr(*rejected.columns)
+            return table.append(rejected)

@@ -1,46 +1,43 @@
 """Live price beside live sentiment: each bar with the posts of the hour from its start.
 
-Spark's stream-stream join would hold every single post in its state store and emit every pair of a
-bar and a post, with all copies of a post in one task. Here posts are summed per company and instant
-first, and what may still match waits in a table between batches.
+The match is Spark's watermarked stream-stream join. It is keyed on the company and the clock hour,
+so a busy company is spread over its hours and a row is compared only with those near it in time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.functions.times import hours_before
+from tickertone.functions.times import as_instant, floor_time
 from tickertone.ingest import RUN_HOURS
-from tickertone.operators.intervals import with_period_totals
-from tickertone.operators.keys import near
 from tickertone.operators.totals import SENTIMENT_VALUE, sentiment_totals, with_company
-from tickertone.runtime import checkpoint_observed
+from tickertone.runtime import settled
+from tickertone.sources.folded import FoldedTable, summed_by
 from tickertone.sources.inputs import Source, read_table
-from tickertone.sources.keyed import KeyedTable
-from tickertone.sources.table import Table
-from tickertone.streaming.files import for_each_batch
+from tickertone.sources.table import Batch, Table
+from tickertone.streaming.files import for_each_batch, late_up_to
 
-_KEY = ("company_id", "event_time")
-_BAR_FIELDS = ("price_id", "close_price")
-_POST_TOTALS = ("n_posts", "polarity_total", "n_labels")
-_IS_BAR = "price_id IS NOT NULL"
-
-_WAITING = (
-    "company_id bigint, event_time timestamp_ntz, price_id bigint, close_price decimal(12,2), "
-    "n_posts bigint, polarity_total bigint, n_labels bigint"
-)
+_BAR = ["price_id", "company_id", "bar_time", "close_price"]
 _MATCHED = (
     "price_id bigint, company_id bigint, bar_time timestamp_ntz, close_price decimal(12,2), "
-    "n_posts bigint, sentiment_value double"
+    "n_posts bigint, polarity_total bigint, n_labels bigint"
 )
+_LATE = "table_name string, row_id bigint, event_time timestamp_ntz"
+_IN_ITS_HOUR = """
+    company_id = post_company_id AND bar_slot = post_slot
+    AND post_at >= bar_at AND post_at < bar_at + INTERVAL 1 HOUR"""
 
 
 class LiveBarSentiment:
     """Every bar that has posts in its hour, with their number and their signed sentiment.
 
     Each stream must arrive in time order, give or take ``delay_hours``; either may be any distance
-    ahead of the other. ``source`` provides the stored tables ``company`` and ``analysis``.
+    ahead of the other. A row that is further behind both streams can no longer be matched, and is
+    listed in the table ``late``. ``source`` provides the stored ``company`` and ``analysis``.
+
+    The state is split as ``spark.sql.shuffle.partitions`` says at the first start.
     """
 
     def __init__(
@@ -48,66 +45,56 @@ class LiveBarSentiment:
     ):
         self._spark = spark
         self._source = source
-        self._delay_hours = delay_hours
+        # A row exactly at the watermark counts as late, while the delay includes its end.
+        self._delay = f"{delay_hours} hours 1 second"
         self._progress = f"{folder}/_progress"
-        keys = ["price_id", "bar_time"]
-        self._matched = KeyedTable(spark, f"{folder}/matched", _MATCHED, keys, "bar_time")
-        self.waiting = Table(spark, f"{folder}/waiting")
-        self.waiting.create(_WAITING)
+        self._matched = FoldedTable(spark, f"{folder}/matched", _MATCHED, summed_by(_BAR))
+        self.late = Table(spark, f"{folder}/late")
+        self.late.create(_LATE)
 
     def start(self, bars: DataFrame, posts: DataFrame, every: str | None = None) -> StreamingQuery:
-        both = bars.selectExpr("company_id", "bar_time AS event_time", *_BAR_FIELDS).unionByName(
-            posts.selectExpr("company_id", "post_time AS event_time", "tweet_id"),
-            allowMissingColumns=True,
-        )
-        assigned = both.where("company_id IS NOT NULL")
-        return for_each_batch(assigned, self._advance, self._progress, every)
+        bars, posts = (rows.where("company_id IS NOT NULL") for rows in (bars, posts))
+        # The join only counts the rows that it drops, so their ids travel beside its matches.
+        arrivals = bars.selectExpr(
+            "'price' AS table_name", "price_id AS row_id", "bar_time AS event_time"
+        ).union(posts.selectExpr("'tweet_headline'", "tweet_id", "post_time"))
+        both = self._pairs(bars, posts).unionByName(arrivals, allowMissingColumns=True)
+        return for_each_batch(both, self._store, self._progress, every)
 
     def read(self) -> DataFrame:
         company = read_table(self._spark, self._source, "company")
+        mood = f"{SENTIMENT_VALUE} AS sentiment_value"
         return with_company(self._matched.read(), company).selectExpr(
-            "price_id", "stock_symbol", "bar_time", "close_price", "n_posts", "sentiment_value"
+            "price_id", "stock_symbol", "bar_time", "close_price", "n_posts", mood
         )
 
-    def _advance(self, batch: DataFrame, load: str) -> None:
-        """Match all open rows, and only then move on to those that remain open."""
-        if self.waiting.has_load(load):
-            return
-        rows, reached = checkpoint_observed(
-            self._arrivals(batch).unionByName(self.waiting.read()),
-            bars=f"string(max(CASE WHEN {_IS_BAR} THEN event_time END))",
-            posts=f"string(max(CASE WHEN NOT {_IS_BAR} THEN event_time END))",
-        )
-        bars = rows.where(_IS_BAR).selectExpr(*_KEY, *_BAR_FIELDS)
-        matched = with_period_totals(bars, rows.where(f"NOT {_IS_BAR}"), *_KEY, _POST_TOTALS)
-        results = matched.selectExpr(
-            "price_id",
-            "company_id",
-            "event_time AS bar_time",
-            "close_price",
-            "n_posts",
-            f"{SENTIMENT_VALUE} AS sentiment_value",
-        )
-        self._matched.upsert(results, load)
-        self.waiting.replace(rows.where(self._is_open(reached["bars"], reached["posts"])), load)
-
-    def _arrivals(self, batch: DataFrame) -> DataFrame:
-        posts = batch.where(f"NOT {_IS_BAR}")
-        analysis = near(read_table(self._spark, self._source, "analysis"), posts, "tweet_id")
-        moods = sentiment_totals(posts, analysis, _KEY).selectExpr(*_KEY, *_POST_TOTALS)
-        bars = batch.where(_IS_BAR).selectExpr(*_KEY, *_BAR_FIELDS)
-        return bars.unionByName(moods, allowMissingColumns=True)
-
-    def _is_open(self, last_bar: str | None, last_post: str | None) -> str:
-        """Whether a row is still needed, given how far each stream has come.
-
-        A bar is open until the posts have passed its hour. Posts are needed by the open bars, whose
-        totals are taken anew in each batch, and by the bars yet to come.
-        """
-
-        def within(last: str | None, hours: int) -> str:
-            start = hours_before(f"TIMESTAMP_NTZ'{last}'", hours)
-            return f"event_time >= {start}" if last else "true"
-
-        in_open_hour = within(last_post, self._delay_hours + 1)
-        return f"{in_open_hour} OR (NOT {_IS_BAR} AND {within(last_bar, self._delay_hours)})"
+    def _pairs(self, bars: DataFrame, posts: DataFrame) -> DataFrame:
+        slot = floor_time("bar_time", 60)
+        slots = f"if(bar_time = {slot}, array({slot}), array({slot}, {slot} + INTERVAL 1 HOUR))"
+        bars = bars.selectExpr(
+            *_BAR, f"{as_instant('bar_time')} AS bar_at", f"explode({slots}) AS bar_slot"
+        ).withWatermark("bar_at", self._delay)
+        posts = posts.selectExpr(
+            "tweet_id",
+            "company_id AS post_company_id",
+            f"{as_instant('post_time')} AS post_at",
+            f"{floor_time('post_time', 60)} AS post_slot",
+        ).withWatermark("post_at", self._delay)
+        return bars.join(posts, F.expr(_IN_ITS_HOUR)).select(*_BAR, "tweet_id")
+
+    def _store(self, rows: DataFrame, batch: Batch) -> None:
+        limit = late_up_to(self._spark, self._progress, batch)
+        is_late = f"{as_instant('event_time')} <= timestamp_millis({limit})"
+        with settled(
+            rows.where(f"tweet_id IS NOT NULL OR {is_late}"),
+            first="min(tweet_id)",
+            last="max(tweet_id)",
+            n_late="count(row_id)",
+        ) as (rows, seen):
+            if seen["n_late"]:
+                late = rows.where("tweet_id IS NULL").select("table_name", "row_id", "event_time")
+                self.late.append(late, batch)
+            if seen["first"] is not None:
+                of_batch = f"tweet_id BETWEEN {seen['first']}L AND {seen['last']}L"
+                analysis = read_table(self._spark, self._source, "analysis").where(of_batch)
+                self._matched.add(sentiment_totals(rows.where(of_batch), analysis, _BAR), batch)

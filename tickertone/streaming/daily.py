@@ -1,27 +1,31 @@
 """Daily tables that follow streams of bars and posts.
 
 A row counts however late it is, so no watermark could ever release these totals from a state store.
-They are kept in a stored table instead, of which each batch reads only the days that it touches.
+They are kept in a stored table instead, to which each batch adds the totals of its own rows.
 ``source`` provides the stored tables ``company`` and ``analysis``.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions import named
 from tickertone.ingest.summary import DailySummary
 from tickertone.operators.features import MEASURES, PRICE, features_from_totals
+from tickertone.operators.keys import latest
 from tickertone.operators.totals import MENTION_DAYS, post_counts, rolling_mentions, with_company
-from tickertone.sources.inputs import Source, read_table
-from tickertone.sources.keyed import KeyedTable
+from tickertone.sources.folded import FoldedTable, summed_by
+from tickertone.sources.inputs import Source, only_of, read_table
+from tickertone.sources.table import Batch
 from tickertone.streaming.files import for_each_batch
 
 _BAR_FIELDS = ("company_id", "bar_time", "close_price", "volume")
 _POST_FIELDS = ("company_id", "post_time", "tweet_id")
 
-_FEATURES = "date date, stock_symbol string, " + ", ".join(f"{name} double" for name in MEASURES)
+_FEATURES = f"date date, stock_symbol string, {' double, '.join(MEASURES)} double, batch bigint"
 _MENTIONS = "company_id bigint, as_of_date date, count_of_mentions bigint"
 
 
@@ -40,8 +44,8 @@ class LiveDailyPrice(_LiveSummary):
     """Each ticker's mean closing price and bar count per day."""
 
     def start(self, bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        def merge(batch: DataFrame, load: str) -> None:
-            self._summary.merge(load, bars=batch)
+        def merge(rows: DataFrame, batch: Batch) -> None:
+            self._summary.merge(batch, bars=rows)
 
         return for_each_batch(bars.selectExpr(*_BAR_FIELDS), merge, self._progress, every)
 
@@ -54,8 +58,8 @@ class LiveDailySentiment(_LiveSummary):
     """Each ticker's post count and signed sentiment per day."""
 
     def start(self, posts: DataFrame, every: str | None = None) -> StreamingQuery:
-        def merge(batch: DataFrame, load: str) -> None:
-            self._summary.merge(load, posts=batch, analysis=self._stored("analysis"))
+        def merge(rows: DataFrame, batch: Batch) -> None:
+            self._summary.merge(batch, posts=rows, analysis=self._stored("analysis"))
 
         return for_each_batch(posts.selectExpr(*_POST_FIELDS), merge, self._progress, every)
 
@@ -73,8 +77,8 @@ class LiveDailyFeatures(_LiveSummary):
 
     def __init__(self, spark: SparkSession, source: Source, folder: str):
         super().__init__(spark, source, folder)
-        keys = ["stock_symbol", "date"]
-        self._features = KeyedTable(spark, f"{folder}/features", _FEATURES, keys, "date")
+        newest = partial(latest, keys=["stock_symbol", "date"], order=["batch"])
+        self._features = FoldedTable(spark, f"{folder}/features", _FEATURES, newest)
 
     def start(self, bars: DataFrame, posts: DataFrame, every: str | None = None) -> StreamingQuery:
         both = bars.selectExpr(*_BAR_FIELDS).unionByName(
@@ -83,18 +87,19 @@ class LiveDailyFeatures(_LiveSummary):
         return for_each_batch(both, self._refresh, self._progress, every)
 
     def read(self) -> DataFrame:
-        return self._features.read()
+        return self._features.read().drop("batch")
 
-    def _refresh(self, batch: DataFrame, load: str) -> None:
-        bars, posts = batch.where("tweet_id IS NULL"), batch.where("tweet_id IS NOT NULL")
-        self._summary.merge(load, bars, posts, self._stored("analysis"))
-        touched = batch.groupBy("company_id").agg(
+    def _refresh(self, rows: DataFrame, batch: Batch) -> None:
+        bars, posts = rows.where("tweet_id IS NULL"), rows.where("tweet_id IS NOT NULL")
+        self._summary.merge(batch, bars, posts, self._stored("analysis"))
+        touched = rows.groupBy("company_id").agg(
             *named(first_touched="date(min(coalesce(bar_time, post_time)))")
         )
-        totals = self._summary.totals.read().join(touched, "company_id")
+        (their_parts,) = only_of(touched, [self._summary.totals.parts.read()])
+        totals = self._summary.totals.fold(their_parts).join(touched, "company_id")
         features = features_from_totals(totals, self._stored("company"))
         changed = features.where("date >= first_touched")
-        self._features.upsert(changed.selectExpr("date", "stock_symbol", *MEASURES), load)
+        self._features.add(changed.selectExpr("*", f"{batch.number:d}L AS batch"), batch)
 
 
 class LiveWeeklyMentions:
@@ -105,12 +110,12 @@ class LiveWeeklyMentions:
         self._source = source
         self._days = days
         self._progress = f"{folder}/_progress"
-        keys = ["company_id", "as_of_date"]
-        self._counts = KeyedTable(spark, f"{folder}/mentions", _MENTIONS, keys, "as_of_date")
+        sums = summed_by(["company_id", "as_of_date"])
+        self._counts = FoldedTable(spark, f"{folder}/mentions", _MENTIONS, sums)
 
     def start(self, posts: DataFrame, every: str | None = None) -> StreamingQuery:
-        def count(batch: DataFrame, load: str) -> None:
-            self._counts.accumulate([rolling_mentions(post_counts(batch), self._days)], load)
+        def count(rows: DataFrame, batch: Batch) -> None:
+            self._counts.add(rolling_mentions(post_counts(rows), self._days), batch)
 
         assigned = posts.where("company_id IS NOT NULL").selectExpr("company_id", "post_time")
         return for_each_batch(assigned, count, self._progress, every)

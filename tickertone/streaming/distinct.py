@@ -26,11 +26,13 @@ def first_copies(stream: DataFrame, time: str, delay: str) -> DataFrame:
     """Each different row once, remembered until ``time`` has moved on by ``delay``.
 
     Stateful de-duplication sends all copies of a row to one task and has no partial step of its
-    own, so copies are first collapsed where they are read.
+    own, so copies are first collapsed where they are read. The state holds only a digest per row.
     """
     thinned = stream.mapInArrow(_collapse_copies, stream.schema)
-    timed = thinned.selectExpr("*", f"{as_instant(time)} AS event_time")
-    return timed.withWatermark("event_time", delay).dropDuplicates().drop("event_time")
+    digest = "unhex(sha2(to_json(struct(*)), 256)) AS digest"
+    timed = thinned.selectExpr("*", f"{as_instant(time)} AS event_time", digest)
+    key = ["event_time", "digest"]
+    return timed.withWatermark("event_time", delay).dropDuplicates(key).drop(*key)
 
 
 class LiveDistinctTweets:

@@ -7,20 +7,22 @@ as they appear. What is already stored decides what is new; no state is held in
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.ingest import bars
+from tickertone.ingest import RUN_HOURS, bars
 from tickertone.ingest.companies import follow_watchlist
 from tickertone.ingest.intake import Delivery, take_in
 from tickertone.ingest.news import news_delivery
 from tickertone.ingest.posts import describe_posts, load_posts
 from tickertone.ingest.sheets import tweet_delivery
 from tickertone.models import Scorer
+from tickertone.operators.keys import latest
+from tickertone.sources.folded import TOLERATED_WRITES, FoldedTable
 from tickertone.sources.inputs import Source
-from tickertone.sources.keyed import TOLERATED_WRITES, KeyedTable
-from tickertone.sources.table import Days
+from tickertone.sources.table import Batch, Days
 from tickertone.sources.warehouse import Warehouse
 from tickertone.streaming.files import for_each_batch
 
@@ -41,9 +43,8 @@ class LiveBars:
         self._source = source
         self._request = request
         self._folder = f"{warehouse.folder}/live_bars"
-        self._table = KeyedTable(
-            warehouse.spark, self._folder, _LIVE_BARS, bars.BAR_KEY, "bar_time", bars.FETCH_ORDER
-        )
+        last_fetched = partial(latest, keys=bars.BAR_KEY, order=bars.FETCH_ORDER)
+        self._table = FoldedTable(warehouse.spark, self._folder, _LIVE_BARS, last_fetched)
 
     def start(self, raw_bars: DataFrame, every: str | None = None) -> StreamingQuery:
         return for_each_batch(raw_bars, self._load, f"{self._folder}/_progress", every)
@@ -51,11 +52,11 @@ class LiveBars:
     def read(self) -> DataFrame:
         return bars.describe_bars(self._table.read(), self._warehouse.company.read())
 
-    def _load(self, batch: DataFrame, load: str) -> None:
+    def _load(self, rows: DataFrame, batch: Batch) -> None:
         def store(accepted: DataFrame, days: Days) -> int:
-            return self._table.upsert(bars.last_revisions(accepted), load)
+            return self._table.add(bars.last_revisions(accepted), batch)
 
-        delivery = bars.bar_delivery(batch, self._request)
+        delivery = bars.bar_delivery(rows, self._request)
         take_in(self._warehouse, delivery, follow_watchlist(self._warehouse, self._source), store)
 
 
@@ -63,12 +64,15 @@ class _LivePosts:
     """Appends a feed's new posts and their analyses to the warehouse, batch by batch."""
 
     _origin: str
-    _deliver: Callable[[DataFrame], Delivery]
+    _deliver: Callable[[DataFrame, int], Delivery]
 
-    def __init__(self, warehouse: Warehouse, source: Source, scorer: Scorer):
+    def __init__(
+        self, warehouse: Warehouse, source: Source, scorer: Scorer, lookback_hours: int = RUN_HOURS
+    ):
         self._warehouse = warehouse
         self._source = source
         self._scorer = scorer
+        self._lookback_hours = lookback_hours
 
     def start(self, documents: DataFrame, every: str | None = None) -> StreamingQuery:
         progress = f"{self._warehouse.posts.path}/_progress/{self._origin}"
@@ -78,10 +82,11 @@ class _LivePosts:
         """All posts that this feed has stored, with their analyses."""
         return describe_posts(self._warehouse, origin=self._origin)
 
-    def _load(self, batch: DataFrame, load: str) -> None:
+    def _load(self, rows: DataFrame, batch: Batch) -> None:
         followed = follow_watchlist(self._warehouse, self._source)
-        load_posts(self._warehouse, self._deliver(batch), followed, self._scorer)
-        with self._warehouse.post_lock:
+        delivery = self._deliver(rows, self._lookback_hours)
+        load_posts(self._warehouse, delivery, followed, self._scorer)
+        with self._warehouse.lock("tweet_headline"):
             self._warehouse.posts.compact(TOLERATED_WRITES)
             self._warehouse.analysis.compact(TOLERATED_WRITES)
 
