@@ -148,7 +148,7 @@ def _published_forecasts(draw: random.Random) -> list[tuple]:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """All thirteen tables, with nulls, repeats, orphans, huge ids, bad times and several scripts."""
+    """All tables, with nulls, repeats, orphans, huge ids, bad times and several scripts."""
     draw = random.Random(seed)
     return {
         "company": [

@@ -37,7 +37,9 @@ def test_a_stream_run_twice_counts_its_files_once(spark, odd_source, tmp_path):
     assert_matches_sql(counts, odd_source, expected)
 
 
-@pytest.mark.parametrize("job", ["top_mentioned_stocks", "price_history", "sentiment_calendar_wide"])
+@pytest.mark.parametrize(
+    "job", ["top_mentioned_stocks", "price_history", "sentiment_calendar_wide"]
+)
 def test_example_days_and_tickers_are_never_assumed(job, capsys):
     with pytest.raises(SystemExit):
         main([job, "any folder"])

@@ -150,7 +150,7 @@ def test_a_catch_up_recovers_once_and_every_bad_row_is_quarantined(spark, tmp_pa
             *(bar(n, f"Apr-05-24 {t}", "15m") for n, t in enumerate(["03:45", "04:00", "09:30"])),
         ],
         news_pages=[(1, "A", FETCHED, page(*stories)), (2, "B", FETCHED, page(stories[0]))],
-        tweet_sheets=[sheet(7, (old, "old"), (old, "old"), (older, "x"), ("soon", "x"), (old, None))],
+        tweet_sheets=[sheet(7, *[(old, "old")] * 2, (older, "x"), ("soon", "x"), (old, None))],
     )
     catch_up = partial(loads.catch_up_load, spark, source, tmp_path / "w", 12, "15m")
     gains = [("prices", 1, 1, at("04-05 04:00")), ("news", 1, 1, old), ("tweets", 0, 2, old)]

@@ -71,7 +71,7 @@ PIECES = """<table>|</table>|<tr>|<TR class="a">|</tr>|<td align=right>|<td ALIG
 |<a class="tab-link-news"/>|<div class="news-link-right">|</div>|<span>|</span >|<span/>|<br>|<br/>|
 |<b>|</b>|<!-- <tr> -->|<script>a<tr></script>|<p title="<tr>">|x|(y)|&amp;|&nbsp;|&#x27;|1 < 2"""
 PREAMBLE = """<title/>|<title>a</title>|<script src="a.js"/>|<script src=a.js/></script>|<style\n/>|
-|<script x='>'>1<2</script>|</p id=news-table>|<textarea />|<!doctype html>|<br id=news-table>|<p>"""
+|<script x='>'>1<2</script>|</p id=news-table>|<textarea />|<!doctype html>|<br id=news-table>"""
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -129,6 +129,6 @@ def test_a_page_that_cannot_be_read_is_quarantined_beside_the_others(spark, tmp_
 
 
 def test_many_splits_of_pages_are_parsed_once_and_never_shuffled(spark):
-    fields = "id AS page_id", "'A' AS ticker", "localtimestamp() AS fetched_at", "string(id) AS html"
+    fields = "id page_id", "'A' ticker", "localtimestamp() fetched_at", "string(id) html"
     plan = plan_of(news.news_delivery(spark.range(0, 99, 1, 64).selectExpr(*fields)).rows)
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

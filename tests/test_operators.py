@@ -80,3 +80,36 @@ def test_the_training_share_is_counted_exactly(spark):
     assert_rows(split.where("is_train").groupBy("key").count(), [(1, 4), (2, 29)])
     with pytest.raises(ValueError):
         series.with_split(rows, KEY, 80)
+
+
+def test_error_metrics_and_their_corner_cases(spark):
+    pairs = {"plain": [(1, 1), (2, 2), (3, 5)], "lone": [(1, 3)]}
+    pairs |= {"flat hit": [(2, 2), (2, 2)], "flat miss": [(2, 3), (2, 1)]}
+    rows = [(key, *pair) for key, of_key in pairs.items() for pair in of_key]
+    predictions = frame(spark, "key string, actual double, predicted double", rows)
+    expected = [
+        ("plain", 3, 2 / 3, 4 / 3, math.sqrt(4 / 3), -1.0),
+        ("lone", 1, 2.0, 4.0, 2.0, None),
+        ("flat hit", 2, 0.0, 0.0, 0.0, 1.0),
+        ("flat miss", 2, 1.0, 1.0, 1.0, 0.0),
+    ]
+    assert_rows(regression_metrics(predictions, KEY), expected)
+
+
+@few_examples
+@given(timed_rows, timed_rows, st.sampled_from([20, 120, 1440]))
+def test_each_event_gets_the_latest_quote(spark, events, quotes, slot_minutes):
+    events, quotes = [*events, (None, at("03-10")), (9, at("03-10"))], set(quotes[:12])
+    joined = join_latest(
+        frame(spark, "key bigint, time timestamp_ntz", events),
+        frame(spark, "key bigint, since timestamp_ntz", quotes),
+        "key",
+        "time",
+        "since",
+        slot_minutes,
+    )
+    expected = [
+        (key, time, max((t for k, t in quotes if k == key and t <= time), default=None))
+        for key, time in events
+    ]
+    assert_rows(joined, expected)

@@ -74,7 +74,7 @@ def test_sheet_files_are_matched_by_header_name(spark, tmp_path):
 def test_a_long_sheet_file_is_read_in_short_grids(spark, tmp_path):
     n_rows = 2 * GRID_ROWS + 5
     folder = tmp_path / "my 100% landing"
-    save_sheet(folder / "stock_tweets/a b%20.csv", [["Tweet"], *([n] for n in range(1, n_rows + 1))])
+    save_sheet(folder / "stock_tweets/a b%20.csv", [["Tweet"], *([n + 1] for n in range(n_rows))])
     sizes = sheet_files.read_sheet_folder(spark, folder).selectExpr("size(grid) - 1")
     assert_rows(sizes, [(GRID_ROWS,), (GRID_ROWS,), (5,)])
     rows = sheet_files.read_tweet_files(spark, folder).select("row_no", "tweet")

@@ -88,7 +88,8 @@ def test_of_writers_that_commit_at_the_same_moment_exactly_one_wins(spark, tmp_p
 
     monkeypatch.setattr(Table, "_commit", held)
     with ThreadPoolExecutor(4) as pool:
-        writes = [pool.submit(Table(spark, tmp_path).append, spark.range(n, n + 1)) for n in range(4)]
+        rows = [spark.range(n, n + 1) for n in range(4)]
+        writes = [pool.submit(Table(spark, tmp_path).append, row) for row in rows]
     assert sum(isinstance(write.exception(), FileExistsError) for write in writes) == 3
     winners = [(n,) for n, write in enumerate(writes) if not write.exception()]
     assert rows_of(Table(spark, tmp_path).read()) == winners
@@ -99,7 +100,7 @@ def test_finding_the_last_of_many_versions_takes_few_probes(spark, tmp_path, mon
     for number in range(1, 3001):
         (tmp_path / f"_versions/{number:010d}.json").write_text(f'{{"number": {number}}}')
     probes, has = [], Folder.has
-    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.setattr(Folder, "has", lambda self, name: probes.append(name) or has(self, name))
     monkeypatch.delattr(Folder, "names")
     table = Table(spark, tmp_path)
     assert table.version().number == 3000 and len(probes) < 50

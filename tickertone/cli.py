@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
@@ -102,18 +102,23 @@ def _add_job(commands: Any, name: str, job: Callable[..., DataFrame]) -> None:
             command.add_argument(flag, default=parameter.default, help=about, **option)
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> None:
     """Run the job that ``arguments`` name, by default those of the process, and show its result."""
+    offered = offered or jobs()
     parser = argparse.ArgumentParser(prog="tickertone")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         _add_job(commands, name, job)
     given = vars(parser.parse_args(arguments))
     name, source, show, save, as_csv = map(given.pop, ("job", "source", "show", "save", "csv"))
 
     spark = spark or session_builder(f"tickertone {name}").getOrCreate()
     try:
-        result = jobs()[name](spark, source if len(source) > 1 else source[0], **given)
+        result = offered[name](spark, source if len(source) > 1 else source[0], **given)
     except FileNotFoundError as error:
         parser.exit(2, f"tickertone {name}: {error}\n")
     if save:

@@ -13,7 +13,7 @@ from tickertone.schemas import MAX_NAME_LENGTH, MAX_SECTOR_LENGTH, MAX_TICKER_LE
 from tickertone.sources.inputs import Source, read_tables
 from tickertone.sources.warehouse import Warehouse
 
-# Spark ignores whatever follows a JSON value. So a profile is read in an array, ahead of an end mark
+# Spark ignores whatever follows a JSON value. So a profile is read in an array, ahead of a mark
 # that no text can contain: its own digest. Only a text of exactly one value leaves the mark second.
 _END_MARK = "sha2(info_json, 256)"
 _PROFILES = f"""from_json(

@@ -44,7 +44,8 @@ def take_in(
 
     def quarantine(rejected: DataFrame, days: Days) -> None:
         if days:
-            warehouse.quarantine(delivery.feed, rejected.drop("company_id"), delivery.row_keys, days)
+            rejected = rejected.drop("company_id")
+            warehouse.quarantine(delivery.feed, rejected, delivery.row_keys, days)
 
     with settled(
         lookup(delivery.rows, followed, ["ticker"]).withColumn("reason", reason),

@@ -34,6 +34,7 @@ def missed_days(traded: DataFrame) -> DataFrame:
     calendar = market_calendar(traded).selectExpr("*", "max(day_no) OVER () AS last_day_no")
     own = "PARTITION BY company_id"
     before_next = f"lead(day_no - int(is_market_day)) OVER ({own} ORDER BY date)"
+    between = "sequence(day_no + 1, last_missed)"
     missed = (
         traded.join(calendar, "date")
         .selectExpr(
@@ -42,7 +43,7 @@ def missed_days(traded: DataFrame) -> DataFrame:
             f"max(date) OVER ({own}) AS last_traded",
         )
         .where("last_missed > day_no")
-        .selectExpr("company_id", "last_traded", "explode(sequence(day_no + 1, last_missed)) day_no")
+        .selectExpr("company_id", "last_traded", f"explode({between}) AS day_no")
     )
     gap = f"day_no - row_number() OVER ({own} ORDER BY day_no) AS gap"
     dated = missed.join(calendar.where("is_market_day"), "day_no")

@@ -206,7 +206,9 @@ def catch_up_load(
     _load_feeds(store, source, followed, scorer, BarRequest(interval, lookback_hours), run_at)
 
     bars = store.price.read_above("price_id", old_bars).selectExpr(
-        "'prices' AS feed", "company_id", f"CASE WHEN price_id > {due_bars}L THEN bar_time END AS at"
+        "'prices' AS feed",
+        "company_id",
+        f"CASE WHEN price_id > {due_bars}L THEN bar_time END AS recovered",
     )
     posts = store.posts.read_above("tweet_id", old_posts).selectExpr(
         "if(origin = 'news', 'news', 'tweets')",
@@ -214,10 +216,10 @@ def catch_up_load(
         f"CASE WHEN tweet_id > {due_posts}L THEN post_time END",
     )
     figures = {
-        "n_scheduled": "count_if(at IS NULL)",
-        "n_recovered": "count(at)",
-        "first_recovered": "min(at)",
-        "last_recovered": "max(at)",
+        "n_scheduled": "count_if(recovered IS NULL)",
+        "n_recovered": "count(recovered)",
+        "first_recovered": "min(recovered)",
+        "last_recovered": "max(recovered)",
     }
     gains = bars.union(posts).groupBy("feed", "company_id").agg(*named(**figures))
     return gains.join(store.company.read(), "company_id").select("feed", "ticker_symbol", *figures)

@@ -57,7 +57,7 @@ class FoldedTable:
     def add(
         self, rows: DataFrame, batch: Batch | None = None, covers: list[str] | None = None
     ) -> int:
-        """Add rows, whose missing columns are null, and return how many. A ``batch`` counts once."""
+        """Add rows, with null for missing columns, and give how many. A ``batch`` counts once."""
         n_rows = self.parts.append(rows.to(self._schema), batch, covers)
         self.parts.compact(self._tolerated_writes, self.fold)
         return n_rows

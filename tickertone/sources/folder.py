@@ -48,7 +48,7 @@ class Folder:
         return Folder(self._spark, whole.getParent().toString()), whole.getName()
 
     def lock(self, name: str) -> threading.Lock:
-        """The lock on a name that all jobs of this application share, however they spell the path."""
+        """The lock on a name, shared by all jobs of this application."""
         whole = self._files.makeQualified(self._at(name)).toString()
         return _LOCKS.setdefault(whole, threading.Lock())
 

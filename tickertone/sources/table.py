@@ -113,7 +113,7 @@ class Table:
         return self.version().highest.get(id_column, 0)
 
     def has_batch(self, batch: Batch) -> bool:
-        """Whether a batch has been appended. Another writer's numbers say nothing, so it is refused."""
+        """Whether a batch has been appended. A batch of another writer is refused."""
         version = self.version()
         if version.writer not in (None, batch.writer):
             raise ValueError(
@@ -150,7 +150,7 @@ class Table:
         since: date | None = None,
         skipping: Collection[str] = (),
     ) -> DataFrame:
-        """The rows as of now: optionally of some ``days``, ``since`` one, or ``skipping`` writes."""
+        """The present rows: optionally of some ``days``, ``since`` one, or ``skipping`` writes."""
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"There is no table at {self.path}.")

@@ -58,7 +58,7 @@ class Warehouse:
         self.predictions = Export(spark, f"{self.folder}/predictions")
 
     def lock(self, name: str) -> threading.Lock:
-        """What a job holds from reading a table to writing it. That of the posts covers analyses."""
+        """What a job holds from reading a table to writing it. The posts' lock covers analyses."""
         return Folder(self.spark, self.folder).lock(name)
 
     def table(self, name: str) -> Table:
