@@ -9,7 +9,11 @@ from hypothesis import strategies as st
 
 from tests.llm.support import bag, documents
 from tests.support import assert_rows, sample_tables
-from tickertone.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, repeated_fingerprints
+from tickertone.llm.exact_dedup import (
+    drop_exact_duplicates,
+    exact_duplicates,
+    repeated_fingerprints,
+)
 from tickertone.llm.queries import exact_duplicate_groups
 from tickertone.llm.quotient_filter import QuotientFilter
 from tickertone.llm.sql import EQUAL_TEXT_GROUPS

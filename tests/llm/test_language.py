@@ -47,7 +47,8 @@ def test_new_sentences_and_odd_texts(spark, profiles):
 
 
 def test_binding_keeps_letter_order_and_a_text_matches_its_own_prototype(spark, profiles):
-    own, mirrored, letter = evaluate(spark, [RUSSIAN, RUSSIAN[::-1], "x"], profiles.identify("text"))
+    texts = [RUSSIAN, RUSSIAN[::-1], "x"]
+    own, mirrored, letter = evaluate(spark, texts, profiles.identify("text"))
     assert own["score"] == pytest.approx(1)
     assert mirrored["score"] < 0.3
     assert letter["language"] in profiles.languages

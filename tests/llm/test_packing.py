@@ -24,8 +24,8 @@ def plain_pieces(docs, capacity):
 
 def filled_sequences(packed, capacity) -> int:
     """The number of sequences, each of which must be gapless and within the capacity."""
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    filled, places = defaultdict(int), packed.select("sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(rows_of(places)):
         assert offset == filled[sequence] and offset + length <= capacity
         filled[sequence] += length
     return len(filled)
@@ -54,10 +54,11 @@ def test_a_length_that_cannot_fit_is_refused():
 
 
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
-    rows = [(1, None), (2, ""), (3, "a " * 15), (4, "a " * 16), (None, "no id"), (5, "b c"), (5, "b c")]
-    rows.append((6, " ".join(f"word{i}" for i in range(2000))))
+    rows = [(1, None), (2, ""), (3, "a " * 15), (4, "a " * 16), (None, "no id")]
+    rows += [(5, "b c"), (5, "b c"), (6, " ".join(f"word{i}" for i in range(2000)))]
     pieces = cut_pieces(documents(spark, rows), Encoder(spark), 16)
-    packed = pack_pieces(pieces.selectExpr("*", "'old' AS offset", "7 AS shard"), 16, shard_pieces=100)
+    pieces = pieces.selectExpr("*", "'old' AS offset", "7 AS shard")
+    packed = pack_pieces(pieces, 16, shard_pieces=100)
     found = rows_of(packed)
     assert Counter(row[:5] for row in found) == Counter(plain_pieces(rows, 16))
     sequences = dict(rows_of(assemble_sequences(packed).select("sequence_id", "token_ids")))

@@ -2,7 +2,9 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.support import documents, sample
-from tests.support import rows_of
+from tests.support import rows_of, sample_tables
+from tickertone.cli import main
+from tickertone.llm.queries import JOBS
 from tickertone.llm.relational import stored
 
 
@@ -34,3 +36,8 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+
+
+def test_a_corpus_job_runs_from_the_command_line(spark, tmp_path):
+    main(["packed_layout", sample_tables("sf0.001"), "--save", str(tmp_path / "out")], spark, JOBS)
+    assert spark.read.parquet(str(tmp_path / "out")).where("piece = 0").count() == 200

@@ -26,7 +26,8 @@ def key_of(i):
 
 
 def largest_task(rows) -> int:
-    return max(bag([row[-1:] for row in rows.select("*", F.spark_partition_id()).collect()]).values())
+    placed = rows.select("*", F.spark_partition_id()).collect()
+    return max(bag([row[-1:] for row in placed]).values())
 
 
 def test_runs_respect_the_budget_and_lose_nothing():

@@ -16,7 +16,11 @@ from tickertone.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, secret_s
 RANDOM = "q7Zx2LmP9vKd4RtY8bNc3WsH6gJf"
 HEX = "9f2c4e7a1b8d3056fe4a7c21d9b0"
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def plain_spans(text):

@@ -16,7 +16,8 @@ from tickertone.llm.token_store import read_token_store, write_token_store
 from tickertone.llm.tokens import Encoder
 
 SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-ROWS = [(9, "last"), (-4, None), (2, ""), (5, "x y"), (5, "x y"), (None, "no id"), (3, "ab " * 150_000)]
+LONG = "ab " * 150_000
+ROWS = [(9, "last"), (-4, None), (2, ""), (5, "x y"), (5, "x y"), (None, "no id"), (3, LONG)]
 
 
 def as_bytes(ids):
@@ -56,7 +57,8 @@ def test_a_task_that_dies_while_writing_does_no_harm(spark, tmp_path):
 
 
 def test_one_document_is_read_alone_and_damage_is_noticed(spark, tmp_path):
-    write_token_store(documents(spark, [(1, "first"), (2, "second")]), str(tmp_path), Encoder(spark))
+    docs = documents(spark, [(1, "first"), (2, "second")])
+    write_token_store(docs, str(tmp_path), Encoder(spark))
     (frames,) = tmp_path.glob("frames/*.bin")
     # The last frame's checksum, and then the dictionary, are corrupted on purpose.
     frames.write_bytes(frames.read_bytes()[:-4] + b"\0\0\0\0")

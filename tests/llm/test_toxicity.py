@@ -34,6 +34,11 @@ def test_disguises_fold_to_the_plain_word(disguised):
     assert TextFolder()(disguised) == " idiot "
 
 
+def test_other_scripts_fold_alike_in_either_case():
+    fold = TextFolder()
+    assert fold("ВРАГ НАРОДА ΗΛΙΘΙΟΣ") == fold("враг народа ηλιθιος")
+
+
 @pytest.mark.parametrize(
     "text, terms",
     [
@@ -60,8 +65,8 @@ def test_the_automaton_finds_what_a_plain_search_finds(words):
 
 
 def test_scores_fall_with_length_and_odd_texts_score_zero(spark):
-    texts = ["you idiot", "you idiot " + "fine " * 100, "fine " * 200_000 + "idiot", "fine", "", None]
-    found = evaluate(spark, texts, LEXICON.score("text"))
+    texts = ["you idiot", "you idiot " + "fine " * 100, "fine " * 200_000 + "idiot"]
+    found = evaluate(spark, [*texts, "fine", "", None], LEXICON.score("text"))
     scores = [one["score"] for one in found]
     assert found[0]["density"] == pytest.approx(1 / 52)
     assert 1 > scores[0] > scores[1] > 0.3 > scores[2] >= 0 and scores[3:] == [0, 0, 0]
@@ -82,7 +87,8 @@ def test_terms_and_exceptions_are_learnt_and_copies_add_no_evidence(spark):
     clean = [text("grob stone") for _ in range(8)] + [text() for _ in range(300)] + [None, ""]
     docs = documents(spark, [*enumerate(toxic + clean), (None, "zank")])
     marks = [(i, int(i < len(toxic))) for i in range(len(toxic + clean))]
-    labels = spark.createDataFrame([*marks, (0, 0), (60, None), (None, 1)], "doc_id long, toxic int")
+    marks += [(0, 0), (60, None), (None, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     lexicon = learn_lexicon(docs, labels)
     assert {term.rstrip("*") for term in lexicon.terms} == {"grob", "zank"}
     assert lexicon.exceptions == ("grob stone",)
@@ -105,7 +111,7 @@ def test_too_little_evidence_gives_no_terms(spark):
 def test_held_out_documents_are_classified_well(spark):
     truth = {row["doc_id"]: row["toxic"] for row in sample("labels", "sf0.1")}
     found = rows_of(toxicity_scores(spark, sample_tables("sf0.1")))
-    assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, _, score, predicted, _ in found)
+    assert all(0 <= score <= 1 and label == (score >= 0.3) for _, _, score, label, _ in found)
     outcomes = bag([(truth[row[0]], row[3]) for row in found if row[1] and row[0] in truth])
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) >= 0.9
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) >= 0.9

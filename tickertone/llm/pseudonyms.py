@@ -60,7 +60,8 @@ def _permuted_digits(digits: Column, permute: Permute) -> Column:
 
 def _luhn_digit(payload: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(F.reverse(payload), lambda d, i: F.when(i % 2 == 0, doubled[d]).otherwise(d))
+    last_first = F.reverse(payload)
+    terms = F.transform(last_first, lambda d, i: F.when(i % 2 == 0, doubled[d]).otherwise(d))
     return F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), F.lit(10))
 
 
@@ -141,7 +142,8 @@ def _date(value: Column, permute: Permute) -> Column:
     first, (high, low) = F.lit(FIRST_DAY), _DAY_RADICES
 
     def by_spelling(iso: Column, american: Column, dotted: Column) -> Column:
-        return F.when(value.contains("-"), iso).when(value.contains("/"), american).otherwise(dotted)
+        others = F.when(value.contains("/"), american).otherwise(dotted)
+        return F.when(value.contains("-"), iso).otherwise(others)
 
     def day_number(parts: Column) -> Column:
         orders = (0, 1, 2), (2, 0, 1), (2, 1, 0)

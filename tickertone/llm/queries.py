@@ -102,7 +102,7 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None =
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the rules' own."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest by rule."""
 
     def listed(spans: Column) -> Column:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -145,3 +145,20 @@ def source_mix(spark: SparkSession, folder: str, mix: Mix = TRAINING_MIX) -> Dat
 
 def _count_of(kind: str, kinds: Column) -> Column:
     return F.size(F.filter(kinds, lambda own: own == kind)).cast("long").alias(f"n_{kind}")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_predictions,
+        exact_duplicate_groups,
+        near_duplicate_groups,
+        toxicity_scores,
+        pseudonymised_documents,
+        secret_findings,
+        source_mix,
+        packed_layout,
+        stored_token_ids,
+        embedding_neighbours,
+    )
+}

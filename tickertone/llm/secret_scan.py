@@ -1,4 +1,4 @@
-"""Finding credentials in texts by known shapes and by sliding-window entropy, in Spark SQL alone."""
+"""Finding credentials by known shapes and by sliding-window entropy, in Spark SQL alone."""
 
 from __future__ import annotations
 

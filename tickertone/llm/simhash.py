@@ -132,7 +132,8 @@ def spanning_links(
     axes = F.array(*(F.array(*(_mask(range(b, b + segment_bits)) for b in g)) for g in grids))
     above = F.transform(axes[F.col("grid")], lambda axis: cell.bitwiseOR(one_more.bitwiseAND(axis)))
     boxes = blocks.drop("members")
-    visits = boxes.select("*", F.posexplode(F.array_union(F.array(cell), above)).alias("step", "to"))
+    visited = F.array_union(F.array(cell), above)
+    visits = boxes.select("*", F.posexplode(visited).alias("step", "to"))
 
     meets = F.expr(f"""
         a.grid = b.grid AND a.to = b.cell

@@ -112,7 +112,7 @@ def read_token_store(spark: SparkSession, path: str, where: Column | str = "true
     with files.open_input_file(f"{root}/dictionary.zstd") as source:
         dictionary = source.read()
     if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
-        raise ValueError(f"The dictionary in {path} is not the one that the store was written with.")
+        raise ValueError(f"The dictionary in {path} is not the one that wrote the store.")
 
     def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +150,7 @@ def _sample(docs: DataFrame, encoder: Encoder, id_type: str, size: int) -> list[
 
 
 def _trained(samples: list[bytes], size: int) -> bytes:
-    """A dictionary of at most ``size`` bytes. Samples too few to train on serve as one themselves."""
+    """A dictionary of at most ``size`` bytes. Samples too few to train on serve as they are."""
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=6).as_bytes()
     except zstandard.ZstdError:

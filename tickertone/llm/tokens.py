@@ -44,7 +44,7 @@ class Encoder:
     def encode(
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For runs of ``encodable`` rows: their ids, their tokens end to end, and the n + 1 bounds."""
+        """For runs of ``encodable`` rows: their ids, their tokens end to end, and the bounds."""
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
         shared = self._shared.value
         if "tokenizer" not in shared:

@@ -1,4 +1,4 @@
-"""Toxicity scores from a weighted lexicon, matched by Aho-Corasick in texts stripped of disguises."""
+"""Toxicity scores from a weighted lexicon, matched by Aho-Corasick after undoing disguises."""
 
 from __future__ import annotations
 
@@ -16,32 +16,32 @@ from pyspark.sql import functions as F
 from tickertone.llm.batches import in_runs
 from tickertone.llm.letters import letter_table, spaced_words
 
-# Cyrillic, Greek and phonetic letters that pass for Latin ones.
+# Cyrillic, Greek and phonetic letters that pass for Latin ones, in small or in capital form.
 HOMOGLYPHS = {
-    "a": "аАαΑɑ",
-    "b": "ВΒЬ",
-    "c": "сСς",
+    "a": "аαɑ",
+    "b": "вьβ",
+    "c": "с",
     "d": "ԁ",
-    "e": "еЕεΕ",
+    "e": "еε",
     "g": "ɡ",
-    "h": "һНΗ",
-    "i": "іІιΙıİ",
-    "j": "јЈ",
-    "k": "кКκΚ",
-    "l": "ӏӀ",
-    "m": "мМΜ",
-    "n": "пηΝ",
-    "o": "оОοΟ",
-    "p": "рРρΡ",
+    "h": "нһ",
+    "i": "іιı",
+    "j": "ј",
+    "k": "кκ",
+    "l": "ӏ",
+    "m": "мμ",
+    "n": "пη",
+    "o": "оο",
+    "p": "рρ",
     "q": "ԛ",
-    "s": "ѕЅ",
-    "t": "тТτΤ",
+    "s": "ѕ",
+    "t": "тτ",
     "u": "υ",
     "v": "ν",
     "w": "ԝω",
-    "x": "хХχΧ",
-    "y": "уУγΥ",
-    "z": "Ζ",
+    "x": "хχ",
+    "y": "уγ",
+    "z": "ζ",
 }
 # Digits and signs that are typed in place of letters.
 SUBSTITUTIONS = str.maketrans("01345789@$!", "oieastbgasi")
@@ -60,9 +60,9 @@ class TextFolder:
 
     def __call__(self, text: str) -> str:
         if not text.isascii():
-            text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text))
-        words = spaced_words(_STAND_INS.sub(_as_letters, text), self._table)
-        return words.tobytes().decode("utf-32-le").lower()
+            text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text).lower())
+        words = spaced_words(_STAND_INS.sub(_as_letters, text.lower()), self._table)
+        return words.tobytes().decode("utf-32-le")
 
 
 def _as_letters(run: re.Match) -> str:
