@@ -82,7 +82,7 @@ def test_a_crowd_of_equal_vectors_gives_the_smallest_ids_across_blocks(spark):
     vectors[::3] = 5 * vectors[0]
     rows = spark.createDataFrame(pa.table({"vec_id": range(900), "embedding": list(vectors)}))
     asked = rows.where("vec_id % 30 = 0")
-    found = nearest_neighbours(asked, rows, 3, block_queries=8, block_values=3000)
+    found = nearest_neighbours(asked, rows, 3, block_values=400)
     assert sorted(rows_of(found.drop("score"))) == [
         (query, rank, other)
         for query in range(0, 900, 30)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.collisions import CollisionSearch, TopK
 
+_QUERIES_AT_ONCE = 1024
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -18,7 +21,6 @@ def nearest_neighbours(
     k: int,
     search: CollisionSearch = CollisionSearch(),
     exclude_self: bool = True,
-    block_queries: int = 1024,
     block_values: int = 1 << 21,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -27,9 +29,9 @@ def nearest_neighbours(
 
     The score is the exact inner product in double precision; ties go to the smaller id. With
     ``exclude_self``, a query does not find rows of its own id. It gets fewer than ``k`` only if
-    there are fewer. Both sides are dealt into blocks by hash, of about ``block_queries`` queries
-    and ``block_values`` vector components, so a cluster of equal vectors is spread like any other.
-    Each pair of blocks is one search, and only its ``k`` best per query are shuffled on.
+    there are fewer. Both sides are dealt by hash into blocks of at most about ``block_values``
+    vector components, so a cluster of equal vectors is spread like any other. Each pair of blocks
+    is one search, and only its ``k`` best per query are shuffled on.
 
     Rows take no part if their id or vector is null, or the vector is empty, zero, or has a null or
     non-finite component. Shorter vectors are padded with zeros. A repeated vector is found each
@@ -39,18 +41,24 @@ def nearest_neighbours(
         raise ValueError("k must be 1 or more.")
     vectors = _usable(vectors, id_column, vector_column)
     queries = _usable(queries, id_column, vector_column)
-    n_query_blocks = math.ceil(queries.count() / block_queries)
-    n_blocks = math.ceil((vectors.agg(F.sum(F.size("vector"))).first()[0] or 0) / block_values)
+    n_blocks, n_query_blocks = (_block_count(rows, block_values) for rows in (vectors, queries))
+    # Few queries are still cut finely enough to give every core a search.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_query_blocks = max(n_query_blocks, math.ceil(cores / n_blocks))
     queries = queries.groupBy("id").agg(F.max("vector").alias("vector"))
 
     def search_block(asked: pa.Table, block: pa.Table) -> pa.Table:
-        query_ids = asked["id"].to_numpy()
-        best = TopK(k, len(asked), query_ids if exclude_self else None)
+        found = [_FOUND.empty_table()]
         if len(asked) and len(block):
             both = _matrix(pa.concat_arrays([*asked["vector"].chunks, *block["vector"].chunks]))
-            search.search(both[: len(asked)], both[len(asked) :], block["id"].to_numpy(), best)
-        found = query_ids[best.queries], best.ids, best.scores
-        return pa.table(list(found), ["query_id", "vec_id", "score"])
+            wanted, offered = np.split(both, [len(asked)])
+            for start in range(0, len(asked), _QUERIES_AT_ONCE):
+                run = slice(start, start + _QUERIES_AT_ONCE)
+                query_ids = asked["id"][run].to_numpy()
+                best = TopK(k, len(query_ids), query_ids if exclude_self else None)
+                search.search(wanted[run], offered, block["id"].to_numpy(), best)
+                found.append(pa.table([query_ids[best.queries], best.ids, best.scores], _FOUND))
+        return pa.concat_tables(found)
 
     asked = queries.select("*", _own(n_query_blocks).alias("i"), _every(n_blocks).alias("j"))
     blocks = vectors.select("*", _every(n_query_blocks).alias("i"), _own(n_blocks).alias("j"))
@@ -70,12 +78,16 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & (F.log(squares) < math.inf))
 
 
+def _block_count(rows: DataFrame, block_values: int) -> int:
+    return math.ceil((rows.agg(F.sum(F.size("vector"))).first()[0] or 1) / block_values)
+
+
 def _own(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("id", "vector"), F.lit(max(n_blocks, 1))).cast("int")
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(n_blocks)).cast("int")
 
 
 def _every(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(max(n_blocks - 1, 0))))
+    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
