@@ -62,6 +62,15 @@ def test_running_total_splits_a_hot_key(spark):
         assert largest_task(found) < 1500
 
 
+def test_running_totals_are_the_same_after_all_shuffle_output_is_lost(spark):
+    with configured(spark, UNMERGED):
+        found = with_running_total(skewed(spark), "total", F.col("id"), ["id"])
+        before = bag(found)
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert bag(found) == before and (2999, 0, 2999 * 1500) in before
+
+
 def test_look_up_serves_hot_and_other_keys_alike(spark):
     with configured(spark, UNMERGED):
         rows = skewed(spark)

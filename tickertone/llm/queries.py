@@ -27,7 +27,8 @@ _TRIAL_KEY = "a public key for trial runs"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    """The documents, with a small table spread over all cores for the work in Python."""
+    return spread(_table(spark, folder, "documents"), "doc_id")
 
 
 def is_held_out() -> Column:
@@ -37,14 +38,14 @@ def is_held_out() -> Column:
 
 def embedding_neighbours(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` largest inner products with other rows, for every id that 20 divides."""
-    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k)
 
 
 def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Every document's toxicity and the terms behind it, by a lexicon learnt from the labels."""
     docs = read_documents(spark, folder)
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out())
+    labels = _table(spark, folder, "labels").where(~is_held_out())
     scored = docs.select("doc_id", learn_lexicon(docs, labels).score("text").alias("found"))
     return scored.select(
         "doc_id",
@@ -96,7 +97,7 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None =
     new = pseudonymise("text", key or _TRIAL_KEY).alias("new")
     kinds = F.col("new.kinds")
     counts = [_count_of(kind, kinds) for kind in FORMATS]
-    rewritten = read_documents(spark, folder).select("doc_id", new)
+    rewritten = _table(spark, folder, "documents").select("doc_id", new)
     total = F.size(kinds).cast("long").alias("n_replaced")
     return rewritten.select("doc_id", "new.text", total, *counts)
 
@@ -110,8 +111,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
     kinds, spans = [rule.kind for rule in RULES], F.col("found")
     by_rule = F.filter(spans, lambda span: span.kind.isin(kinds))
-    scanned = read_documents(spark, folder).select("doc_id", secret_spans("text").alias("found"))
-    return scanned.select(
+    docs = _table(spark, folder, "documents")
+    return docs.select("doc_id", secret_spans("text").alias("found")).select(
         "doc_id",
         *(_count_of(kind, spans.kind) for kind in kinds),
         F.sha2(listed(by_rule), 256).alias("base_sha256"),
@@ -124,8 +125,7 @@ def stored_token_ids(
 ) -> DataFrame:
     """Write all documents to a token store, and report on each from what is read back."""
     output = output or new_folder(spark, "token-store")
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    write_token_store(docs, output, Encoder(spark, tokenizer))
+    write_token_store(_table(spark, folder, "documents"), output, Encoder(spark, tokenizer))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return read_token_store(spark, output).select("doc_id", "start", "n_tokens", checksum)
 
@@ -138,11 +138,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str, mix: Mix = TRAINING_MIX) -> DataFrame:
     """How many words of every document the mix takes, beside its source's size and target."""
-    return plan_mix(read_documents(spark, folder), mix).selectExpr(
+    return plan_mix(_table(spark, folder, "documents"), mix).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
     )
 
 
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def _count_of(kind: str, kinds: Column) -> Column:
     return F.size(F.filter(kinds, lambda own: own == kind)).cast("long").alias(f"n_{kind}")
 
