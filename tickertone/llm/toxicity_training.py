@@ -17,8 +17,9 @@ from tickertone.llm.toxicity import Lexicon, Matcher, TextFolder
 
 STEM_LENGTHS = (4, 5, 6, 7)
 LONGEST_TERM = 64
-# How much evidence from clean documents makes a phrase an exception.
-MIN_EXCUSES = 5
+# The most evidence that one document gives, and how much makes a phrase an exception.
+VOTES_PER_DOCUMENT = 5
+MIN_EXCUSES = 6
 # Among millions of rare words, some stand only in toxic texts by chance. So every term is presumed
 # to have clean uses at this rate per word.
 PRESUMED_CLEAN = 1e-6
@@ -39,8 +40,8 @@ def learn_lexicon(
     """Fit a lexicon to at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
     A word or stem weighs 0 if it stands in toxic documents no more often than words in general,
-    and 1 if it surely stands nowhere else. Only uses between new neighbours count, and those of one
-    document by their square root, so neither many copies nor one long text are much evidence. A
+    and 1 if it surely stands nowhere else. Only uses between new neighbours count, and a document
+    vouches for only a few of them, so neither many copies nor one long text are much evidence. A
     stem is judged by the words that are no terms themselves. Two-word phrases with a term that
     are common in clean documents and absent from toxic ones are added to ``exceptions``.
 
@@ -146,10 +147,9 @@ def _distinct_uses(examples: DataFrame, terms: dict[str, float]) -> DataFrame:
 
 
 def _witnesses(uses: DataFrame, key: str) -> DataFrame:
-    """The evidence for each ``key`` in all examples and in the toxic ones. Decimals add exactly."""
+    """The evidence for each ``key``, in all examples and in the toxic ones."""
     per_example = uses.groupBy(key, "toxic", "example").count()
-    tallies = per_example.groupBy(key).agg(*_tallies(F.sqrt("count").cast("decimal(12,3)")))
-    return tallies.selectExpr(key, "double(n_toxic) AS n_toxic", "double(n) AS n")
+    return per_example.groupBy(key).agg(*_tallies(F.least("count", F.lit(VOTES_PER_DOCUMENT))))
 
 
 def _harmless_phrases(uses: DataFrame, limit: int) -> list[str]:
