@@ -7,6 +7,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.llm.batches import use_small_batches
 from tickertone.llm.exact_dedup import exact_duplicates
 from tickertone.llm.language import LanguageProfiles
 from tickertone.llm.mixing import Mix, plan_mix
@@ -144,6 +145,7 @@ def source_mix(spark: SparkSession, folder: str, mix: Mix = TRAINING_MIX) -> Dat
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickertone.llm.batches import text_runs
+from tickertone.llm.batches import RUN_BYTES, text_runs
 
 DEFAULT_FILE = "word_bpe_49k.json"
 CACHE_BYTES = 48 << 20
-_RUN_BYTES = 4 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
+_MAX_CHUNKS = 1024
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -50,10 +50,11 @@ class Encoder:
         if "tokenizer" not in shared:
             shared["tokenizer"] = CachingTokenizer(self.definition)
         for batch in batches:
-            for run in text_runs(batch["text"], _RUN_BYTES):
+            for run in text_runs(batch["text"], RUN_BYTES):
                 tokens, bounds = shared["tokenizer"].encode(batch["text"][run].fill_null(""))
                 ended = np.insert(tokens, bounds[1:], self.end_id)
                 yield batch["doc_id"][run], ended, bounds + np.arange(len(bounds))
+                pa.default_memory_pool().release_unused()
 
 
 def encodable(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -82,7 +83,7 @@ class CachingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache_bytes = cache_bytes
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._known = pa.schema({"word": pa.string(), "ids": _ID_LISTS}).empty_table()
         self._by_word = self._drops_white_space()
         if self._by_word:
             # No word holds a line break, so one can mark where each word's ids end.
@@ -112,22 +113,24 @@ class CachingTokenizer:
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         # Probing the few new words with the many known ones needs only a small hash table.
-        wanted_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
+        wanted_at = pc.index_in(self._known["word"], value_set=distinct)
+        remembered = self._known["ids"].filter(wanted_at.is_valid())
         places = np.full(len(distinct), -1)
-        places[wanted_at[known]] = known
+        places[wanted_at.drop_null().to_numpy()] = np.arange(len(remembered))
         missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
+        places[missing] = len(remembered) + np.arange(len(missing))
 
         new = distinct.take(missing)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new.to_pylist())])
-        found = self._ids.take(places)
-        while self._words.nbytes + self._ids.nbytes > self._cache_bytes:
-            # Common words are met early, so the latest are forgotten first.
-            kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        return found
+        encoded = self._encode_words(new.to_pylist())
+        self._remember(pa.table({"word": new, "ids": encoded}))
+        return pa.concat_arrays([*remembered.chunks, encoded]).take(places)
+
+    def _remember(self, words: pa.Table) -> None:
+        """Add words without copying the others. Common ones come early, so the latest go first."""
+        known = pa.concat_tables([self._known, words])
+        while known.nbytes > self._cache_bytes:
+            known = known[: len(known) * 7 // 8]
+        self._known = known.combine_chunks() if known["word"].num_chunks > _MAX_CHUNKS else known
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         marked = []

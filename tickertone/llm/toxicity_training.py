@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.batches import in_runs, text_runs
+from tickertone.llm.batches import RUN_BYTES, in_runs, text_runs
 from tickertone.llm.relational import stored
 from tickertone.llm.toxicity import Lexicon, Matcher, TextFolder
 
@@ -133,7 +133,7 @@ def _distinct_uses(examples: DataFrame, terms: dict[str, float]) -> DataFrame:
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(terms)
         for batch in batches:
-            for run in text_runs(batch["folded"], 4 << 20):
+            for run in text_runs(batch["folded"], RUN_BYTES):
                 found = [
                     (*words, row["toxic"], row["example"])
                     for row in batch[run].to_pylist()
