@@ -108,8 +108,8 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run DuckDB SQL, which may include the library's statements, over a source folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        for file in Path(source).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return pa.table(database.sql(expand(sql)))
 
 
