@@ -62,12 +62,11 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
     assert bag(plan_mix(docs, Mix((1, 2, 3), seed=1))) != first
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_rows_are_emitted_unchanged_as_often_as_planned(spark, broadcast_rows):
+def test_rows_are_emitted_unchanged_as_often_as_planned(spark):
     small = [(1, "a b", None, None), (1, "a b", None, None), (None, "c d", None, None)]
     rows = [*small, (2, "w " * 12, None, "large"), (3, "w " * 12, None, "unnamed"), (4, None)]
     docs = documents(spark, rows)
-    mixed = mix_documents(docs, Mix({None: 9, "large": 1}), broadcast_rows=broadcast_rows)
+    mixed = mix_documents(docs, Mix({None: 9, "large": 1}))
     assert mixed.dtypes == docs.dtypes and is_native(mixed)
     assert Counter(row[:4] for row in rows_of(mixed)) == Counter([*small * 3, rows[3]])
 

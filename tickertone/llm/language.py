@@ -107,14 +107,14 @@ class LanguageProfiles:
 def keep_identified(
     docs: DataFrame,
     profiles: LanguageProfiles,
-    min_score: float = 0.07,
+    min_score: float = 0.1,
     languages: list[str] | None = None,
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a learnt language, or in one of ``languages``.
 
-    Null texts and texts without letters go, and so do those that score below ``min_score``. The
-    default is three standard deviations of the cosine of unrelated texts at 2048 dimensions. If no
+    Null texts and texts without letters go, and so do those that score below ``min_score``. At 2048
+    dimensions, an unrelated text reaches the default with hardly any of a hundred languages. If no
     language was learnt, there is nothing to judge by, and every text with a letter stays.
     """
     if not profiles.languages:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.relational import BROADCAST_ROWS, beside_texts, look_up, with_running_total
+from tickertone.llm.relational import look_up, with_running_total
 from tickertone.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,7 +94,6 @@ def mix_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it.
 
@@ -102,7 +101,8 @@ def mix_documents(
     """
     plan = plan_mix(docs, mix, id_column, text_column, source_column)
     copies = plan.groupBy("row_hash", "doc_id").agg(F.round(F.avg("copies")).cast("int").alias("n"))
-    copies = beside_texts(copies.where("n > 0"), broadcast_rows)
+    # The plan has a row for nearly every document, so it is never broadcast.
+    copies = copies.where("n > 0").hint("shuffle_hash")
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col(id_column).alias("own_id"),
