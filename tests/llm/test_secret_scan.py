@@ -78,6 +78,11 @@ def test_entropy_adds_spans_and_the_allow_list_removes_only_those(spark):
     assert scan(spark, [f"{RANDOM}EXAMPLE"], allow_list=()) == [[("entropy_base64", 0, 35)]]
 
 
+def test_one_random_window_is_found_anywhere_in_a_long_run(spark):
+    texts = ["_" * n + RANDOM[:20] + "_" * (9000 - n) for n in (0, 4080, 4086, 4092, 8185, 9000)]
+    assert scan(spark, [*texts, "x1" * 5000]) == [*[[("entropy_base64", 0, 9020)]] * 6, []]
+
+
 def test_a_long_text_full_of_secrets_is_scanned_whole(spark):
     text = f"ü {HEX} and {RANDOM}\n" * 3000
     (spans,) = scan(spark, [text])

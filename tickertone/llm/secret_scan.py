@@ -62,6 +62,7 @@ ALLOW_LIST = (
 )
 
 _FIXED_POINT = 1 << 30
+_WINDOWS_AT_ONCE = 4096
 
 
 def secret_spans(
@@ -149,9 +150,14 @@ def _by_rule(text: Column, rule: Rule) -> Column:
 
 def _by_entropy(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+    # Stretches that overlap by a window hold every window, and bound the memory of a huge run.
+    stretch = f"(?=(.{{1,{_WINDOWS_AT_ONCE + characters.window - 1}}})).{{1,{_WINDOWS_AT_ONCE}}}"
 
     def is_secret(match: Column) -> Column:
-        is_random = peak_entropy(match.value, characters) >= characters.min_entropy
+        is_random = F.exists(
+            F.regexp_extract_all(match.value, F.lit(stretch), 1),
+            lambda part: peak_entropy(part, characters) >= characters.min_entropy,
+        )
         return F.when(match.value.rlike(allowed), False).otherwise(is_random)
 
     candidates = matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")
