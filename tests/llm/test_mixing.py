@@ -71,6 +71,18 @@ def test_rows_are_emitted_unchanged_as_often_as_planned(spark):
     assert Counter(row[:4] for row in rows_of(mixed)) == Counter([*small * 3, rows[3]])
 
 
+@pytest.mark.parametrize("repeated", [False, True])
+def test_the_emitted_rows_are_exactly_the_planned_ones(spark, repeated):
+    ids = [7] * 100 if repeated else [None, *range(1, 100)]
+    rows = [(doc_id, "a b", None, "common") for doc_id in ids]
+    rows += [(doc_id, "c d", None, "rare") for doc_id in range(100, 160)]
+    docs, mix = documents(spark, rows), Mix({"common": 1, "rare": 3})
+    emitted = rows_of(mix_documents(docs, mix).select("doc_id", "source"))
+    assert Counter(source for _, source in emitted) == {"common": 40, "rare": 120}
+    planned = rows_of(plan_mix(docs, mix).select("doc_id", "source", "copies"))
+    assert Counter(emitted) == Counter(row[:2] for row in planned for _ in range(row[2]))
+
+
 def test_tables_without_rows_or_words(spark):
     assert mix_documents(documents(spark, []), CYCLE).isEmpty()
     plan = plan_mix(documents(spark, [(1, "")]), CYCLE).drop("row_hash")

@@ -55,15 +55,54 @@ def plan_mix(
     A null or empty text has size 0 and is not taken. Null is a source like any other, and a null
     id an id like any other. Repeated rows count each time. No rows give no rows.
     """
+    measured = docs.select(*_measures(id_column, text_column, source_column))
+    sized = checkpoint(measured.withColumn("key", F.monotonically_increasing_id()))
+    return _with_copies(sized, mix).selectExpr(
+        "doc_id", "origin.label AS source", "size", "source_size", "target", "copies", "row_hash"
+    )
+
+
+def mix_documents(
+    docs: DataFrame,
+    mix: Mix,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it.
+
+    Repeated rows each get their own copies, so their source still meets its target. The texts are
+    shuffled once; a table with repeated rows is also written once, to number them.
+    """
+    measures = _measures(id_column, text_column, source_column)
+    rows = docs.select(F.struct("*").alias("row"), *measures)
+    rows = rows.withColumn("key", F.struct("doc_id", "row_hash"))
+    sized = checkpoint(rows.drop("row"))
+    if sized.groupBy("doc_id", "row_hash").count().where("count > 1").count():
+        rows = checkpoint(rows.withColumn("key", F.monotonically_increasing_id()))
+        sized = checkpoint(rows.drop("row"))
+    # The plan has a row for nearly every document, so it is never broadcast.
+    plan = _with_copies(sized, mix).where("copies > 0").select("key", "copies").hint("shuffle_hash")
+    return rows.join(plan, "key").select(F.inline(F.array_repeat("row", F.col("copies"))))
+
+
+def _measures(id_column: str, text_column: str, source_column: str) -> list[Column]:
+    """All that the plan needs to know of a row."""
     source = F.col(source_column).cast("string")
-    sized = docs.select(
+    return [
         F.col(id_column).alias("doc_id"),
         # As a struct, the null source joins like any other and sorts last.
         F.struct(source.isNull().alias("is_null"), source.alias("label")).alias("origin"),
         F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(id_column, text_column, source_column).alias("row_hash"),
-    )
-    sized = checkpoint(sized)
+    ]
+
+
+def _with_copies(sized: DataFrame, mix: Mix) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies`` to stored measures with a unique ``key``.
+
+    The key orders repeated rows, so that a great many of them are summed in several tasks.
+    """
     totals = F.sum("size").alias("source_size"), F.count("*").alias("n_rows")
     sources = _with_targets(checkpoint(sized.groupBy("origin").agg(*totals)), mix)
 
@@ -74,42 +113,11 @@ def plan_mix(
             "lot": F.xxhash64("row_hash", F.lit(mix.seed)),
         }
     )
-    laid = with_running_total(rated, "so_far", F.col("expected"), ["size", "lot"], ("origin",))
+    order = ["size", "lot", "key"]
+    laid = with_running_total(rated, "so_far", F.col("expected"), order, ("origin",))
     end = F.col("so_far") + F.pmod(F.xxhash64("origin", F.lit(mix.seed)), F.lit(_ONE_COPY))
     copies = _whole_copies(end) - _whole_copies(end - F.col("expected"))
-    return laid.select(
-        "doc_id",
-        F.col("origin.label").alias("source"),
-        "size",
-        "source_size",
-        "target",
-        copies.cast("int").alias("copies"),
-        "row_hash",
-    )
-
-
-def mix_documents(
-    docs: DataFrame,
-    mix: Mix,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    source_column: str = "source",
-) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it.
-
-    Rows equal in id, text and source cannot be told apart and get the rounded mean of their copies.
-    """
-    plan = plan_mix(docs, mix, id_column, text_column, source_column)
-    copies = plan.groupBy("row_hash", "doc_id").agg(F.round(F.avg("copies")).cast("int").alias("n"))
-    # The plan has a row for nearly every document, so it is never broadcast.
-    copies = copies.where("n > 0").hint("shuffle_hash")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col(id_column).alias("own_id"),
-        F.xxhash64(id_column, text_column, source_column).alias("own_hash"),
-    )
-    taken = rows.join(copies, F.expr("own_hash = row_hash AND own_id <=> doc_id"))
-    return taken.select(F.inline(F.array_repeat("row", F.col("n"))))
+    return laid.withColumn("copies", copies.cast("int"))
 
 
 def _whole_copies(billionths: Column) -> Column:
