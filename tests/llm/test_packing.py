@@ -73,6 +73,14 @@ def test_the_layout_does_not_depend_on_the_partitioning(spark):
     assert bag(first) == bag(second)
 
 
+def test_a_much_repeated_row_is_dealt_over_all_shards_and_packed_tightly(spark):
+    pieces = spark.range(1600).selectExpr("7 AS doc_id", "2 AS length")
+    first, second = (pack_pieces(pieces.repartition(n), 17, shard_pieces=160) for n in (1, 5))
+    per_shard = Counter(sequence % 10 for (sequence,) in rows_of(first.select("sequence_id")))
+    assert per_shard == dict.fromkeys(range(10), 160)
+    assert filled_sequences(first, 17) == 200 and bag(first) == bag(second)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), Encoder(spark))).isEmpty()
 

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.llm.relational import with_running_total
 from tickertone.llm.tokens import Encoder, as_binary, encodable
 from tickertone.runtime import checkpoint
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
+# How many equal rows go to one shard before the next shard takes its turn.
+_REPEATS_PER_TURN = 16
 
 
 def cut_pieces(
@@ -58,14 +61,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 819
     ``token_ids`` first if only the layout is wanted. Pieces are dealt by a hash of their columns
     into shards of about ``shard_pieces``, which are packed on their own, longest piece first, at a
     cost of about half a sequence each. The layout does not depend on the partitioning. Repeated
-    rows each get a place of their own. No rows give no rows.
+    rows each get a place of their own, and many of them are dealt over all shards. No rows give
+    no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     wrapped = pieces.select(
         F.struct("*").alias("piece"), F.col("length").cast("long"), F.xxhash64("*").alias("lot")
     )
-    wrapped = checkpoint(wrapped)
-    n_shards = max(math.ceil(wrapped.count() / shard_pieces), 1)
+    shards, n_shards = _dealt(wrapped, shard_pieces)
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("lot", "ascending")])
@@ -74,8 +77,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 819
         return pa.table({"piece": shard["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = StructType([wrapped.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    shards = wrapped.withColumn("shard", F.pmod("lot", F.lit(n_shards))).groupBy("shard")
-    return shards.applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")
+    packed = shards.groupBy("shard").applyInArrow(pack, schema)
+    return packed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -96,7 +99,8 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
 
     With N(g) open sequences that have a gap of g, a piece goes where the sum of all N(g) squared
     becomes smallest, the tightest gap on a tie. That keeps gaps of many sizes on offer for the
-    pieces to come. A new sequence is opened only when none has room.
+    pieces to come. A new sequence is opened only when none has room: were that always a choice,
+    many pieces of one length would be spread over half-empty sequences to keep the counts level.
     """
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"Every length must lie between 1 and {capacity}.")
@@ -120,3 +124,16 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
             open_with[gap - length].append(sequence)
         sequences[i], offsets[i] = sequence, capacity - gap
     return sequences, offsets
+
+
+def _dealt(pieces: DataFrame, shard_pieces: int) -> tuple[DataFrame, int]:
+    """The pieces with a ``shard`` drawn by their ``lot``, and the number of shards."""
+    pieces = checkpoint(pieces.withColumn("serial", F.monotonically_increasing_id()))
+    lots = pieces.groupBy("lot").count()
+    n_pieces, most_repeats = lots.agg(F.sum("count"), F.max("count")).fillna(1).first()
+    n_shards = math.ceil(n_pieces / shard_pieces)
+    shard = F.pmod("lot", F.lit(n_shards))
+    if most_repeats > _REPEATS_PER_TURN:
+        pieces = with_running_total(pieces, "nth", F.lit(1), ["serial"], ("lot",))
+        shard = (shard + F.expr(f"(nth - 1) div {_REPEATS_PER_TURN}")) % n_shards
+    return pieces.select("piece", "length", "lot", shard.alias("shard")), n_shards
