@@ -69,17 +69,8 @@ def near_duplicates(
     returned. No rows give no rows.
     """
     fingerprint = simhash(text_column, shingle_words).alias("fingerprint")
-    rows = stored(docs.select(F.col(id_column).alias("doc_id"), fingerprint), "simhashes")
-    totals = F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
-    distinct = stored(rows.groupBy("fingerprint").agg(*totals), "distinct-simhashes")
-
-    roots = connected_components(spanning_links(distinct, max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    named = with_group_totals(rooted, "root", "fingerprint", component_id=F.min("first_id"))
-    named = stored(named.select("fingerprint", "n_rows", "component_id"), "components")
-    found = look_up(rows, named, "fingerprint", "n_rows")
-    return found.select("doc_id", "fingerprint", "component_id")
+    rows = docs.select(F.col(id_column).alias("doc_id"), fingerprint)
+    return _with_components(rows, max_distance)
 
 
 def drop_near_duplicates(
@@ -92,12 +83,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each component of ``near_duplicates``, unchanged.
 
-    Rows that share an id are one document and stay or go together. Rows without an id stay.
+    Rows that share an id are each judged by their own text, so repeated rows stay or go together.
+    A row without an id stays only if no row of its component has one.
     """
-    found = near_duplicates(docs, shingle_words, max_distance, id_column, text_column)
-    copies = found.where("doc_id != component_id").selectExpr("doc_id AS copy_id")
-    copies = beside_texts(copies, broadcast_rows)
-    return docs.join(copies, docs[id_column] == copies.copy_id, "left_anti")
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    fingerprint = simhash(text_column, shingle_words).alias("fingerprint")
+    rows = docs.select(F.col(id_column).alias("doc_id"), key.alias("key"), fingerprint)
+    copies = _with_components(rows, max_distance).where("NOT doc_id <=> component_id")
+    copies = beside_texts(copies.select("key").distinct(), broadcast_rows)
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def segment_counts(fingerprint: Column, segment_bits: int) -> Column:
@@ -153,6 +148,20 @@ def spanning_links(
     return met.select("a", "b").mapInArrow(verify, "a bigint, b bigint")
 
 
+def _with_components(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Add the ``component_id`` to rows with a ``doc_id`` and a ``fingerprint``."""
+    rows = stored(rows, "simhashes")
+    totals = F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
+    distinct = stored(rows.groupBy("fingerprint").agg(*totals), "distinct-simhashes")
+
+    roots = connected_components(spanning_links(distinct, max_distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    named = with_group_totals(rooted, "root", "fingerprint", component_id=F.min("first_id"))
+    named = stored(named.select("fingerprint", "n_rows", "component_id"), "components")
+    return look_up(rows, named, "fingerprint", "n_rows").select(*rows.columns, "component_id")
+
+
 def _blocks(
     fingerprints: DataFrame, grids: list[range], segment_bits: int, block_size: int
 ) -> DataFrame:
