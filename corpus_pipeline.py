@@ -40,7 +40,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose SimHashes are linked at three bits or fewer.
 
-    Texts without words form one group. Rows that share an id stay or go together; null ids stay.
+    Texts without words form one group. Repeated rows stay or go together, and a null id is the
+    largest.
     """
     use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
