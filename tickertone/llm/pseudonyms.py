@@ -21,6 +21,17 @@ ROUNDS = 10
 FIRST_DAY = date(1900, 1, 1)
 # The years 1900 to 2099 have 17 * 4297 days.
 _DAY_RADICES = (17, 4297)
+_MONTH = "January|February|March|April|May|June|July|August|September|October|November|December"
+# The shapes of a date, each with the places of its year, month and day, and with a format that
+# takes those three and the month's name.
+_DATE_SPELLINGS = {
+    r"\d{4}-\d{2}-\d{2}": ((0, 1, 2), "%1$d-%2$02d-%3$02d"),
+    r"\d{4}/\d{2}/\d{2}": ((0, 1, 2), "%1$d/%2$02d/%3$02d"),
+    r"\d{2}/\d{2}/\d{4}": ((2, 0, 1), "%2$02d/%3$02d/%1$d"),
+    r"\d{2}\.\d{2}\.\d{4}": ((2, 1, 0), "%3$02d.%2$02d.%1$d"),
+    rf"[1-9]\d? (?:{_MONTH}) \d{{4}}": ((2, 1, 0), "%3$d %4$s %1$d"),
+    rf"(?:{_MONTH}) [1-9]\d?, \d{{4}}": ((2, 0, 1), "%4$s %3$d, %1$d"),
+}
 
 # Takes symbols and their radices, and gives the permuted symbols.
 Permute = Callable[[Column, Column], Column]
@@ -138,28 +149,32 @@ def _ipv4(value: Column, permute: Permute) -> Column:
 
 
 def _date(value: Column, permute: Permute) -> Column:
-    """A day gets the same pseudonym as 2024-12-31, 12/31/2024 and 31.12.2024."""
-    first, (high, low) = F.lit(FIRST_DAY), _DAY_RADICES
+    """A day gets the same pseudonym in every spelling, such as 12/31/2024 or 31 December 2024."""
+    first, (high, low), months = F.lit(FIRST_DAY), _DAY_RADICES, F.lit(_MONTH.split("|"))
+
+    def by_spelling(choices: Sequence[Column]) -> Column:
+        fits = (value.rlike(f"^{shape}$") for shape in _DATE_SPELLINGS)
+        return F.coalesce(*map(F.when, fits, choices))
 
-    def by_spelling(iso: Column, american: Column, dotted: Column) -> Column:
-        others = F.when(value.contains("/"), american).otherwise(dotted)
-        return F.when(value.contains("-"), iso).otherwise(others)
+    def as_number(part: Column) -> Column:
+        return F.coalesce(part.try_cast("long"), F.array_position(months, part))
 
     def day_number(parts: Column) -> Column:
-        orders = (0, 1, 2), (2, 0, 1), (2, 1, 0)
-        iso = by_spelling(*(F.concat_ws("-", *(parts[i] for i in order)) for order in orders))
+        places = by_spelling([F.lit(list(places)) for places, _ in _DATE_SPELLINGS.values()])
+        iso = F.array_join(F.transform(places, lambda place: parts[place].cast("string")), "-")
         return F.datediff(iso.try_cast("date"), first)
 
     def written(day: Column) -> Column:
-        formats = "%d-%02d-%02d", "%2$02d/%3$02d/%1$d", "%3$02d.%2$02d.%1$d"
-        return F.printf(by_spelling(*map(F.lit, formats)), F.year(day), F.month(day), F.day(day))
+        form = by_spelling([F.lit(form) for _, form in _DATE_SPELLINGS.values()])
+        return F.printf(form, F.year(day), F.month(day), F.day(day), months[F.month(day) - 1])
 
     def replace(number: Column) -> Column:
         moved = permute(F.array((number / low).cast("int"), number % low), F.lit([high, low]))
         day = F.date_add(first, let(moved, lambda new: new[0] * low + new[1]))
         return F.when(number.between(0, high * low - 1), let(day, written))
 
-    return let(let(_numbers(value, r"\d+"), day_number), replace)
+    parts = F.transform(F.regexp_extract_all(value, F.lit(r"\w+"), 0), as_number)
+    return let(let(parts, day_number), replace)
 
 
 def _email(value: Column, permute: Permute) -> Column:
@@ -186,7 +201,7 @@ FORMATS = {
     "iban": (r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": (r"\d{3}-\d{2}-\d{4}", _ssn),
-    "date": (r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4}", _date),
+    "date": ("|".join(_DATE_SPELLINGS), _date),
     "ipv4": (r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ipv4),
     "phone": (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){8,14}",
@@ -203,10 +218,10 @@ def pseudonymise(
 ) -> Column:
     """A struct of the rewritten ``text`` and the ``kinds`` of the values replaced, in order.
 
-    A pseudonym has the length and punctuation of its value and passes the same validation. A value
-    that fails validation, such as a wrong check digit or 31 February, is left as it is. With
-    ``reverse``, the same key restores the original text. A null text stays null and an empty one
-    empty, both with no kinds. A text of any length is rewritten whole.
+    A pseudonym has the punctuation of its value, its length unless a month is spelt out, and passes
+    the same validation. A value that fails validation, such as a wrong check digit or 31 February,
+    is left as it is. With ``reverse``, the same key restores the original text. A null text stays
+    null and an empty one empty, both with no kinds. A text of any length is rewritten whole.
 
     Keys derived from ``key`` appear in the query plan, so guard plans and event logs like the key.
     """
