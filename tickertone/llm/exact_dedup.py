@@ -56,8 +56,10 @@ def exact_duplicates(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "lower(hex(digest)) AS text_sha256"
     )
     routed = docs.join(suspects, is_suspect, "left_semi").withColumn("text", _normalised("text"))
+    # Ids may be null or repeated, so a number of its own spreads a large group of copies.
+    routed = checkpoint(routed.withColumn("serial", F.monotonically_increasing_id()))
     verified = with_group_totals(
-        checkpoint(routed), "text", "doc_id", keep_id=F.max("doc_id"), group_size=F.count("*")
+        routed, "text", "serial", keep_id=F.max("doc_id"), group_size=F.count("*")
     ).selectExpr("doc_id", "keep_id", "group_size", "sha2(text, 256) AS text_sha256")
     return alone.unionByName(verified).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
