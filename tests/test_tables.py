@@ -13,6 +13,7 @@ from tickertone.sources.exports import Export, publish
 from tickertone.sources.folded import FoldedTable, summed_by
 from tickertone.sources.folder import Folder
 from tickertone.sources.table import Batch, Table
+from tickertone.sources.warehouse import Warehouse
 
 
 def daily(spark, *rows):
@@ -128,6 +129,18 @@ def test_reading_some_days_prunes_folders_and_row_groups(spark, tmp_path):
     assert table.read([]).count() == 0
 
 
+def test_a_history_of_many_splits_is_imported_as_one_file_per_month(spark, tmp_path):
+    posts = spark.range(0, 120, numPartitions=20).selectExpr(
+        "id AS tweet_id",
+        "1L AS company_id",
+        "'text' AS content",
+        "make_timestamp_ntz(2024, nullif(int(id % 4), 0), 1, 0, 0, 0) AS post_time",
+    )
+    warehouse = Warehouse(spark, tmp_path).create({"tweet_headline": posts})
+    assert len(list(tmp_path.glob("tweet_headline/*/month=*/*.parquet"))) == 4
+    assert_rows(warehouse.posts.read().select(*posts.columns), posts)
+
+
 def test_writes_that_end_too_early_are_not_even_listed(spark, tmp_path):
     table = Table(spark, tmp_path, time_column="date", id_columns=["n"])
     table.append(daily(spark, ("02-01", 1), ("02-02", 2)))

@@ -78,7 +78,8 @@ class Warehouse:
                 if rows is None:
                     table.create(schema)
                 elif not table.exists():
-                    imports.append(partial(table.replace, rows.to(StructType.fromDDL(schema))))
+                    rows = _by_month(rows.to(StructType.fromDDL(schema)), table.time_column)
+                    imports.append(partial(table.replace, rows))
             side_by_side(self.spark, *imports)
         return self
 
@@ -105,3 +106,15 @@ class Warehouse:
                 known = table.read(fetch_days).select(*keys).distinct()
                 rejected = lookup(rejected, known, keys, "left_anti").selectExpr(*rejected.columns)
             return table.append(rejected)
+
+
+def _by_month(history: DataFrame, time_column: str | None) -> DataFrame:
+    """Gather a history of many splits by month, or each split would write a file for every month.
+
+    Spark cuts a large month into several tasks again.
+    """
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    if not time_column or history.rdd.getNumPartitions() <= cores:
+        return history
+    dated = history.selectExpr("*", f"trunc(date({time_column}), 'month') AS month")
+    return dated.hint("rebalance", "month").drop("month")
