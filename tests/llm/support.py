@@ -19,7 +19,8 @@ DOCUMENT = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "sou
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row rank n size copies row_hash own_id fingerprint digest suspect_id copy_id keep_id piece "
-    "length offset sequence_id found score language toxic id _lane"
+    "length offset sequence_id found score language toxic id _lane key origin lot serial terms "
+    "tfs norm members query query_id block token trains rare groups _row"
 ).split()
 
 

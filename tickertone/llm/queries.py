@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a folder with ``documents``, ``labels`` and ``embeddings``."""
+"""The corpus operators as jobs over a folder of Parquet tables, above all ``documents``."""
 
 from __future__ import annotations
 
@@ -7,22 +7,29 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.llm.alignment import align_documents, count_links, with_support
 from tickertone.llm.batches import use_small_batches
 from tickertone.llm.exact_dedup import exact_duplicates
 from tickertone.llm.language import LanguageProfiles
+from tickertone.llm.lattice import PieceModel
+from tickertone.llm.lexical_search import Bm25, search
+from tickertone.llm.likelihood import score_documents
 from tickertone.llm.mixing import Mix, plan_mix
 from tickertone.llm.neighbours import nearest_neighbours
 from tickertone.llm.packing import cut_pieces, pack_pieces
 from tickertone.llm.pseudonyms import FORMATS, pseudonymise
+from tickertone.llm.relational import stored
 from tickertone.llm.secret_scan import RULES, secret_spans
 from tickertone.llm.simhash import near_duplicates
 from tickertone.llm.token_store import read_token_store, write_token_store
+from tickertone.llm.tokenizer_pair import TokenizerPair
 from tickertone.llm.tokens import Encoder
 from tickertone.llm.toxicity_training import learn_lexicon
 from tickertone.runtime import new_folder, spread
 
 TRAINING_MIX = Mix(weights=(1, 2, 3), budget=1.0, max_epochs=3)
 SEQUENCE_TOKENS = 4096
+BENCHMARK_RANKING = Bm25(k1_tenths=8, b_percent=75)
 KEY_SETTING = "spark.tickertone.pseudonyms.secret"
 _TRIAL_KEY = "a public key for trial runs"
 
@@ -32,9 +39,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(_table(spark, folder, "documents"), "doc_id")
 
 
-def is_held_out() -> Column:
-    """The quarter of the documents that no model learns from, so that it can be graded on them."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+def is_held_out(folds: int = 4) -> Column:
+    """The one fold of the documents that a model does not learn from, so that it can be graded."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -144,6 +151,42 @@ def source_mix(spark: SparkSession, folder: str, mix: Mix = TRAINING_MIX) -> Dat
     )
 
 
+def benchmark_matches(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that BM25 ranks highest for each item of ``benchmark``."""
+    items, docs = _table(spark, folder, "benchmark"), read_documents(spark, folder)
+    return search(items, docs, k, BENCHMARK_RANKING).withColumnRenamed("query_id", "item_id")
+
+
+def likelihood_scores(
+    spark: SparkSession, folder: str, vocabulary: str | None = None, rounds: int = 2
+) -> DataFrame:
+    """Every document's log10 probability over all segmentations, beside a plain word model's."""
+    held_out, model = is_held_out(folds=7), PieceModel.from_file(vocabulary)
+    scored = score_documents(read_documents(spark, folder), model, ~held_out, rounds)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def token_alignment(
+    spark: SparkSession, folder: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    pair = TokenizerPair(spark, tokenizer_a, tokenizer_b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_documents(read_documents(spark, folder), pair).withColumn("groups", digest)
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return with_support(aligned, pair).selectExpr("doc_id", *counts, "groups AS groups_sha256")
+
+
+def vocabulary_map(
+    spark: SparkSession, folder: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None
+) -> DataFrame:
+    """For every id of one tokenizer, the ids of the other that most documents link it to."""
+    pair = TokenizerPair(spark, tokenizer_a, tokenizer_b)
+    aligned = align_documents(read_documents(spark, folder), pair).drop("groups")
+    counts = count_links(stored(aligned, "alignment", compression="zstd"), pair)
+    return counts.where("is_best").drop("is_best")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -166,5 +209,9 @@ JOBS = {
         packed_layout,
         stored_token_ids,
         embedding_neighbours,
+        benchmark_matches,
+        likelihood_scores,
+        token_alignment,
+        vocabulary_map,
     )
 }

@@ -12,14 +12,14 @@ HOT_KEYS = 10_000
 LANES = 4096
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``rows`` as a table in the shared folder.
 
     Unlike a checkpoint, it comes back with its true size and in splits that suit that size.
     """
     spark = rows.sparkSession
     path = new_folder(spark, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickertone.llm.batches import RUN_BYTES, text_runs
+from tickertone.llm.word_cache import CACHE_BYTES, WordCache
 
 DEFAULT_FILE = "word_bpe_49k.json"
-CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 32
-_MAX_CHUNKS = 1024
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -69,6 +68,16 @@ def as_binary(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
 
 
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that neither cuts nor pads texts."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class CachingTokenizer:
     """Gives the library's own ids, without special tokens added.
 
@@ -77,13 +86,8 @@ class CachingTokenizer:
     """
 
     def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache_bytes = cache_bytes
-        self._known = pa.schema({"word": pa.string(), "ids": _ID_LISTS}).empty_table()
+        self._tokenizer = load_tokenizer(definition)
+        self._cache = WordCache(self._encode_words, cache_bytes)
         self._by_word = self._drops_white_space()
         if self._by_word:
             # No word holds a line break, so one can mark where each word's ids end.
@@ -96,7 +100,7 @@ class CachingTokenizer:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        ids = self._cache.look_up(coded.dictionary)["ids"].take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _plain(self, text: str) -> list[int]:
@@ -111,32 +115,11 @@ class CachingTokenizer:
         gaps = [*" \t\n\v\f\r", "  "]
         return all(self._plain(gap.join(["", *words, ""])) == apart for gap in gaps)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        # Probing the few new words with the many known ones needs only a small hash table.
-        wanted_at = pc.index_in(self._known["word"], value_set=distinct)
-        remembered = self._known["ids"].filter(wanted_at.is_valid())
-        places = np.full(len(distinct), -1)
-        places[wanted_at.drop_null().to_numpy()] = np.arange(len(remembered))
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(remembered) + np.arange(len(missing))
-
-        new = distinct.take(missing)
-        encoded = self._encode_words(new.to_pylist())
-        self._remember(pa.table({"word": new, "ids": encoded}))
-        return pa.concat_arrays([*remembered.chunks, encoded]).take(places)
-
-    def _remember(self, words: pa.Table) -> None:
-        """Add words without copying the others. Common ones come early, so the latest go first."""
-        known = pa.concat_tables([self._known, words])
-        while known.nbytes > self._cache_bytes:
-            known = known[: len(known) * 7 // 8]
-        self._known = known.combine_chunks() if known["word"].num_chunks > _MAX_CHUNKS else known
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        marked = []
+    def _encode_words(self, distinct: pa.Array) -> dict[str, pa.Array]:
+        words, marked = distinct.to_pylist(), []
         for start in range(0, len(words), _WORDS_PER_CALL):
             marked += self._plain("\n".join(words[start : start + _WORDS_PER_CALL]) + "\n")
         marked = np.array(marked, np.uint32)
         is_mark = marked == self._tokenizer.token_to_id("\n")
         bounds = np.append(0, np.flatnonzero(is_mark) - np.arange(len(words)))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), marked[~is_mark])
+        return {"ids": pa.ListArray.from_arrays(bounds.astype(np.int32), marked[~is_mark])}
