@@ -4,7 +4,7 @@ Nothing here passes through the session's time zone, so an hour that daylight sa
 kept as written. Unreadable and impossible times give null and never fail a job.
 """
 
-_MONTHS = "array('jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec')"
+MONTHS = "array('jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec')"
 
 # The time formats of the three feeds.
 _BAR_TIME = r"r'^[A-Za-z]{3}-\d\d-\d\d \d\d:\d\d\z'"
@@ -23,7 +23,7 @@ def _on_short_date(date_text: str, hour: str, minute: str) -> str:
     month, day, year = (f"split_part({date_text}, '-', {part})" for part in (1, 2, 3))
     return (
         f"try_make_timestamp_ntz(1969 + pmod({_number(year)} - 69, 100), "
-        f"int(array_position({_MONTHS}, lower({month}))), {_number(day)}, {hour}, {minute}, 0)"
+        f"int(array_position({MONTHS}, lower({month}))), {_number(day)}, {hour}, {minute}, 0)"
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ class LexiconScorer:
     Weights are whole multiples of ``unit``, and each label's total starts at its ``baseline``.
     A word listed twice has the sum of its weights; a null word or weight counts for nothing. Up to
     ``inline_limit`` rows go into the plan and more are joined, which never changes a result.
+    ``terms`` gives what is looked up in place of a text's words.
     """
 
     def __init__(
@@ -34,7 +35,9 @@ class LexiconScorer:
         baseline: Mapping[str, int] | None = None,
         unit: float = 1.0,
         inline_limit: int = INLINE_WORDS,
+        terms: Callable[[str], str] = words,
     ):
+        self._terms = terms
         self._lexicon = lexicon
         self._baseline = [baseline[label] if baseline else 0 for label in _LABELS]
         self._unit = unit
@@ -72,7 +75,7 @@ class LexiconScorer:
         lookup = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, array<bigint>>>")
         weights = f"word_weights[int(crc32(binary(word)) % {len(buckets)})][word]"
         evidence = f"""aggregate(
-            array_compact(transform({words(text)}, word -> {weights})),
+            array_compact(transform({self._terms(text)}, word -> {weights})),
             array(0L, 0L, 0L),
             (total, w) -> array(total[0] + w[0], total[1] + w[1], total[2] + w[2]))"""
         weighed = rows.withColumn("word_weights", lookup).selectExpr("*", f"{evidence} AS evidence")
@@ -86,4 +89,4 @@ class LexiconScorer:
             weighed = found.join(self._lexicon, "word")
             return weighed.groupBy("text_key").agg(*named(evidence=f"array({totals})"))
 
-        return join_by_text(rows, text, evidence)
+        return join_by_text(rows, text, evidence, self._terms)

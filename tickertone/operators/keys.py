@@ -80,13 +80,15 @@ def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return rows.where(f"{key} IS NULL").unionByName(dangling(rows, parents, key))
 
 
-def with_new_ids(rows: DataFrame, id_column: str, above: int, keys: Sequence[str]) -> DataFrame:
+def with_new_ids(
+    rows: DataFrame, id_column: str, above: int, keys: Sequence[str], lanes: int = ID_LANES
+) -> DataFrame:
     """Give rows, which differ in ``keys``, unique ids greater than ``above``.
 
     Rows are hashed into lanes, and each lane counts through its own residue class. That needs no
     global order, leaves only small gaps, and gives a retried task the very same ids.
     """
     key_list = ", ".join(keys)
-    lane = f"pmod(xxhash64({key_list}), {ID_LANES})"
+    lane = f"pmod(xxhash64({key_list}), {lanes:d})"
     turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {key_list}) - 1"
-    return rows.selectExpr(f"{above:d}L + 1 + ({turn}) * {ID_LANES}L + {lane} AS {id_column}", "*")
+    return rows.selectExpr(f"{above:d}L + 1 + ({turn}) * {lanes:d}L + {lane} AS {id_column}", "*")

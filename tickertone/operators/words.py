@@ -19,9 +19,12 @@ _COPY_GROUPS = 256
 
 
 def join_by_text(
-    rows: DataFrame, text: str, summarise: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    text: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    terms: Callable[[str], str] = words,
 ) -> DataFrame:
-    """Add to each row what ``summarise`` makes of its text's words, or nulls.
+    """Add to each row what ``summarise`` makes of its text's words or other ``terms``, or nulls.
 
     ``summarise`` gets ``text_key``, ``position`` and ``word``, and gives one row per ``text_key``.
     Copies of a text share that work, in salted groups so that a much copied text is no hot key.
@@ -29,7 +32,7 @@ def join_by_text(
     key = f"concat(sha2(coalesce({text}, ''), 256), pmod(xxhash64(*), {_COPY_GROUPS}))"
     keyed = rows.selectExpr("*", f"{key} AS text_key")
     texts = keyed.select("text_key", text).distinct()
-    found = texts.selectExpr("text_key", f"posexplode({words(text)}) AS (position, word)")
+    found = texts.selectExpr("text_key", f"posexplode({terms(text)}) AS (position, word)")
     return keyed.join(summarise(found), "text_key", "left").drop("text_key")
 
 
