@@ -6,7 +6,6 @@ import os
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from tests.odd_tables import SHEET_HEADER, page, profile, story
 from tests.support import assert_matches_sql, assert_rows, at, configured, plan_of, rows_of
@@ -93,8 +92,9 @@ def test_a_sheet_is_timed_by_its_name_alone(spark, tmp_path):
             assert due() == [(at("03-10 02:30"), "gain")]
         os.utime(sheet, (0, 0))
     sheet.rename(sheet.with_name("untimed.csv"))
-    with pytest.raises(PySparkException, match="fetch time"):
-        due()
+    assert due() == []
+    listed = sheet_files.list_sheet_files(spark, tmp_path)
+    assert rows_of(listed.select("reason")) == [("bad_fetch_time",)]
 
 
 @pytest.mark.parametrize(

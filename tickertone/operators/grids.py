@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator, Mapping
-from itertools import islice
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,22 +14,15 @@ GRID = pa.list_(pa.list_(pa.string()))
 GRID_ROWS = 1000
 
 
-def _csv_rows(content: BinaryIO) -> Iterator[list[str]]:
+def csv_rows(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The records of a CSV text, whose cells may have any length."""
     csv.field_size_limit(2**31 - 1)
-    return csv.reader(io.TextIOWrapper(content, "utf-8-sig", "replace", newline=""))
+    return csv.reader(lines)
 
 
 def _split_cells(files: pa.Array) -> pa.Array:
-    return pa.array([list(_csv_rows(io.BytesIO(file.as_py()))) for file in files], GRID)
-
-
-def csv_grids(content: BinaryIO) -> Iterator[tuple[int, list[list[str]]]]:
-    """A CSV file of any length as short grids with its header, each with the rows before it."""
-    rows = _csv_rows(content)
-    header, rows_before = next(rows, []), 0
-    while part := list(islice(rows, GRID_ROWS)):
-        yield rows_before, [header, *part]
-        rows_before += len(part)
+    texts = (file.as_py().decode("utf-8-sig", "replace") for file in files)
+    return pa.array([list(csv_rows(io.StringIO(text, newline=""))) for text in texts], GRID)
 
 
 def csv_grid(content: str) -> Column:

@@ -17,6 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from tickertone.functions import named
+from tickertone.sources.folder import scratch_folder
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -102,15 +103,13 @@ def checkpoint_observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dic
 
 @contextmanager
 def settled(rows: DataFrame, **metrics: str) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
-    """A checkpoint and its ``metrics`` for the length of a block, after which it is removed."""
-    rows, seen = checkpoint_observed(rows, **metrics) if metrics else (checkpoint(rows), {})
-    try:
-        yield rows, seen
-    finally:
-        spark = rows.sparkSession
-        written = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    """``rows`` written to shared storage, and their ``metrics``, for the length of a block."""
+    spark = rows.sparkSession
+    with scratch_folder(spark, shared_folder(spark)) as path:
+        tally = Tally(rows, **metrics) if metrics else None
+        (tally.rows if tally else rows).write.parquet(path)
+        written = spark.read.schema(rows.schema).parquet(path)
+        yield written, tally.result(lambda: written) if tally else {}
 
 
 def short_list(rows: DataFrame, limit: int) -> list[Row] | None:

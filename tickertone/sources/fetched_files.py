@@ -6,7 +6,8 @@ What was fetched is told by the file name, ``<tag>_<fetch time>_<URL-encoded tic
     profile_20240405T080142_ABC.B.json   a profile
     1h_20240405T080142_ABC.B.csv         bars, tagged with their interval
 
-The time may carry a fraction of a second. Subfolders are free, and other names are passed over.
+The time may carry a fraction of a second. Subfolders are free. A file with another name, or with
+a time that never was, gives no rows; the loads list it among their rejects.
 """
 
 from __future__ import annotations
@@ -16,11 +17,18 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.functions import first_reason
 from tickertone.operators.grids import cells_by_header, csv_grid
 from tickertone.schemas import BAR_HEADERS, PRICE_COLUMNS
 from tickertone.sources.folder import whole_files
 
 _STAMP = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d{1,6})?)"
+# The extension of each feed's files, and the condition on their tag.
+_KINDS = {
+    "news_pages": ("html", r"tag RLIKE r'^-?\d+\z' AND try_cast(tag AS BIGINT) IS NOT NULL"),
+    "company_profiles": ("json", "tag = 'profile'"),
+    "raw_bars": ("csv", "tag <> ''"),
+}
 _TEXT = "make_valid_utf8(string(content))"
 
 
@@ -35,40 +43,50 @@ def file_name(tag: int | str, ticker: str, fetched_at: datetime, extension: str)
 
 
 def fetch_time(path: str) -> str:
-    """The first fetch time in the file name at the end of ``path``; null if it has none."""
+    """The first fetch time in the file name at the end of ``path``; null without a real one."""
     stamp = rf"r'_{_STAMP}[^/]*\z'"
     *calendar, seconds = (f"regexp_extract({path}, {stamp}, {i})" for i in range(1, 7))
     parts = [*(f"int({part})" for part in calendar), f"CAST({seconds} AS DECIMAL(8, 6))"]
-    return f"CASE WHEN {path} RLIKE {stamp} THEN make_timestamp_ntz({', '.join(parts)}) END"
+    return f"CASE WHEN {path} RLIKE {stamp} THEN try_make_timestamp_ntz({', '.join(parts)}) END"
 
 
-def _responses(files: DataFrame, tag_pattern: str) -> DataFrame:
-    """``tag``, ``ticker``, ``fetched_at`` and the whole ``content`` of every matching file."""
-    name = rf"r'/({tag_pattern})_{_STAMP}_([^/]*)\.\w+\z'"
-    return files.where(f"path RLIKE {name}").selectExpr(
+def list_responses(
+    table: str, spark: SparkSession, folder: str, stream: bool = False, max_bytes: int | None = None
+) -> DataFrame:
+    """A feed's files with what their names tell, and with a ``reason`` if no load can take them.
+
+    A file is opened only if its ``content`` is asked for.
+    """
+    extension, has_good_tag = _KINDS[table]
+    name = rf"r'/([^/_]+)_{_STAMP}_([^/]*)\.\w+\z'"
+    reason = first_reason(
+        bad_name=f"NOT ({has_good_tag}) OR ticker IS NULL", bad_fetch_time="fetched_at IS NULL"
+    )
+    named = whole_files(spark, folder, extension, stream, max_bytes).selectExpr(
+        "path",
+        "length AS n_bytes",
         f"regexp_extract(path, {name}, 1) AS tag",
-        f"url_decode(regexp_extract(path, {name}, 8)) AS ticker",
+        f"try_url_decode(regexp_extract(path, {name}, 8)) AS ticker",
         f"{fetch_time('path')} AS fetched_at",
         "content",
     )
+    return named.selectExpr("*", f"{reason} AS reason")
 
 
-def read_page_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """Saved pages as a ``news_pages`` table, each file's text exactly as it is."""
-    pages = _responses(whole_files(spark, folder, "html", stream), r"-?\d+")
+def pages_of(files: DataFrame) -> DataFrame:
+    """Listed files as a ``news_pages`` table, each file's text exactly as it is."""
+    pages = files.where("reason IS NULL")
     return pages.selectExpr("bigint(tag) AS page_id", "ticker", "fetched_at", f"{_TEXT} AS html")
 
 
-def read_profile_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """Saved profiles as a ``company_profiles`` table; the load rejects the broken ones."""
-    profiles = _responses(whole_files(spark, folder, "json", stream), "profile")
-    return profiles.selectExpr("ticker", "fetched_at", f"{_TEXT} AS info_json")
+def profiles_of(files: DataFrame) -> DataFrame:
+    """Listed files as a ``company_profiles`` table; the load rejects the broken ones."""
+    return files.where("reason IS NULL").selectExpr("ticker", "fetched_at", f"{_TEXT} AS info_json")
 
 
-def read_bar_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """Saved bars as a ``raw_bars`` table, each file by its own header; a bad number is null."""
-    files = _responses(whole_files(spark, folder, "csv", stream), r"[^/_]+")
-    grids = files.select("ticker", "fetched_at", "tag", csv_grid("content"))
+def bars_of(files: DataFrame) -> DataFrame:
+    """Listed files as a ``raw_bars`` table, each by its own header; a bad number is null."""
+    grids = files.where("reason IS NULL").select("ticker", "fetched_at", "tag", csv_grid("content"))
     return cells_by_header(grids, BAR_HEADERS).selectExpr(
         "ticker",
         "fetched_at",
@@ -78,3 +96,18 @@ def read_bar_folder(spark: SparkSession, folder: str, stream: bool = False) -> D
         *(f"try_cast({name} AS DOUBLE) AS {name}" for name in (*PRICE_COLUMNS, "adj_close")),
         "try_cast(try_cast(volume AS DECIMAL(38, 0)) AS BIGINT) AS volume",
     )
+
+
+def read_page_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """``pages_of`` all files below a folder."""
+    return pages_of(list_responses("news_pages", spark, folder, stream))
+
+
+def read_profile_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """``profiles_of`` all files below a folder."""
+    return profiles_of(list_responses("company_profiles", spark, folder, stream))
+
+
+def read_bar_folder(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """``bars_of`` all files below a folder."""
+    return bars_of(list_responses("raw_bars", spark, folder, stream))

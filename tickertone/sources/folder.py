@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +21,31 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, **options: str)
     return spark.readStream.load(str(path), "parquet", schema, **_ALL_FILES | options)
 
 
-def whole_files(spark: SparkSession, folder: str, extension: str, stream: bool) -> DataFrame:
-    """``path``, ``modificationTime`` and ``content`` of the files anywhere below ``folder``."""
+def whole_files(
+    spark: SparkSession, folder: str, extension: str, stream: bool, max_bytes: int | None = None
+) -> DataFrame:
+    """``path``, ``length`` and ``content`` of the files anywhere below ``folder``.
+
+    A stream admits files of at most ``max_bytes`` to a batch, or one larger file.
+    """
     reader = spark.readStream if stream else spark.read
-    pattern = f"*.{extension}"
-    return reader.load(str(folder), "binaryFile", _WHOLE_FILE, pathGlobFilter=pattern, **_ALL_FILES)
+    options = _ALL_FILES | admitting(max_bytes) | {"pathGlobFilter": f"*.{extension}"}
+    return reader.load(str(folder), "binaryFile", _WHOLE_FILE, **options)
+
+
+def admitting(max_bytes: int | None) -> dict[str, str]:
+    """The options of a file stream whose batches have a bounded size; with None, any size."""
+    return {} if max_bytes is None else {"maxBytesPerTrigger": str(max_bytes)}
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path below ``parent`` for the length of a block, after which it is removed."""
+    folder, name = Folder(spark, parent), f"scratch-{uuid.uuid4().hex}"
+    try:
+        yield f"{folder.path}/{name}"
+    finally:
+        folder._files.delete(folder._at(name), True)
 
 
 class Folder:
@@ -42,6 +64,10 @@ class Folder:
         """The full address, for libraries that do not know Spark's default file system."""
         return self._files.makeQualified(self._new_path(self.path)).toUri().toString()
 
+    def whole_path(self) -> str:
+        """The path with its file system, and independent of the working directory."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
     def split(self) -> tuple[Folder, str]:
         """The folder above this one, and this one's name in it."""
         whole = self._files.makeQualified(self._new_path(self.path))

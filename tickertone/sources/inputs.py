@@ -2,7 +2,7 @@
 
 A ``source`` is usually a folder. In it, the table ``name`` is the first of these that exists:
 
-    name/           a table of a warehouse
+    name/           a table of a warehouse, or of a clustered copy
     name.parquet    a Parquet file or folder
     name/           the loose files of a feed
     name.csv        a CSV file with a header, handy for the watchlist and the word lists
@@ -11,17 +11,20 @@ A ``source`` is usually a folder. In it, the table ``name`` is the first of thes
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import date
-from typing import Protocol
+from functools import partial
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.runtime import short_list
 from tickertone.schemas import SCHEMAS, STORED, TIME_COLUMNS, columns
-from tickertone.sources.fetched_files import read_bar_folder, read_page_folder, read_profile_folder
-from tickertone.sources.folder import Folder, parquet_stream
-from tickertone.sources.sheet_files import read_sheet_folder
+from tickertone.sources.clustered import BUCKETS_FILE, ClusteredCopy
+from tickertone.sources.fetched_files import bars_of, list_responses, pages_of, profiles_of
+from tickertone.sources.folder import Folder, admitting, parquet_stream
+from tickertone.sources.sheet_files import list_sheet_files, sheets_of
 from tickertone.sources.table import VERSIONS
 from tickertone.sources.warehouse import stored_table
 
@@ -38,11 +41,19 @@ Place = str | os.PathLike | TablesByName
 # Of a list of places, the first that has a table provides it.
 Source = Place | list[Place]
 
-_FEED_READERS = {
-    "raw_bars": read_bar_folder,
-    "news_pages": read_page_folder,
-    "tweet_sheets": read_sheet_folder,
-    "company_profiles": read_profile_folder,
+
+class _LooseFeed(NamedTuple):
+    """How the files of a feed are listed, and how such a list becomes the feed's table."""
+
+    listed: Callable[..., DataFrame]
+    opened: Callable[[DataFrame], DataFrame]
+
+
+_LOOSE_FEEDS = {
+    "raw_bars": _LooseFeed(partial(list_responses, "raw_bars"), bars_of),
+    "news_pages": _LooseFeed(partial(list_responses, "news_pages"), pages_of),
+    "tweet_sheets": _LooseFeed(list_sheet_files, sheets_of),
+    "company_profiles": _LooseFeed(partial(list_responses, "company_profiles"), profiles_of),
 }
 
 
@@ -58,18 +69,24 @@ def find_table(
         found = (find_table(spark, place, name, since) for place in source)
         return next((rows for rows in found if rows is not None), None)
     if not is_folder(source):
-        return source[name].selectExpr(*columns(name)) if name in source else None
+        if name not in source:
+            return None
+        # A long sheet may come as several grids, each with the number of rows before it.
+        rows = source[name]
+        return rows.selectExpr(*columns(name), *{"rows_before"}.intersection(rows.columns))
 
     folder = Folder(spark, source)
     path = f"{folder.path}/{name}"
     if folder.has(f"{name}/{VERSIONS}"):
         return stored_table(spark, folder.path, name).read(since=since).selectExpr(*columns(name))
+    if name in STORED and folder.has(BUCKETS_FILE):
+        return ClusteredCopy(spark, folder.path).read(name)
     if folder.has(f"{name}.parquet"):
         # A partitioned folder brings columns of its own.
         rows = spark.read.load(f"{path}.parquet", "parquet", SCHEMAS[name])
         return rows.selectExpr(*columns(name))
-    if name in _FEED_READERS and folder.has(name):
-        return _FEED_READERS[name](spark, path)
+    if name in _LOOSE_FEEDS and folder.has(name):
+        return opened(name, _LOOSE_FEEDS[name].listed(spark, path))
     if folder.has(f"{name}.csv"):
         strictly = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
         return spark.read.load(f"{path}.csv", "csv", SCHEMAS[name], escape='"', **strictly)
@@ -88,19 +105,55 @@ def read_table(
     return rows
 
 
-def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """A table's Parquet or loose files as a stream, in which every file arrives once."""
+def list_files(
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    stream: bool = False,
+    max_bytes: int | None = None,
+) -> DataFrame | None:
+    """A feed's loose files, or None if it comes in another form; see ``list_responses``."""
     for place in source if isinstance(source, list) else [source]:
-        if is_folder(place):
-            folder = Folder(spark, place)
-            if folder.has(f"{name}.parquet"):
-                # Only as a pattern may the path be a single file as well as a folder.
-                return parquet_stream(spark, f"{folder.path}/{{{name}.parquet}}", SCHEMAS[name])
-            if name in _FEED_READERS and folder.has(name):
-                return _FEED_READERS[name](spark, f"{folder.path}/{name}", stream=True)
+        if not is_folder(place):
+            if name in place:
+                return None
+        elif (folder := Folder(spark, place)).has(f"{name}.parquet"):
+            return None
+        elif folder.has(name):
+            return _LOOSE_FEEDS[name].listed(spark, f"{folder.path}/{name}", stream, max_bytes)
+    return None
+
+
+def arrivals(
+    spark: SparkSession, source: Source, name: str, max_bytes: int | None = None
+) -> DataFrame:
+    """A stream of a table's Parquet rows, or of the list of its loose files, to be ``opened``.
+
+    Every file arrives once. A batch has files of at most ``max_bytes``, or one larger file.
+    """
+    for place in filter(is_folder, source if isinstance(source, list) else [source]):
+        folder = Folder(spark, place)
+        if folder.has(f"{name}.parquet"):
+            # Only as a pattern may the path be a single file as well as a folder.
+            path = f"{folder.path}/{{{name}.parquet}}"
+            return parquet_stream(spark, path, SCHEMAS[name], **admitting(max_bytes))
+        if name in _LOOSE_FEEDS and folder.has(name):
+            return list_files(spark, place, name, True, max_bytes)
     raise FileNotFoundError(f"There are no files of {name} in {source}.")
 
 
+def opened(name: str, rows: DataFrame) -> DataFrame:
+    """The table ``name`` from a list of its files; rows of the table itself are passed on."""
+    return _LOOSE_FEEDS[name].opened(rows) if "n_bytes" in rows.columns else rows
+
+
+def read_stream(
+    spark: SparkSession, source: Source, name: str, max_bytes: int | None = None
+) -> DataFrame:
+    """The rows of a table's ``arrivals``."""
+    return opened(name, arrivals(spark, source, name, max_bytes))
+
+
 def read_tables(
     spark: SparkSession, source: Source, *names: str, ticker: str | None = None
 ) -> list[DataFrame]:
@@ -131,6 +184,18 @@ def only_of(
 
 
 def register_views(spark: SparkSession, source: Source, *names: str) -> None:
-    """Offer tables, by default the four stored ones, to ``spark.sql`` under their names."""
+    """Offer tables, by default the four stored ones, to ``spark.sql`` as they are now.
+
+    For names that follow later loads, see ``Warehouse.offer_to_sql``.
+    """
     for name in names or STORED:
         read_table(spark, source, name).createOrReplaceTempView(name)
+
+
+def run_statement(
+    spark: SparkSession, source: Source, statement: str, *names: str, **values: object
+) -> DataFrame:
+    """Run SQL with bound ``values``, for which alone the source's tables go by their ``names``."""
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
+    tables = {name: read_table(spark, source, name) for name in names}
+    return spark.sql(f"WITH {definitions} SELECT * FROM ({statement})", values, **tables)

@@ -7,18 +7,16 @@ As with the other feeds, the name ends in the time of the fetch. Subfolders are
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
 from datetime import datetime
 from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators.grids import GRID, cells_by_header, csv_grids
-from tickertone.schemas import SCHEMAS, TWEET_HEADERS, TWEET_SHEET
+from tickertone.functions import first_reason
+from tickertone.operators.grids import cells_by_header
+from tickertone.schemas import TWEET_HEADERS, TWEET_SHEET, columns
+from tickertone.sources.csv_ranges import SPLIT_BYTES, read_grids
 from tickertone.sources.fetched_files import fetch_time, stamp_of
 from tickertone.sources.folder import Folder, whole_files
 from tickertone.sources.table import no_rows
@@ -34,58 +32,75 @@ def sheet_file_name(sheet_name: str, tag: int | str, fetched_at: datetime) -> st
     return f"{sheet_folder_name(sheet_name)}/{tag}_{stamp_of(fetched_at)}.csv"
 
 
-def _read_grids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for uri in batch["uri"].to_pylist():
-            files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-            with files.open_input_stream(path) as content:
-                for rows_before, grid in csv_grids(content):
-                    columns = [[uri], pa.array([rows_before], pa.int32()), pa.array([grid], GRID)]
-                    yield pa.record_batch(columns, ["uri", "rows_before", "grid"])
-
-
-def read_sheet_folder(
-    spark: SparkSession, folder: str, stream: bool = False, sheet_name: str = TWEET_SHEET
+def list_sheet_files(
+    spark: SparkSession,
+    folder: str,
+    stream: bool = False,
+    max_bytes: int | None = None,
+    sheet_name: str = TWEET_SHEET,
 ) -> DataFrame:
-    """The files of one sheet name as a ``tweet_sheets`` table, ready for the tweet load.
+    """The files of one sheet name, unopened, with a ``reason`` if no load can take them.
 
-    Spark lists the files and deals them out; tasks read them row by row through PyArrow, so a file
-    may have any size. It comes as short grids that each repeat its header, with ``rows_before``.
-    Other sheets' files are not even listed. Asking a file for a fetch time that its name does not
-    state is an error.
+    Other sheets' files are not even listed.
     """
     subfolder = sheet_folder_name(sheet_name)
-    if stream:
-        # As a pattern, the subfolder may also appear after the stream has started.
-        subfolder = f"{{{subfolder}}}"
-    elif not Folder(spark, folder).has(subfolder):
-        return no_rows(spark, SCHEMAS["tweet_sheets"])
-    listed = whole_files(spark, f"{folder}/{subfolder}", "csv", stream)
-    grids = listed.selectExpr("_metadata.file_path AS uri").mapInArrow(
-        _read_grids, "uri string, rows_before int, grid array<array<string>>"
-    )
-    # Only the path below the folder identifies a sheet, so the folder may be copied or moved.
-    own_path = F.substring_index("uri", f"/{quote(sheet_folder_name(sheet_name))}/", -1)
-    complaint = "raise_error(concat('The name of ', uri, ' does not end in its fetch time.'))"
-    return grids.select(
-        F.xxhash64(own_path).alias("sheet_id"),
-        F.lit(sheet_name).alias("sheet_name"),
-        F.expr(f"coalesce({fetch_time('uri')}, {complaint}) AS fetched_at"),
-        "grid",
-        "rows_before",
-    )
+    if stream or Folder(spark, folder).has(subfolder):
+        # As a pattern, the subfolder may also appear after a stream has started.
+        path = f"{folder}/{{{subfolder}}}" if stream else f"{folder}/{subfolder}"
+        files = whole_files(spark, path, "csv", stream, max_bytes)
+        files = files.selectExpr("path", "length AS n_bytes", "_metadata.file_path AS uri")
+    else:
+        files = no_rows(spark, "path string, n_bytes bigint, uri string")
+    tag = r"regexp_extract(path, r'([^/]*)_\d{8}T[^/]*\z', 1) AS tag"
+    reason = first_reason(bad_fetch_time="fetched_at IS NULL")
+    return _identified(files, sheet_name).selectExpr("*", tag, f"{reason} AS reason")
+
+
+def sheets_of(
+    files: DataFrame, sheet_name: str = TWEET_SHEET, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Listed files as a ``tweet_sheets`` table, ready for the tweet load.
+
+    Tasks read them through PyArrow, a large one in ranges of ``split_bytes``. A file comes as short
+    grids that each repeat its header, with ``rows_before``. If its name states no real fetch time,
+    ``fetched_at`` is null and the loads pass over its rows.
+    """
+    grids = _identified(read_grids(files, split_bytes), sheet_name)
+    return grids.select(*columns("tweet_sheets"), "rows_before")
 
 
-def read_tweet_files(spark: SparkSession, folder: str, sheet_name: str = TWEET_SHEET) -> DataFrame:
+def read_sheet_folder(
+    spark: SparkSession, folder: str, sheet_name: str = TWEET_SHEET, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """``sheets_of`` all files of one sheet name."""
+    files = list_sheet_files(spark, folder, sheet_name=sheet_name)
+    return sheets_of(files, sheet_name, split_bytes)
+
+
+def read_tweet_files(
+    spark: SparkSession, folder: str, sheet_name: str = TWEET_SHEET, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """The data rows of the tweet files as text; empty and missing cells are null.
 
     Files that hold several sheets tell them apart in columns named ``sheet_id`` and ``row_no``.
     Without these, a file is one sheet. The files may have any names.
     """
     headers = {"own_sheet_id": "sheet_id", "own_row_no": "row_no", **TWEET_HEADERS}
-    sheets = read_sheet_folder(spark, folder, sheet_name=sheet_name).drop("fetched_at")
+    sheets = read_sheet_folder(spark, folder, sheet_name, split_bytes)
     return cells_by_header(sheets, headers).selectExpr(
         "coalesce(try_cast(own_sheet_id AS BIGINT), sheet_id) AS sheet_id",
         "coalesce(try_cast(own_row_no AS INT), row_no) AS row_no",
         *(f"nullif({name}, '') AS {name}" for name in TWEET_HEADERS),
     )
+
+
+def _identified(rows: DataFrame, sheet_name: str) -> DataFrame:
+    """Add what a file's ``uri`` tells about its sheet."""
+    # Only the path below the folder identifies a sheet, so the folder may be copied or moved.
+    own_path = F.substring_index("uri", f"/{quote(sheet_folder_name(sheet_name))}/", -1)
+    return rows.select(
+        "*",
+        F.xxhash64(own_path).alias("sheet_id"),
+        F.lit(sheet_name).alias("sheet_name"),
+        F.expr(f"{fetch_time('uri')} AS fetched_at"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tickertone.operators.keys import lookup
 from tickertone.runtime import new_folder, side_by_side
 from tickertone.schemas import SCHEMAS, STORED, TIME_COLUMNS
+from tickertone.sources.catalog import NameableTable
 from tickertone.sources.exports import Export
 from tickertone.sources.folder import Folder
 from tickertone.sources.table import Days, Table
@@ -28,9 +29,9 @@ _ID_COLUMNS = {
 }
 
 
-def stored_table(spark: SparkSession, folder: str, name: str) -> Table:
+def stored_table(spark: SparkSession, folder: str, name: str) -> NameableTable:
     """The table ``name`` of the warehouse in ``folder``."""
-    return Table(
+    return NameableTable(
         spark,
         f"{folder}/{name}",
         time_column=TIME_COLUMNS.get(name),
@@ -61,7 +62,7 @@ class Warehouse:
         """What a job holds from reading a table to writing it. The posts' lock covers analyses."""
         return Folder(self.spark, self.folder).lock(name)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> NameableTable:
         """Any table in the warehouse's folder, such as the ``skipped`` tickers."""
         return stored_table(self.spark, self.folder, name)
 
@@ -73,16 +74,32 @@ class Warehouse:
         with self.lock("set-up"):
             imports = []
             for name, table in self.tables.items():
-                schema = SCHEMAS[name] + _EXTRA_COLUMNS.get(name, "")
                 rows = (history or {}).get(name)
-                if rows is None:
-                    table.create(schema)
-                elif not table.exists():
-                    rows = _by_month(rows.to(StructType.fromDDL(schema)), table.time_column)
-                    imports.append(partial(table.replace, rows))
+                if table.exists():
+                    table.announce()
+                elif rows is None:
+                    table.create(_stored_schema(name))
+                else:
+                    imports.append(partial(self.fill, name, rows))
             side_by_side(self.spark, *imports)
         return self
 
+    def fill(self, name: str, history: DataFrame) -> None:
+        """Make a ``history`` the whole content of one of the four tables."""
+        table, schema = self.tables[name], StructType.fromDDL(_stored_schema(name))
+        table.replace(_by_month(history.to(schema), table.time_column))
+
+    def offer_to_sql(self, database: str | None = None) -> None:
+        """Let SQL read the four tables by their names, now and after every later load.
+
+        Without a ``database`` the names belong to this session. Unless the applications share a
+        metastore, call it again to see what another application has loaded.
+        """
+        if not all(table.exists() for table in self.tables.values()):
+            raise FileNotFoundError(f"There is no warehouse at {self.folder}.")
+        for name, table in self.tables.items():
+            table.offer_as(name, database)
+
     def last_id(self, id_column: str) -> int:
         """The value above which new ids are free.
 
@@ -108,6 +125,10 @@ class Warehouse:
             return table.append(rejected)
 
 
+def _stored_schema(name: str) -> str:
+    return SCHEMAS[name] + _EXTRA_COLUMNS.get(name, "")
+
+
 def _by_month(history: DataFrame, time_column: str | None) -> DataFrame:
     """Gather a history of many splits by month, or each split would write a file for every month.
 
