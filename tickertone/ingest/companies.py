@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tickertone.functions import first_reason, named
+from tickertone.ingest.intake import quarantine_misnamed
 from tickertone.operators.keys import with_new_ids
 from tickertone.runtime import settled, side_by_side
 from tickertone.schemas import MAX_NAME_LENGTH, MAX_SECTOR_LENGTH, MAX_TICKER_LENGTH
@@ -85,6 +86,7 @@ def add_companies(warehouse: Warehouse, watchlist: DataFrame, profiles: DataFram
 def follow_watchlist(warehouse: Warehouse, source: Source) -> DataFrame:
     """Add unseen companies, then give ``ticker`` and ``company_id`` of all followed ones."""
     watchlist, profiles = read_tables(warehouse.spark, source, "watchlist", "company_profiles")
+    quarantine_misnamed(warehouse, source, "company_profiles")
     add_companies(warehouse, watchlist, profiles)
     companies = warehouse.company.read().selectExpr("ticker_symbol AS ticker", "company_id")
     return companies.join(watchlist, "ticker", "left_semi")

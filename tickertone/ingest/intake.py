@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.keys import lookup
 from tickertone.runtime import settled, side_by_side
+from tickertone.sources.inputs import Source, list_files
 from tickertone.sources.table import Days, days_of
 from tickertone.sources.warehouse import Warehouse
 
@@ -58,3 +59,17 @@ def take_in(
             partial(quarantine, resolved.where("reason IS NOT NULL"), seen["reject_days"]),
         )
     return n_stored
+
+
+def quarantine_files(warehouse: Warehouse, table: str, files: DataFrame) -> None:
+    """Note the listed files that have a ``reason`` in the rejects ``files``. They are not moved."""
+    bad = files.where("reason IS NOT NULL").selectExpr(
+        f"'{table}' AS table_name", "path", "n_bytes", "fetched_at", "reason"
+    )
+    warehouse.quarantine("files", bad, ["path"])
+
+
+def quarantine_misnamed(warehouse: Warehouse, source: Source, table: str) -> None:
+    """``quarantine_files`` for a whole feed, if it comes as loose files."""
+    if (files := list_files(warehouse.spark, source, table)) is not None:
+        quarantine_files(warehouse, table, files)

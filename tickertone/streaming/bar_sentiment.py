@@ -1,7 +1,9 @@
 """Live price beside live sentiment: each bar with the posts of the hour from its start.
 
 The match is Spark's watermarked stream-stream join. It is keyed on the company and the clock hour,
-so a busy company is spread over its hours and a row is compared only with those near it in time.
+so a row is compared only with those near it in time. An hour's posts are further dealt into lanes,
+each of which gets a copy of the hour's few bars, so even a burst about one company is spread over
+many state partitions. Only sums per bar are ever written.
 """
 
 from __future__ import annotations
@@ -13,12 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.functions.times import as_instant, floor_time
 from tickertone.ingest import RUN_HOURS
 from tickertone.operators.totals import SENTIMENT_VALUE, sentiment_totals, with_company
-from tickertone.runtime import settled
+from tickertone.runtime import Tally, settled
 from tickertone.sources.folded import FoldedTable, summed_by
+from tickertone.sources.folder import Folder
 from tickertone.sources.inputs import Source, read_table
 from tickertone.sources.table import Batch, Table
 from tickertone.streaming.files import for_each_batch, late_up_to
 
+POST_LANES = 8
+
 _BAR = ["price_id", "company_id", "bar_time", "close_price"]
 _MATCHED = (
     "price_id bigint, company_id bigint, bar_time timestamp_ntz, close_price decimal(12,2), "
@@ -26,7 +31,7 @@ _MATCHED = (
 )
 _LATE = "table_name string, row_id bigint, event_time timestamp_ntz"
 _IN_ITS_HOUR = """
-    company_id = post_company_id AND bar_slot = post_slot
+    company_id = post_company_id AND bar_slot = post_slot AND bar_lane = post_lane
     AND post_at >= bar_at AND post_at < bar_at + INTERVAL 1 HOUR"""
 
 
@@ -37,11 +42,16 @@ class LiveBarSentiment:
     ahead of the other. A row that is further behind both streams can no longer be matched, and is
     listed in the table ``late``. ``source`` provides the stored ``company`` and ``analysis``.
 
-    The state is split as ``spark.sql.shuffle.partitions`` says at the first start.
+    The state is split as ``spark.sql.shuffle.partitions`` and ``lanes`` say at the first start.
     """
 
     def __init__(
-        self, spark: SparkSession, source: Source, folder: str, delay_hours: int = RUN_HOURS
+        self,
+        spark: SparkSession,
+        source: Source,
+        folder: str,
+        delay_hours: int = RUN_HOURS,
+        lanes: int = POST_LANES,
     ):
         self._spark = spark
         self._source = source
@@ -51,6 +61,7 @@ class LiveBarSentiment:
         self._matched = FoldedTable(spark, f"{folder}/matched", _MATCHED, summed_by(_BAR))
         self.late = Table(spark, f"{folder}/late")
         self.late.create(_LATE)
+        self._lanes = _first_choice(Folder(spark, folder), lanes)
 
     def start(self, bars: DataFrame, posts: DataFrame, every: str | None = None) -> StreamingQuery:
         bars, posts = (rows.where("company_id IS NOT NULL") for rows in (bars, posts))
@@ -73,28 +84,42 @@ class LiveBarSentiment:
         slots = f"if(bar_time = {slot}, array({slot}), array({slot}, {slot} + INTERVAL 1 HOUR))"
         bars = bars.selectExpr(
             *_BAR, f"{as_instant('bar_time')} AS bar_at", f"explode({slots}) AS bar_slot"
-        ).withWatermark("bar_at", self._delay)
+        )
+        every_lane = f"explode(sequence(0L, {self._lanes - 1}L)) AS bar_lane"
+        bars = bars.selectExpr("*", every_lane).withWatermark("bar_at", self._delay)
         posts = posts.selectExpr(
             "tweet_id",
             "company_id AS post_company_id",
             f"{as_instant('post_time')} AS post_at",
             f"{floor_time('post_time', 60)} AS post_slot",
+            f"pmod(xxhash64(tweet_id), {self._lanes}) AS post_lane",
         ).withWatermark("post_at", self._delay)
         return bars.join(posts, F.expr(_IN_ITS_HOUR)).select(*_BAR, "tweet_id")
 
     def _store(self, rows: DataFrame, batch: Batch) -> None:
+        """Go through a batch twice rather than keep its pairs.
+
+        The first pass finds the late rows and the range of the matched posts, so that the second
+        reads only their part of the analyses.
+        """
         limit = late_up_to(self._spark, self._progress, batch)
         is_late = f"{as_instant('event_time')} <= timestamp_millis({limit})"
-        with settled(
-            rows.where(f"tweet_id IS NOT NULL OR {is_late}"),
-            first="min(tweet_id)",
-            last="max(tweet_id)",
-            n_late="count(row_id)",
-        ) as (rows, seen):
+        matched = Tally(rows, first="min(tweet_id)", last="max(tweet_id)")
+        late = matched.rows.where(is_late).select("table_name", "row_id", "event_time")
+        with settled(late, n_late="count(*)") as (late, seen):
             if seen["n_late"]:
-                late = rows.where("tweet_id IS NULL").select("table_name", "row_id", "event_time")
                 self.late.append(late, batch)
-            if seen["first"] is not None:
-                of_batch = f"tweet_id BETWEEN {seen['first']}L AND {seen['last']}L"
-                analysis = read_table(self._spark, self._source, "analysis").where(of_batch)
-                self._matched.add(sentiment_totals(rows.where(of_batch), analysis, _BAR), batch)
+        ids = matched.result(lambda: rows)
+        if ids["first"] is not None:
+            of_batch = f"tweet_id BETWEEN {ids['first']}L AND {ids['last']}L"
+            analysis = read_table(self._spark, self._source, "analysis").where(of_batch)
+            self._matched.add(sentiment_totals(rows.where(of_batch), analysis, _BAR), batch)
+
+
+def _first_choice(folder: Folder, lanes: int) -> int:
+    """The number of lanes that the state was built with; under another, posts would miss bars."""
+    if lanes < 1:
+        raise ValueError("There must be at least one lane.")
+    if not folder.has("_lanes"):
+        folder.create_text("_lanes", f"{lanes:d}")
+    return int(folder.read_text("_lanes"))

@@ -2,11 +2,12 @@
 
 The watchlist and the profiles are read from ``source`` anew for every batch, so companies are added
 as they appear. What is already stored decides what is new; no state is held in memory.
+A stream may bring a feed's rows or the list of its files, which each batch then opens.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,12 @@ from tickertone.ingest import RUN_HOURS, bars
 from tickertone.ingest.companies import follow_watchlist
 from tickertone.ingest.intake import Delivery, take_in
 from tickertone.ingest.news import news_delivery
-from tickertone.ingest.posts import describe_posts, load_posts
+from tickertone.ingest.posts import compact_posts, describe_posts, load_posts
 from tickertone.ingest.sheets import tweet_delivery
 from tickertone.models import Scorer
 from tickertone.operators.keys import latest
-from tickertone.sources.folded import TOLERATED_WRITES, FoldedTable
-from tickertone.sources.inputs import Source
+from tickertone.sources.folded import FoldedTable
+from tickertone.sources.inputs import Source, opened
 from tickertone.sources.table import Batch, Days
 from tickertone.sources.warehouse import Warehouse
 from tickertone.streaming.files import for_each_batch
@@ -56,7 +57,7 @@ class LiveBars:
         def store(accepted: DataFrame, days: Days) -> int:
             return self._table.add(bars.last_revisions(accepted), batch)
 
-        delivery = bars.bar_delivery(rows, self._request)
+        delivery = bars.bar_delivery(opened("raw_bars", rows), self._request)
         take_in(self._warehouse, delivery, follow_watchlist(self._warehouse, self._source), store)
 
 
@@ -64,7 +65,6 @@ class _LivePosts:
     """Appends a feed's new posts and their analyses to the warehouse, batch by batch."""
 
     _origin: str
-    _deliver: Callable[[DataFrame, int], Delivery]
 
     def __init__(
         self, warehouse: Warehouse, source: Source, scorer: Scorer, lookback_hours: int = RUN_HOURS
@@ -82,24 +82,40 @@ class _LivePosts:
         """All posts that this feed has stored, with their analyses."""
         return describe_posts(self._warehouse, origin=self._origin)
 
+    def _deliver(self, rows: DataFrame) -> Delivery:
+        raise NotImplementedError
+
     def _load(self, rows: DataFrame, batch: Batch) -> None:
         followed = follow_watchlist(self._warehouse, self._source)
-        delivery = self._deliver(rows, self._lookback_hours)
-        load_posts(self._warehouse, delivery, followed, self._scorer)
-        with self._warehouse.lock("tweet_headline"):
-            self._warehouse.posts.compact(TOLERATED_WRITES)
-            self._warehouse.analysis.compact(TOLERATED_WRITES)
+        load_posts(self._warehouse, self._deliver(rows), followed, self._scorer)
+        compact_posts(self._warehouse)
 
 
 class LiveNews(_LivePosts):
     """Extracts, scores and stores the recent headlines of a stream of ``news_pages``."""
 
     _origin = "news"
-    _deliver = staticmethod(news_delivery)
+
+    def _deliver(self, rows: DataFrame) -> Delivery:
+        return news_delivery(opened("news_pages", rows), self._lookback_hours)
 
 
 class LiveTweets(_LivePosts):
     """Filters, scores and stores the recent tweets of a stream of ``tweet_sheets``."""
 
     _origin = "tweet"
-    _deliver = staticmethod(tweet_delivery)
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        source: Source,
+        scorer: Scorer,
+        lookback_hours: int = RUN_HOURS,
+        time_formats: Sequence[str] | None = None,
+    ):
+        super().__init__(warehouse, source, scorer, lookback_hours)
+        self._time_formats = time_formats
+
+    def _deliver(self, rows: DataFrame) -> Delivery:
+        sheets = opened("tweet_sheets", rows)
+        return tweet_delivery(sheets, self._lookback_hours, time_formats=self._time_formats)
