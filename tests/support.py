@@ -70,6 +70,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metrics(rows: DataFrame) -> list[dict[str, int]]:
+    """What each scan of a collected DataFrame counted. Adaptive execution would hide the scans."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [leaves.apply(n).metrics() for n in range(leaves.size())]
+    return [{name: own.apply(name).value() for name in ("numFiles", "numOutputRows")} for own in metrics]
+
+
 def sample_tables(scale: str) -> str:
     """The folder of the generated tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"], scale))

@@ -10,7 +10,6 @@ from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.models.pretrained import onnx_scorer
 from tickertone.plans import (
     activity,
     backtests,
@@ -22,16 +21,19 @@ from tickertone.plans import (
     prices,
     scoring,
     sentiment,
+    serving,
     streams,
     upkeep,
     words,
 )
+from tickertone.plans.common import saved_scorer
 from tickertone.runtime import session_builder
 from tickertone.sources.exports import Export
 
 _MODULES = (
     loads,
     upkeep,
+    serving,
     feeds,
     prices,
     sentiment,
@@ -92,7 +94,7 @@ def _add_job(commands: Any, name: str, job: Callable[..., DataFrame]) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = f"--{parameter.name.replace('_', '-')}"
         if parameter.name == "scorer":
-            command.add_argument(flag, type=onnx_scorer, help="folder of an exported ONNX model")
+            command.add_argument(flag, type=saved_scorer, help="folder of a phrase or ONNX model")
         elif company and parameter.name in ("ticker", "company_id"):
             company.add_argument(flag, **_option(hints[parameter.name]))
         elif parameter.default is parameter.empty or parameter.default in defaults.EXAMPLES:

@@ -12,6 +12,8 @@ from tickertone.functions import named
 from tickertone.ingest.running_totals import DAILY_TOTALS, current_totals
 from tickertone.models import Scorer
 from tickertone.models.lexicon import LexiconScorer
+from tickertone.models.phrase_model import phrase_scorer
+from tickertone.models.pretrained import onnx_scorer
 from tickertone.operators.features import MOVING_AVERAGE_ROWS, by_stock, features_from_totals
 from tickertone.operators.totals import (
     Grain,
@@ -32,6 +34,7 @@ from tickertone.sources.inputs import (
     read_table,
     read_tables,
 )
+from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
 
 POST_TABLES = ("company", "tweet_headline", "analysis")
@@ -55,6 +58,17 @@ def lexicon_scorer(spark: SparkSession, source: Source) -> Scorer:
     return LexiconScorer(read_table(spark, source, "sentiment_lexicon"))
 
 
+def saved_scorer(folder: str) -> Scorer:
+    """The model in a folder: the output of ``train_phrase_scorer``, or an ONNX export."""
+
+    def score(rows: DataFrame, text: str) -> DataFrame:
+        phrases = Table(rows.sparkSession, f"{folder}/phrases")
+        scorer = phrase_scorer(phrases.read()) if phrases.exists() else onnx_scorer(folder)
+        return scorer(rows, text)
+
+    return score
+
+
 class Totals:
     """A source's totals per company and date; see ``operators.totals`` for the columns.
 

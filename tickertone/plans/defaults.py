@@ -4,14 +4,15 @@ No report reads the wall clock, so any of them can be repeated for a past day. T
 tickers below are only examples to try a job with; the command line insists on the user's own.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 TODAY = date(2024, 4, 3)
+WEEK_START = datetime(2024, 3, 27)
 TICKER = "ZQVO"
 CALENDAR_TICKERS = ("ZQVO", "QXLM", "JVRK")
 # Models that are saved for later use learn from the days before this one.
 TRAINING_CUTOFF = date(2024, 3, 18)
-EXAMPLES = (TODAY, TICKER, CALENDAR_TICKERS, TRAINING_CUTOFF)
+EXAMPLES = (TODAY, WEEK_START, TICKER, CALENDAR_TICKERS, TRAINING_CUTOFF)
 
 CALENDAR_DAYS = 30
 CLOUD_WORDS = 200

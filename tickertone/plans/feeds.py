@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.functions import named
+from tickertone.functions import first_reason, named
+from tickertone.functions.time_formats import COMMON_FORMATS
 from tickertone.functions.times import floor_time, hours_before
 from tickertone.ingest import RUN_HOURS
 from tickertone.ingest.bars import HOURLY, timed_bars, validate_bars
@@ -34,6 +37,39 @@ def tweet_sheet_rows(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def infer_sheet_times(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    time_formats: Sequence[str] = COMMON_FORMATS,
+) -> DataFrame:
+    """Date the tweets of sheets that do not state their time format, day-first ones included.
+
+    Each cell takes the one of ``time_formats`` that reads it and most of its sheet, the earliest on
+    a tie. A row ``is_ambiguous`` if tied formats disagree on one of its times. ``output`` gets the
+    tables ``ambiguous_sheets``, ``rejects`` with the rows that have no ``mock_time``, and ``dated``
+    with all rows, which ``dated_delivery`` hands to the tweet load. The loads also take
+    ``time_formats`` themselves.
+    """
+    rows = tweet_rows(read_table(spark, source, "tweet_sheets"), time_formats=time_formats)
+    either = "original_time_is_ambiguous OR mock_time_is_ambiguous AS is_ambiguous"
+    outputs = Outputs(spark, output, "sheet-times")
+    dated = outputs.save("dated", rows.selectExpr("*", either))
+
+    doubts = named(
+        n_rows="count(*)",
+        n_ambiguous="count_if(is_ambiguous)",
+        first_row_no="min(row_no) FILTER (WHERE is_ambiguous)",
+    )
+    reason = first_reason(no_time="mock_date_text IS NULL", bad_time="true")
+    outputs.save_all(
+        ambiguous_sheets=dated.groupBy("sheet_id").agg(*doubts).where("n_ambiguous > 0"),
+        rejects=dated.where("mock_time IS NULL").selectExpr("*", f"{reason} AS reason"),
+    )
+    texts, times = ("date_text", "mock_date_text"), ("original_time", "mock_time")
+    return dated.select("sheet_id", "row_no", *texts, *times, "is_ambiguous")
+
+
 def bar_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split the landed bars into the tables ``valid`` and ``rejects``, and list the rejects."""
     with settled(validate_bars(*read_tables(spark, source, "raw_bars", "company"))) as (checked, _):

@@ -3,13 +3,15 @@
 ``source`` holds the feeds and is never changed. ``warehouse`` is the folder to load into; if it is
 new, or not given, it starts as a copy of whichever stored tables the source has. Each row's own
 ``fetched_at`` stands for the clock, so old feeds can be loaded any time. Running a job again
-stores nothing twice, and rows that cannot be loaded are kept under ``rejects`` with a reason.
+stores nothing twice, and rows that cannot be loaded are kept under ``rejects`` with a reason. So
+are loose files with an unusable name. Given ``time_formats``, each tweet sheet is dated by those of
+them that fit it best, as in ``infer_sheet_times``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.functions import named
 from tickertone.ingest import RUN_HOURS, audit
 from tickertone.ingest.bars import FIVE_MINUTE, HOURLY, BarRequest, describe_bars, load_bars
-from tickertone.ingest.companies import add_companies, follow_watchlist
-from tickertone.ingest.intake import Delivery
+from tickertone.ingest.companies import follow_watchlist
+from tickertone.ingest.intake import Delivery, quarantine_misnamed
 from tickertone.ingest.news import news_delivery
-from tickertone.ingest.posts import describe_posts, load_posts
+from tickertone.ingest.posts import analysed_posts, describe_posts, load_posts
 from tickertone.ingest.running_totals import refresh_totals
 from tickertone.ingest.sheets import tweet_delivery
 from tickertone.models import Scorer, per_ticker
@@ -32,19 +34,26 @@ from tickertone.operators.features import (
     features_from_totals,
     skipped_tickers,
 )
-from tickertone.plans.common import POST_TABLES, lexicon_scorer, open_warehouse
-from tickertone.runtime import checkpoint, side_by_side
+from tickertone.operators.keys import stack
+from tickertone.plans import defaults
+from tickertone.plans.common import POST_TABLES, lexicon_scorer, open_warehouse, saved_scorer
+from tickertone.plans.scoring import train_phrase_scorer
+from tickertone.runtime import checkpoint, new_folder, side_by_side
 from tickertone.sources.exports import publish
-from tickertone.sources.inputs import Source, read_stream, read_table, read_tables
+from tickertone.sources.inputs import Source, arrivals, opened, read_table, read_tables
+from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
-from tickertone.streaming.files import catch_up
+from tickertone.streaming.backlog import NewsBacklog, TweetBacklog
+from tickertone.streaming.files import COMMIT_BYTES, catch_up
+
+_TABLE_OF_ORIGIN = {"news": "news_pages", "tweet": "tweet_sheets"}
 
 
 def company_upsert(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Add unseen watchlist tickers with their profile's name and sector; give all companies."""
     store = open_warehouse(spark, source, warehouse, "company")
     last_id = store.last_id("company_id")
-    add_companies(store, *read_tables(spark, source, "watchlist", "company_profiles"))
+    follow_watchlist(store, source)
     return store.company.read().selectExpr("*", f"company_id > {last_id}L AS is_new")
 
 
@@ -54,6 +63,7 @@ def _bar_ingest(
     store = open_warehouse(spark, source, warehouse, "company", "price")
     last_id = store.last_id("price_id")
     raw_bars = read_table(spark, source, "raw_bars")
+    quarantine_misnamed(store, source, "raw_bars")
     load_bars(store, raw_bars, follow_watchlist(store, source), request)
     return describe_bars(store.price.read_above("price_id", last_id), store.company.read())
 
@@ -86,6 +96,7 @@ def _post_ingest(
     store = open_warehouse(spark, source, warehouse, *POST_TABLES)
     last_id = store.last_id("tweet_id")
     scorer = scorer or lexicon_scorer(spark, source)
+    quarantine_misnamed(store, source, _TABLE_OF_ORIGIN[origin])
     load_posts(store, delivery, follow_watchlist(store, source), scorer)
     return describe_posts(store, above=last_id, origin=origin)
 
@@ -117,13 +128,80 @@ def tweet_ingest(
     lookback_hours: int = RUN_HOURS,
     time_column: str = "mock_time",
     scorer: Scorer | None = None,
+    time_formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store and score the recent tweets of followed tickers, and give the new posts."""
     sheets = read_table(spark, source, "tweet_sheets")
-    delivery = tweet_delivery(sheets, lookback_hours, time_column)
+    delivery = tweet_delivery(sheets, lookback_hours, time_column, time_formats)
     return _post_ingest(source, warehouse, delivery, "tweet", scorer)
 
 
+def order_aware_sentiment_load(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    output: str | None = None,
+    cutoff: date = defaults.TRAINING_CUTOFF,
+) -> DataFrame:
+    """Learn a scorer that reads negation and word order, and load headlines and tweets with it.
+
+    ``output`` gets the model and its accuracy, as in ``train_phrase_scorer``. Gives the source's
+    posts from ``cutoff`` on, with the ``origin`` 'stored', and the posts that this call appended.
+    """
+    output = output or new_folder(spark, "phrase-scorer")
+    _, store = side_by_side(
+        spark,
+        partial(train_phrase_scorer, spark, source, output, cutoff),
+        partial(open_warehouse, spark, source, warehouse, *POST_TABLES),
+    )
+    followed, last_id = follow_watchlist(store, source), store.last_id("tweet_id")
+    pages, sheets = read_tables(spark, source, "news_pages", "tweet_sheets")
+
+    def load(table: str, delivery: Delivery) -> None:
+        quarantine_misnamed(store, source, table)
+        load_posts(store, delivery, followed, saved_scorer(output))
+
+    side_by_side(
+        spark,
+        partial(load, "news_pages", news_delivery(pages)),
+        partial(load, "tweet_sheets", tweet_delivery(sheets)),
+    )
+    judged = Table(spark, f"{output}/labels").read().selectExpr("*", "'stored' AS origin")
+    loaded = analysed_posts(store, last_id).selectExpr("*", "string(NULL) AS stored_label")
+    shown = "tweet_id origin post_time content stored_label sentiment_label sentiment_score".split()
+    return judged.select(shown).union(loaded.select(shown))
+
+
+def backlog_file_intake(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    max_commit_bytes: int | Mapping[str, int] = COMMIT_BYTES,
+    max_commits: int | None = None,
+    scorer: Scorer | None = None,
+    lookback_hours: int = RUN_HOURS,
+    time_formats: Sequence[str] | None = None,
+) -> DataFrame:
+    """Work off the loose page and sheet files in commits of bounded size, and account for each.
+
+    A commit takes whole files within ``max_commit_bytes``, which may also be given per feed, as
+    'news' and 'tweets'. After ``max_commits`` of a feed, or after any stop, the next call goes on
+    and redoes at most one commit. Gives every file taken so far: whether it was loaded or
+    quarantined and why, its commit, and how many of its rows were kept and appended.
+    """
+    store = open_warehouse(spark, source, warehouse, *POST_TABLES)
+    followed, scorer = follow_watchlist(store, source), scorer or lexicon_scorer(spark, source)
+    backlogs = NewsBacklog(store, lookback_hours), TweetBacklog(store, lookback_hours, time_formats)
+
+    def work_off(backlog: NewsBacklog | TweetBacklog) -> DataFrame:
+        is_per_feed = isinstance(max_commit_bytes, Mapping)
+        max_bytes = max_commit_bytes[backlog.feed] if is_per_feed else max_commit_bytes
+        backlog.work_off(source, followed, scorer, max_bytes, max_commits)
+        return backlog.outcomes()
+
+    return stack(side_by_side(spark, *(partial(work_off, backlog) for backlog in backlogs)))
+
+
 def load_gate(spark: SparkSession, source: Source) -> DataFrame:
     """For each logged batch, whether prices, news and tweets all loaded so forecasting may run."""
     return audit.gate(read_table(spark, source, "load_audit"))
@@ -136,7 +214,9 @@ def _load_feeds(
     scorer: Scorer | None,
     request: BarRequest,
     run_at: datetime | None,
+    time_formats: Sequence[str] | None = None,
     only_new_files: bool = False,
+    max_commit_bytes: int = COMMIT_BYTES,
 ) -> int:
     """Load the three feeds side by side, all with the request's lookback; give their batch id."""
     spark = store.spark
@@ -149,12 +229,15 @@ def _load_feeds(
         return load_posts(store, news_delivery(pages, request.lookback_hours), followed, scorer)
 
     def tweets(sheets: DataFrame) -> int:
-        return load_posts(store, tweet_delivery(sheets, request.lookback_hours), followed, scorer)
+        delivery = tweet_delivery(sheets, request.lookback_hours, time_formats=time_formats)
+        return load_posts(store, delivery, followed, scorer)
 
     def run(load: Callable[[DataFrame], int], table: str) -> int:
+        quarantine_misnamed(store, source, table)
         if only_new_files:
+            new = arrivals(spark, source, table, max_commit_bytes)
             progress = f"{store.folder}/_progress/{table}"
-            return catch_up(read_stream(spark, source, table), load, progress)
+            return catch_up(new, lambda batch: load(opened(table, batch)), progress)
         return load(read_table(spark, source, table))
 
     loads = {
@@ -165,6 +248,26 @@ def _load_feeds(
     return audit.run_loads(store, loads, run_at)
 
 
+def load_feeds(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    run_at: datetime | None = None,
+    scorer: Scorer | None = None,
+    lookback_hours: int = RUN_HOURS,
+    interval: str = HOURLY.interval,
+    time_formats: Sequence[str] | None = None,
+    only_new_files: bool = False,
+    max_commit_bytes: int = COMMIT_BYTES,
+) -> DataFrame:
+    """Load all three feeds side by side, and give each feed's outcome."""
+    store = open_warehouse(spark, source, warehouse)
+    followed, request = follow_watchlist(store, source), BarRequest(interval, lookback_hours)
+    reading = time_formats, only_new_files, max_commit_bytes
+    batch_id = _load_feeds(store, source, followed, scorer, request, run_at, *reading)
+    return store.load_audit.read().where(f"batch_id = {batch_id}").select("feed", "n_rows", "ok")
+
+
 def load_new_files(
     spark: SparkSession,
     source: Source,
@@ -173,15 +276,18 @@ def load_new_files(
     scorer: Scorer | None = None,
     lookback_hours: int = RUN_HOURS,
     interval: str = HOURLY.interval,
+    time_formats: Sequence[str] | None = None,
+    max_commit_bytes: int = COMMIT_BYTES,
 ) -> DataFrame:
     """Load the files of all three feeds that no earlier call has read; give each feed's outcome.
 
-    Files that were loaded before are only listed, never opened again.
+    Files that were loaded before are only listed, never opened again. A backlog is stored in
+    commits of at most ``max_commit_bytes``, so a stop loses at most that much work.
     """
-    store = open_warehouse(spark, source, warehouse)
-    followed, request = follow_watchlist(store, source), BarRequest(interval, lookback_hours)
-    batch_id = _load_feeds(store, source, followed, scorer, request, run_at, only_new_files=True)
-    return store.load_audit.read().where(f"batch_id = {batch_id}").select("feed", "n_rows", "ok")
+    options = run_at, scorer, lookback_hours, interval, time_formats
+    return load_feeds(
+        spark, source, warehouse, *options, only_new_files=True, max_commit_bytes=max_commit_bytes
+    )
 
 
 def catch_up_load(
@@ -192,6 +298,7 @@ def catch_up_load(
     interval: str = FIVE_MINUTE.interval,
     run_at: datetime | None = None,
     scorer: Scorer | None = None,
+    time_formats: Sequence[str] | None = None,
 ) -> DataFrame:
     """Recover what the eight-hour loads leave out, with a longer lookback or another bar interval.
 
@@ -201,9 +308,10 @@ def catch_up_load(
     store = open_warehouse(spark, source, warehouse)
     followed, scorer = follow_watchlist(store, source), scorer or lexicon_scorer(spark, source)
     old_bars, old_posts = store.last_id("price_id"), store.last_id("tweet_id")
-    _load_feeds(store, source, followed, scorer, HOURLY, run_at)
+    _load_feeds(store, source, followed, scorer, HOURLY, run_at, time_formats)
     due_bars, due_posts = store.last_id("price_id"), store.last_id("tweet_id")
-    _load_feeds(store, source, followed, scorer, BarRequest(interval, lookback_hours), run_at)
+    wider = BarRequest(interval, lookback_hours)
+    _load_feeds(store, source, followed, scorer, wider, run_at, time_formats)
 
     bars = store.price.read_above("price_id", old_bars).selectExpr(
         "'prices' AS feed",
@@ -235,6 +343,8 @@ def scheduled_run(
     regressor: Regressor = Lstm(),
     lookback_hours: int = RUN_HOURS,
     interval: str = HOURLY.interval,
+    time_formats: Sequence[str] | None = None,
+    max_commit_bytes: int = COMMIT_BYTES,
 ) -> DataFrame:
     """The whole eight-hourly job: load all feeds, train per followed ticker, and publish.
 
@@ -245,7 +355,8 @@ def scheduled_run(
     """
     store = open_warehouse(spark, source, warehouse)
     followed, request = follow_watchlist(store, source), BarRequest(interval, lookback_hours)
-    batch_id = _load_feeds(store, source, followed, scorer, request, run_at, only_new_files)
+    reading = time_formats, only_new_files, max_commit_bytes
+    batch_id = _load_feeds(store, source, followed, scorer, request, run_at, *reading)
     audit.require_ready(store, batch_id)
 
     stocks = followed.selectExpr("ticker AS stock")
