@@ -1,3 +1,4 @@
+import json
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -43,6 +44,15 @@ def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_
         write_token_store(documents(spark, ROWS), str(tmp_path), Encoder(spark))
 
 
+@pytest.mark.parametrize("n_texts, is_trained", [(120, True), (0, False)])
+def test_long_texts_train_the_dictionary_too(spark, tmp_path, n_texts, is_trained):
+    text = " ".join(doc["text"] for doc in sample()[:n_texts])
+    write_token_store(documents(spark, [(1, text)]), str(tmp_path), Encoder(spark))
+    dictionary = zstandard.ZstdCompressionDict((tmp_path / "dictionary.zstd").read_bytes())
+    manifest = json.loads((tmp_path / "manifest.json").read_text())
+    assert bool(dictionary.dict_id()) == manifest["dictionary_is_trained"] == is_trained
+
+
 def test_a_task_that_dies_while_writing_does_no_harm(spark, tmp_path):
     class DiesOnce(Encoder):
         def encode(self, batches):

@@ -4,7 +4,8 @@
     frames/*.bin       a magic word and the dictionary's SHA-256, then the frames in id order
     index/             Parquet: each document's file, byte range, and token range within the file
     files/             Parquet: how many tokens come before each file
-    manifest.json      the id width and the hashes of dictionary and tokenizer; written last
+    manifest.json      the id width, the hashes of dictionary and tokenizer, and whether the
+                       dictionary could be trained; written last
 
 The dictionary lets a short document compress well on its own, and the index finds it with one
 ranged read. Every task attempt writes a file of its own and the index names the one that counts,
@@ -35,8 +36,8 @@ from tickertone.llm.tokens import Encoder, as_binary, encodable
 from tickertone.sources.folder import Folder
 
 MAGIC = b"TOKZSTD1"
-# Longer documents gain little from a dictionary and are not used to train it.
-SHORT_DOCUMENT_BYTES = 8192
+# The dictionary is trained on chunks of at most this many ids.
+CHUNK_TOKENS = 1024
 _TOKENS_AT_ONCE = 1 << 21
 _INDEX = (
     "doc_id bigint, file string, byte_offset bigint, n_bytes bigint, "
@@ -50,14 +51,15 @@ def write_token_store(
     path: str,
     encoder: Encoder,
     dictionary_bytes: int = 112_640,
-    sample_documents: int = 2048,
+    sample_chunks: int = 2048,
     level: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:
     """Encode all documents into a new store, in ascending id order, a file per shuffle partition.
 
-    The dictionary is trained on at most ``sample_documents`` short documents, chosen by hash.
+    The dictionary is trained on at most ``sample_chunks`` chunks, chosen by hash from documents of
+    any length. A corpus too small to train on serves as its own dictionary, as the manifest notes.
     ``path`` must be empty and on a file system that both Spark and PyArrow reach.
 
     A null or empty text is the end id alone, and a text of any length is one frame. Null ids come
@@ -70,7 +72,7 @@ def write_token_store(
     uri = folder.uri()
     docs = encodable(docs, id_column, text_column)
     id_type = "<u2" if encoder.largest_id() < 1 << 16 else "<u4"
-    dictionary = _trained(_sample(docs, encoder, id_type, sample_documents), dictionary_bytes)
+    dictionary = _trained(_sample(docs, encoder, id_type, sample_chunks), dictionary_bytes)
     files, root = _file_system(uri)
     files.create_dir(f"{root}/frames")
     with files.open_output_stream(f"{root}/dictionary.zstd", compression=None) as out:
@@ -94,6 +96,7 @@ def write_token_store(
         "id_type": id_type,
         "end_id": encoder.end_id,
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
+        "dictionary_is_trained": zstandard.ZstdCompressionDict(dictionary).dict_id() != 0,
         "tokenizer_sha256": hashlib.sha256(encoder.definition.encode()).hexdigest(),
     }
     folder.create_text("manifest.json", json.dumps(manifest, indent=2))
@@ -137,16 +140,17 @@ def _header(dictionary: bytes) -> bytes:
 
 
 def _sample(docs: DataFrame, encoder: Encoder, id_type: str, size: int) -> list[bytes]:
-    """The serialised ids of at most ``size`` short documents."""
+    """At most ``size`` serialised chunks, from about as many documents."""
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, bounds in encoder.encode(batches):
-            yield pa.record_batch({"ids": _serialised(tokens, bounds, id_type)})
+            starts = (range(start, end, CHUNK_TOKENS) for start, end in pairwise(bounds))
+            cuts = np.array([*chain.from_iterable(starts), len(tokens)])
+            yield pa.record_batch({"ids": _serialised(tokens, cuts, id_type)})
 
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1)))
-    drawn = docs.where((lot < size) & (F.octet_length("text") <= SHORT_DOCUMENT_BYTES))
-    sample = drawn.orderBy(lot, "doc_id", "text").limit(size).mapInArrow(serialise, "ids binary")
-    return sample.toArrow()["ids"].to_pylist()
+    chunks = docs.where(lot < size).mapInArrow(serialise, "ids binary")
+    return chunks.orderBy(F.xxhash64("ids"), "ids").limit(size).toArrow()["ids"].to_pylist()
 
 
 def _trained(samples: list[bytes], size: int) -> bytes:
