@@ -82,7 +82,13 @@ def test_a_much_repeated_row_is_dealt_over_all_shards_and_packed_tightly(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert pack_pieces(cut_pieces(documents(spark, []), Encoder(spark))).isEmpty()
+    packed = pack_pieces(cut_pieces(documents(spark, []), Encoder(spark)))
+    assert packed.isEmpty() and assemble_sequences(packed).isEmpty()
+
+
+def test_very_short_pieces_with_a_map_column_come_near_the_fewest_sequences(spark):
+    pieces = spark.range(99_999).selectExpr("id % 9 + 1 AS length", "map('n', id) AS notes")
+    assert filled_sequences(pack_pieces(pieces), 4096) <= 1.01 * math.ceil(99_999 * 5 / 4096)
 
 
 def test_the_job_has_the_plain_pieces_in_nearly_the_fewest_sequences(spark):

@@ -19,6 +19,8 @@ from tickertone.runtime import checkpoint
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 # How many equal rows go to one shard before the next shard takes its turn.
 _REPEATS_PER_TURN = 16
+# Where more pieces than this share a sequence on average, shards take more of them.
+_PIECES_PER_SEQUENCE = 32
 
 
 def cut_pieces(
@@ -60,15 +62,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 819
     Each ``length`` must lie between 1 and ``capacity``. Other columns travel along, so drop the
     ``token_ids`` first if only the layout is wanted. Pieces are dealt by a hash of their columns
     into shards of about ``shard_pieces``, which are packed on their own, longest piece first, at a
-    cost of about half a sequence each. The layout does not depend on the partitioning. Repeated
-    rows each get a place of their own, and many of them are dealt over all shards. No rows give
-    no rows.
+    cost of about half a sequence each; of very short pieces a shard takes more, so that it still
+    fills many sequences. The layout does not depend on the partitioning. Repeated rows each get a
+    place of their own, and many of them are dealt over all shards. No rows give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    wrapped = pieces.select(
-        F.struct("*").alias("piece"), F.col("length").cast("long"), F.xxhash64("*").alias("lot")
-    )
-    shards, n_shards = _dealt(wrapped, shard_pieces)
+    # Spark hashes no maps.
+    has_map = any("map<" in kind for _, kind in pieces.dtypes)
+    lot = F.xxhash64(F.to_json(F.struct("*")) if has_map else "*").alias("lot")
+    wrapped = pieces.select(F.struct("*").alias("piece"), F.col("length").cast("long"), lot)
+    shards, n_shards = _dealt(wrapped, shard_pieces, shard_pieces * capacity / _PIECES_PER_SEQUENCE)
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("lot", "ascending")])
@@ -83,7 +86,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, shard_pieces: int = 819
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """The training sequences: ``sequence_id``, ``token_ids``, and the ``doc_ids`` and ``offsets``
-    of their pieces, from which attention masks can be built."""
+    of their pieces, from which attention masks can be built.
+
+    A null id stays in its place, and a repeated piece appears each time. No rows give no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(
@@ -126,12 +132,13 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
-def _dealt(pieces: DataFrame, shard_pieces: int) -> tuple[DataFrame, int]:
+def _dealt(pieces: DataFrame, shard_pieces: int, shard_tokens: float) -> tuple[DataFrame, int]:
     """The pieces with a ``shard`` drawn by their ``lot``, and the number of shards."""
     pieces = checkpoint(pieces.withColumn("serial", F.monotonically_increasing_id()))
-    lots = pieces.groupBy("lot").count()
-    n_pieces, most_repeats = lots.agg(F.sum("count"), F.max("count")).fillna(1).first()
-    n_shards = math.ceil(n_pieces / shard_pieces)
+    lots = pieces.groupBy("lot").agg(F.count("*").alias("n"), F.sum("length").alias("length"))
+    totals = lots.agg(F.sum("n"), F.sum("length"), F.max("n"))
+    n_pieces, n_tokens, most_repeats = totals.fillna(1).first()
+    n_shards = max(math.ceil(min(n_pieces / shard_pieces, n_tokens / shard_tokens)), 1)
     shard = F.pmod("lot", F.lit(n_shards))
     if most_repeats > _REPEATS_PER_TURN:
         pieces = with_running_total(pieces, "nth", F.lit(1), ["serial"], ("lot",))
