@@ -2,6 +2,7 @@
 import random
 import re
 import zlib
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,6 +46,9 @@ def test_other_scripts_fold_alike_in_either_case():
         ("what a 1os3r", ["loser"]),
         ("tr@$h, SHUT\n  up, a$$", ["ass", "shut up", "trash"]),
         ("idiotic", ["idiot*"]),
+        ("@loser trash1 @1oser99", ["loser", "trash"]),
+        ("ídiot", ["idiot", "idiot*"]),
+        ("ioser c1oser", []),
         ("a classic assessment of room 455, closer", []),
         ("put it in the TRASH can", []),
         ("trash in a trash can", ["trash"]),
@@ -64,6 +68,39 @@ def test_the_automaton_finds_what_a_plain_search_finds(words):
     assert sorted(at for at, *_ in MATCHER.hits(text)) == [match.start() for match in plain]
 
 
+def test_scores_equal_trying_every_reading_of_every_word(spark):
+    meanings = {"1": "il", "@": "a", "0": "o", "í": "i", "к": "k"}
+
+    def readings(word):
+        letters = [n for n, sign in enumerate(word) if sign.isalpha()]
+        for start, end in product(range(letters[0] + 1), range(letters[-1], len(word))):
+            signs = word[start : end + 1]
+            yield from map("".join, product(*(meanings.get(sign, sign) for sign in signs)))
+
+    def plain_score(text):
+        words = text.split()
+        total = sum(max(terms.get(reading, 0) for reading in readings(word)) for word in words)
+        odds = (total / (len(words) + 50) / 0.02) ** 3
+        return odds / (1 + odds)
+
+    terms, draw = {"kill": 1.0, "ill": 0.3, "akil": 0.5, "kilo": 0.7}, random.Random(0)
+    places = [["", "@", "1"], ["k", "к"], [*"i1íl"], [*"l1i"], ["", *"l10"], ["", "", "1", "s"]]
+    texts = [" ".join("".join(map(draw.choice, places)) for _ in range(6)) for _ in range(200)]
+    found = evaluate(spark, texts, Lexicon(terms, midpoint=0.02).score("text").score)
+    assert found == pytest.approx(list(map(plain_score, texts))) and len(set(found)) > 10
+
+
+def test_neither_number_nor_length_cuts_the_lexicon(spark):
+    insults = ["q" * 90 + "".join(letters) for letters in product("abcdefghjk", repeat=2)]
+    plain = ["".join(letters) for letters in product("mnprstuvwx", repeat=2)]
+    toxic = [f"{word} {insult}" for word in plain[:12] for insult in insults]
+    texts = toxic + [" ".join(plain)] * 900
+    marks = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    lexicon = learn_lexicon(documents(spark, list(enumerate(texts))), labels)
+    assert set(lexicon.terms) == set(insults)
+
+
 def test_scores_fall_with_length_and_odd_texts_score_zero(spark):
     texts = ["you idiot", "you idiot " + "fine " * 100, "fine " * 200_000 + "idiot"]
     found = evaluate(spark, [*texts, "fine", "", None], LEXICON.score("text"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -43,11 +44,12 @@ HOMOGLYPHS = {
     "y": "уγ",
     "z": "ζ",
 }
-# Digits and signs that are typed in place of letters.
-SUBSTITUTIONS = str.maketrans("01345789@$!", "oieastbgasi")
-# Soft hyphens, zero-width characters and combining marks that belong to no composed letter.
+# Digits and signs that are typed in place of letters. What stands for I may also stand for L.
+SUBSTITUTIONS = str.maketrans("01345789@$!", "OIEASTBGASI")
+# Soft hyphens, zero-width characters, and accents once they are parted from their letters.
 _INVISIBLE = re.compile(r"[\u00ad\u0300-\u036f\u200b-\u200f\u2060\ufeff]")
 _STAND_INS = re.compile("[0-9@$!]+")
+_WORD_END = re.compile("[A-Z]* ")
 
 
 class TextFolder:
@@ -59,8 +61,12 @@ class TextFolder:
             self._table[list(map(ord, look_alikes))] = ord(letter)
 
     def __call__(self, text: str) -> str:
+        return self.marked(text).lower()
+
+    def marked(self, text: str) -> str:
+        """The folded text with capitals for the letters that were digits or signs."""
         if not text.isascii():
-            text = _INVISIBLE.sub("", unicodedata.normalize("NFKC", text).lower())
+            text = _INVISIBLE.sub("", unicodedata.normalize("NFKD", text).lower())
         words = spaced_words(_STAND_INS.sub(_as_letters, text.lower()), self._table)
         return words.tobytes().decode("utf-32-le")
 
@@ -78,33 +84,47 @@ def _as_letters(run: re.Match) -> str:
 
 
 class Matcher:
-    """One automaton for all terms and exception phrases."""
+    """One automaton for all terms and exception phrases.
+
+    It makes no difference between i and l and knows no word edges. Both are checked on each match,
+    where a marked I may be either letter and a marked letter at a word's edge may be none at all.
+    """
 
     def __init__(self, terms: Mapping[str, float], exceptions: Sequence[str] = ()):
-        self.fold = TextFolder()
+        self.fold = TextFolder().marked
         self._automaton = ahocorasick.Automaton()
         for term, weight in [*terms.items(), *((phrase, None) for phrase in exceptions)]:
-            folded = self.fold(term)
-            if folded.strip():
-                key = folded.rstrip() if term.endswith("*") else folded
-                # A 1 is folded to i, though it may stand for l.
-                if (twin := key.replace("l", "i")) not in self._automaton:
-                    self._automaton.add_word(twin, (len(key), weight, term))
-                self._automaton.add_word(key, (len(key), weight, term))
+            if spelt := self.fold(term).lower().strip():
+                key = spelt.replace("l", "i")
+                entries = [*self._automaton.get(key, ()), (spelt, weight, term)]
+                self._automaton.add_word(key, entries)
         self._automaton.make_automaton()
 
     def hits(self, folded: str) -> list[tuple[int, float, str]]:
-        """Position, weight and term of every match that no exception phrase covers."""
+        """The space before it, weight and term of every match that no exception phrase covers."""
         if not len(self._automaton):
             return []
         found, excused = [], bytearray(len(folded))
-        for last, (length, weight, term) in self._automaton.iter(folded):
-            start = last + 1 - length
-            if weight is None:
-                excused[start : last + 1] = b"\1" * length
-            else:
-                found.append((start, last, weight, term))
-        return [(at, weight, term) for at, last, weight, term in found if 0 in excused[at:last]]
+        for last, entries in self._automaton.iter(folded.lower().replace("l", "i")):
+            start, end = last + 1 - len(entries[0][0]), last + 1
+            at = start - 1
+            while folded[at] in string.ascii_uppercase:
+                at -= 1
+            if folded[at] != " ":
+                continue
+            for spelt, weight, term in entries:
+                ends_well = term.endswith("*") or _WORD_END.match(folded, end)
+                if not ends_well or not all(map(_reads_as, folded[start:end], spelt)):
+                    continue
+                if weight is None:
+                    excused[start:end] = b"\1" * len(spelt)
+                else:
+                    found.append((slice(start, end), (at, weight, term)))
+        return [hit for span, hit in found if 0 in excused[span]]
+
+
+def _reads_as(sign: str, letter: str) -> bool:
+    return sign == "I" or sign.lower() == letter
 
 
 @dataclass(frozen=True)

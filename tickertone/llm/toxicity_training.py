@@ -16,7 +16,6 @@ from tickertone.llm.relational import stored
 from tickertone.llm.toxicity import Lexicon, Matcher, TextFolder
 
 STEM_LENGTHS = (4, 5, 6, 7)
-LONGEST_TERM = 64
 # The most evidence that one document gives, and how much makes a phrase an exception.
 VOTES_PER_DOCUMENT = 5
 MIN_EXCUSES = 6
@@ -31,7 +30,6 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = (),
     max_examples: int = 40_000,
-    max_terms: int = 50_000,
     min_weight: float = 0.3,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -45,6 +43,9 @@ def learn_lexicon(
     stem is judged by the words that are no terms themselves. Two-word phrases with a term that
     are common in clean documents and absent from toxic ones are added to ``exceptions``.
 
+    No count or length cuts the lexicon. Its size is bounded all the same: a term needs at least
+    ``min_weight`` times ``PRESUMED_CLEAN`` of all words as toxic uses.
+
     Rows with a null id or label are left out, a null text is empty, and a document with several
     labels is toxic if any says so. Without both toxic and clean words, the lexicon has no terms.
     """
@@ -59,18 +60,17 @@ def learn_lexicon(
     if not toxic_words or toxic_words == all_words:
         return Lexicon({}, tuple(exceptions))
 
-    def heaviest(tallies: DataFrame) -> DataFrame:
+    def heavy(tallies: DataFrame) -> DataFrame:
         weighted = tallies.select("term", _weight(toxic_words, all_words).alias("weight"))
-        kept = weighted.where(F.col("weight") >= min_weight)
-        return kept.orderBy(F.desc("weight"), "term").limit(max_terms)
+        return weighted.where(F.col("weight") >= min_weight)
 
-    candidates = dict(heaviest(_with_stems(words)).collect())
+    candidates = dict(heavy(_with_stems(words)).collect())
     uses = stored(_distinct_uses(examples, candidates), "toxicity-uses")
-    whole = heaviest(_witnesses(uses.where("NOT endswith(term, '*')"), "term"))
+    whole = heavy(_witnesses(uses.where("NOT endswith(term, '*')"), "term"))
     unexplained = uses.join(whole.selectExpr("term AS word"), "word", "left_anti")
-    stems = heaviest(_witnesses(unexplained.where("endswith(term, '*')"), "term"))
+    stems = heavy(_witnesses(unexplained.where("endswith(term, '*')"), "term"))
     terms = dict(sorted(whole.union(stems).collect()))
-    lexicon = Lexicon(terms, (*exceptions, *_harmless_phrases(uses, max_terms)))
+    lexicon = Lexicon(terms, (*exceptions, *_harmless_phrases(uses)))
     return _calibrated(lexicon, examples)
 
 
@@ -106,7 +106,7 @@ def _tallies(n: Column) -> list[Column]:
 def _with_stems(words: DataFrame) -> DataFrame:
     length = F.length("word")
     stems = [F.when(length >= n, F.expr(f"left(word, {n}) || '*'")) for n in STEM_LENGTHS]
-    terms = F.array_compact(F.array(F.when(length <= LONGEST_TERM, F.col("word")), *stems))
+    terms = F.array_compact(F.array("word", *stems))
     totals = F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n")
     return words.withColumn("term", F.explode(terms)).groupBy("term").agg(*totals)
 
@@ -126,9 +126,9 @@ def _distinct_uses(examples: DataFrame, terms: dict[str, float]) -> DataFrame:
 
     def contexts(matcher: Matcher, folded: str) -> Iterator[tuple[str, ...]]:
         for at, _, term in matcher.hits(folded):
-            before = folded[max(at - LONGEST_TERM, 0) : at].rpartition(" ")[2]
-            word, after, *_ = *folded[at : at + 2 * LONGEST_TERM].split(maxsplit=2), ""
-            yield term, before, word, after
+            end = folded.index(" ", at + 1)
+            before = folded[folded.rfind(" ", 0, at) + 1 : at]
+            yield term, before, folded[at + 1 : end], folded[end + 1 : folded.find(" ", end + 1)]
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(terms)
@@ -152,12 +152,12 @@ def _witnesses(uses: DataFrame, key: str) -> DataFrame:
     return per_example.groupBy(key).agg(*_tallies(F.least("count", F.lit(VOTES_PER_DOCUMENT))))
 
 
-def _harmless_phrases(uses: DataFrame, limit: int) -> list[str]:
+def _harmless_phrases(uses: DataFrame) -> list[str]:
     pairs = "array(nullif(before, '') || ' ' || word, word || ' ' || nullif(after, ''))"
     passages = uses.drop("term").distinct()
     phrases = passages.selectExpr(f"explode(array_compact({pairs})) AS phrase", "toxic", "example")
     harmless = _witnesses(phrases, "phrase").where(f"n_toxic = 0 AND n >= {MIN_EXCUSES}")
-    return [row.phrase for row in harmless.orderBy(F.desc("n"), "phrase").take(limit)]
+    return sorted(row.phrase for row in harmless.collect())
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
