@@ -6,12 +6,13 @@ import re
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, evaluate, is_native, sample
 from tests.support import rows_of, sample_tables
 from tickertone.llm.queries import secret_findings
-from tickertone.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, secret_spans
+from tickertone.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, peak_entropy, secret_spans
 
 RANDOM = "q7Zx2LmP9vKd4RtY8bNc3WsH6gJf"
 HEX = "9f2c4e7a1b8d3056fe4a7c21d9b0"
@@ -33,6 +34,27 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_peak(text, size):
+    counts = (Counter(text[i : i + size]).values() for i in range(len(text) - size + 1))
+    return max((-sum(n / size * math.log2(n / size) for n in own) for own in counts), default=None)
+
+
+def plain_scan(text):
+    """The spans of the rules, and those of random runs that lie inside no other."""
+    spans, allowed = plain_spans(text), "|".join(ALLOW_LIST)
+    runs = [
+        (kind, *run.span())
+        for kind, alphabet, size, least in CHARACTER_CLASSES
+        for run in re.finditer(f"[{re.escape(alphabet)}]{{{size},}}", text or "")
+        for parts in [regex.sub(allowed, " ", run[0]).split()]
+        if any((plain_peak(part, size) or 0) >= least for part in parts)
+    ]
+    for run in sorted(runs, key=lambda run: run[1] - run[2]):
+        if not any(start <= run[1] and run[2] <= end for _, start, end in spans):
+            spans.append(run)
+    return sorted(spans, key=lambda span: span[1])
+
+
 def scan(spark, texts, **options):
     found = evaluate(spark, texts, secret_spans("text", **options))
     return [[tuple(span.values()) for span in spans] for spans in found]
@@ -52,14 +74,10 @@ def test_rules_equal_a_plain_search_on_awkward_texts(spark):
 
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES)
 def test_incremental_entropy_equals_counting_each_window_anew(spark, characters):
-    def entropy(window):
-        return -sum(n / size * math.log2(n / size) for n in Counter(window).values())
-
     size, chance = characters.window, random.Random(1)
     alphabets = [characters.alphabet[-n:] for n in (1, 2, 5, 16, 64)]
     texts = ["".join(chance.choices(own, k=size + n)) for own in alphabets for n in (-1, 0, 1, 90)]
-    windows = [[text[i : i + size] for i in range(len(text) - size + 1)] for text in texts]
-    expected = [max(map(entropy, own), default=None) for own in windows]
+    expected = [plain_peak(text, size) for text in texts]
     found = evaluate(spark, texts, peak_entropy(F.col("text"), characters))
     assert found == pytest.approx(expected, abs=1e-7)
 
@@ -78,6 +96,23 @@ def test_entropy_adds_spans_and_the_allow_list_removes_only_those(spark):
     assert scan(spark, [f"{RANDOM}EXAMPLE"], allow_list=()) == [[("entropy_base64", 0, 35)]]
 
 
+def test_the_allow_list_hides_no_key_beside_it_and_passes_plain_addresses(spark):
+    keys = [RANDOM, "qKZxwLmPbvFdsRtYhjNcGWuHe"]
+    secrets = [before + key for key in keys for before in ("", "GET /v1/example/keys/", "dummy_")]
+    harmless = [
+        "https://a.example.org/wiki/List_of_Formula_1_World_Champions",
+        "src/main/java/org/project/v2/AbstractSingletonProxyFactoryBean",
+        "/news/2024/03/15/markets-rally-as-q4-earnings-beat-forecasts",
+        "MAX_RETRIES_PER_JOB_BEFORE_GIVING_UP_V2",
+    ]
+    found = scan(spark, secrets + harmless)
+    assert [len(spans) for spans in found] == [1] * len(secrets) + [0] * len(harmless)
+
+    parts = [*keys, HEX, HEX.upper(), RANDOM.upper(), *"/_- ", "Example", "word", "token=", "42"]
+    texts = ["".join(random.Random(n).choices(parts, k=12)) for n in range(300)]
+    assert scan(spark, texts) == list(map(plain_scan, texts))
+
+
 def test_one_random_window_is_found_anywhere_in_a_long_run(spark):
     texts = ["_" * n + RANDOM[:20] + "_" * (9000 - n) for n in (0, 4080, 4086, 4092, 8185, 9000)]
     assert scan(spark, [*texts, "x1" * 5000]) == [*[[("entropy_base64", 0, 9020)]] * 6, []]
@@ -97,12 +132,15 @@ def test_empty_tables_null_ids_and_repeated_rows_pass_through(spark):
 
 
 def test_the_job_equals_a_plain_search_and_runs_without_python(spark):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in spans)
+
     def expected(doc):
         spans = plain_spans(doc["text"])
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES]
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        return doc["doc_id"], *counts, digest, listed(plain_scan(doc["text"]))
 
     found = secret_findings(spark, sample_tables("sf0.01"))
     assert is_native(found)
-    assert Counter(rows_of(found.drop("spans"))) == Counter(map(expected, sample()))
+    assert Counter(rows_of(found)) == Counter(map(expected, sample()))

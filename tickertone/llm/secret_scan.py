@@ -50,15 +50,14 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.55),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
 )
-# Harmless candidates: words and paths, plain numbers, UUIDs, integrity hashes, spelt-out
-# alphabets and placeholders.
+# Harmless stretches of a run: words between separators, plain numbers, UUIDs, integrity hashes, and
+# the parts between separators that hold a spelt-out alphabet or a placeholder.
 ALLOW_LIST = (
-    r"^\D*$",
-    r"^\d*$",
-    r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^sha(1|256|384|512)-",
-    r"(?i)0123456789|abcdefghij",
-    r"(?i)example|placeholder|dummy",
+    r"(?<![^/_-])(?:(?:[A-Z]?[a-z]{3,}+)++|[A-Z]{4,}+)(?![^/_-])",
+    r"^\d+$",
+    r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}",
+    r"^sha(1|256|384|512)-.*",
+    r"(?<![^/_-])[^/_-]*?(?i:0123456789|abcdefghij|example|placeholder|dummy)[^/_-]*",
 )
 
 _FIXED_POINT = 1 << 30
@@ -74,8 +73,8 @@ def secret_spans(
     """``kind``, ``start`` and ``end`` of the secrets in a text, by start and then kind as listed.
 
     Positions count code points from 0, the end exclusive. Every match of a rule is reported whole.
-    A run of a character class is added if a window of it is random enough, no pattern of the
-    ``allow_list`` is found in it, and it does not lie inside another span.
+    A run of a character class is added if it lies inside no other span, and has a window that is
+    random enough and clear of all matches of the ``allow_list``.
 
     A null or empty text has no spans. A text of any length is scanned whole.
     """
@@ -151,14 +150,16 @@ def _by_rule(text: Column, rule: Rule) -> Column:
 def _by_entropy(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
     # Stretches that overlap by a window hold every window, and bound the memory of a huge run.
-    stretch = f"(?=(.{{1,{_WINDOWS_AT_ONCE + characters.window - 1}}})).{{1,{_WINDOWS_AT_ONCE}}}"
+    longest = _WINDOWS_AT_ONCE + characters.window - 1
+    stretch = f"(?=(.{{{characters.window},{longest}}})).{{1,{_WINDOWS_AT_ONCE}}}"
 
     def is_secret(match: Column) -> Column:
-        is_random = F.exists(
-            F.regexp_extract_all(match.value, F.lit(stretch), 1),
+        # No stretch reaches across a line break.
+        suspect = F.regexp_replace(match.value, allowed, "\n")
+        return F.exists(
+            F.regexp_extract_all(suspect, F.lit(stretch), 1),
             lambda part: peak_entropy(part, characters) >= characters.min_entropy,
         )
-        return F.when(match.value.rlike(allowed), False).otherwise(is_random)
 
     candidates = matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")
     return F.filter(candidates, is_secret)
