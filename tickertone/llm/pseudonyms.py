@@ -23,15 +23,45 @@ FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
 _MONTH = "January|February|March|April|May|June|July|August|September|October|November|December"
 # The shapes of a date, each with the places of its year, month and day, and with a format that
-# takes those three and the month's name.
+# takes those three, the month's name, and day and month in the order that cannot be misread. Before
+# slashes, a number is the day only if it cannot be a month.
 _DATE_SPELLINGS = {
     r"\d{4}-\d{2}-\d{2}": ((0, 1, 2), "%1$d-%2$02d-%3$02d"),
     r"\d{4}/\d{2}/\d{2}": ((0, 1, 2), "%1$d/%2$02d/%3$02d"),
+    r"(?:1[3-9]|[23]\d)/\d{2}/\d{4}": ((2, 1, 0), "%5$02d/%6$02d/%1$d"),
+    r"(?:1[3-9]|[23]\d)/\d/\d{4}": ((2, 1, 0), "%5$d/%6$d/%1$d"),
     r"\d{2}/\d{2}/\d{4}": ((2, 0, 1), "%2$02d/%3$02d/%1$d"),
+    r"\d\d?/\d\d?/\d{4}": ((2, 0, 1), "%2$d/%3$d/%1$d"),
     r"\d{2}\.\d{2}\.\d{4}": ((2, 1, 0), "%3$02d.%2$02d.%1$d"),
     rf"[1-9]\d? (?:{_MONTH}) \d{{4}}": ((2, 1, 0), "%3$d %4$s %1$d"),
     rf"(?:{_MONTH}) [1-9]\d?, \d{{4}}": ((2, 0, 1), "%4$s %3$d, %1$d"),
 }
+# The countries whose IBANs have each length.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+# The calling codes that a fixed number of digits follows.
+_PHONE_LENGTHS = {8: "45 47 65", 9: "27 31 33 34 41 48 56 61", 10: "1 7 44 52 57 90 91"}
+# The first and last character of the ranges within which an address is permuted: digits, Latin,
+# Greek, Cyrillic, Hebrew and Arabic letters, kana, Han characters and Hangul syllables.
+_ALPHABETS = "09 AZ az ÀÖ Øß àö øÿ Āɏ ΑΡ ΣΩ άί αω ЀЏ АЯ ая ѐџ".split()
+_ALPHABETS += ["\u05d0\u05ea", "\u0620\u064a", "ぁゖ", "ァヺ", "一龥", "가힣"]
 
 # Takes symbols and their radices, and gives the permuted symbols.
 Permute = Callable[[Column, Column], Column]
@@ -123,11 +153,15 @@ def _ssn(value: Column, permute: Permute) -> Column:
 
 
 def _phone(value: Column, permute: Permute) -> Column:
-    """Changes the last ten digits, so that a number is the same with and without its +1."""
+    """Changes the last ten digits, so that a number is the same with and without its +1.
+
+    A calling code of one or two digits always stays.
+    """
+    code = F.regexp_extract(value, r"^\+([17]|\d\d?)", 1)
 
     def replace(digits: Column) -> Column:
         length = F.size(digits)
-        kept = F.greatest(length - 10, value.startswith("+").cast("int"))
+        kept = F.greatest(length - 10, F.length(code))
         line = _permuted_digits(F.slice(digits, kept + 1, length), permute)
         new = F.concat(F.slice(digits, 1, kept), line)
         return F.when(length.between(9, 15), replace_each(value, r"\d", new))
@@ -166,7 +200,10 @@ def _date(value: Column, permute: Permute) -> Column:
 
     def written(day: Column) -> Column:
         form = by_spelling([F.lit(form) for _, form in _DATE_SPELLINGS.values()])
-        return F.printf(form, F.year(day), F.month(day), F.day(day), months[F.month(day) - 1])
+        month, number = F.month(day), F.day(day)
+        leading = F.when(number > 12, number).otherwise(month)
+        fields = F.year(day), month, number, months[month - 1], leading, month + number - leading
+        return F.printf(form, *fields)
 
     def replace(number: Column) -> Column:
         moved = permute(F.array((number / low).cast("int"), number % low), F.lit([high, low]))
@@ -178,33 +215,49 @@ def _date(value: Column, permute: Permute) -> Column:
 
 
 def _email(value: Column, permute: Permute) -> Column:
-    """Changes the ASCII letters and digits before the @, keeping their case, and not the domain."""
+    """Changes the letters and digits before the @, each within its alphabet, and not the domain.
+
+    A name without any character of the ``_ALPHABETS`` cannot be changed, and so does not count.
+    """
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    known = f"[{''.join(map('-'.join, _ALPHABETS))}]"
+    ranges = F.lit([[ord(first), ord(last) - ord(first) + 1] for first, last in _ALPHABETS])
+
+    def placed(character: Column) -> Column:
+        code = F.ascii(character)
+        own = F.element_at(F.filter(ranges, lambda candidate: candidate[0] <= code), -1)
+        return let(own, lambda own: F.array(code - own[0], own[0], own[1]))
+
+    def replace(places: Column) -> Column:
+        moved = permute(F.transform(places, lambda p: p[0]), F.transform(places, lambda p: p[2]))
+        new = F.zip_with(moved, places, lambda symbol, p: F.format_string("%c", symbol + p[1]))
+        return F.when(F.size(places) > 0, F.concat_ws("@", replace_each(name, known, new), domain))
 
-    def first_of_class(code: Column) -> Column:
-        firsts = (F.when(code >= ord(first), ord(first)) for first in "aA0")
-        return F.coalesce(*firsts)
+    return let(F.transform(F.regexp_extract_all(name, F.lit(known), 0), placed), replace)
 
-    def replace(codes: Column) -> Column:
-        radices = F.transform(codes, lambda code: F.when(code < ord("A"), 10).otherwise(26))
-        moved = permute(F.transform(codes, lambda code: code - first_of_class(code)), radices)
-        new = F.zip_with(moved, codes, lambda symbol, code: F.char(symbol + first_of_class(code)))
-        return F.concat_ws("@", replace_each(name, r"\p{Alnum}", new), domain)
 
-    characters = F.regexp_extract_all(name, F.lit(r"\p{Alnum}"), 0)
-    return let(F.transform(characters, lambda character: F.ascii(character)), replace)
+def _by_length(lengths: dict[int, str], shape: str, given: int = 0) -> str:
+    """A ``shape`` for every length, filled with its prefixes and its excess over ``given``."""
+    return "|".join(shape % ("|".join(own.split()), n - given) for n, own in lengths.items())
 
 
 # How each kind is written, and what validates and replaces it. The first shape that fits decides.
 FORMATS = {
     "email": (r"[\p{L}\d_][\p{L}\d._%+-]{0,63}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": (r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
+    "iban": (
+        r"(?=[A-Z]{2}\d{2})(?:"
+        + _by_length(_IBAN_LENGTHS, r"(?:%s)..(?: ?[A-Z\d]){%d}", given=4)
+        + r"|....(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?))",
+        _iban,
+    ),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": (r"\d{3}-\d{2}-\d{4}", _ssn),
     "date": ("|".join(_DATE_SPELLINGS), _date),
     "ipv4": (r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ipv4),
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){8,14}",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+(?:"
+        + _by_length(_PHONE_LENGTHS, r"(?:%s)(?:[ -]?\d){%d}")
+        + r"|\d(?:[ -]?\d){8,14})",
         _phone,
     ),
 }
@@ -218,10 +271,15 @@ def pseudonymise(
 ) -> Column:
     """A struct of the rewritten ``text`` and the ``kinds`` of the values replaced, in order.
 
-    A pseudonym has the punctuation of its value, its length unless a month is spelt out, and passes
-    the same validation. A value that fails validation, such as a wrong check digit or 31 February,
-    is left as it is. With ``reverse``, the same key restores the original text. A null text stays
-    null and an empty one empty, both with no kinds. A text of any length is rewritten whole.
+    A value may begin wherever a word or a group of digits does. Every such candidate is validated,
+    and of valid ones that overlap, the leftmost is replaced. One that fails validation, such as a
+    wrong check digit or 31 February, is left as it is. A null text stays null and an empty one
+    empty, both with no kinds. A text of any length is rewritten whole.
+
+    A pseudonym has the punctuation of its value, its length unless it is a date without padding,
+    and passes the same validation. With ``reverse``, the same key restores the original text,
+    except that a date in slashes may come back padded or month first. Where a card number directly
+    follows a group of four digits that could open one, chance decides which of the two is the card.
 
     Keys derived from ``key`` appear in the query plan, so guard plans and event logs like the key.
     """
@@ -230,7 +288,9 @@ def pseudonymise(
     if not kinds or set(kinds) - set(FORMATS):
         raise ValueError(f"Choose kinds from {', '.join(FORMATS)}.")
     text = column(text)
-    any_value = f"{_BEFORE}(?:{'|'.join(shape for shape, _ in FORMATS.values())}){_AFTER}"
+    any_value = "|".join(shape for shape, _ in FORMATS.values())
+    # It takes only a candidate's first character, so that candidates may overlap.
+    opening = f"{_BEFORE}(?=({any_value}){_AFTER})."
 
     def pseudonym(value: Column) -> Column:
         attempts = []
@@ -242,17 +302,60 @@ def pseudonymise(
             attempts.append(F.when(value.rlike(f"^(?:{shape})$"), found))
         return F.coalesce(*attempts)
 
-    def result(new_text: Column, new_kinds: Column) -> Column:
-        return F.struct(new_text.alias("text"), new_kinds.alias("kinds"))
-
     def rewrite(values: Column) -> Column:
-        def put_back(new: Column) -> Column:
-            replacements = F.zip_with(new, values, lambda n, old: F.coalesce(n.value, old))
-            replaced = F.filter(new, lambda n: n.value.isNotNull())
-            return result(replace_each(text, any_value, replacements), replaced.kind)
+        new = F.transform(values, pseudonym)
+        rewritten = let(F.split(text, opening), lambda gaps: _put_back(gaps, values, new))
+        return F.when(F.size(values) > 0, rewritten).otherwise(untouched)
 
-        return let(F.transform(values, pseudonym), put_back)
-
-    rewritten = let(F.regexp_extract_all(text, F.lit(any_value), 0), rewrite)
-    untouched = result(text, F.array().cast("array<string>"))
+    untouched = _result(text, F.array().cast("array<string>"))
+    rewritten = let(F.regexp_extract_all(text, F.lit(opening), 1), rewrite)
     return F.when(text.rlike(r"[\d@]"), rewritten).otherwise(untouched)
+
+
+def _result(text: Column, kinds: Column) -> Column:
+    return F.struct(text.alias("text"), kinds.alias("kinds"))
+
+
+def _put_back(gaps: Column, values: Column, pseudonyms: Column) -> Column:
+    """The result for a text that was split at the first character of each candidate value."""
+
+    def described(new: Column) -> Column:
+        def describe(value: Column, i: Column) -> Column:
+            """The ``piece`` up to the next candidate, and how much a valid one ``takes``."""
+            piece = F.concat(F.left(value, F.lit(1)), gaps[i + 1])
+            # The major card networks begin with 3 to 6, so a year before a card is no part of one.
+            is_doubtful = (new[i].kind == "card") & ~value.rlike("^[3-6]")
+            has_rival = F.get(new, i + 1).value.isNotNull() & (F.length(piece) < F.length(value))
+            is_valid = new[i].value.isNotNull() & ~(is_doubtful & has_rival)
+            takes = F.when(is_valid, F.length(value)).otherwise(0)
+            return F.struct(piece.alias("piece"), takes.alias("takes"), new[i].alias("new"))
+
+        return F.transform(values, describe)
+
+    def written(candidate: Column, taken: Column) -> Column:
+        is_replaced = (taken == 0) & (candidate.takes > 0)
+        rest = F.substr(candidate.piece, F.when(is_replaced, candidate.takes).otherwise(taken) + 1)
+        new = F.when(is_replaced, candidate.new)
+        return _result(F.concat_ws("", new.value, rest), new.kind)
+
+    def joined(parts: Column) -> Column:
+        return _result(F.concat_ws("", gaps[0], parts.text), F.array_compact(parts.kinds))
+
+    candidates = let(pseudonyms, described)
+    return let(let(candidates, lambda own: F.zip_with(own, _taken(own), written)), joined)
+
+
+def _taken(candidates: Column) -> Column:
+    """For every candidate, how far the value replaced before it reaches past its start."""
+
+    def state(taken: Column, noted: Column) -> Column:
+        return F.struct(taken.alias("taken"), noted.alias("noted"))
+
+    def step(before: Column, candidate: Column) -> Column:
+        reach = F.when(before.taken > 0, before.taken).otherwise(candidate.takes)
+        # Appending to a string copies bytes, and appending to an array copies objects.
+        noted = F.concat(before.noted, before.taken.cast("string"), F.lit(" "))
+        return state(F.greatest(reach - F.length(candidate.piece), F.lit(0)), noted)
+
+    noted = F.aggregate(candidates, state(F.lit(0), F.lit("")), step).noted
+    return F.split(F.rtrim(noted), " ").cast("array<int>")

@@ -36,6 +36,7 @@ _TRIAL_KEY = "a public key for trial runs"
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, with a small table spread over all cores for the work in Python."""
+    use_small_batches(spark)
     return spread(_table(spark, folder, "documents"), "doc_id")
 
 
@@ -46,6 +47,7 @@ def is_held_out(folds: int = 4) -> Column:
 
 def embedding_neighbours(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` largest inner products with other rows, for every id that 20 divides."""
+    use_small_batches(spark)
     vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k)
 
@@ -96,13 +98,12 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Every text with its personal data replaced, and how many values of each kind it had.
 
-    The key is ``key`` or the session's ``spark.tickertone.pseudonyms.secret``. Without either, a
-    warning is given and a public key is used, with which anyone can restore the values.
+    The key is ``key`` or the session's ``spark.tickertone.pseudonyms.secret``; one is required.
     """
     key = key or spark.conf.get(KEY_SETTING, None)
     if not key:
-        warnings.warn(f"Anyone can reverse these pseudonyms. Set {KEY_SETTING}.", stacklevel=2)
-    new = pseudonymise("text", key or _TRIAL_KEY).alias("new")
+        raise ValueError(f"Give a key, or set {KEY_SETTING}.")
+    new = pseudonymise("text", key).alias("new")
     kinds = F.col("new.kinds")
     counts = [_count_of(kind, kinds) for kind in FORMATS]
     rewritten = _table(spark, folder, "documents").select("doc_id", new)
@@ -110,6 +111,14 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None =
     return rewritten.select("doc_id", "new.text", total, *counts)
 
 
+def trial_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """``pseudonymised_documents`` with a warning and a public key, if the session has no key."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"Anyone can reverse these pseudonyms. Set {KEY_SETTING}.", stacklevel=2)
+    return pseudonymised_documents(spark, folder, key or _TRIAL_KEY)
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest by rule."""
 
@@ -132,6 +141,7 @@ def stored_token_ids(
     spark: SparkSession, folder: str, output: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
     """Write all documents to a token store, and report on each from what is read back."""
+    use_small_batches(spark)
     output = output or new_folder(spark, "token-store")
     write_token_store(_table(spark, folder, "documents"), output, Encoder(spark, tokenizer))
     checksum = F.crc32("token_ids").alias("ids_crc32")
@@ -188,7 +198,6 @@ def vocabulary_map(
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
