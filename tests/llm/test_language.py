@@ -1,7 +1,15 @@
+import hashlib
+import random
+import re
+import zlib
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import documents, evaluate, sample
+from tests.llm.support import bag, documents, evaluate, sample
 from tests.support import rows_of, sample_tables
 from tickertone.llm.language import LanguageProfiles, keep_identified
 from tickertone.llm.queries import language_predictions
@@ -54,6 +62,48 @@ def test_binding_keeps_letter_order_and_a_text_matches_its_own_prototype(spark,
     assert letter["language"] in profiles.languages
 
 
+def plain_profile(text):
+    """Bind each trigram's rotated letter vectors, bundle them, and scale to unit length."""
+
+    def vector(letter, place):
+        noise = np.frombuffer(hashlib.shake_128(b"0:%d" % ord(letter)).digest(256), np.uint8)
+        return np.roll(1.0 - 2 * np.unpackbits(noise), 8 * place)
+
+    words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+    counts = Counter(word[i : i + 3] for word in words for i in range(len(word) - 2))
+    total = sum(
+        round(4 * n**0.5) * np.prod([vector(c, place) for place, c in enumerate(trigram)], axis=0)
+        for trigram, n in counts.items()
+    )
+    return total / np.linalg.norm(total)
+
+
+def test_scores_equal_plain_binding_bundling_and_cosines(spark, profiles):
+    prototypes = np.array(list(map(plain_profile, [GERMAN, f"{ENGLISH} {ENGLISH}", RUSSIAN])))
+    draw = random.Random(0)
+    texts = ["".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(300)) for _ in range(20)]
+    texts += [doc["text"] for doc in sample()[:20]]
+    cosines = [prototypes @ plain_profile(text) for text in texts]
+    found = evaluate(spark, texts, profiles.identify("text"))
+    assert [one["language"] for one in found] == [profiles.languages[c.argmax()] for c in cosines]
+    assert [one["score"] for one in found] == pytest.approx([max(*c, 0) for c in cosines], abs=1e-8)
+
+
+def test_too_many_languages_are_an_error(spark):
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        LanguageProfiles.learn(documents(spark, EXAMPLES), max_languages=2)
+
+
+def test_held_out_languages_do_not_reach_the_predictions(spark, tmp_path):
+    def falsified(doc):
+        return doc | {"lang": "xx"} if zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2 else doc
+
+    docs = pa.Table.from_pylist(list(map(falsified, sample(scale="sf0.001"))))
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    original = language_predictions(spark, sample_tables("sf0.001"))
+    assert bag(language_predictions(spark, str(tmp_path))) == bag(original)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = LanguageProfiles.learn(documents(spark, [(1, "same", "b"), (2, "same", "a")]))
     assert evaluate(spark, ["same"], twins.identify("text").language) == ["a"]

@@ -21,7 +21,6 @@ from tickertone.llm.batches import in_runs, parts_of
 from tickertone.llm.letters import SPACE, letter_table, spaced_words
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 _LETTER_BITS = 21
 _TRIGRAMS_AT_ONCE = 1024
 
@@ -42,19 +41,21 @@ class LanguageProfiles:
         language_column: str = "lang",
         dimensions: int = 2048,
         seed: int = 0,
+        max_languages: int = 1000,
     ) -> LanguageProfiles:
         """Bundle the trigrams of all examples, counted in Spark, into a prototype per language.
 
         Rows without a language or a letter, and those marked ``und``, teach nothing; repeated rows
-        count each time. Only the prototypes leave the cluster, at most ``MAX_LANGUAGES`` of them.
+        count each time. Only the prototypes leave the cluster. More than ``max_languages`` of them
+        are an error, because the column then hardly holds languages.
         """
         if dimensions < 64 or dimensions % 8:
             raise ValueError("The dimensions must be a multiple of 8, and 64 or more.")
 
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for language, rows in _by_language(batches):
-                weights = _weights(rows["n"].to_numpy())[None]
-                part = _bundled(weights, rows["trigram"].to_numpy(), dimensions, seed)
+                weighted = rows["trigram"].to_numpy(), _weights(rows["n"].to_numpy())
+                part = _bundled(*weighted, [len(rows)], dimensions, seed)
                 yield pa.record_batch({"language": [language], "part": list(part)})
 
         labelled = examples.select(
@@ -67,9 +68,9 @@ class LanguageProfiles:
         sums = parts.select("language", F.posexplode("part")).groupBy("language", "pos")
         vector = F.sort_array(F.collect_list(F.struct("pos", "total"))).total
         vectors = sums.agg(F.sum("col").alias("total")).groupBy("language").agg(vector)
-        found = vectors.orderBy("language").take(MAX_LANGUAGES + 1)
-        if len(found) > MAX_LANGUAGES:
-            raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} languages.")
+        found = vectors.orderBy("language").take(max_languages + 1)
+        if len(found) > max_languages:
+            raise ValueError(f"{language_column} has more than {max_languages} languages.")
         prototypes = np.array([row[1] for row in found]).reshape(len(found), dimensions)
         return cls(tuple(row.language for row in found), _unit(prototypes), seed)
 
@@ -97,11 +98,8 @@ class LanguageProfiles:
     def _profiles(self, texts: list[str], table: np.ndarray) -> np.ndarray:
         counted = [_trigram_counts(text, table) for text in texts]
         trigrams, counts = map(np.concatenate, zip(*counted))
-        coded = pa.array(trigrams).dictionary_encode()
-        rows = np.repeat(np.arange(len(texts)), [len(own) for own, _ in counted])
-        weights = np.zeros((len(texts), len(coded.dictionary)), np.float32)
-        weights[rows, coded.indices.to_numpy()] = _weights(counts)
-        return _bundled(weights, coded.dictionary.to_numpy(), self.prototypes.shape[1], self.seed)
+        weights, sizes = _weights(counts).astype(np.float32), [len(own) for own, _ in counted]
+        return _bundled(trigrams, weights, sizes, self.prototypes.shape[1], self.seed)
 
 
 def keep_identified(
@@ -146,24 +144,34 @@ def _weights(counts: np.ndarray) -> np.ndarray:
     return np.rint(4 * np.sqrt(counts))
 
 
-def _bundled(weights: np.ndarray, trigrams: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
-    """For each row of ``weights``, the weighted sum of the trigrams' vectors.
+def _bundled(
+    trigrams: np.ndarray, weights: np.ndarray, sizes: list[int], dimensions: int, seed: int
+) -> np.ndarray:
+    """For texts that each have so many of the ``trigrams``, the weighted sums of their vectors.
 
-    A set bit stands for -1, so XOR multiplies vectors.
+    A set bit stands for -1, so XOR multiplies vectors. A block of different trigrams is bound once,
+    and multiplied only with the texts that hold any of them.
     """
-    letters = trigrams >> _LETTER_BITS * np.arange(3)[:, None] & (1 << _LETTER_BITS) - 1
+    coded = pa.array(trigrams).dictionary_encode()
+    distinct, owners = coded.dictionary.to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    letters = distinct >> _LETTER_BITS * np.arange(3)[:, None] & (1 << _LETTER_BITS) - 1
     alphabet, letters = np.unique(letters, return_inverse=True)
     noise = (hashlib.shake_128(b"%d:%d" % (seed, p)).digest(dimensions // 8) for p in alphabet)
     vectors = np.frombuffer(b"".join(noise), np.uint8).reshape(-1, dimensions // 8)
     rotated = [np.roll(vectors, place, axis=1) for place in range(3)]
 
-    negative = np.zeros((len(weights), dimensions))
-    for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
-        run = slice(start, start + _TRIGRAMS_AT_ONCE)
+    negative = np.zeros((len(sizes), dimensions))
+    blocks, columns = np.divmod(coded.indices.to_numpy(), _TRIGRAMS_AT_ONCE)
+    order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
+    for block, entries in enumerate(np.split(order, np.cumsum(np.bincount(blocks)))[:-1]):
+        run = slice(block * _TRIGRAMS_AT_ONCE, (block + 1) * _TRIGRAMS_AT_ONCE)
         first, second, third = (rotated[place][letters[place, run]] for place in range(3))
         bound = np.unpackbits(first ^ second ^ third, axis=1)
-        negative += weights[:, run] @ bound.astype(weights.dtype)
-    return weights.sum(axis=1, keepdims=True, dtype=np.float64) - 2 * negative
+        is_next = np.diff(owners[entries], prepend=-1) > 0
+        held = np.zeros((is_next.sum(), len(bound)), weights.dtype)
+        held[np.cumsum(is_next) - 1, columns[entries]] = weights[entries]
+        negative[owners[entries][is_next]] += held @ bound.astype(weights.dtype)
+    return np.bincount(owners, weights, len(sizes))[:, None] - 2 * negative
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
