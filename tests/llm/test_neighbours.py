@@ -90,6 +90,14 @@ def test_a_crowd_of_equal_vectors_gives_the_smallest_ids_across_blocks(spark):
     ]
 
 
+def test_huge_tiny_and_much_repeated_vectors_take_part(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1e160, 0.0]), (3, [1e-170, 0.0]), *[(4, [-1.0, 0.0])] * 5000]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors.where("vec_id = 1"), vectors, 4)
+    expected = [(1, 1, 2, 1e160), (1, 2, 3, 1e-170), (1, 3, 4, -1.0), (1, 4, 4, -1.0)]
+    assert sorted(rows_of(found)) == expected
+
+
 def test_an_empty_side_gives_no_rows(spark):
     one = spark.createDataFrame([(1, [1.0], None)], SCHEMA)
     assert nearest_neighbours(one, one.limit(0), 5).isEmpty()

@@ -53,32 +53,51 @@ class CollisionSearch:
         return max(int(mean + spread), 1)
 
     def search(self, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, best: TopK) -> None:
-        """Offer ``best`` the vectors that collide with each query, in shards of similar norm."""
-        shape = self.projections, vectors.shape[1] + 1
-        directions = np.random.default_rng(self.seed).standard_normal(shape)
-        lengths = np.linalg.norm(queries, axis=1)
-        centres = directions[:, :-1] @ (queries / lengths[:, None]).T
-        for members in _shards(np.linalg.norm(vectors, axis=1), ids):
-            shard = SortedProjections(vectors[members], directions)
-            for query, member in self._candidates(shard, centres, lengths * shard.scale, best):
+        """Index the vectors and ask that index once."""
+        BlockIndex(vectors, ids, self).search(queries, best)
+
+
+class BlockIndex:
+    """The sorted projections of some vectors, in shards of similar norm, for many searches."""
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, settings: CollisionSearch):
+        self._vectors, self._ids, self._settings = vectors, ids, settings
+        shape = settings.projections, vectors.shape[1] + 1
+        self._directions = np.random.default_rng(settings.seed).standard_normal(shape)
+        self._shards = [
+            (members, SortedProjections(vectors[members], self._directions))
+            for members in _shards(_norms(vectors), ids)
+        ]
+
+    def search(self, queries: np.ndarray, best: TopK) -> None:
+        """Offer ``best`` the vectors that collide with each query, which may have another width."""
+        lengths, width = _norms(queries), self._vectors.shape[1]
+        queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
+        centres = self._directions[:, :-1] @ (queries / lengths[:, None]).T
+        for members, shard in self._shards:
+            for query, member in self._candidates(shard, centres, lengths, best):
                 found = members[member]
-                best.offer(query, ids[found], _products(queries, query, vectors, found))
+                best.offer(query, self._ids[found], _products(queries, query, self._vectors, found))
 
     def _candidates(
-        self, shard: SortedProjections, centres: np.ndarray, ceilings: np.ndarray, best: TopK
+        self, shard: SortedProjections, centres: np.ndarray, lengths: np.ndarray, best: TopK
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """New pairs of a query and a member at each radius, until the k-th best lies within it."""
+        settings = self._settings
+
+        def kth_cosine() -> np.ndarray:
+            return best.floor / lengths / shard.scale
 
         def kth_distance() -> np.ndarray:
-            return np.sqrt(np.maximum(2 - 2 * best.floor / ceilings, 0)) + _ROUNDING
+            return np.sqrt(np.maximum(2 - 2 * kth_cosine(), 0)) + _ROUNDING
 
         needed = kth_distance()
-        radius = np.where(np.isfinite(needed), needed, self.first_radius)
-        active = np.flatnonzero(best.floor <= ceilings * (1 + _ROUNDING))
+        radius = np.where(np.isfinite(needed), needed, settings.first_radius)
+        active = np.flatnonzero(kth_cosine() <= 1 + _ROUNDING)
         seen = np.zeros((len(radius), shard.n_words), np.uint64)
         while len(active):
-            reach = np.where(radius[active] < _DIAMETER, self.window * radius[active], np.inf)
-            frequent = at_least(shard.windows(centres[:, active], reach), self.threshold)
+            reach = np.where(radius[active] < _DIAMETER, settings.window * radius[active], np.inf)
+            frequent = at_least(shard.windows(centres[:, active], reach), settings.threshold)
             fresh = frequent & ~seen[active]
             seen[active] |= fresh
             has_any = fresh.any(axis=1)
@@ -87,7 +106,7 @@ class CollisionSearch:
             yield active[has_any][query], member
             needed = kth_distance()
             active = active[radius[active] < np.minimum(needed[active], _DIAMETER)]
-            radius = np.minimum(radius * self.growth, needed)
+            radius = np.minimum(radius * settings.growth, needed)
 
 
 class SortedProjections:
@@ -98,7 +117,7 @@ class SortedProjections:
     """
 
     def __init__(self, vectors: np.ndarray, directions: np.ndarray):
-        norms = np.linalg.norm(vectors, axis=1)
+        norms = _norms(vectors)
         self.scale, self.n_words = norms.max(), math.ceil(len(vectors) / 64)
         lifted = np.column_stack([vectors / self.scale, np.sqrt(1 - (norms / self.scale) ** 2)])
         projected = directions @ lifted.T
@@ -176,6 +195,12 @@ def at_least(bitsets: Iterator[np.ndarray], threshold: int) -> np.ndarray:
     return zero if threshold >> place else enough
 
 
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Taken relative to the largest component, whose square might overflow or vanish."""
+    peaks = np.abs(vectors).max(axis=1)
+    return peaks * np.linalg.norm(vectors / peaks[:, None], axis=1)
+
+
 def _shards(norms: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
     """Runs of similar norm, longest first. Lifting would crowd short vectors around one pole."""
     rest = np.lexsort([ids, -norms])

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.collisions import CollisionSearch, TopK
+from tickertone.llm.collisions import BlockIndex, CollisionSearch, TopK
 
 _QUERIES_AT_ONCE = 1024
+# The index takes about 4 KB for a vector, however short that is.
+_BLOCK_VECTORS = 1 << 15
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -29,9 +33,9 @@ def nearest_neighbours(
 
     The score is the exact inner product in double precision; ties go to the smaller id. With
     ``exclude_self``, a query does not find rows of its own id. It gets fewer than ``k`` only if
-    there are fewer. Both sides are dealt by hash into blocks of at most about ``block_values``
-    vector components, so a cluster of equal vectors is spread like any other. Each pair of blocks
-    is one search, and only its ``k`` best per query are shuffled on.
+    there are fewer. The vectors are dealt by hash into blocks of at most about ``block_values``
+    components, so a cluster of equal vectors is spread like any other. A task indexes a block once
+    and streams the queries past it, and only its ``k`` best per query are shuffled on.
 
     Rows take no part if their id or vector is null, or the vector is empty, zero, or has a null or
     non-finite component. Shorter vectors are padded with zeros. A repeated vector is found each
@@ -41,29 +45,39 @@ def nearest_neighbours(
         raise ValueError("k must be 1 or more.")
     vectors = _usable(vectors, id_column, vector_column)
     queries = _usable(queries, id_column, vector_column)
-    n_blocks, n_query_blocks = (_block_count(rows, block_values) for rows in (vectors, queries))
-    # Few queries are still cut finely enough to give every core a search.
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_query_blocks = max(n_query_blocks, math.ceil(cores / n_blocks))
+    n_vectors, n_values = vectors.agg(F.count("*"), F.sum(F.size("vector"))).first()
+    n_blocks = math.ceil(max(n_vectors / _BLOCK_VECTORS, (n_values or 1) / block_values))
+    # Only while there are fewer blocks than cores do several tasks share a block's queries.
+    n_lanes = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_blocks)
     queries = queries.groupBy("id").agg(F.max("vector").alias("vector"))
-
-    def search_block(asked: pa.Table, block: pa.Table) -> pa.Table:
-        found = [_FOUND.empty_table()]
-        if len(asked) and len(block):
-            both = _matrix(pa.concat_arrays([*asked["vector"].chunks, *block["vector"].chunks]))
-            wanted, offered = np.split(both, [len(asked)])
-            for start in range(0, len(asked), _QUERIES_AT_ONCE):
-                run = slice(start, start + _QUERIES_AT_ONCE)
-                query_ids = asked["id"][run].to_numpy()
-                best = TopK(k, len(query_ids), query_ids if exclude_self else None)
-                search.search(wanted[run], offered, block["id"].to_numpy(), best)
-                found.append(pa.table([query_ids[best.queries], best.ids, best.scores], _FOUND))
-        return pa.concat_tables(found)
-
-    asked = queries.select("*", _own(n_query_blocks).alias("i"), _every(n_blocks).alias("j"))
-    blocks = vectors.select("*", _every(n_query_blocks).alias("i"), _own(n_blocks).alias("j"))
-    pairs = asked.groupBy("i", "j").cogroup(blocks.groupBy("i", "j"))
-    found = pairs.applyInArrow(search_block, "query_id bigint, vec_id bigint, score double")
+    # Of rows that are equal in id and vector, no more than k can be ranked.
+    copies = F.explode(F.array_repeat("vector", F.least("count", F.lit(k)).cast("int")))
+    vectors = vectors.groupBy("id", "vector").count().select("id", copies.alias("vector"))
+
+    def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed = None
+        for (cell, is_query), runs in groupby(_runs(batches), _side_of):
+            if not is_query:
+                block = pa.concat_batches(runs)
+                index = BlockIndex(_matrix(block["vector"]), block["id"].to_numpy(), search)
+                indexed = cell
+            elif cell == indexed:
+                for asked in runs:
+                    query_ids = asked["id"].to_numpy()
+                    best = TopK(k, len(query_ids), query_ids if exclude_self else None)
+                    index.search(_matrix(asked["vector"]), best)
+                    yield pa.record_batch([query_ids[best.queries], best.ids, best.scores], _FOUND)
+
+    def dealt(rows: DataFrame, block: Column, lane: Column, is_query: bool) -> DataFrame:
+        rows = rows.select("id", "vector", block.alias("block"), lane.alias("lane"))
+        cell = f"block * {n_lanes} + lane AS cell"
+        return rows.selectExpr("id", "vector", cell, f"{is_query} AS is_query")
+
+    both = dealt(vectors, _own(n_blocks), _every(n_lanes), False).union(
+        dealt(queries, _every(n_blocks), _own(n_lanes), True)
+    )
+    both = both.repartitionById(n_blocks * n_lanes, "cell").sortWithinPartitions("cell", "is_query")
+    found = both.mapInArrow(search_cells, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -73,13 +87,22 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         F.col(id_column).cast("long").alias("id"),
         F.col(vector_column).cast("array<double>").alias("vector"),
     )
-    # The logarithm of the squared norm is null, NaN or infinite for every unusable vector.
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    return rows.where(F.col("id").isNotNull() & (F.log(squares) < math.inf))
+    # Spark orders NaN above infinity, and a null component makes the condition null.
+    is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
+    return rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in short runs that each belong to one side of one cell."""
+    for batch in batches:
+        sides = 2 * batch["cell"].to_numpy() + batch["is_query"].to_numpy(zero_copy_only=False)
+        for first, end in pairwise(np.flatnonzero(np.diff(sides, prepend=-1, append=-1))):
+            for start in range(first, end, _QUERIES_AT_ONCE):
+                yield batch[start : min(start + _QUERIES_AT_ONCE, end)]
 
 
-def _block_count(rows: DataFrame, block_values: int) -> int:
-    return math.ceil((rows.agg(F.sum(F.size("vector"))).first()[0] or 1) / block_values)
+def _side_of(run: pa.RecordBatch) -> tuple[int, bool]:
+    return run["cell"][0].as_py(), run["is_query"][0].as_py()
 
 
 def _own(n_blocks: int) -> Column:
