@@ -97,3 +97,10 @@ def test_the_job_matches_its_sql(spark):
         found = exact_duplicate_groups(spark, folder)
         assert found.columns == expected.columns
         assert_rows(found, expected.fetchall())
+
+
+def test_rows_that_share_id_and_text_are_settled_whatever_their_order(spark):
+    docs = documents(spark, [(1, "same", None, source) for source in "abcdef"])
+    forwards, backwards = (docs.orderBy("source", ascending=up).coalesce(1) for up in (True, False))
+    kept = bag(drop_exact_duplicates(forwards))
+    assert kept.total() == 1 and kept == bag(drop_exact_duplicates(backwards))

@@ -54,6 +54,19 @@ def test_odd_rows_and_capped_sources_meet_their_targets(spark):
     assert_meets_targets(plan, [(row[0], row[1], row[3]) for row in rows])
 
 
+def test_copies_equal_a_plain_walk_over_the_prefix_sums(spark):
+    rows = [*uneven_rows(), (999, "long " * 300_000, None, "a")]
+    plan = plan_mix(documents(spark, rows), Mix((1, 2, 3), budget=0.01))
+    draws = "xxhash64(row_hash, 0) AS lot", "pmod(xxhash64(source IS NULL, source, 0), 1000000000)"
+    laid = plan.selectExpr("source", "size", *draws, "target / source_size", "copies")
+    reached, taken = {}, []
+    for source, size, _, offset, rate, copies in rows_of(laid.orderBy("size", "lot")):
+        start = reached.get(source, offset / 1e9)
+        reached[source] = start + (rate if size else 0)
+        taken.append((copies, int(reached[source]) - int(start)))
+    assert all(copies == crossed for copies, crossed in taken) and len(set(taken)) == 4
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     docs = documents(spark, uneven_rows())
     first = bag(plan_mix(docs, CYCLE))

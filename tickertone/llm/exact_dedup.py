@@ -73,14 +73,18 @@ def drop_exact_duplicates(
     fingerprint_bits: int = 56,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """The rows that ``exact_duplicates`` keeps, unchanged. Of repeated rows, one stays."""
+    """The rows that ``exact_duplicates`` keeps, unchanged.
+
+    Of equal texts that also share their id, one row stays: that with the greatest hash of all its
+    columns, so the choice does not depend on their order.
+    """
     suspects = _suspects(_digests(docs, id_column, text_column), fingerprint_bits)
     suspects = beside_texts(suspects, broadcast_rows)
     is_suspect = docs[id_column].eqNullSafe(suspects.suspect_id)
     routed = docs.join(suspects, is_suspect, "left_semi").select(
         _normalised(text_column).alias("text"),
         F.struct("*").alias("row"),
-        F.struct(id_column).alias("rank"),
+        F.struct(id_column, F.xxhash64(F.to_json(F.struct("*")))).alias("rank"),
     )
     winners = routed.groupBy("text").agg(F.max_by("row", "rank").alias("row")).select("row.*")
     return docs.join(suspects, is_suspect, "left_anti").union(winners)

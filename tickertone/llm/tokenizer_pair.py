@@ -71,7 +71,8 @@ class Aligner:
         self._a = load_tokenizer(file_a.decode())
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=file_b)
-        self._bytes = {"a": pa.array(byte_level_bytes(self._a)), "b": pa.array(piece_bytes(self._b))}
+        spelt = {"a": byte_level_bytes(self._a), "b": piece_bytes(self._b)}
+        self._bytes = {side: pa.array(tokens) for side, tokens in spelt.items()}
         self._numerals = pa.array(range(max(map(len, self._bytes.values())))).cast(pa.string())
         self._cache = WordCache(self._encode)
         self._by_word = self._both_split_at_spaces()
