@@ -18,6 +18,9 @@ from tickertone.plans.sql import expand
 from tickertone.runtime import session_builder
 from tickertone.schemas import SCHEMAS
 
+# Small tables then get the plan that large ones would.
+AS_PLANNED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -74,7 +77,8 @@ def scan_metrics(rows: DataFrame) -> list[dict[str, int]]:
     """What each scan of a collected DataFrame counted. Adaptive execution would hide the scans."""
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     metrics = [leaves.apply(n).metrics() for n in range(leaves.size())]
-    return [{name: own.apply(name).value() for name in ("numFiles", "numOutputRows")} for own in metrics]
+    names = "numFiles", "numOutputRows"
+    return [{name: own.apply(name).value() for name in names} for own in metrics]
 
 
 def sample_tables(scale: str) -> str:

@@ -7,6 +7,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import (
+    AS_PLANNED,
     assert_matches_sql,
     assert_rows,
     at,
@@ -26,8 +27,6 @@ from tickertone.sources.folder import Folder
 from tickertone.sources.inputs import read_table
 from tickertone.sources.table import no_rows
 
-AS_PLANNED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-
 
 def assert_named_as_stored(session, folder, prefix=""):
     for name in STORED:

@@ -61,7 +61,7 @@ def import_dump(warehouse: Warehouse, dump: Mapping[str, DataFrame]) -> None:
 
 
 def import_outcomes(warehouse: Warehouse) -> DataFrame:
-    """``table_name`` and ``row_id`` of all stored and refused rows, the latter with a ``reason``."""
+    """``table_name`` and ``row_id`` of all stored rows, and of the refused with a ``reason``."""
     return stack(
         table.read().selectExpr(f"'{name}' AS table_name", f"{rules.key} AS row_id", reason)
         for name, rules in RULES.items()

@@ -89,7 +89,8 @@ def cluster_tables(
         needed = math.ceil(tables["tweet_headline"].count() / ROWS_PER_BUCKET)
         copy.create(buckets or max(needed, spark.sparkContext.defaultParallelism), row_group_bytes)
     added = side_by_side(spark, *(partial(copy.top_up, *table) for table in tables.items()))
+    sizes = {name: copy.read(name).selectExpr("count(*) AS n_rows") for name in tables}
     return stack(
-        copy.read(name).selectExpr(f"'{name}' AS table_name", f"{n}L AS n_added", "count(*) AS n_rows")
-        for name, n in zip(tables, added)
+        sizes[name].selectExpr(f"'{name}' AS table_name", f"{n_added:d}L AS n_added", "n_rows")
+        for name, n_added in zip(tables, added)
     )

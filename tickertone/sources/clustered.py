@@ -61,7 +61,7 @@ class ClusteredCopy:
             is_new = f"({key} > {highest or 0}L) IS TRUE" if n_held else "true"
             n_rows, n_new = rows.selectExpr("count(*)", f"count_if({is_new})").first()
             if n_rows - n_new != n_held:
-                raise ValueError(f"{self._folder.path} is out of step with {name}; start a new copy.")
+                raise ValueError(f"{self._folder.path} is out of step with {name}; start a new one.")
             if n_new:
                 # One task per bucket writes one sorted file.
                 new = rows.where(is_new).repartition(self._sizes()[0], _LAYOUTS[name][0])
