@@ -32,7 +32,7 @@ from tickertone.streaming.files import COMMIT_BYTES, for_each_batch
 
 _OUTCOMES = (
     "path string, file_id bigint, status string, reason string, n_bytes bigint, commit_no int, "
-    "n_kept bigint, n_appended bigint, batch_no bigint"
+    "n_kept bigint, n_appended bigint, document_id bigint, batch_no bigint"
 )
 
 
@@ -62,11 +62,12 @@ class _Backlog:
     ) -> None:
         """Load the files that no earlier call has loaded, oldest first, or only ``max_commits``.
 
-        A commit takes whole files within ``max_bytes``; a larger file goes alone.
+        A commit takes whole files within ``max_bytes``; a larger file goes alone. A source without
+        loose files of this feed has no backlog.
         """
         files = list_files(self._warehouse.spark, source, self._table, True, max_bytes)
         if files is None:
-            raise FileNotFoundError(f"There are no loose files of {self._table} in {source}.")
+            return
         n_commits, is_paused = 0, False
 
         def take(listed: DataFrame, batch: Batch) -> None:
@@ -88,7 +89,8 @@ class _Backlog:
         """A row for every file of the finished commits.
 
         ``n_kept`` counts the file's rows that were due for loading, and ``n_appended`` those that
-        became posts. Of the files of a commit that share a post, one is credited with it.
+        became posts. Of the files of a commit that share a post, one is credited with it. The
+        file's rejected rows carry its ``document_id``.
         """
         last = self._ledger.version().last_batch
         last_finished = last if self._finished.has(str(last)) else last - 1
@@ -169,5 +171,6 @@ def _outcomes(
         f"CASE WHEN reason IS NULL THEN {commit_no:d} END AS commit_no",
         "coalesce(n_kept, 0) AS n_kept",
         "coalesce(n_appended, 0) AS n_appended",
+        "document_id",
         f"{batch.number:d}L AS batch_no",
     )
