@@ -89,6 +89,17 @@ def test_scores_equal_plain_binding_bundling_and_cosines(spark, profiles):
     assert [one["score"] for one in found] == pytest.approx([max(*c, 0) for c in cosines], abs=1e-8)
 
 
+def test_texts_of_every_small_size_and_many_weights_are_bundled_exactly(spark, profiles):
+    words = [chr(0x4E00 + n) for n in range(1000)]
+    texts = [" ".join(words[:n]) for n in [*range(1, 33), 959, 960, 961]]
+    texts.append("".join(f"{word} " * n for n, word in enumerate(words[:200])))
+    cosines = [profiles.prototypes @ plain_profile(text) for text in texts]
+    among_blanks = [each for text in texts for each in (text, "42")]
+    found = evaluate(spark, among_blanks, profiles.identify("text").score)
+    assert found[::2] == pytest.approx([max(*c, 0) for c in cosines], abs=1e-8)
+    assert not any(found[1::2])
+
+
 def test_too_many_languages_are_an_error(spark):
     with pytest.raises(ValueError, match="more than 2 languages"):
         LanguageProfiles.learn(documents(spark, EXAMPLES), max_languages=2)

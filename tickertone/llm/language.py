@@ -22,7 +22,10 @@ from tickertone.llm.letters import SPACE, letter_table, spaced_words
 
 UNDETERMINED = "und"
 _LETTER_BITS = 21
-_TRIGRAMS_AT_ONCE = 1024
+# As many vectors as a four-bit counter can add, and as many stacks as stay in a core's cache.
+_STACK_HEIGHT = 15
+_STACKS_AT_ONCE = 64
+_EVERY_FOURTH_BIT = 0x1111_1111_1111_1111
 
 
 @dataclass(frozen=True)
@@ -49,8 +52,8 @@ class LanguageProfiles:
         count each time. Only the prototypes leave the cluster. More than ``max_languages`` of them
         are an error, because the column then hardly holds languages.
         """
-        if dimensions < 64 or dimensions % 8:
-            raise ValueError("The dimensions must be a multiple of 8, and 64 or more.")
+        if dimensions < 64 or dimensions % 64:
+            raise ValueError("The dimensions must be a positive multiple of 64.")
 
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for language, rows in _by_language(batches):
@@ -149,31 +152,59 @@ def _bundled(
 ) -> np.ndarray:
     """For texts that each have so many of the ``trigrams``, the weighted sums of their vectors.
 
-    A set bit stands for -1, so XOR multiplies vectors. A block of different trigrams is bound once,
-    and multiplied only with the texts that hold any of them.
+    A set bit stands for -1, so XOR multiplies vectors and counting bits adds them. The cost grows
+    with the texts' own trigrams alone, however few of them they share.
     """
-    coded = pa.array(trigrams).dictionary_encode()
-    distinct, owners = coded.dictionary.to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
-    letters = distinct >> _LETTER_BITS * np.arange(3)[:, None] & (1 << _LETTER_BITS) - 1
-    alphabet, letters = np.unique(letters, return_inverse=True)
-    noise = (hashlib.shake_128(b"%d:%d" % (seed, p)).digest(dimensions // 8) for p in alphabet)
-    vectors = np.frombuffer(b"".join(noise), np.uint8).reshape(-1, dimensions // 8)
-    rotated = [np.roll(vectors, place, axis=1) for place in range(3)]
-
-    negative = np.zeros((len(sizes), dimensions))
-    blocks, columns = np.divmod(coded.indices.to_numpy(), _TRIGRAMS_AT_ONCE)
-    order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
-    for block, entries in enumerate(np.split(order, np.cumsum(np.bincount(blocks)))[:-1]):
-        run = slice(block * _TRIGRAMS_AT_ONCE, (block + 1) * _TRIGRAMS_AT_ONCE)
-        first, second, third = (rotated[place][letters[place, run]] for place in range(3))
-        bound = np.unpackbits(first ^ second ^ third, axis=1)
-        is_next = np.diff(owners[entries], prepend=-1) > 0
-        held = np.zeros((is_next.sum(), len(bound)), weights.dtype)
-        held[np.cumsum(is_next) - 1, columns[entries]] = weights[entries]
-        negative[owners[entries][is_next]] += held @ bound.astype(weights.dtype)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((weights, owners))
+    trigrams, weights = trigrams[order], weights[order]
+    points = trigrams >> _LETTER_BITS * np.arange(3)[:, None] & (1 << _LETTER_BITS) - 1
+    coded = pa.array(points.ravel()).dictionary_encode()
+    rotated = _rotated_vectors(coded.dictionary.to_pylist(), dimensions, seed)
+
+    heights = _stack_heights(owners, weights)
+    bottoms = np.flatnonzero(heights == 0)
+    stacks = np.full((3, _STACK_HEIGHT, len(bottoms)), len(coded.dictionary))
+    stacks[:, heights, np.cumsum(heights == 0) - 1] = coded.indices.to_numpy().reshape(points.shape)
+
+    negative = np.zeros((len(sizes), 8, dimensions // 8))
+    for start in range(0, len(bottoms), _STACKS_AT_ONCE):
+        run = slice(start, start + _STACKS_AT_ONCE)
+        bound = rotated[0].take(stacks[0, :, run], axis=0)
+        for place in (1, 2):
+            bound ^= rotated[place].take(stacks[place, :, run], axis=0)
+        own = owners[bottoms[run]]
+        held = (np.arange(own[0], own[-1] + 1)[:, None] == own) * weights[bottoms[run]]
+        negative[own[0] : own[-1] + 1] += np.tensordot(held, _set_bits(bound), 1)
+    negative = negative.transpose(0, 2, 1).reshape(len(sizes), dimensions)
     return np.bincount(owners, weights, len(sizes))[:, None] - 2 * negative
 
 
+def _rotated_vectors(alphabet: list[int], dimensions: int, seed: int) -> list[np.ndarray]:
+    """For each place in a trigram: the letters' vectors in 64-bit words, and then a blank one."""
+    noise = [hashlib.shake_128(b"%d:%d" % (seed, p)).digest(dimensions // 8) for p in alphabet]
+    vectors = np.frombuffer(b"".join([*noise, bytes(dimensions // 8)]), np.uint8)
+    vectors = vectors.reshape(-1, dimensions // 8)
+    return [np.roll(vectors, place, axis=1).view(np.uint64) for place in range(3)]
+
+
+def _stack_heights(owners: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Pile neighbours of equal owner and weight into stacks; 0 marks the bottom of a new one."""
+    is_first = (np.diff(owners, prepend=-1) != 0) | (np.diff(weights, prepend=-1) != 0)
+    places = np.arange(len(owners))
+    return (places - np.maximum.accumulate(places * is_first)) % _STACK_HEIGHT
+
+
+def _set_bits(bound: np.ndarray) -> np.ndarray:
+    """Count the set bits of (height, stack, word) by stack, bit of a byte, and byte.
+
+    Every fourth bit of a word heads a four-bit counter, so one addition serves 16 dimensions.
+    """
+    sums = [(bound >> shift & _EVERY_FOURTH_BIT).sum(axis=0) for shift in (3, 2, 1, 0)]
+    counters = np.stack(sums, axis=1).view(np.uint8)
+    return np.concatenate([counters >> 4, counters & 15], axis=1)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.where(lengths > 0, lengths, 1)
