@@ -25,9 +25,10 @@ from tickertone.ingest.news import news_delivery
 from tickertone.ingest.posts import analysed_posts, describe_posts, load_posts
 from tickertone.ingest.running_totals import refresh_totals
 from tickertone.ingest.sheets import tweet_delivery
-from tickertone.models import Scorer, per_ticker
+from tickertone.models import Scorer
 from tickertone.models.lstm import Lstm
 from tickertone.models.per_ticker import Regressor
+from tickertone.models.reuse import current_forecasts
 from tickertone.operators.features import (
     MOVING_AVERAGE,
     by_stock,
@@ -345,13 +346,16 @@ def scheduled_run(
     interval: str = HOURLY.interval,
     time_formats: Sequence[str] | None = None,
     max_commit_bytes: int = COMMIT_BYTES,
+    retrain_all: bool = False,
 ) -> DataFrame:
     """The whole eight-hourly job: load all feeds, train per followed ticker, and publish.
 
     The three feeds load side by side and are logged in ``load_audit``; with ``only_new_files``, as
     in ``load_new_files``. If one fails, ``LoadFailed`` is raised and the export ``predictions``
     keeps its content. After a stop at any point, the same call finishes the work. Features come
-    from running daily totals, so only the first run reads the whole history.
+    from running daily totals, so only the first run reads the whole history. Unless told to
+    ``retrain_all``, it trains only the tickers whose features have changed; the table ``forecasts``
+    keeps the others' rows, and names the batch that each was ``trained_in``.
     """
     store = open_warehouse(spark, source, warehouse)
     followed, request = follow_watchlist(store, source), BarRequest(interval, lookback_hours)
@@ -362,10 +366,10 @@ def scheduled_run(
     stocks = followed.selectExpr("ticker AS stock")
     company = store.company.read().join(followed, "company_id", "left_semi")
     features = checkpoint(by_stock(features_from_totals(refresh_totals(store), company)))
-    predictions = per_ticker.forecast(features, MOVING_AVERAGE, regressor)
-    published, _ = side_by_side(
+    training = features, MOVING_AVERAGE, regressor, batch_id, retrain_all
+    predictions, _ = side_by_side(
         spark,
-        partial(publish, predictions, store.predictions),
+        partial(current_forecasts, store.table("forecasts"), *training),
         partial(store.table("skipped").replace, skipped_tickers(features, stocks, MOVING_AVERAGE)),
     )
-    return published
+    return publish(predictions, store.predictions)
