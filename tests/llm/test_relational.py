@@ -7,7 +7,13 @@ from tests.llm.support import bag, evaluate
 from tests.support import configured, plan_of
 from tickertone.llm.batches import runs
 from tickertone.llm.expressions import running
-from tickertone.llm.relational import beside_texts, look_up, with_group_totals, with_running_total
+from tickertone.llm.relational import (
+    beside_texts,
+    in_hash_tables,
+    look_up,
+    with_group_totals,
+    with_running_total,
+)
 
 UNMERGED = {
     "spark.sql.shuffle.partitions": "12",
@@ -85,3 +91,13 @@ def test_only_a_counted_table_is_broadcast_to_the_texts(spark):
         few, many = (beside_texts(spark.range(n), broadcast_rows=5) for n in (5, 6))
         assert "BroadcastHashJoin" in plan_of(skewed(spark).join(few, "id"))
         assert "ShuffledHashJoin" in plan_of(skewed(spark).join(many, "id"))
+
+
+def test_a_hashed_join_gets_more_tasks_as_its_hashed_side_grows(spark):
+    with configured(spark, UNMERGED):
+        for table_rows, tasks in (1000, 12), (100, 30):
+            hashed = in_hash_tables(spark.range(3000), ["id"], 3000, table_rows)
+            joined = skewed(spark).join(hashed, "id")
+            assert bag(joined) == bag(skewed(spark))
+            assert joined.rdd.getNumPartitions() == tasks
+            assert "ShuffledHashJoin" in plan_of(joined)

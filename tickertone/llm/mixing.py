@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.relational import look_up, with_running_total
+from tickertone.llm.relational import in_hash_tables, look_up, with_running_total
 from tickertone.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,7 +82,8 @@ def mix_documents(
         rows = checkpoint(rows.withColumn("key", F.monotonically_increasing_id()))
         sized = checkpoint(rows.drop("row"))
     # The plan has a row for nearly every document, so it is never broadcast.
-    plan = _with_copies(sized, mix).where("copies > 0").select("key", "copies").hint("shuffle_hash")
+    plan = _with_copies(sized, mix).where("copies > 0").select("key", "copies")
+    plan = in_hash_tables(plan, ["key"], sized.count())
     return rows.join(plan, "key").select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.runtime import checkpoint, new_folder
 
 BROADCAST_ROWS = 1_000_000
+HASH_TABLE_ROWS = 1_000_000
 HOT_KEYS = 10_000
 LANES = 4096
 
@@ -24,13 +27,29 @@ def stored(rows: DataFrame, name: str, compression: str | None = None) -> DataFr
 
 
 def beside_texts(narrow: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Prepare a table of a few numbers per row for a join with whole documents.
+    """Prepare a table of short keys for a join with whole documents.
 
     It is counted first. Up to ``broadcast_rows`` it is broadcast and no text moves; beyond that
     the texts are shuffled once, but not sorted.
     """
     narrow = checkpoint(narrow)
-    return narrow.hint("broadcast" if narrow.count() <= broadcast_rows else "shuffle_hash")
+    n_rows = narrow.count()
+    if n_rows <= broadcast_rows:
+        return F.broadcast(narrow)
+    return in_hash_tables(narrow, narrow.columns, n_rows)
+
+
+def in_hash_tables(
+    narrow: DataFrame, keys: list[str], n_rows: int, table_rows: int = HASH_TABLE_ROWS
+) -> DataFrame:
+    """Make up to ``n_rows`` short rows with unique ``keys`` the hashed side of a shuffled join.
+
+    A task's hash table cannot spill, so the join gets enough tasks to keep it near ``table_rows``.
+    """
+    tasks = math.ceil(n_rows / table_rows)
+    if tasks > int(narrow.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        narrow = narrow.repartition(tasks, *keys)
+    return narrow.hint("shuffle_hash")
 
 
 def look_up(
