@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from statistics import mean
@@ -82,6 +83,37 @@ def test_the_lattice_adds_up_every_segmentation(words, window_bytes):
     assert np.allclose(model.expected_counts(array, np.full(len(words), 3)), expected)
 
 
+@settings(deadline=None, max_examples=30)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "ab", "é", "c"]), st.integers(1, 300)), max_size=4),
+    st.sampled_from([5, 64, 100]),
+)
+def test_a_run_that_outgrows_its_window_is_scored_as_if_it_fitted(runs, window_bytes):
+    word = "".join(unit * times for unit, times in runs)
+    words, times = pa.array(["ab", word, "", word[::-1]]), np.array([1, 2, 3, 4])
+    narrow = PieceModel(SCORES, window_bytes)
+    assert np.allclose(narrow.log_probabilities(words), MODEL.log_probabilities(words), rtol=1e-12)
+    assert np.allclose(narrow.expected_counts(words, times), MODEL.expected_counts(words, times))
+
+
+def test_a_ruler_of_dashes_has_the_score_of_the_plain_recursion():
+    model, ruler = PieceModel.from_file(), "-" * 70_000
+    found = model.log_probabilities(pa.array([ruler, ""])).sum() / math.log(10)
+    assert found == pytest.approx(plain_log10(ruler, model), rel=1e-10)
+
+
+def test_a_huge_unbroken_word_is_counted_whole_in_little_memory():
+    model, n_letters = PieceModel.from_file(), 1_000_000
+    tracemalloc.start()
+    try:
+        counts = model.expected_counts(pa.array(["a" * n_letters]), np.ones(1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts @ [len(piece) for piece in model.pieces] == pytest.approx(1 + n_letters)
+    assert peak < 100 << 20
+
+
 def test_a_file_of_ranks_gives_a_distribution_that_prefers_early_pieces():
     model = PieceModel.from_file()
     scores = dict(zip(model.pieces, model.scores))

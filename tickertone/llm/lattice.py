@@ -3,19 +3,21 @@
 Every place where a piece matches is an edge of a lattice, and the forward recursion adds up all
 paths through it in log space (Kudo, "Subword Regularization", ACL 2018). Where no piece spans a
 position, the lattice falls apart into stretches whose probabilities multiply. Thousands of such
-stretches advance together, a byte at a time, and only the longest has to fit in memory whole.
+stretches advance together, a byte at a time. One that outgrows a window is a ``LongStretch``.
 """
 
 from __future__ import annotations
 
 import copy
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from tickertone.llm.long_stretch import LongStretch, Window
 from tickertone.llm.ragged import bounds_of, owners_of, unpacked
 from tickertone.llm.vocabularies import PIECE_FILE, piece_bytes, read_tokenizer
 
@@ -74,7 +76,7 @@ class PieceModel:
         totals = np.where(np.diff(bounds) > 0, 0, self.scores[0])
         for start, lattice in self._lattices(data):
             word = np.searchsorted(bounds, start + lattice.cuts[:-1], "right") - 1
-            np.add.at(totals, word, lattice.forward()[lattice.exits])
+            np.add.at(totals, word, lattice.log_probabilities())
         return totals
 
     def expected_counts(self, words: pa.Array, times: np.ndarray) -> np.ndarray:
@@ -84,28 +86,33 @@ class PieceModel:
         counts[0] = times[np.diff(bounds) == 0].sum()
         for start, lattice in self._lattices(data):
             word = np.searchsorted(bounds, start + lattice.cuts[:-1], "right") - 1
-            uses = lattice.posteriors() * times[word][lattice.stretches]
-            counts += np.bincount(lattice.pieces, uses, len(counts))
+            counts += lattice.expected_counts(times[word])
         return counts
 
-    def _lattices(self, data: np.ndarray) -> Iterator[tuple[int, _Lattice]]:
-        """The lattice of all bytes, in windows of whole stretches, each with its first position."""
-        start, size = 0, self._window_bytes
+    def _lattices(self, data: np.ndarray) -> Iterator[tuple[int, _Lattice | LongStretch]]:
+        """The lattice of all bytes, in parts of whole stretches, each with its first position."""
+        start = 0
         while start < len(data):
-            window = data[start : start + size]
-            starts, ends, pieces = self._matches(window)
-            reach = np.zeros(len(window) + 1, np.int32)
-            np.maximum.at(reach, starts + 1, ends)
-            cuts = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(len(reach)))
-            if start + size < len(data):
-                # A piece that the window cuts off might span any later position.
-                cuts = cuts[cuts <= size - self._longest]
-            if len(cuts) < 2:
-                size *= 2
-                continue
-            inside = ends <= cuts[-1]
-            yield start, _Lattice(cuts, starts[inside], ends[inside], pieces[inside], self.scores)
-            start, size = start + int(cuts[-1]), self._window_bytes
+            window = self._window(data[start:], 0)
+            cuts = window.cuts()
+            if len(cuts) > 1:
+                lattice = _Lattice(cuts, window, self.scores)
+            else:
+                lattice = self._first_stretch(data[start:])
+            yield start, lattice
+            start += int(lattice.cuts[-1])
+
+    def _first_stretch(self, data: np.ndarray) -> LongStretch:
+        step = self._window_bytes
+        later_cuts = (self._window(data, low).cuts() for low in range(step, len(data), step))
+        length = next(int(cuts[0]) for cuts in later_cuts if len(cuts))
+        window_at = partial(self._window, data[:length])
+        return LongStretch(range(0, length, step), window_at, self.scores)
+
+    def _window(self, data: np.ndarray, low: int) -> Window:
+        first, high = max(low - self._longest, 0), min(low + self._window_bytes, len(data))
+        starts, ends, pieces = self._matches(data[first : high + self._longest])
+        return Window(low, high, first + starts, first + ends, pieces)
 
     def _matches(self, data: np.ndarray) -> list[np.ndarray]:
         """Start, end and number of every piece in ``data``, walking the trie from all bytes."""
@@ -124,41 +131,41 @@ class PieceModel:
 class _Lattice:
     """The edges of the stretches between ``cuts``, ordered by how far in they start."""
 
-    def __init__(
-        self,
-        cuts: np.ndarray,
-        starts: np.ndarray,
-        ends: np.ndarray,
-        pieces: np.ndarray,
-        scores: np.ndarray,
-    ):
+    def __init__(self, cuts: np.ndarray, window: Window, scores: np.ndarray):
+        inside = window.ends <= cuts[-1]
+        starts, ends, pieces = window.starts[inside], window.ends[inside], window.pieces[inside]
         stretches = owners_of(cuts)[starts]
         depths = starts - cuts[stretches]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-        self.cuts, self.stretches, self.pieces = cuts, stretches[order], pieces[order]
+        self.cuts, self._stretches, self._pieces = cuts, stretches[order], pieces[order]
         # Shifting each stretch by its number gives it an entry and an exit node of its own.
-        self._tails, self._heads = starts[order] + self.stretches, ends[order] + self.stretches
+        self._tails, self._heads = starts[order] + self._stretches, ends[order] + self._stretches
         shifts = np.arange(len(cuts) - 1)
-        self._entries, self.exits = cuts[:-1] + shifts, cuts[1:] + shifts
-        self._scores = scores[self.pieces]
+        self._entries, self._exits = cuts[:-1] + shifts, cuts[1:] + shifts
+        self._scores, self._n_pieces = scores[self._pieces], len(scores)
         self._layers = bounds_of(np.bincount(depths))
 
-    def forward(self) -> np.ndarray:
-        """For every node, the log-probability of all paths from its stretch's entry to it."""
-        layers = (slice(low, high) for low, high in pairwise(self._layers))
-        return self._sweep(self._entries, self._tails, self._heads, layers)
+    def log_probabilities(self) -> np.ndarray:
+        """For every stretch, the log-probability of all paths through it."""
+        return self._forward()[self._exits]
 
-    def posteriors(self) -> np.ndarray:
-        """For every edge, the share of its stretch's probability that passes through it."""
+    def expected_counts(self, times: np.ndarray) -> np.ndarray:
+        """How often each piece is used, on average, if each stretch occurs so many ``times``."""
         layers = (slice(low, high) for high, low in pairwise(self._layers[::-1]))
-        before, after = self.forward(), self._sweep(self.exits, self._heads, self._tails, layers)
+        before, after = self._forward(), self._sweep(self._exits, self._heads, self._tails, layers)
         through = before[self._tails] + self._scores + after[self._heads]
-        return np.exp(through - before[self.exits][self.stretches])
+        shares = np.exp(through - before[self._exits][self._stretches])
+        return np.bincount(self._pieces, shares * times[self._stretches], self._n_pieces)
+
+    def _forward(self) -> np.ndarray:
+        """For every node, the log-probability of all paths from its stretch's entry to it."""
+        layers = (slice(low, high) for low, high in pairwise(self._layers))
+        return self._sweep(self._entries, self._tails, self._heads, layers)
 
     def _sweep(
         self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, layers: Iterator[slice]
     ) -> np.ndarray:
-        totals = np.full(self.exits[-1] + 1, -np.inf)
+        totals = np.full(self._exits[-1] + 1, -np.inf)
         totals[origins] = 0
         for layer in layers:
             np.logaddexp.at(totals, targets[layer], totals[sources[layer]] + self._scores[layer])
