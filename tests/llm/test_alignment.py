@@ -107,6 +107,19 @@ def test_word_by_word_gives_what_whole_texts_give(texts):
     assert_aligned_as_whole_texts(texts, files()[0])
 
 
+def test_a_text_without_spaces_is_encoded_by_lines_and_cells():
+    text = "株価上昇。\n\nname\tvalue\r\n" * 2000
+    fresh = Aligner(*files())
+    assert fresh.align(pa.array([text])).groups.to_pylist() == [written(plain_alignment(text)[0])]
+    assert len(fresh._cache.known) == 5
+
+
+def test_a_tokenizer_that_adds_a_space_is_not_cut_at_line_feeds():
+    definition = json.loads(files()[0])
+    definition["pre_tokenizer"]["add_prefix_space"] = True
+    assert_aligned_as_whole_texts(["one\ntwo\tthree"], json.dumps(definition).encode())
+
+
 def test_a_tokenizer_that_may_join_words_gets_whole_texts():
     definition = json.loads(files()[0])
     joined = {"id": 50257, "content": "of the", "special": False}

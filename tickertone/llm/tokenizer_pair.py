@@ -64,7 +64,8 @@ class Aligner:
     """Encodes a space and the text by A, and the text by B, which adds that space itself.
 
     If neither tokenizer ever joins a word to the space after it, texts are cut into words, and each
-    different word is encoded and aligned once. Other tokenizers get whole texts.
+    different word is encoded and aligned once. So they are at line feeds and tabs, which keeps
+    lists and scripts without spaces in small parts. Other tokenizers get whole texts.
     """
 
     def __init__(self, file_a: bytes, file_b: bytes):
@@ -75,7 +76,7 @@ class Aligner:
         self._bytes = {side: pa.array(tokens) for side, tokens in spelt.items()}
         self._numerals = pa.array(range(max(map(len, self._bytes.values())))).cast(pa.string())
         self._cache = WordCache(self._encode)
-        self._by_word = self._both_split_at_spaces()
+        self._openers = [_SPACE, *self._lone_breaks()] if self._both_split_at_spaces() else []
 
     def twins(self) -> np.ndarray:
         """B writes a byte as such only if it has no piece for it, so pieces take precedence."""
@@ -108,17 +109,23 @@ class Aligner:
             and not any(b" " in piece.lstrip(b" ") for piece in self._bytes["b"].to_pylist())
         )
 
+    def _lone_breaks(self) -> set[int]:
+        """Those of tab and line feed that B joins to nothing, provided A can start with them."""
+        if self._a.pre_tokenizer.add_prefix_space:
+            return set()
+        joined = b"".join(piece for piece in self._bytes["b"].to_pylist() if len(piece) > 1)
+        return set(b"\t\n") - set(joined)
+
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text behind a space, cut before every lone space that no white space follows."""
+        """Each text behind a space, cut before every lone opener that no white space follows."""
         data, bounds = unpacked(texts)
         data, bounds = np.insert(data, bounds[:-1], _SPACE), bounds + np.arange(len(bounds))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == _SPACE)
-            before, after = data[spaces - 1], data[spaces + 1]
-            opens_word = (before != _SPACE) & (after > _SPACE) & ~np.isin(after, _WIDE_SPACE_LEADS)
-            is_cut[spaces[opens_word]] = True
+        openers = np.flatnonzero(np.isin(data[:-1], np.uint8(self._openers), kind="sort"))
+        before, after = data[openers - 1], data[openers + 1]
+        opens_word = (before != _SPACE) & (after > _SPACE) & ~np.isin(after, _WIDE_SPACE_LEADS)
+        is_cut[openers[opens_word]] = True
         cuts = np.flatnonzero(is_cut)
         return packed(data, cuts, pa.string()), np.searchsorted(cuts, bounds)
 
@@ -129,7 +136,9 @@ class Aligner:
         for run in text_runs(words, _CALL_BYTES):
             listed = words[run].to_pylist()
             by_a = self._a.encode_batch_fast(listed, add_special_tokens=False)
-            by_b = self._b.encode([word[1:] for word in listed], num_threads=1)
+            by_b = self._b.encode([word.removeprefix(" ") for word in listed], num_threads=1)
+            # Ahead of a break, the space that B adds is a token of its own and no part of the text.
+            by_b = [ids if word[0] == " " else ids[1:] for word, ids in zip(listed, by_b)]
             parts["a"].append(pa.array([encoding.ids for encoding in by_a], kind))
             parts["b"].append(pa.array(by_b, kind))
         ids = {side: pa.chunked_array(part, kind).combine_chunks() for side, part in parts.items()}
