@@ -6,10 +6,10 @@ bars and posts, and from a post to its analyses.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators.constraints import Rules, faults, with_marks
 from tickertone.operators.keys import stack
@@ -37,8 +37,21 @@ _FINGERPRINT = "concat_ws(':', count(*), sum(CAST(mark.digest AS DECIMAL(28, 0))
 
 
 def refused(warehouse: Warehouse, name: str) -> Table:
-    """The dump's rows that were kept out of the table ``name``, whole and with their ``reason``."""
-    return Table(warehouse.spark, f"{warehouse.folder}/rejects/dump/{name}")
+    """The dump's rows that are still out of the table ``name``, whole and with their ``reason``."""
+    at_import, unrepaired = warehouse.dump_rejects(name)
+    return unrepaired if unrepaired.exists() else at_import
+
+
+def parents_first(spark: SparkSession, step: Callable[[str], None], name: str = "company") -> None:
+    """Apply ``step`` to a table and then to those that depend on it, siblings side by side."""
+    step(name)
+    children = [child for child, rules in RULES.items() if name in rules.parents.values()]
+    side_by_side(spark, *(partial(parents_first, spark, step, child) for child in children))
+
+
+def stored_parents(warehouse: Warehouse, name: str) -> dict[str, DataFrame]:
+    """The present rows of the tables that the table ``name`` points to."""
+    return {parent: warehouse.tables[parent].read() for parent in RULES[name].parents.values()}
 
 
 def import_dump(warehouse: Warehouse, dump: Mapping[str, DataFrame]) -> None:
@@ -47,17 +60,11 @@ def import_dump(warehouse: Warehouse, dump: Mapping[str, DataFrame]) -> None:
     The same dump may be given again, in any row order, which finishes a broken-off import and
     stores nothing twice. A warehouse that holds anything else is left alone, with an error.
     """
-
-    def import_with_children(name: str) -> None:
-        _import_table(warehouse, name, dump[name])
-        children = [child for child, rules in RULES.items() if name in rules.parents.values()]
-        side_by_side(warehouse.spark, *(partial(import_with_children, child) for child in children))
-
     with warehouse.lock("set-up"):
         for name, table in warehouse.tables.items():
             if table.version().writes and not refused(warehouse, name).exists():
                 raise FileExistsError(f"{table.path} holds rows that no validated import stored.")
-        import_with_children("company")
+        parents_first(warehouse.spark, lambda name: _import_table(warehouse, name, dump[name]))
 
 
 def import_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -74,16 +81,16 @@ def import_outcomes(warehouse: Warehouse) -> DataFrame:
 
 def _import_table(warehouse: Warehouse, name: str, dumped: DataFrame) -> None:
     """The dump is read once. Its rejects are written first, and note which dump they came from."""
-    rules, table, rejects = RULES[name], warehouse.tables[name], refused(warehouse, name)
+    rules, table = RULES[name], warehouse.tables[name]
+    rejects, unrepaired = warehouse.dump_rejects(name)
     with settled(with_marks(dumped, rules), fingerprint=_FINGERPRINT) as (rows, seen):
         origin = [seen["fingerprint"]]
         if rejects.exists() and rejects.version().covers != origin:
             raise FileExistsError(f"{table.path} was imported from another dump.")
-        if table.version().writes:
+        if table.version().writes or unrepaired.exists():
             return
-        parents = {parent: warehouse.tables[parent].read() for parent in rules.parents.values()}
         # Once stored, the faults have a known size; while that is small, no whole row is shuffled.
-        with settled(faults(rows, rules, parents)) as (faulty, _):
+        with settled(faults(rows, rules, stored_parents(warehouse, name))) as (faulty, _):
             if not rejects.exists():
                 rejects.append(rows.join(faulty, "mark").drop("mark"), covers=origin)
             warehouse.fill(name, rows.join(faulty, "mark", "left_anti"))

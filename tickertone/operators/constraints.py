@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.operators.keys import dangling, repeats, stack
+from tickertone.operators.keys import dangling, stack
 
 # Into how many groups the children of one parent are split.
 _CHILD_GROUPS = 256
@@ -33,30 +33,40 @@ class Rules:
     parents: Mapping[str, str] = field(default_factory=dict)
 
 
+def content_hash(rows: DataFrame) -> str:
+    """A hash of all columns that also tells in which of them the nulls are."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in rows.columns)})"
+
+
 def with_marks(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add a ``mark`` that tells even equal rows apart. Store the result before using it twice.
 
     Marks sort by key and then by a hash of the content, so which of several rows is the first does
     not depend on the order in which they were read.
     """
-    content = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
-    fields = f"{rules.key}, xxhash64({content}) AS digest, monotonically_increasing_id() AS place"
+    fields = f"{rules.key}, {content_hash(rows)} AS digest, monotonically_increasing_id() AS place"
     return rows.selectExpr("*", f"struct({fields}) AS mark")
 
 
-def faults(marked: DataFrame, rules: Rules, accepted: Mapping[str, DataFrame]) -> DataFrame:
+def faults(
+    marked: DataFrame,
+    rules: Rules,
+    accepted: Mapping[str, DataFrame],
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """``mark`` and ``reason`` of the rows to refuse, given the ``accepted`` rows of their parents.
 
     In order, the reasons are ``missing_value``, ``too_long``, ``repeated_id`` for all but the first
     sound row of a key, those of the ``unique`` columns for all but the smallest key, and
-    ``missing_parent``. As in SQL, nulls neither repeat each other nor lack a parent.
+    ``missing_parent``. As in SQL, nulls neither repeat each other nor lack a parent. Rows that the
+    table has ``stored`` already keep their key and their unique values against every newcomer.
     """
     is_incomplete = " OR ".join(f"{name} IS NULL" for name in (rules.key, *rules.required))
     overlong = [f"length({name}) > {limit:d}" for name, limit in rules.max_lengths.items()]
     is_too_long = f"({' OR '.join(['false', *overlong])}) IS TRUE"
     sound = marked.where(f"NOT ({is_incomplete} OR {is_too_long})")
 
-    copies = repeats(sound, [rules.key], "mark")
+    copies = _repeating(sound, rules.key, stored)
     found = [
         ("missing_value", marked.where(is_incomplete)),
         ("too_long", marked.where(is_too_long)),
@@ -64,7 +74,7 @@ def faults(marked: DataFrame, rules: Rules, accepted: Mapping[str, DataFrame]) -
     ]
     for name, reason in rules.unique.items():
         rivals = sound.where(f"{name} IS NOT NULL").join(copies.select("mark"), "mark", "left_anti")
-        found.append((reason, repeats(rivals, [name], "mark")))
+        found.append((reason, _repeating(rivals, name, stored)))
     for name, parent in rules.parents.items():
         found.append(("missing_parent", _without_parent(sound, accepted[parent], name)))
 
@@ -73,6 +83,14 @@ def faults(marked: DataFrame, rules: Rules, accepted: Mapping[str, DataFrame]) -
     return broken.groupBy("mark").agg(reasons[F.min("rule")].alias("reason"))
 
 
+def _repeating(rows: DataFrame, name: str, stored: DataFrame | None) -> DataFrame:
+    """All rows but the first of each value that is still free."""
+    firsts = rows.groupBy(name).agg(F.min("mark").alias("mark"))
+    if stored is not None:
+        firsts = firsts.join(stored.select(name), name, "left_anti")
+    return rows.join(firsts.select("mark"), "mark", "left_anti")
+
+
 def _without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Each group of children asks once, so a parent with a third of all rows is no hot key."""
     salt = f"pmod(mark.place, {_CHILD_GROUPS}) AS salt"

@@ -86,8 +86,11 @@ class Warehouse:
 
     def fill(self, name: str, history: DataFrame) -> None:
         """Make a ``history`` the whole content of one of the four tables."""
-        table, schema = self.tables[name], StructType.fromDDL(_stored_schema(name))
-        table.replace(_by_month(history.to(schema), table.time_column))
+        self.tables[name].replace(_as_stored(history, name))
+
+    def extend(self, name: str, history: DataFrame) -> None:
+        """Add more ``history``, which has its own ids, to one of the four tables."""
+        self.tables[name].append(_as_stored(history, name))
 
     def offer_to_sql(self, database: str | None = None) -> None:
         """Let SQL read the four tables by their names, now and after every later load.
@@ -104,11 +107,17 @@ class Warehouse:
         """The value above which new ids are free.
 
         Ids that rows merely point to count as taken, so a new company or post never inherits
-        the orphans of a missing one.
+        the orphans of a missing one. So do those of a dump's rejects, which may yet be repaired.
         """
-        holders = [table for name, table in self.tables.items() if id_column in _ID_COLUMNS[name]]
+        names = [name for name in STORED if id_column in _ID_COLUMNS[name]]
+        holders = [one for name in names for one in (self.tables[name], *self.dump_rejects(name))]
         return max(table.highest(id_column) for table in holders)
 
+    def dump_rejects(self, name: str) -> list[Table]:
+        """The rows that a validated import kept out of a table, and those left after repairs."""
+        paths = (f"{self.folder}/rejects/{stage}/{name}" for stage in ("dump", "unrepaired"))
+        return [Table(self.spark, path, id_columns=_ID_COLUMNS[name]) for path in paths]
+
     def rejects(self, feed: str) -> Table:
         """The rows of a feed that could not be loaded, each with its ``reason``."""
         return Table(self.spark, f"{self.folder}/rejects/{feed}", time_column="fetched_at")
@@ -129,6 +138,10 @@ def _stored_schema(name: str) -> str:
     return SCHEMAS[name] + _EXTRA_COLUMNS.get(name, "")
 
 
+def _as_stored(history: DataFrame, name: str) -> DataFrame:
+    return _by_month(history.to(StructType.fromDDL(_stored_schema(name))), TIME_COLUMNS.get(name))
+
+
 def _by_month(history: DataFrame, time_column: str | None) -> DataFrame:
     """Gather a history of many splits by month, or each split would write a file for every month.
 
