@@ -11,7 +11,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.operators.constraints import Rules, faults, with_marks
+from tickertone.operators.constraints import (
+    Rules,
+    content_hash,
+    faults,
+    split_by_faults,
+    with_marks,
+)
 from tickertone.operators.keys import stack
 from tickertone.runtime import settled, side_by_side
 from tickertone.schemas import MAX_NAME_LENGTH, MAX_SECTOR_LENGTH, MAX_TICKER_LENGTH
@@ -33,7 +39,6 @@ RULES = {
     "tweet_headline": Rules("tweet_id", required=["post_time"], parents={"company_id": "company"}),
     "analysis": Rules("analysis_id", parents={"tweet_id": "tweet_headline"}),
 }
-_FINGERPRINT = "concat_ws(':', count(*), sum(CAST(mark.digest AS DECIMAL(28, 0))))"
 
 
 def refused(warehouse: Warehouse, name: str) -> Table:
@@ -83,14 +88,15 @@ def _import_table(warehouse: Warehouse, name: str, dumped: DataFrame) -> None:
     """The dump is read once. Its rejects are written first, and note which dump they came from."""
     rules, table = RULES[name], warehouse.tables[name]
     rejects, unrepaired = warehouse.dump_rejects(name)
-    with settled(with_marks(dumped, rules), fingerprint=_FINGERPRINT) as (rows, seen):
+    fingerprint = f"concat_ws(':', count(*), sum(CAST({content_hash(dumped)} AS DECIMAL(28, 0))))"
+    with settled(with_marks(dumped, rules), fingerprint=fingerprint) as (rows, seen):
         origin = [seen["fingerprint"]]
         if rejects.exists() and rejects.version().covers != origin:
             raise FileExistsError(f"{table.path} was imported from another dump.")
         if table.version().writes or unrepaired.exists():
             return
-        # Once stored, the faults have a known size; while that is small, no whole row is shuffled.
-        with settled(faults(rows, rules, stored_parents(warehouse, name))) as (faulty, _):
+        found = faults(rows, rules, stored_parents(warehouse, name))
+        with split_by_faults(rows, found) as (sound, faulty):
             if not rejects.exists():
-                rejects.append(rows.join(faulty, "mark").drop("mark"), covers=origin)
-            warehouse.fill(name, rows.join(faulty, "mark", "left_anti"))
+                rejects.append(faulty, covers=origin)
+            warehouse.fill(name, sound)

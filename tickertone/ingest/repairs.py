@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tickertone.functions import named
 from tickertone.ingest.dumps import RULES, parents_first, refused, stored_parents
-from tickertone.operators.constraints import content_hash, faults, with_marks
+from tickertone.operators.constraints import content_hash, faults, split_by_faults, with_marks
 from tickertone.operators.keys import lookup, stack
 from tickertone.runtime import settled
 from tickertone.schemas import STORED, columns
@@ -94,16 +94,16 @@ def _repair_table(warehouse: Warehouse, name: str, corrected: DataFrame) -> None
     with settled(candidates, first=f"min({key})", last=f"max({key})") as (rows, ids):
         if ids["first"] is None:
             return
-        judged = faults(rows, rules, stored_parents(warehouse, name), table.read())
-        with settled(judged) as (faulty, _):
-            warehouse.extend(name, rows.join(faulty, "mark", "left_anti"))
+        found = faults(rows, rules, stored_parents(warehouse, name), table.read())
+        with split_by_faults(rows, found) as (sound, faulty):
+            warehouse.extend(name, sound)
             nearby = table.read().where(f"{key} BETWEEN {ids['first']}L AND {ids['last']}L")
-            failed = _unlike(rows.join(faulty, "mark"), nearby.select(*waiting.columns), key)
+            failed = _unlike(faulty, nearby.select(*waiting.columns), key)
             unrepaired.replace(standing.where(f"NOT {_WAITS}").unionByName(failed))
 
 
-def _unlike(marked: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def _unlike(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows that equal no ``stored`` one. Of those, only key and hash are shuffled."""
     known = stored.selectExpr(key, f"{content_hash(stored)} AS digest")
-    hashed = marked.selectExpr("*", "mark.digest").drop("mark")
+    hashed = rows.selectExpr("*", f"{content_hash(stored)} AS digest")
     return hashed.join(known, [key, "digest"], "left_anti").drop("digest")

@@ -6,16 +6,22 @@ themselves meet only the list of faults, in a join on a unique key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.keys import dangling, stack
+from tickertone.runtime import settled
 
 # Into how many groups the children of one parent are split.
 _CHILD_GROUPS = 256
+# So many faults take about 10 MB as a hash table, although their file is far smaller.
+_FEW_FAULTS = 150_000
+_FAULTS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -39,13 +45,10 @@ def content_hash(rows: DataFrame) -> str:
 
 
 def with_marks(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add a ``mark`` that tells even equal rows apart. Store the result before using it twice.
-
-    Marks sort by key and then by a hash of the content, so which of several rows is the first does
-    not depend on the order in which they were read.
-    """
-    fields = f"{rules.key}, {content_hash(rows)} AS digest, monotonically_increasing_id() AS place"
-    return rows.selectExpr("*", f"struct({fields}) AS mark")
+    """Add a ``mark`` that tells even equal rows apart. Store the result before using it twice."""
+    if rules.key not in rows.columns:
+        raise ValueError(f"The rows have no column {rules.key}.")
+    return rows.selectExpr("*", "monotonically_increasing_id() AS mark")
 
 
 def faults(
@@ -66,7 +69,7 @@ def faults(
     is_too_long = f"({' OR '.join(['false', *overlong])}) IS TRUE"
     sound = marked.where(f"NOT ({is_incomplete} OR {is_too_long})")
 
-    copies = _repeating(sound, rules.key, stored)
+    copies = _repeating(sound, rules.key, rules.key, stored)
     found = [
         ("missing_value", marked.where(is_incomplete)),
         ("too_long", marked.where(is_too_long)),
@@ -74,7 +77,7 @@ def faults(
     ]
     for name, reason in rules.unique.items():
         rivals = sound.where(f"{name} IS NOT NULL").join(copies.select("mark"), "mark", "left_anti")
-        found.append((reason, _repeating(rivals, name, stored)))
+        found.append((reason, _repeating(rivals, name, rules.key, stored)))
     for name, parent in rules.parents.items():
         found.append(("missing_parent", _without_parent(sound, accepted[parent], name)))
 
@@ -83,17 +86,52 @@ def faults(
     return broken.groupBy("mark").agg(reasons[F.min("rule")].alias("reason"))
 
 
-def _repeating(rows: DataFrame, name: str, stored: DataFrame | None) -> DataFrame:
-    """All rows but the first of each value that is still free."""
-    firsts = rows.groupBy(name).agg(F.min("mark").alias("mark"))
-    if stored is not None:
-        firsts = firsts.join(stored.select(name), name, "left_anti")
-    return rows.join(firsts.select("mark"), "mark", "left_anti")
+@contextmanager
+def split_by_faults(marked: DataFrame, found: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The sound rows, and those ``found`` at fault with their ``reason``, for a block's length.
+
+    While the faults are few, no whole row is shuffled. Otherwise each is, once for both results.
+    """
+    spark = marked.sparkSession
+
+    def halves(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
+
+    with settled(found, n_faults="count(*)") as (faulty, seen):
+        if seen["n_faults"] <= _FEW_FAULTS:
+            yield halves(marked.join(F.broadcast(faulty), "mark", "left").drop("mark"))
+            return
+        # A hash join spares sorting whole rows. Its tables cannot spill, so they are kept small.
+        tasks = math.ceil(seen["n_faults"] / _FAULTS_PER_TASK)
+        dealt = faulty.repartition(max(tasks, spark.sparkContext.defaultParallelism), "mark")
+        judged = marked.join(dealt.hint("shuffle_hash"), "mark", "left").drop("mark")
+        with settled(judged) as (rows, _):
+            yield halves(rows)
+
+
+def _repeating(rows: DataFrame, name: str, key: str, stored: DataFrame | None) -> DataFrame:
+    """The marks of all rows but the first of each value that is still free.
+
+    Only rows that share their value are ranked: by key and then by a hash of the content, so which
+    of them is the first does not depend on the order in which they were read.
+    """
+    shared = rows.groupBy(name).count().where("count > 1").selectExpr(f"{name} AS shared")
+    digest = f"{content_hash(rows.drop('mark'))} AS digest"
+    narrow = rows.selectExpr(*dict.fromkeys([name, key]), digest, "mark")
+    # As in ``lookup``, the hash lets a hot value be split, but here it is no column to shuffle.
+    rivals = narrow.join(shared, F.expr(f"{name} = shared AND hash({name}) = hash(shared)"))
+    firsts = rivals.groupBy(name).agg(F.min(F.struct(key, "digest", "mark")).mark.alias("first"))
+    paired = rivals.join(firsts.select("first"), F.col("mark") == F.col("first"), "left")
+    later = paired.where("first IS NULL").select("mark")
+    if stored is None:
+        return later
+    return later.union(rows.join(stored.select(name), name, "left_semi").select("mark"))
 
 
 def _without_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Each group of children asks once, so a parent with a third of all rows is no hot key."""
-    salt = f"pmod(mark.place, {_CHILD_GROUPS}) AS salt"
+    """Each group of children gets its own answer, so a parent with a third of all is no hot key."""
+    salt = f"pmod(mark, {_CHILD_GROUPS}) AS salt"
     salted = children.where(f"{key} IS NOT NULL").selectExpr("mark", key, salt)
-    unanswered = dangling(salted.select(key, "salt").distinct(), parents, key)
+    asking = salted.groupBy(key).agg(F.collect_set("salt").alias("salts"))
+    unanswered = dangling(asking, parents, key).selectExpr(key, "explode(salts) AS salt")
     return salted.join(unanswered, [key, "salt"], "left_semi")
