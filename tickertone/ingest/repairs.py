@@ -8,6 +8,7 @@ import's own rejects stay as they were; what is still refused is kept beside the
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -65,16 +66,17 @@ def repair_dump(warehouse: Warehouse, corrections: Mapping[str, DataFrame]) -> N
     without an id is an error, and nothing is changed.
     """
     _require_import(warehouse)
-    for name, rows in corrections.items():
-        if not rows.where(f"{RULES[name].key} IS NULL").isEmpty():
-            raise ValueError(f"Every correction of {name} needs a {RULES[name].key}.")
-
-    def repair(name: str) -> None:
-        nothing = no_rows(warehouse.spark, STORED[name])
-        _repair_table(warehouse, name, corrections.get(name, nothing).selectExpr(*columns(name)))
-
-    with warehouse.lock("company"), warehouse.lock("price"), warehouse.lock("tweet_headline"):
-        parents_first(warehouse.spark, repair)
+    given = {name: no_rows(warehouse.spark, STORED[name]) for name in RULES}
+    with ExitStack() as held:
+        # Corrections are used several times, and may be the result of a costly query.
+        for name, rows in corrections.items():
+            key = RULES[name].key
+            once = settled(rows.selectExpr(*columns(name)), n_unnamed=f"count_if({key} IS NULL)")
+            given[name], seen = held.enter_context(once)
+            if seen["n_unnamed"]:
+                raise ValueError(f"Every correction of {name} needs a {key}.")
+        with warehouse.lock("company"), warehouse.lock("price"), warehouse.lock("tweet_headline"):
+            parents_first(warehouse.spark, lambda name: _repair_table(warehouse, name, given[name]))
 
 
 def _require_import(warehouse: Warehouse) -> None:
