@@ -39,8 +39,9 @@ from tickertone.operators.keys import stack
 from tickertone.plans import defaults
 from tickertone.plans.common import POST_TABLES, lexicon_scorer, open_warehouse, saved_scorer
 from tickertone.plans.scoring import train_phrase_scorer
-from tickertone.runtime import checkpoint, new_folder, side_by_side
+from tickertone.runtime import checkpoint, new_folder, preferring, side_by_side
 from tickertone.sources.exports import publish
+from tickertone.sources.folder import small_file_settings
 from tickertone.sources.inputs import Source, arrivals, opened, read_table, read_tables
 from tickertone.sources.table import Table
 from tickertone.sources.warehouse import Warehouse
@@ -200,7 +201,8 @@ def backlog_file_intake(
         backlog.work_off(source, followed, scorer, max_bytes, max_commits)
         return backlog.outcomes()
 
-    return stack(side_by_side(spark, *(partial(work_off, backlog) for backlog in backlogs)))
+    with preferring(spark, small_file_settings(spark)):
+        return stack(side_by_side(spark, *(partial(work_off, backlog) for backlog in backlogs)))
 
 
 def load_gate(spark: SparkSession, source: Source) -> DataFrame:
