@@ -8,21 +8,12 @@ from typing import AnyStr
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+
+from tickertone.runtime import use_small_batches as use_small_batches
 
 RUN_BYTES = 6 << 20
 # What a row counts for beside its text, so that a run of empty texts ends too.
 _ROW_BYTES = 512
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Have texts reach Python 4 MB at a time, unless the session has a setting of its own.
-
-    A batch is held several times outside the executor's heap, and Spark's default is 64 MB.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, 4 << 20)
 
 
 def runs(costs: np.ndarray, budget: int) -> Iterator[slice]:
