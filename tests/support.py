@@ -68,6 +68,18 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def results_limited_to(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """For the length of a block, fail every stage whose tasks return more than ``n_bytes``."""
+    settings, key = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = settings.get(key, "1g")
+    try:
+        settings.set(key, f"{n_bytes}b")
+        yield
+    finally:
+        settings.set(key, before)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; the final one if the DataFrame has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
