@@ -6,6 +6,7 @@ themselves meet only the list of faults, in a join on a unique key.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -14,12 +15,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions import named
 from tickertone.operators.keys import dangling, stack
 from tickertone.runtime import settled
 
 # Into how many groups the children of one parent are split.
 _CHILD_GROUPS = 256
-# So many faults take about 10 MB as a hash table, although their file is far smaller.
+# A row's reason is packed into four bits, and those of neighbouring rows into a block of words.
+_CODE_BITS, _WORD_ROWS, _BLOCK_WORDS = 4, 16, 64
+_MOST_REASONS = 2**_CODE_BITS - 1
+_BLOCK = f"mark DIV {_WORD_ROWS * _BLOCK_WORDS}"
+# Faults count as few while they lie in so many blocks: about 85 MB, for up to 150 million rows.
 _FEW_FAULTS = 150_000
 _FAULTS_PER_TASK = 500_000
 
@@ -90,16 +96,19 @@ def faults(
 def split_by_faults(marked: DataFrame, found: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The sound rows, and those ``found`` at fault with their ``reason``, for a block's length.
 
-    While the faults are few, no whole row is shuffled. Otherwise each is, once for both results.
+    While the packed faults fit a broadcast, no whole row is shuffled or stored again. Otherwise
+    each is, once for both results.
     """
     spark = marked.sparkSession
 
     def halves(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
         return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
-    with settled(found, n_faults="count(*)") as (faulty, seen):
-        if seen["n_faults"] <= _FEW_FAULTS:
-            yield halves(marked.join(F.broadcast(faulty), "mark", "left").drop("mark"))
+    extent = {"n_faults": "count(*)", "n_blocks": f"approx_count_distinct({_BLOCK})"}
+    with settled(found, **extent, reasons="to_json(collect_set(reason))") as (faulty, seen):
+        reasons = json.loads(seen["reasons"])
+        if seen["n_blocks"] <= _FEW_FAULTS and len(reasons) <= _MOST_REASONS:
+            yield halves(_with_packed_reasons(marked, faulty, reasons).drop("mark"))
             return
         # A hash join spares sorting whole rows. Its tables cannot spill, so they are kept small.
         tasks = math.ceil(seen["n_faults"] / _FAULTS_PER_TASK)
@@ -109,6 +118,28 @@ def split_by_faults(marked: DataFrame, found: DataFrame) -> Iterator[tuple[DataF
             yield halves(rows)
 
 
+def _with_packed_reasons(marked: DataFrame, faulty: DataFrame, reasons: list[str]) -> DataFrame:
+    """Add each row's ``reason`` by a broadcast whose size does not depend on the share of faults.
+
+    A row's code is the place of its reason among all ``reasons``, and 0 if it is sound.
+    """
+    listed = F.lit(reasons).cast("array<string>")
+    word = f"int(mark DIV {_WORD_ROWS} % {_BLOCK_WORDS})"
+    shift = f"int(mark % {_WORD_ROWS}) * {_CODE_BITS}"
+    in_order = f"transform(sequence(0, {_BLOCK_WORDS - 1}), n -> try_element_at(words, n))"
+    blocks = (
+        faulty.withColumn("code", F.array_position(listed, F.col("reason")))
+        .groupBy(*named(fault_block=_BLOCK, word=word))
+        .agg(*named(codes=f"bit_or(shiftleft(code, {shift}))"))
+        .groupBy("fault_block")
+        .agg(*named(words="map_from_entries(collect_list(struct(word, codes)))"))
+        .selectExpr("fault_block", f"{in_order} AS fault_words")
+    )
+    place = F.expr(f"int(shiftright(fault_words[{word}], {shift}) & {_MOST_REASONS}) - 1")
+    paired = marked.join(F.broadcast(blocks), F.expr(f"{_BLOCK} = fault_block"), "left")
+    return paired.select(*marked.columns, F.get(listed, place).alias("reason"))
+
+
 def _repeating(rows: DataFrame, name: str, key: str, stored: DataFrame | None) -> DataFrame:
     """The marks of all rows but the first of each value that is still free.
 
